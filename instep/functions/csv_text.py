@@ -6,12 +6,14 @@ expressions let one scan check the records of many tables, and tell damage from
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear, and off the stack, however long a field is.
+# Possessive and atomic parts keep matching linear, and off the stack, however long a record is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_FIELD = rf'(?>"{_QUOTED_TEXT}"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_AFTER_COMMA = rf',"?+((?<="){_QUOTED_TEXT}|[^,]*+)'
 _RECORD_WITH_LINE_END = (
@@ -33,6 +35,15 @@ def has_valid_quoting(record: Column) -> Column:
     return record.rlike(_RECORD)
 
 
+def record_pattern(values: Sequence[str | None]) -> str:
+    """The pattern of a well-quoted record whose fields are empty or match the given patterns.
+
+    ``None`` stands for any text. Without fields nothing matches, as every record has at least one.
+    """
+    fields = [rf'(?>"(?:{value})?"|(?:{value})?)' if value else _FIELD for value in values]
+    return rf"\A{','.join(fields)}\z" if fields else "(?!)"
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record without their outer quotes. Read them with :func:`field_at`."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from instep.model import BULK, KEYS, REPORT, Layer
+from instep.model import BULK, DATA, KEYS, REPORT, Layer
 
 
 def quoted(name: str) -> str:
@@ -62,3 +62,8 @@ def file_pattern(source_type: Column, datastore: Column, table: Column, file_kin
     """The glob that matches a table's data or key files."""
     prefix = file_prefix(source_type, datastore, table, file_kind)
     return F.concat(prefix, F.lit("*"), file_ending(source_type, file_kind))
+
+
+def feed_name(source_type: Column, datastore: Column, table: Column) -> Column:
+    """One name for all files of a table. Unlike its id, it changes only if their names do."""
+    return F.concat(source_type, F.lit("_"), file_prefix(source_type, datastore, table, DATA))

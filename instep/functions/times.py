@@ -76,7 +76,8 @@ def parse_run_time(text: Column) -> Column:
 def parse_iso_time(text: Column) -> Column:
     """Read an ISO 8601 date or time, as UTC if it names no zone; null if it is not one."""
     day, clock, seconds, zone = (
-        F.nullif(F.regexp_extract(text, ISO_TIME_PATTERN, group), F.lit("")) for group in range(1, 5)
+        F.nullif(F.regexp_extract(text, ISO_TIME_PATTERN, group), F.lit(""))
+        for group in range(1, 5)
     )
     return F.concat(
         day,

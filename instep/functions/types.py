@@ -13,7 +13,7 @@ from instep.functions.times import utc_date, utc_midnight, utc_text
 NUMERIC = DecimalType(38, 9)
 BIGNUMERIC = DecimalType(38, 18)
 
-# The type names of a deployed schema. Any other name is stored as text.
+# The type names of a deployed schema.
 STORED_TYPES: Mapping[str, DataType] = {
     "STRING": StringType(),
     "NUMERIC": NUMERIC,
@@ -55,10 +55,20 @@ REPORT_COLUMN_TYPES = {"RUN_DATE": "TIMESTAMP", "KEY": "STRING"}
 # What a column counts as when the source gives no type.
 UNTYPED = "VARCHAR"
 
-DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
+# A real date of the years 1 to 9999, and a real time of day.
+_MONTH_AND_DAY = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+DATE_PATTERN = rf"(?!0000)(?:\d{{4}}-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29)"
 TIME_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 
 
+def stored_type(name: str | None) -> DataType:
+    """The Spark type for a type name of a deployed schema. Unknown names are stored as text."""
+    return STORED_TYPES.get(name, StringType())
+
+
 def _look_up(table: Mapping[str, str], key: Column) -> Column:
     entries = F.create_map(*(F.lit(text) for pair in table.items() for text in pair))
     return F.try_element_at(entries, key)
@@ -87,33 +97,34 @@ def read_text(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def fits(text: Column, data_type: DataType) -> Column:
-    """Whether text is exactly a value of a type.
-
-    This is stricter than a cast, which would trim spaces, drop digits or accept half a date.
-    """
-    if isinstance(data_type, StringType):
-        return F.lit(True)
+def text_pattern(data_type: DataType) -> str | None:
+    """The pattern of how a decimal, date or timestamp is written; ``None`` for other types."""
     if isinstance(data_type, DecimalType):
         digits = data_type.precision - data_type.scale
         whole = rf"\d{{1,{digits}}}" if digits else "0"
-        fraction = rf"(?:\.\d{{1,{data_type.scale}}})?" if data_type.scale else ""
-        return text.rlike(rf"\A-?{whole}{fraction}\z")
-    converts = read_text(text, data_type).isNotNull()
+        return f"-?{whole}" + (rf"(?:\.\d{{1,{data_type.scale}}})?" if data_type.scale else "")
     if isinstance(data_type, DateType):
-        return text.rlike(rf"\A{DATE_PATTERN}\z") & converts
+        return DATE_PATTERN
     if isinstance(data_type, TimestampType):
-        return text.rlike(rf"\A{DATE_PATTERN} {TIME_PATTERN}\z") & converts
-    return converts
+        return f"{DATE_PATTERN} {TIME_PATTERN}"
+    return None
+
+
+def fits(text: Column, data_type: DataType) -> Column:
+    """Whether text is exactly a value of a type.
+
+    This is stricter than a cast, which would trim spaces, drop digits or accept half a date.
+    """
+    pattern = text_pattern(data_type)
+    return text.rlike(rf"\A{pattern}\z") if pattern else read_text(text, data_type).isNotNull()
 
 
 def fits_named_type(text: Column, type_name: Column) -> Column:
     """Like :func:`fits`, with the stored type's name given per row."""
-    verdict = F.when(type_name == "STRING", True)
+    verdict = F.lit(True)
     for name, data_type in STORED_TYPES.items():
-        if name != "STRING":
-            verdict = verdict.when(type_name == name, fits(text, data_type))
-    return verdict.otherwise(True)
+        verdict = F.when(type_name == name, fits(text, data_type)).otherwise(verdict)
+    return verdict
 
 
 def plain_text(value: Column, data_type: DataType) -> Column:
@@ -153,6 +164,6 @@ def cast_if_changed(value: Column, old: DataType, new: DataType) -> Column:
 
 
 def exact_difference(minuend: Column, subtrahend: Column) -> Column:
-    """Subtract two NUMERIC amounts. At full width Spark would round away their last decimal."""
+    """Subtract two NUMERIC amounts. At full width Spark would lose their last decimal."""
     narrower = DecimalType(NUMERIC.precision - 1, NUMERIC.scale)
     return minuend.cast(narrower) - subtrahend.cast(narrower)

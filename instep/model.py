@@ -98,6 +98,7 @@ class TableSpec:
 
     ``columns`` are the source columns in file order. ``keys`` is empty for a table that cannot be
     merged, and ``order_by`` names the column that tells the newer of two versions, if any.
+    Registered tables also have a ``table_id``, and a ``feed`` that names their landed files.
     """
 
     name: str
@@ -107,6 +108,7 @@ class TableSpec:
     module: str = "MAIN"
     source_type: str = BULK
     table_id: str | None = None
+    feed: str | None = None
     layer_names: Mapping[Layer, str] = field(default_factory=dict)
 
     @property

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.operators.graph import nearest_targets
+from instep.operators.lookups import join_lookup
 
 TABLE = ["owner_name", "table_name"]
 ENTRY = [*TABLE, "column_name", "data_type", "data_length", "nullable_flag"]
@@ -68,4 +69,4 @@ def schema_diff(catalog: DataFrame, left: str, right: str) -> DataFrame:
         )
     )
     changed = F.bool_or(F.col("difference") != "SAME").alias("table_changed")
-    return columns.join(columns.groupBy(*TABLE).agg(changed), TABLE)
+    return join_lookup(columns, columns.groupBy(*TABLE).agg(changed), TABLE)

@@ -17,8 +17,10 @@ from instep.functions.names import snake_name
 from instep.functions.types import UNTYPED, bulk_column_type, report_column_type
 from instep.model import BULK, REPORT
 from instep.operators.layers import union_with_defaults
+from instep.operators.lookups import join_lookup
 from instep.operators.ranking import number_rows
 from instep.operators.warehouse import LOADED_AUDIT_COLUMNS
+from instep.runtime import materialize
 
 COLUMN = ["object_name", "column_name"]
 
@@ -61,13 +63,11 @@ def type_bulk_columns(columns: DataFrame) -> DataFrame:
 
 def bulk_schemas(columns: DataFrame) -> DataFrame:
     """The stored schema of every datastore; ``deployable`` if all its types are supported."""
-    typed = type_bulk_columns(columns)
+    typed = materialize(type_bulk_columns(columns), "columns")
     supported = F.bool_and(F.col("column_type").isNotNull()).alias("deployable")
-    return (
-        order_columns(typed, ["object_name"], "column_name")
-        .join(typed.groupBy("object_name").agg(supported), "object_name")
-        .select(*COLUMN, "stored_name", "column_no", "column_type", "deployable")
-    )
+    ordered = order_columns(typed, ["object_name"], "column_name")
+    judged = join_lookup(ordered, typed.groupBy("object_name").agg(supported), ["object_name"])
+    return judged.select(*COLUMN, "stored_name", "column_no", "column_type", "deployable")
 
 
 def type_report_columns(columns: DataFrame, source_catalog: DataFrame) -> DataFrame:
@@ -114,14 +114,20 @@ def resolve_friendly_names(columns: DataFrame, dictionary: DataFrame) -> DataFra
     otherwise derived from the column's own name.
     """
     pairs = enrich_columns(columns, dictionary)
-    name_uses = pairs.groupBy("object_name", "database_column").agg(F.sum("pairings").alias("uses"))
-    unique = F.when(F.sum("pairings") == 1, F.max("database_column")).alias("database_column")
-    usable = (F.col("uses") == 1) & ~F.col("database_column").isin(*RESERVED_NAMES)
-    view_name = F.when(usable, F.col("database_column")).otherwise(snake_name(F.col("column_name")))
+    name, once = F.col("database_column"), (F.sum("pairings") == 1).alias("once")
+    unshared_names = (
+        pairs.where(~name.isin(*RESERVED_NAMES))
+        .groupBy("object_name", "database_column")
+        .agg(once, F.max("column_name").alias("column_name"))
+        .where("once")
+        .drop("once")
+    )
+    usable = F.col("once") & name.isNotNull()
+    view_name = F.when(usable, name).otherwise(snake_name(F.col("column_name")))
     return (
-        pairs.groupBy(*COLUMN)
-        .agg(unique)
-        .join(name_uses, ["object_name", "database_column"], "left")
+        union_with_defaults([pairs.drop("database_column"), unshared_names])
+        .groupBy(*COLUMN)
+        .agg(once, F.max(name).alias("database_column"))
         .select(
             *COLUMN,
             F.upper("column_name").alias("stored_name"),
@@ -202,9 +208,8 @@ def release_diff(columns: DataFrame, next_columns: DataFrame, described: DataFra
         named = rows.where(F.col("column_name").isNotNull())
         return first_listed(named, attributes).select(*COLUMN, F.struct(*attributes).alias(name))
 
-    compared = of_source_type(columns, BULK).join(
-        described.withColumnsRenamed(as_object), "object_name", "left_semi"
-    )
+    objects = described.withColumnsRenamed(as_object)
+    compared = join_lookup(of_source_type(columns, BULK), objects, ["object_name"], "left_semi")
     both = side(compared, "old").join(
         side(next_columns.withColumnsRenamed(as_object), "new"), COLUMN, "full_outer"
     )

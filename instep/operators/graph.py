@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from instep.operators.lookups import join_lookup
 from instep.runtime import materialize
 
 # A link is replaced by the links of the node it leads to only if both nodes have at most this
@@ -60,11 +61,12 @@ def longest_chains(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     state = materialize(links.unionByName(starts, allowMissingColumns=True), "chains")
     waiting_before = None
     while True:
-        waiting = state.where(F.col("via").isNotNull()).select("node").distinct().count()
+        widths = _count_links(state)
+        waiting = widths.count()
         # A pass settles a node unless every waiting node waits for another: then cycles hold them.
         if waiting in (0, waiting_before):
             break
-        state, waiting_before = materialize(_follow_links(state, F.max), "chains"), waiting
+        state, waiting_before = _follow_links(state, widths, F.max), waiting
     settled = F.when(F.count("via") == 0, F.max("steps"))
     return state.groupBy("node").agg(settled.cast("int").alias("steps"))
 
@@ -74,8 +76,8 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
     Of equally near targets the lowest wins.
     """
-    marked = edges.join(targets.distinct(), F.col("dst") == F.col("target"), "left")
-    first = marked.select(
+    ends = targets.distinct().withColumn("dst", F.col("target"))
+    first = join_lookup(edges, ends, ["dst"], "left").select(
         F.col("src").alias("node"),
         F.when(F.col("target").isNull(), F.col("dst")).alias("via"),
         F.lit(1).cast("long").alias("steps"),
@@ -87,12 +89,18 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
     state = materialize(_keep_best(first, F.min), "nearest")
     while True:
-        before, state = state, materialize(_follow_links(state, F.min), "nearest")
+        before, state = state, _follow_links(state, _count_links(state), F.min)
         if answers(state).subtract(answers(before)).isEmpty():
             return answers(state).withColumn("steps", F.col("steps").cast("int"))
 
 
-def _follow_links(state: DataFrame, best: Callable[[Column], Column]) -> DataFrame:
+def _count_links(state: DataFrame) -> DataFrame:
+    return materialize(state.where(F.col("via").isNotNull()).groupBy("node").count(), "widths")
+
+
+def _follow_links(
+    state: DataFrame, widths: DataFrame, best: Callable[[Column], Column]
+) -> DataFrame:
     """One pass over rows of ``node``, ``via``, ``steps`` and whatever a result carries.
 
     A row without ``via`` is the node's result so far. Any other is a link, which says that the
@@ -100,7 +108,6 @@ def _follow_links(state: DataFrame, best: Callable[[Column], Column]) -> DataFra
     and, where that is cheap, gives way to links that lead one node further.
     """
     results, links = state.where(F.col("via").isNull()), state.where(F.col("via").isNotNull())
-    widths = links.groupBy("node").count()
     own, ahead = F.col("own"), F.coalesce("ahead", F.lit(0))
     judged = (
         links.join(widths.toDF("node", "own"), "node")
@@ -118,7 +125,7 @@ def _follow_links(state: DataFrame, best: Callable[[Column], Column]) -> DataFra
         *(f"next.{name}" for name in state.columns if name not in ("node", "steps")),
     )
     kept = judged.where(~F.col("bypass")).select(*state.columns)
-    return _keep_best(results.unionByName(kept).unionByName(followed), best)
+    return materialize(_keep_best(results.unionByName(kept).unionByName(followed), best), "links")
 
 
 def _keep_best(state: DataFrame, best: Callable[[Column], Column]) -> DataFrame:

@@ -18,6 +18,7 @@ from instep.functions.keys import integration_id, key_columns, key_parts
 from instep.functions.names import column, quoted
 from instep.model import FIRST_RUN_ID, INSERT_TIME, Layer, TableSpec
 from instep.operators.layers import stamp_audit
+from instep.runtime import materialize
 
 
 def greatest_row(order_by: Sequence[str], columns: Iterable[str] = ()) -> Column:
@@ -60,12 +61,22 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*key_columns(rows.schema, keys)).distinct()
 
 
-def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(distinct_keys(others, keys), same_key(rows, keys), "left_semi")
+class KeySet:
+    """The distinct keys of some rows, for picking the rows of another table that share one.
 
+    They are written out once, so Spark knows their size. If they are few it broadcasts them and
+    the other table is not shuffled at all; if not, it can still split a hot key among tasks.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = keys
+        self._members = materialize(distinct_keys(rows, keys), "keys")
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._members, same_key(rows, self._keys), "left_semi")
 
-def without_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(distinct_keys(others, keys), same_key(rows, keys), "left_anti")
+    def others(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._members, same_key(rows, self._keys), "left_anti")
 
 
 def current_rows(delivered: DataFrame, spec: TableSpec) -> DataFrame:

@@ -23,8 +23,8 @@ from instep.functions.csv_text import (
 from instep.functions.keys import KEY_SEPARATOR, normalize_key
 from instep.functions.types import STORED_TYPES, fits_named_type, plain_text, read_text
 from instep.model import DATA, FILE_NAME, INSERT_TIME, LOAD_ID, RECORD_ID, RUN_ID
+from instep.operators.lookups import join_lookup
 from instep.operators.routing import FILE, is_data_record
-from instep.runtime import materialize
 
 RECORD_COLUMNS = ("record_id", "run_id", "landed_at", "file_name", "record_no", "record_text")
 
@@ -41,6 +41,8 @@ def check_records(routed: DataFrame) -> DataFrame:
 
     ``column_name`` is the first column whose field does not fit. Every record of a table that was
     never deployed has the reason ``NO_SCHEMA``; otherwise headers and unclaimed files have none.
+
+    One match against its layout's pattern clears a good record; only the others are taken apart.
     """
 
     def problem(reason: str, column_name: Column | None = None) -> Column:
@@ -63,7 +65,7 @@ def check_records(routed: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.col("table_id").isNull(), None)
         .when(F.col("column_types").isNull(), problem(NO_SCHEMA))
-        .when(~is_data_record(), None)
+        .when(~is_data_record() | (F.regexp_instr(text, F.col("sound_record")) == 1), None)
         .when(~has_valid_quoting(text), problem(QUOTING))
         .otherwise(let(split_fields(text), judge))
     )
@@ -79,20 +81,17 @@ def bad_records(checked: DataFrame) -> DataFrame:
 def file_outcomes(checked: DataFrame) -> DataFrame:
     """One row per file. It is sound if its ``reason``, those of its bad records joined, is null."""
     reasons = F.array_join(F.sort_array(F.collect_set("reason")), ",")
-    return checked.groupBy(*FILE, "table_id", "file_kind").agg(
+    return checked.groupBy(*FILE, "table_id", "feed", "file_kind").agg(
         F.count_if(is_data_record()).alias("record_count"),
         F.nullif(reasons, F.lit("")).alias("reason"),
     )
 
 
 def sound_records(routed: DataFrame) -> DataFrame:
-    """The data records of those data files that have no bad record.
-
-    The unsound files are written out first: knowing how few they are, Spark broadcasts them.
-    """
+    """The data records of those data files that have no bad record."""
     data = routed.where(F.col("file_kind") == DATA)
     unsound = file_outcomes(check_records(data)).where(F.col("reason").isNotNull()).select(*FILE)
-    return data.where(is_data_record()).join(materialize(unsound, "unsound"), [*FILE], "left_anti")
+    return join_lookup(data.where(is_data_record()), unsound, FILE, "left_anti")
 
 
 def typed_rows(records: DataFrame, columns: StructType) -> DataFrame:
@@ -154,9 +153,8 @@ def bind_by_header(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
     text, fields = F.col("record_text"), F.col("_fields")
     return (
-        records.where(is_data_record() & has_valid_quoting(text))
+        join_lookup(records.where(is_data_record() & has_valid_quoting(text)), layouts, FILE)
         .withColumn("_fields", split_fields(text))
-        .join(layouts, [*FILE])
         .where(F.array_size(fields) == F.col("_width"))
         .select(
             "record_id",

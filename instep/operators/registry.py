@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from instep.functions.flags import is_true
-from instep.functions.names import file_pattern, format_table_id, table_number
-from instep.functions.types import STORED_TYPES
+from instep.functions.names import feed_name, file_pattern, format_table_id, table_number
+from instep.functions.types import stored_type
 from instep.model import DATA, KEYS, LAYER_NAME_COLUMNS, TableSpec
 from instep.operators.ranking import number_rows
 from instep.runtime import collect_bounded
@@ -21,6 +21,11 @@ MAX_TABLES = 20_000
 ID_SEQUENCE = ("module_code", "source_type")
 
 
+def file_name_parts() -> list[Column]:
+    """The columns from which the names of a table's files are made."""
+    return [F.col("source_type"), F.col("datastore_name"), F.col("source_table_name")]
+
+
 def key_names() -> Column:
     return F.split("primary_key", ",")
 
@@ -67,18 +72,21 @@ def select_tables(registry: DataFrame, **criteria) -> DataFrame:
 
 def stored_columns(deployed: Sequence[Sequence[str]] | None) -> StructType:
     """The Spark schema of a registry row's (name, type name) pairs."""
-    return StructType(
-        [StructField(name, STORED_TYPES.get(kind, StringType())) for name, kind in deployed or ()]
-    )
+    return StructType([StructField(name, stored_type(kind)) for name, kind in deployed or ()])
 
 
 def table_specs(registry: DataFrame, **criteria) -> list[TableSpec]:
     """Describe the tables that meet the criteria of :func:`selection`, in order of their ids.
 
     A layer name that is empty, or taken by an earlier table of the module, gets the table's id
-    appended: two tables must never write to one folder.
+    appended: two tables must never write to one folder. A feed goes to its earliest table only.
     """
-    marked = registry.withColumns({"chosen": selection(**criteria), "keyed": is_keyed()})
+    marked = registry.select(
+        "*",
+        selection(**criteria).alias("chosen"),
+        is_keyed().alias("keyed"),
+        feed_name(*file_name_parts()).alias("feed"),
+    )
     specs, taken = [], set()
     for row in sorted(collect_bounded(marked, "tables", MAX_TABLES), key=lambda row: row.table_id):
         layer_names = {}
@@ -98,9 +106,11 @@ def table_specs(registry: DataFrame, **criteria) -> list[TableSpec]:
                 module=row.module_code,
                 source_type=row.source_type,
                 table_id=row.table_id,
+                feed=None if row.feed in taken else row.feed,
                 layer_names=layer_names,
             )
             specs.append(spec)
+        taken.add(row.feed)
     return specs
 
 
@@ -108,8 +118,8 @@ def table_tasks(registry: DataFrame) -> DataFrame:
     """Each table's load, delete and transform task: the files it reads and the tables it links."""
 
     def task(kind: str, file_kind: str | None, source: str, target: str) -> Column:
-        names = map(F.col, ("source_type", "datastore_name", "source_table_name"))
-        pattern = file_pattern(*names, file_kind) if file_kind else F.lit(None).cast("string")
+        no_files = F.lit(None).cast("string")
+        pattern = file_pattern(*file_name_parts(), file_kind) if file_kind else no_files
         return F.struct(
             F.lit(kind).alias("task_kind"),
             pattern.alias("file_pattern"),

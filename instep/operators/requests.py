@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from instep.functions.names import layer_table_name
 from instep.model import BULK, LAYER_NAME_COLUMNS, REPORT
 from instep.operators.columns import key_lists
+from instep.operators.lookups import join_lookup
 from instep.operators.registry import assign_table_ids
 from instep.runtime import materialize
 
@@ -58,7 +59,7 @@ def build_registry(
     lists = {"primary_key": F.lit(""), "incremental_key": F.lit("")}
     if columns is not None:
         known = key_lists(columns).withColumn("source_type", F.lit(BULK))
-        rows = rows.join(known, ["source_type", "datastore_name"], "left")
+        rows = join_lookup(rows, known, ["source_type", "datastore_name"], "left")
         lists = {name: F.coalesce(name, none) for name, none in lists.items()}
     module, table = F.col("module_code"), F.col("source_table_name")
     names = {
@@ -130,9 +131,8 @@ def _first_come_first_served(claims: DataFrame) -> DataFrame:
     undecided = materialize(claims, "claims")
     won = undecided.limit(0)
     while not undecided.isEmpty():
-        earliest = undecided.groupBy(*CLAIM).agg(F.min("file_path").alias("earliest"))
-        behind = undecided.join(earliest, CLAIM).where(F.col("earliest") < F.col("file_path"))
-        waiting = behind.select("file_path").distinct()
+        firsts = undecided.groupBy(*CLAIM).agg(F.min("file_path")).drop(*CLAIM)
+        waiting = undecided.select("file_path").exceptAll(firsts)
         winners = materialize(undecided.join(waiting, "file_path", "left_anti"), "claims")
         decided = undecided.join(winners, CLAIM, "left_semi").select("file_path").distinct()
         undecided = materialize(undecided.join(decided, "file_path", "left_anti"), "claims")

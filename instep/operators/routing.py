@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from instep.functions.names import file_ending, file_prefix
+from instep.functions.csv_text import record_pattern
+from instep.functions.names import feed_name, file_ending, file_prefix
+from instep.functions.types import stored_type, text_pattern
 from instep.model import BULK, DATA, KEYS, REPORT
-from instep.operators.registry import MAX_TABLES, is_keyed, key_names
+from instep.operators.registry import MAX_TABLES, file_name_parts, is_keyed, key_names
 from instep.runtime import collect_bounded, distinct_values, local_frame
 
 # A name that is sent again in another run is another file.
@@ -23,7 +28,7 @@ def is_data_record() -> Column:
 
 
 def file_layouts(registry: DataFrame) -> DataFrame:
-    """Per table and kind of file: its ``route``, which is ending plus prefix, and its columns.
+    """Per table and kind of file: the ``prefix`` and ``ending`` of its names, and its columns.
 
     ``column_names`` and ``column_types`` are null for a table that was never deployed, and
     ``key_positions``, counted from 1, for one that cannot be merged.
@@ -33,10 +38,10 @@ def file_layouts(registry: DataFrame) -> DataFrame:
     columns = {DATA: deployed, KEYS: F.when(source_type == BULK, only_keys).otherwise(deployed)}
 
     def layout(kind: str) -> Column:
-        prefix = file_prefix(source_type, F.col("datastore_name"), F.col("source_table_name"), kind)
         return F.struct(
             F.lit(kind).alias("file_kind"),
-            F.concat(file_ending(source_type, kind), prefix).alias("route"),
+            file_prefix(*file_name_parts(), kind).alias("prefix"),
+            file_ending(source_type, kind).alias("ending"),
             columns[kind]["name"].alias("column_names"),
             columns[kind]["type"].alias("column_types"),
         )
@@ -45,8 +50,9 @@ def file_layouts(registry: DataFrame) -> DataFrame:
     return (
         registry.where(source_type.isin(BULK, REPORT))
         .withColumn("keys", F.when(is_keyed(), key_names()))
-        .select("table_id", "keys", F.inline(F.array(layout(DATA), layout(KEYS))))
-        .where(F.col("route").isNotNull())
+        .withColumn("feed", feed_name(*file_name_parts()))
+        .select("table_id", "feed", "keys", F.inline(F.array(layout(DATA), layout(KEYS))))
+        .where(F.col("prefix").isNotNull())
         .withColumn("key_positions", positions)
         .drop("keys")
     )
@@ -55,32 +61,47 @@ def file_layouts(registry: DataFrame) -> DataFrame:
 def route_files(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``table_id``, ``file_kind`` and the file's layout to any rows that have a ``file_name``.
 
-    All are null for a file that no table claims. Report names can be prefixes of one another, so
-    the longest matching prefix wins, and then the lowest table id.
+    The layout is that of :func:`file_layouts` and the pattern of a ``sound_record``. All are null
+    for a file that no table claims. Report names can be prefixes of one another, so the longest
+    matching prefix wins, and then the lowest table id.
 
-    The registry's size is checked as it is collected. The rows then find their prefix by a few
-    set lookups and their layout by a broadcast, so even single records are routed unshuffled.
+    The registry's size is checked as it is collected. The rows then find their prefix by one
+    pattern and their layout by a broadcast, so even single records are routed unshuffled.
     """
     layouts = file_layouts(registry)
     offered = collect_bounded(layouts, "file patterns", 2 * MAX_TABLES)
     claims = {}
     for layout in sorted(offered, key=lambda layout: layout.table_id):
-        claims.setdefault(layout.route, layout.asDict())
-    winners = local_frame(rows.sparkSession, list(claims.values()), layouts.schema)
-
-    ending_first = F.regexp_replace("file_name", r"(?s)\A(?:(.*)(\.csv|\.pecsv)\z|.*)", "$2$1")
-    routed = rows.withColumn("route", ending_first)
-    routed = routed.withColumn("route", _longest_prefix(F.col("route"), list(claims)))
-    return routed.join(F.broadcast(winners), "route", "left").drop("route")
-
-
-def _longest_prefix(text: Column, prefixes: Sequence[str]) -> Column:
-    """The longest of the prefixes that ``text`` starts with, or ''. One lookup per length."""
-    matches = []
-    for length, alike in groupby(sorted(prefixes, key=len, reverse=True), key=len):
-        head = F.substring(text, 1, length)
-        matches.append(F.when(head.isin(list(alike)), head))
-    return F.coalesce(*matches, F.lit(""))
+        described = layout.asDict() | {"sound_record": _sound_record(layout.column_types or ())}
+        claims.setdefault((layout.ending, layout.prefix), described)
+    schema = StructType([*layouts.schema]).add("sound_record", "string")
+    winners = local_frame(rows.sparkSession, list(claims.values()), schema)
+
+    name = F.col("file_name")
+    ending = prefix = F.lit("")
+    for known, routes in groupby(sorted(claims), key=itemgetter(0)):
+        stem = F.left(name, F.length(name) - len(known))
+        longest = F.regexp_extract(stem, rf"\A{_longest_of([text for _, text in routes])}", 0)
+        ending = F.when(name.endswith(known), known).otherwise(ending)
+        prefix = F.when(name.endswith(known), longest).otherwise(prefix)
+    # Keys that cannot be null spare the join a filter that would match every name a second time.
+    keyed = rows.withColumns({"ending": ending, "prefix": F.coalesce(prefix, F.lit(""))})
+    return keyed.join(F.broadcast(winners), ["ending", "prefix"], "left").drop("ending", "prefix")
+
+
+def _sound_record(type_names: Sequence[str]) -> str:
+    return record_pattern([text_pattern(stored_type(name)) for name in type_names])
+
+
+def _longest_of(texts: Sequence[str]) -> str:
+    """A pattern for the longest of some texts. Shared beginnings are matched only once."""
+    branches = [
+        re.escape(first) + _longest_of([text[1:] for text in alike])
+        for first, alike in groupby(sorted(filter(None, texts)), key=itemgetter(0))
+    ]
+    if "" in texts:
+        branches.append("")
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
 def landed_files(records: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.flags import FAILED, IN_PROGRESS, SUCCESS, is_true, normalize_status
-from instep.functions.times import minus_minutes
+from instep.functions.times import minus_minutes, whole_seconds_between
+from instep.operators.lookups import join_lookup
 from instep.operators.ranking import sorted_listing
 
 RUN = ("batch_name", "batch_run_id")
@@ -85,6 +86,24 @@ def run_ledger(log: DataFrame) -> DataFrame:
     )
 
 
+def task_ledger(log: DataFrame) -> DataFrame:
+    """The state of every task of every run: how its last entry ended, when, and with what words."""
+    status = normalize_status(F.col("status"))
+    entry = F.struct("logged_at", "log_id", status.alias("status"), "started_at", "message")
+    failures = F.count_distinct(F.when(status == FAILED, F.col("log_id")))
+    tasks = log.where(F.col("task_name").isNotNull()).groupBy(*RUN, "task_name")
+    return tasks.agg(F.max(entry).alias("last"), failures.alias("failures")).select(
+        *RUN,
+        "task_name",
+        F.col("last.status").alias("task_status"),
+        "last.started_at",
+        "last.logged_at",
+        whole_seconds_between("last.started_at", "last.logged_at").alias("seconds"),
+        "failures",
+        "last.message",
+    )
+
+
 def batch_gate(log: DataFrame, control: DataFrame) -> DataFrame:
     """For every run, the figures that decide whether it may start.
 
@@ -103,17 +122,13 @@ def batch_gate(log: DataFrame, control: DataFrame) -> DataFrame:
     def running(status: Column) -> Column:
         return is_true(status == IN_PROGRESS).cast("long")
 
-    return (
-        runs.join(batches, "batch_name")
-        .join(tasks, "batch_name", "left")
-        .select(
-            *RUN,
-            (running(own) + running(latest)).alias("in_progress_count"),
-            running(other).alias("other_in_progress_count"),
-            F.greatest(own, F.lit(NO_STATUS)).alias("run_status"),
-            F.greatest(other, F.lit(NO_STATUS)).alias("other_status"),
-            F.coalesce("task_count", F.lit(0)).cast("long").alias("task_count"),
-        )
+    return join_lookup(runs, batches.join(tasks, "batch_name", "left"), ["batch_name"]).select(
+        *RUN,
+        (running(own) + running(latest)).alias("in_progress_count"),
+        running(other).alias("other_in_progress_count"),
+        F.greatest(own, F.lit(NO_STATUS)).alias("run_status"),
+        F.greatest(other, F.lit(NO_STATUS)).alias("other_status"),
+        F.coalesce("task_count", F.lit(0)).cast("long").alias("task_count"),
     )
 
 

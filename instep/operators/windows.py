@@ -17,6 +17,7 @@ from instep.functions.flags import SUCCESS, is_true
 from instep.functions.keys import key_columns
 from instep.functions.times import minus_minutes, utc_date, utc_day_number
 from instep.model import INSERT_TIME, RECORD_ID, DeltaWindow, TableSpec
+from instep.operators.lookups import join_lookup
 from instep.operators.runs import RUN, run_states, successful_runs
 from instep.runtime import collect_bounded, local_frame
 
@@ -58,8 +59,8 @@ def filter_custom(rows: DataFrame, condition: str | None) -> DataFrame:
 def delta_windows(log: DataFrame, control: DataFrame) -> DataFrame:
     """Every run's window, widened backwards by its batch's ``lag_minutes``.
 
-    The previous success is looked for within the run's own day, and else in a summary of the
-    days before, so no task sorts more than one day of one batch.
+    The previous success is looked for within the run's own hour, and else in a summary of the
+    hours before, so no task sorts the runs of more than one hour of one batch.
     """
     succeeded = is_true(F.col("last.status") == SUCCESS)
     runs = run_states(log).select(
@@ -67,19 +68,19 @@ def delta_windows(log: DataFrame, control: DataFrame) -> DataFrame:
         "started_at",
         succeeded.alias("succeeded"),
         F.when(succeeded, F.col("started_at")).alias("good_start"),
-        utc_day_number("started_at").alias("day"),
+        F.floor(F.unix_seconds("started_at") / 3600).alias("hour"),
     )
     before = (Window.unboundedPreceding, -1)
-    earlier_days = Window.partitionBy("batch_name").orderBy("day").rowsBetween(*before)
-    days = (
-        runs.groupBy("batch_name", "day")
+    earlier_hours = Window.partitionBy("batch_name").orderBy("hour").rowsBetween(*before)
+    hours = (
+        runs.groupBy("batch_name", "hour")
         .agg(F.max("good_start").alias("good_start"))
-        .select("batch_name", "day", F.max("good_start").over(earlier_days).alias("carried"))
+        .select("batch_name", "hour", F.max("good_start").over(earlier_hours).alias("carried"))
         .join(control.select("batch_name", "lag_minutes"), "batch_name", "left")
     )
-    same_day = Window.partitionBy("batch_name", "day").orderBy(F.unix_micros("started_at"))
-    previous = F.coalesce(F.max("good_start").over(same_day.rangeBetween(*before)), "carried")
-    return runs.join(days, ["batch_name", "day"]).select(
+    same_hour = Window.partitionBy("batch_name", "hour").orderBy(F.unix_micros("started_at"))
+    previous = F.coalesce(F.max("good_start").over(same_hour.rangeBetween(*before)), "carried")
+    return runs.join(hours, ["batch_name", "hour"]).select(
         *RUN,
         "succeeded",
         minus_minutes(previous, F.col("lag_minutes")).alias("window_from"),
@@ -186,13 +187,9 @@ def replay_windows(log: DataFrame, control: DataFrame, next_start: datetime) ->
     oldest = F.min(F.struct(undated, "created_at", "request_no", "from_dt", "to_dt"))
     requests = pending_replays(control).groupBy(*task).agg(oldest.alias("asked"))
     regular_from = minus_minutes("last_start", F.col("lag_minutes"))
-    return (
-        tasks.join(requests, task, "left")
-        .join(regular, "batch_name", "left")
-        .select(
-            *task,
-            F.coalesce("asked.from_dt", regular_from).alias("window_from"),
-            F.coalesce("asked.to_dt", F.lit(next_start)).alias("window_to"),
-            F.col("asked").isNotNull().alias("adhoc_flag"),
-        )
+    return join_lookup(tasks.join(requests, task, "left"), regular, ["batch_name"], "left").select(
+        *task,
+        F.coalesce("asked.from_dt", regular_from).alias("window_from"),
+        F.coalesce("asked.to_dt", F.lit(next_start)).alias("window_to"),
+        F.col("asked").isNotNull().alias("adhoc_flag"),
     )

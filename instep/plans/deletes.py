@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
@@ -83,15 +82,15 @@ def reconcile_tables(
     A snapshot is all key files of one table and run. One with an unsound file or no key at all
     would flag live rows, so it is refused and logged, and the newest usable one is applied.
     """
-    specs = {spec.table_id: spec for spec in table_specs(registry, keyed=True, **criteria)}
-    ours = F.col("table_id").isin(list(specs)) & (F.col("file_kind") == KEYS)
+    specs = table_specs(registry, keyed=True, **criteria)
+    by_feed = {spec.feed: spec for spec in specs}
+    ours = F.col("feed").isin(list(by_feed)) & (F.col("file_kind") == KEYS)
     intake, ledger = Intake(store), store.ledger(batch_name)
     intake.receive(route_files(records, registry).where(ours))
-    snapshots = _judge_snapshots(intake.file_log.read().where(ours), intake.file_log.version().number)
-    key_records = intake.sound_records().where(ours & is_data_record())
+    snapshots = _judge_snapshots(intake.file_log.read().where(ours), intake.last_receipt())
 
     def reconcile(found: Row) -> tuple[str, Outcome]:
-        spec = specs[found.table_id]
+        spec = by_feed[found.feed]
         for run_id, reason in found.refused:
             ledger.record([run_id], FAILED, spec.table_id, f"snapshot refused: {reason}")
         current = store.layer(spec, Layer.CURRENT)
@@ -100,31 +99,32 @@ def reconcile_tables(
         if wanted.items() <= applied.items():
             return spec.table_id, Outcome.NO_SNAPSHOT
         run_id = wanted[SNAPSHOT_RUN]
-        chosen = (F.col("table_id") == spec.table_id) & (F.col("run_id") == run_id)
+        own_keys = (F.col("feed") == spec.feed) & (F.col("file_kind") == KEYS)
         with ledger.track([run_id], spec.table_id, Outcome.FLAGGED.value):
-            rows = typed_rows(key_records.where(chosen), spec.key_file_columns)
+            snapshot = intake.sound_records(own_keys & (F.col("run_id") == run_id))
+            rows = typed_rows(snapshot.where(is_data_record()), spec.key_file_columns)
             flag_deleted(current, _stage_keys(store, spec, rows), spec, **wanted)
         return spec.table_id, Outcome.FLAGGED
 
     with ledger.track(sorted({run_id for found in snapshots for run_id in found.new_runs})):
         outcomes = dict(in_parallel(store.spark, reconcile, snapshots))
-    return {table_id: outcomes.get(table_id, Outcome.NO_SNAPSHOT) for table_id in specs}
+    return {spec.table_id: outcomes.get(spec.table_id, Outcome.NO_SNAPSHOT) for spec in specs}
 
 
 def _judge_snapshots(key_files: DataFrame, receipt: int) -> list[Row]:
-    """Per table, its ``newest`` usable snapshot and the runs new or ``refused`` in a receipt."""
-    snapshots = key_files.groupBy("table_id", "run_id").agg(
+    """Per feed, its ``newest`` usable snapshot and the runs new or ``refused`` in a receipt."""
+    snapshots = key_files.groupBy("feed", "run_id").agg(
         F.coalesce(F.max("reason"), F.when(F.sum("record_count") == 0, "EMPTY")).alias("reason"),
         F.max("receipt").alias("snapshot_receipt"),
     )
     usable, new = F.col("reason").isNull(), F.col("snapshot_receipt") == receipt
     identity = F.struct(F.col("run_id").alias(SNAPSHOT_RUN), "snapshot_receipt")
-    per_table = snapshots.groupBy("table_id").agg(
+    per_feed = snapshots.groupBy("feed").agg(
         F.max(F.when(usable, identity)).alias("newest"),
         F.collect_list(F.when(new, F.col("run_id"))).alias("new_runs"),
         F.collect_list(F.when(new & ~usable, F.struct("run_id", "reason"))).alias("refused"),
     )
-    return collect_bounded(per_table, "tables")
+    return collect_bounded(per_feed, "tables")
 
 
 def _stage_keys(store: Store, spec: TableSpec, rows: DataFrame) -> DataFrame:

@@ -120,17 +120,18 @@ def run_sync_batch(
 
     def advanced(entry: Column) -> Column:
         reached = entry["current_extract_dt"] if until is None else F.lit(until)
+        covered = F.coalesce(reached, entry["previous_extract_dt"])
         return (
-            entry.withField("previous_extract_dt", F.coalesce(reached, entry["previous_extract_dt"]))
+            entry.withField("previous_extract_dt", covered)
             .withField("current_extract_dt", reached)
             .withField("force_custom_flag", F.lit("N"))
         )
 
     ledger.record([run_id], LOGGED_IN_PROGRESS)
     results = in_parallel(downstream.spark, run, collect_bounded(listed, "sync tasks"))
-    succeeded = [result.task_no for result in results if not result.status.error]
-    control.rewrite(lambda rows: update_entries(rows, batch_name, "sync_tasks", succeeded, advanced))
-    ledger.record([run_id], LOGGED_SUCCESS if len(succeeded) == len(results) else FAILED)
+    done = [result.task_no for result in results if not result.status.error]
+    control.rewrite(lambda rows: update_entries(rows, batch_name, "sync_tasks", done, advanced))
+    ledger.record([run_id], LOGGED_SUCCESS if len(done) == len(results) else FAILED)
     return results
 
 

@@ -21,8 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from instep.operators.schedules import list_schedules
-from instep.runtime import collect_bounded
+from instep.runtime import distinct_values, ship_with_tasks
 from instep.sources import files
+from instep.sources.files import save_in_task
 from instep.sources.store import Store
 from instep.sources.table import Table
 
@@ -44,6 +45,8 @@ NAME_TAKEN = "NAME_TAKEN"
 
 _PACKAGE_PATH = r"/([^/]+)/(-?\d{1,18})/([^/]+)\z"
 
+ship_with_tasks(__name__)
+
 
 def fetch_extracts(
     store: Store, control: DataFrame, remote: str, landing: str, key: bytes
@@ -55,16 +58,17 @@ def fetch_extracts(
     """
     spark = store.spark
     log = store.table("audit", "fetch_log", FETCH_LOG_SCHEMA)
+    if not files.exists(spark, remote):
+        return log
     active = list_schedules(control).where("is_active").select("schedule_id").distinct()
     fetched = log.read().where(F.col("outcome") == LANDED).select(*PACKAGE).distinct()
     due = (
-        _identified(files.list_files(spark, [remote]))
+        _identified(files.read_files(spark, [remote]))
         .join(active, "schedule_id", "left_semi")
         .join(fetched, PACKAGE, "left_anti")
     )
-    paths = [files.literal_path(path) for (path,) in collect_bounded(due.select("path"), "packages")]
-    if paths:
-        packages = _identified(spark.read.format("binaryFile").load(paths))
+    if paths := distinct_values(due, "path"):
+        packages = _identified(files.read_files(spark, paths))
         opened = packages.select(*PACKAGE, F.try_aes_decrypt("content", F.lit(key)).alias("zipped"))
         unpack = partial(_unpack_all, files.qualified(spark, landing))
         log.append(opened.mapInArrow(unpack, FETCH_LOG_SCHEMA))
@@ -103,7 +107,7 @@ def _unpack(zipped: bytes | None, folder: str) -> list[dict]:
         name = posixpath.basename(member.filename.replace("\\", "/"))
         if name.strip("."):
             with archive.open(member) as content:
-                size = files.save_in_task(content, f"{folder}/{name}")
+                size = save_in_task(content, f"{folder}/{name}")
             outcome = LANDED if size == member.file_size else NAME_TAKEN
             entries.append({"file_name": name, "size_bytes": member.file_size, "outcome": outcome})
     return entries

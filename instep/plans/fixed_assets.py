@@ -11,7 +11,7 @@ from instep.functions.keys import normalize_key
 from instep.functions.types import NUMERIC, exact_difference
 from instep.model import DELETED, DeltaWindow, Layer, TableSpec
 from instep.operators.history import version_intervals
-from instep.operators.merge import with_key_in
+from instep.operators.merge import KeySet
 from instep.operators.warehouse import INTEGRATION_ID
 from instep.plans.marts import Mart, updated_in
 from instep.plans.transforms import Step
@@ -65,16 +65,15 @@ class FixedAssets:
 
     def load_adjustments(self, window: DeltaWindow) -> None:
         """One row per change of an asset's cost, which only its history shows."""
-        changed = updated_in(self._current(self.holdings), window)
+        changed = KeySet(updated_in(self._current(self.holdings), window), self.holdings.keys)
         history = self.store.layer(self.holdings, Layer.HISTORY).read()
-        periods = version_intervals(
-            with_key_in(history, changed, self.holdings.keys), self.holdings, ["COST"]
-        )
+        periods = version_intervals(changed.matching(history), self.holdings, ["COST"])
+        of_asset = Window.partitionBy(INTEGRATION_ID).orderBy("period_no")
         rows = periods.select(
             F.col(INTEGRATION_ID).cast(NUMERIC).alias("asset_no"),
             (F.col("period_no") - 1).alias("adjustment_no"),
             F.col("valid_from").alias("adjusted_at"),
-            F.lag("COST").over(Window.partitionBy(INTEGRATION_ID).orderBy("period_no")).alias("old_cost"),
+            F.lag("COST").over(of_asset).alias("old_cost"),
             F.col("COST").alias("new_cost"),
         ).where(F.col("adjustment_no") > 0)
         self.mart.upsert(ADJUSTMENTS, rows, ["asset_no", "adjustment_no"], window)

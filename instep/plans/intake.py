@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from instep.operators.records import RECORD_COLUMNS, check_records, file_outcomes
+from instep.operators.lookups import broadcast_if_few, join_lookup
+from instep.operators.records import NO_SCHEMA, RECORD_COLUMNS, check_records, file_outcomes
 from instep.operators.routing import FILE
 from instep.sources.store import Store
 
@@ -21,6 +22,7 @@ ARCHIVE_SCHEMA = (
     .add("reason", "string")
     .add("column_name", "string")
     .add("table_id", "string")
+    .add("feed", "string")
     .add("file_kind", "string")
     .add("receipt", "integer")
 )
@@ -29,6 +31,7 @@ FILE_LOG_SCHEMA = (
     .add("run_id", "long")
     .add("file_name", "string")
     .add("table_id", "string")
+    .add("feed", "string")
     .add("file_kind", "string")
     .add("record_count", "long")
     .add("reason", "string")
@@ -39,44 +42,59 @@ FILE_LOG_SCHEMA = (
 class Intake:
     """The three tables through which raw files enter a store.
 
-    ``archive`` keeps every record as it was sent, partitioned by table so that each load reads
-    only its own. ``quarantine`` holds the unsound files whole, their bad records with a reason.
-    ``file_log`` has one row per file and is written last: a file counts as received only then.
+    ``archive`` keeps every record as it was sent. It is partitioned by ``feed``, which names a
+    table's files and outlasts a change of its id, so that each load reads only its own.
+    ``file_log`` has one row per file, and a file counts as received once it is there.
+    ``quarantine`` holds the unsound files whole, their bad records with a reason.
+
     Each call of :meth:`receive` has a ``receipt`` number, by which loads know what is new.
     """
 
     def __init__(self, store: Store):
-        partitions = ("table_id", "file_kind", "receipt")
+        partitions = ("feed", "file_kind", "receipt")
         self.archive = store.table("intake", "archive", ARCHIVE_SCHEMA, partitions)
-        self.quarantine = store.table("intake", "quarantine", ARCHIVE_SCHEMA, ["receipt"])
         self.file_log = store.table("intake", "file_log", FILE_LOG_SCHEMA)
+        self.quarantine = store.table("intake", "quarantine", ARCHIVE_SCHEMA)
+
+    def last_receipt(self) -> int:
+        return self.file_log.version().properties.get("receipt", 0)
 
     def receive(self, routed: DataFrame) -> None:
         """Take in the routed records of the files not seen before, in one scan for all tables.
 
-        A file that no table claimed is taken in once more after its table has been registered.
+        A file that came before its table was registered and deployed is taken in once more after.
         """
-        receipt = self.file_log.version().number + 1
+        receipt = self.last_receipt() + 1
         this_receipt = F.col("receipt") == receipt
-        owner = F.coalesce("table_id", F.lit("")).alias("owner")
-        seen = self.file_log.read().select(*FILE, owner)
-        fresh = routed.select("*", owner).join(seen, [*FILE, "owner"], "left_anti")
+        had_layout = F.col("feed").isNotNull() & ~F.col("reason").eqNullSafe(NO_SCHEMA)
+        seen = self._logged(F.lit(True), had_layout.alias("has_layout"))
+        marked = routed.withColumn("has_layout", F.col("column_types").isNotNull())
+        fresh = marked.join(seen, [*FILE, "has_layout"], "left_anti")
         checked = check_records(fresh).withColumn("receipt", F.lit(receipt))
         self.archive.replace_where(this_receipt, checked.select(*ARCHIVE_SCHEMA.names))
 
-        archived = self.archive.read().where(this_receipt)
-        unsound = archived.where(F.col("reason").isNotNull()).select(*FILE).distinct()
-        self.quarantine.replace_where(this_receipt, archived.join(unsound, [*FILE], "left_semi"))
-        self.file_log.append(file_outcomes(archived).withColumn("receipt", F.lit(receipt)))
+        archived = self.archive.read()
+        outcomes = file_outcomes(archived.where(this_receipt))
+        self.file_log.append(outcomes.withColumn("receipt", F.lit(receipt)), receipt=receipt)
+
+        due = F.col("receipt") > self.quarantine.version().properties.get("receipt", 0)
+        rejected = self._logged(due & F.col("reason").isNotNull(), "receipt")
+        unsound = archived.where(due).join(rejected, [*FILE, "receipt"], "left_semi")
+        self.quarantine.append(unsound, receipt=receipt)
 
-    def sound_records(self) -> DataFrame:
-        """The archived records of all sound files. Filter on the partitions to read just some."""
-        rejected = self.file_log.read().where(F.col("reason").isNotNull())
-        return self._received().join(rejected, [*FILE, "receipt"], "left_anti")
+    def sound_records(self, condition: Column) -> DataFrame:
+        """The records of the sound files that meet a condition on feed, kind, run or receipt."""
+        rejected = self._logged(condition & F.col("reason").isNotNull(), "receipt")
+        received = self.archive.read().where(condition & (F.col("receipt") <= self.last_receipt()))
+        return received.join(rejected, [*FILE, "receipt"], "left_anti")
 
     def archived_records(self) -> DataFrame:
-        """Every file that a table has claimed, as raw records that another store can load."""
-        return self._received().where(F.col("table_id").isNotNull()).select(*RECORD_COLUMNS)
+        """Every file received, once, as raw records that another store can load."""
+        latest = self.file_log.read().groupBy(*FILE).agg(F.max("receipt").alias("receipt"))
+        once = join_lookup(self.archive.read(), latest, [*FILE, "receipt"], "left_semi")
+        return once.select(*RECORD_COLUMNS)
 
-    def _received(self) -> DataFrame:
-        return self.archive.read().where(F.col("receipt") <= self.file_log.version().number)
+    def _logged(self, condition: Column, detail: Column | str) -> DataFrame:
+        """Some logged files, ready to be joined to records without shuffling those."""
+        files = self.file_log.read().where(condition).select(*FILE, detail)
+        return files if self.file_log.is_small() else broadcast_if_few(files)

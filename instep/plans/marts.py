@@ -58,7 +58,7 @@ class Mart:
         write_warehouse(table, rows, mapping, F.lit(window.run_id), F.lit(_stamp(window)))
 
     def mirror(self, name: str, rows: DataFrame, keys: Sequence[str], window: DeltaWindow) -> None:
-        """Make a table's live rows equal to ``rows``, for results that one change can move anywhere.
+        """Make a table's live rows equal ``rows``, for results that a change can move anywhere.
 
         Rows that are the same keep their stamps, and those that have gone are flagged.
         """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from instep.model import RECORD_ID, RUN_ID, DeltaWindow, Layer, TableSpec
 from instep.operators.graph import shortest_paths
-from instep.operators.merge import latest_per_key, with_key_in
+from instep.operators.merge import KeySet, latest_per_key
 from instep.plans.marts import Mart, inserted_in, updated_in
 from instep.plans.transforms import Step
 from instep.sources.store import Store
@@ -84,7 +84,7 @@ class MasterData:
         """Per unit: the farthest unit above it, how far that is, and how many lie below it."""
         pairs = org_ancestors(self.mart.live_rows(ORG_LINKS))
         upward = pairs.select("org_id", F.struct("distance", "ancestor_id").alias("above"))
-        downward = pairs.select(F.col("ancestor_id").alias("org_id"), F.col("org_id").alias("below"))
+        downward = pairs.select("ancestor_id", "org_id").toDF("org_id", "below")
         rows = (
             upward.unionByName(downward, allowMissingColumns=True)
             .groupBy("org_id")
@@ -99,7 +99,7 @@ class MasterData:
     def load_sites(self, window: DeltaWindow) -> None:
         """One row per site. The report has no key, so a site's last row is found in its history."""
         history = self.store.layer(self.sites, Layer.HISTORY).read().dropna(subset=["SITE_CODE"])
-        versions = with_key_in(history, inserted_in(history, window), ["SITE_CODE"])
+        versions = KeySet(inserted_in(history, window), ["SITE_CODE"]).matching(history)
         order = [RUN_ID, RECORD_ID]
         latest = latest_per_key(versions.select(*SITE_COLUMNS, *order), ["SITE_CODE"], order)
         rows = latest.select(*SITE_COLUMNS).toDF(*SITE_COLUMNS.values())
@@ -107,6 +107,6 @@ class MasterData:
 
     def total_regions(self, window: DeltaWindow) -> None:
         """Per region: its sites and their floor area."""
-        regions = self.mart.live_rows(SITES).groupBy("region_name")
-        rows = regions.agg(F.count("*").alias("site_count"), F.sum("floor_area").alias("floor_area"))
+        totals = [F.count("*").alias("site_count"), F.sum("floor_area").alias("floor_area")]
+        rows = self.mart.live_rows(SITES).groupBy("region_name").agg(*totals)
         self.mart.mirror(REGIONS, rows, ["region_name"], window)

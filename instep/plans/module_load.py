@@ -8,19 +8,21 @@ from enum import Enum
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from instep.model import DATA, LOAD_ID, RUN_ID, Layer, TableSpec
-from instep.operators.layers import stamp_audit, union_with_defaults
+from instep.model import DATA, LOAD_ID, Layer, TableSpec
+from instep.operators.layers import stamp_audit
 from instep.operators.records import typed_rows
 from instep.operators.registry import table_specs
 from instep.operators.routing import is_data_record, route_files
 from instep.plans.intake import Intake
 from instep.plans.writes import append_history, merge_current
-from instep.runtime import collect_bounded, empty_frame, in_parallel, local_frame
+from instep.runtime import collect_bounded, distinct_values, in_parallel, local_frame
 from instep.sources.store import Store
 
-_MARKS_SCHEMA = StructType().add("table_id", "string").add("loaded_receipt", "integer")
+_MARKS_SCHEMA = "feed string, loaded_receipt int"
+_COUNTS_SCHEMA = (
+    "feed string, table_id string, raw_table_name string, history_rows long, current_rows long"
+)
 
 
 class Outcome(Enum):
@@ -29,6 +31,7 @@ class Outcome(Enum):
     LOADED = "loaded"
     NO_FILES = "no new files"
     NO_KEY = "not merged for lack of a key"
+    NOT_DEPLOYED = "not loaded for lack of a schema"
     FLAGGED = "deletes flagged"
     NO_SNAPSHOT = "no new usable snapshot"
 
@@ -61,22 +64,26 @@ class ModuleLoad:
     def load_received(self, specs: Sequence[TableSpec]) -> dict[str, Outcome]:
         """Load whatever the intake holds for the tables that they lack, side by side."""
         intake, ledger = Intake(self.store), self.store.ledger(self.batch_name)
-        by_id = {spec.table_id: spec for spec in specs}
-        backlog = self._backlog(intake, by_id)
-        sound = intake.sound_records().where((F.col("file_kind") == DATA) & is_data_record())
+        by_feed = {spec.feed: spec for spec in specs}
+        backlog = self._backlog(intake, by_feed)
 
         def load(due: Row) -> tuple[str, Outcome]:
-            spec = by_id[due.table_id]
-            unmerged = Layer.CURRENT in self.layers and not spec.keys
-            outcome = Outcome.NO_KEY if unmerged else Outcome.LOADED
+            spec = by_feed[due.feed]
+            outcome = self._outcome(spec)
             message = f"{outcome.value}: {due.sound} sound files, {due.rejected} quarantined"
             with ledger.track(sorted(due.runs), spec.table_id, message):
-                self._load_table(spec, sound, sorted(due.receipts))
+                if outcome is not Outcome.NOT_DEPLOYED:
+                    self._load_table(spec, intake, sorted(due.receipts))
             return spec.table_id, outcome
 
         with ledger.track(sorted({run_id for due in backlog for run_id in due.runs})):
             outcomes = dict(in_parallel(self.store.spark, load, backlog))
-        return {table_id: outcomes.get(table_id, Outcome.NO_FILES) for table_id in by_id}
+        return {spec.table_id: outcomes.get(spec.table_id, Outcome.NO_FILES) for spec in specs}
+
+    def _outcome(self, spec: TableSpec) -> Outcome:
+        if not spec.columns.names:
+            return Outcome.NOT_DEPLOYED
+        return Outcome.NO_KEY if Layer.CURRENT in self.layers and not spec.keys else Outcome.LOADED
 
     def _fed_layers(self, spec: TableSpec) -> list[Layer]:
         fed = [layer for layer in self.layers if spec.keys or layer is not Layer.CURRENT]
@@ -84,21 +91,19 @@ class ModuleLoad:
         return fed or [Layer.HISTORY]
 
     def _backlog(self, intake: Intake, specs: dict[str, TableSpec]) -> list[Row]:
-        """Per table with files that it lacks: their receipts, runs and numbers."""
+        """Per feed with files that its table lacks: their receipts, runs and numbers."""
 
-        def mark(table_id: str) -> dict:
-            spec = specs[table_id]
+        def mark(spec: TableSpec) -> dict:
             versions = [self.store.layer(spec, layer).version() for layer in self._fed_layers(spec)]
             loaded = min(version.properties.get("receipt", 0) for version in versions)
-            return {"table_id": table_id, "loaded_receipt": loaded}
+            return {"feed": spec.feed, "loaded_receipt": loaded}
 
         files = intake.file_log.read().where(F.col("file_kind") == DATA)
-        with_files = collect_bounded(files.select("table_id").distinct(), "tables")
-        marks = [mark(table_id) for (table_id,) in with_files if table_id in specs]
+        marks = [mark(specs[feed]) for feed in distinct_values(files, "feed") if feed in specs]
         backlog = (
-            files.join(local_frame(self.store.spark, marks, _MARKS_SCHEMA), "table_id")
+            files.join(local_frame(self.store.spark, marks, _MARKS_SCHEMA), "feed")
             .where(F.col("receipt") > F.col("loaded_receipt"))
-            .groupBy("table_id")
+            .groupBy("feed")
             .agg(
                 F.collect_set("receipt").alias("receipts"),
                 F.collect_set("run_id").alias("runs"),
@@ -108,12 +113,15 @@ class ModuleLoad:
         )
         return collect_bounded(backlog, "tables")
 
-    def _load_table(self, spec: TableSpec, sound: DataFrame, receipts: Sequence[int]) -> None:
+    def _load_table(self, spec: TableSpec, intake: Intake, receipts: list[int]) -> None:
         load_ids = [f"receipt-{receipt}" for receipt in receipts]
         these_loads = F.col(LOAD_ID).isin(load_ids)
-        records = sound.where(
-            (F.col("table_id") == spec.table_id) & F.col("receipt").isin(list(receipts))
-        ).withColumn(LOAD_ID, F.concat(F.lit("receipt-"), F.col("receipt").cast("string")))
+        own_data = (F.col("feed") == spec.feed) & (F.col("file_kind") == DATA)
+        records = (
+            intake.sound_records(own_data & F.col("receipt").isin(receipts))
+            .where(is_data_record())
+            .withColumn(LOAD_ID, F.concat(F.lit("receipt-"), F.col("receipt").cast("string")))
+        )
         rows = stamp_audit(typed_rows(records, spec.columns), spec, Layer.STAGE)
 
         stage = self.store.layer(spec, Layer.STAGE)
@@ -149,24 +157,23 @@ def replay_archive(archive: DataFrame, registry: DataFrame, target: Store) -> Da
     ModuleLoad(target, registry, "ARCHIVE_REPLAY").run(archive)
     files = Intake(target).file_log.read().where(F.col("file_kind") == DATA)
     sound = F.col("reason").isNull()
-    per_table = files.groupBy("table_id").agg(
+    per_feed = files.groupBy("feed").agg(
         F.count_if(sound).alias("files_loaded"),
         F.count_if(~sound).alias("files_rejected"),
         F.max(F.when(sound, F.col("run_id"))).alias("last_run_id"),
     )
-    specs = table_specs(registry)
-    counted = {Layer.HISTORY: "history_rows", Layer.CURRENT: "current_rows"}
-    schema = StructType().add("table_id", "string")
-    counts = []
-    for layer, name in counted.items():
-        schema = schema.add(name, "long")
-        for spec, rows in stored_layers(target, specs, layer):
-            table_id = F.lit(spec.table_id).alias("table_id")
-            counts.append(rows.select(table_id, F.count(RUN_ID).alias(name)))
-    sizes = (
-        union_with_defaults([empty_frame(target.spark, schema), *counts])
-        .groupBy("table_id")
-        .agg(*(F.max(name).alias(name) for name in counted.values()))
-    )
-    names = registry.select("table_id", "raw_table_name")
-    return per_table.join(sizes, "table_id").join(names, "table_id")
+    fed = set(distinct_values(files, "feed"))
+    specs = [spec for spec in table_specs(registry) if spec.feed in fed]
+
+    def count_rows(spec: TableSpec) -> dict:
+        history, current = (target.layer(spec, layer) for layer in (Layer.HISTORY, Layer.CURRENT))
+        return {
+            "feed": spec.feed,
+            "table_id": spec.table_id,
+            "raw_table_name": spec.name,
+            "history_rows": history.read().count(),
+            "current_rows": current.read().count() if spec.keys else None,
+        }
+
+    counts = in_parallel(target.spark, count_rows, specs)
+    return local_frame(target.spark, counts, _COUNTS_SCHEMA).join(per_feed, "feed").drop("feed")

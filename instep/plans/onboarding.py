@@ -83,7 +83,8 @@ def register_tables(
         bulk_candidates(bulk, dictionary)
         .unionByName(report_candidates(reports))
         .groupBy("file_path", "source_type", *PAIR)
-        .agg(F.min("row_no").alias("row_no"), F.min_by("module_code", "row_no").alias("module_code"))
+        .agg(F.min(F.struct("row_no", "module_code")).alias("first"))
+        .select("file_path", "source_type", *PAIR, "first.*")
     )
     candidates = materialize(first_mentions, "candidates")
     lists = bulk_lists.select("file_path", F.lit(BULK).alias("source_type")).union(

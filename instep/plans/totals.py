@@ -48,7 +48,8 @@ def refresh_totals(
     movements = signed(added, True).unionByName(signed(dropped, False))
 
     def combine(stored: DataFrame) -> DataFrame:
-        return added_up(stored.unionByName(movements)).where(F.col(count_column) > 0).to(stored.schema)
+        moved = added_up(stored.unionByName(movements))
+        return moved.where(F.col(count_column) > 0).to(stored.schema)
 
     if totals.exists():
         merge_into(totals, movements, groups, combine, **{SOURCE_VERSION: latest})

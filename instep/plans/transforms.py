@@ -96,10 +96,11 @@ def append_per_run(
     return in_parallel(ledger.spark, lambda window: run_step(ledger, name, append, window), windows)
 
 
-def sql_rows(spark: SparkSession, text: str, window: DeltaWindow) -> DataFrame:
+def sql_rows(spark: SparkSession, text: str, window: DeltaWindow, **tables: DataFrame) -> DataFrame:
     """Run a step written in SQL, a single query or a ``BEGIN ... END`` script.
 
-    It can use the parameters ``:run_id``, ``:window_from``, ``:window_to`` and ``:adhoc``.
+    It can use the parameters ``:run_id``, ``:window_from``, ``:window_to`` and ``:adhoc``,
+    and read each of the ``tables`` as ``{name}``.
     """
     parameters = {
         "run_id": window.run_id,
@@ -107,7 +108,7 @@ def sql_rows(spark: SparkSession, text: str, window: DeltaWindow) -> DataFrame:
         "window_to": window.end,
         "adhoc": window.adhoc,
     }
-    return spark.sql(text, args={name: F.lit(value) for name, value in parameters.items()})
+    return spark.sql(text, {name: F.lit(value) for name, value in parameters.items()}, **tables)
 
 
 def raise_first_failure(statuses: Iterable[StepStatus]) -> None:

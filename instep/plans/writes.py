@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from instep.functions.names import quoted
 from instep.model import LOAD_ID, Layer, TableSpec
 from instep.operators.layers import stamp_audit
-from instep.operators.merge import merge_update, upsert_current, with_key_in, without_key_in
+from instep.operators.merge import KeySet, merge_update, upsert_current
 from instep.runtime import materialize
 from instep.sources.table import Change, Table
 
@@ -33,22 +33,17 @@ def merge_into(
     """Store ``combine`` of the table's rows, which must leave alone all keys the source lacks.
 
     In a large table a scan of the key columns finds the files that hold a source key. Only those
-    are rewritten, and only the matching rows in them reach ``combine`` and its shuffle. The
-    source keys are written out first, so Spark knows their size: if they are few it broadcasts
-    them, and the table's other rows are not shuffled at all.
+    are rewritten, and only the matching rows in them reach ``combine`` and its shuffle.
     """
     if table.is_small():
         table.rewrite(combine, **properties)
         return
-    changed = materialize(source.select(*map(quoted, dict.fromkeys(keys))).distinct(), "keys")
-
-    def matching(rows: DataFrame) -> DataFrame:
-        return with_key_in(rows, changed, keys)
+    changed = KeySet(source, keys)
 
     def merged(rows: DataFrame) -> DataFrame:
-        return without_key_in(rows, changed, keys).unionByName(combine(matching(rows)))
+        return changed.others(rows).unionByName(combine(changed.matching(rows)))
 
-    table.rewrite(merged, affected=matching, **properties)
+    table.rewrite(merged, affected=changed.matching, **properties)
 
 
 def merge_current(

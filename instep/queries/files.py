@@ -66,6 +66,12 @@ def validate_extract_records(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.read().drop("landed_at", "record_text")
 
 
+def file_soundness(spark: SparkSession, folder: str) -> DataFrame:
+    """Every claimed file with the kinds of damage for which a load would quarantine it, if any."""
+    claimed = routed_records(spark, folder).where(F.col("table_id").isNotNull())
+    return records.file_outcomes(records.check_records(claimed)).drop("feed")
+
+
 def header_drift_check(spark: SparkSession, folder: str) -> DataFrame:
     """The data files whose header differs from the deployed columns."""
     headers = records.file_headers(read_input(spark, folder, "extract_records"))

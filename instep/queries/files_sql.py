@@ -36,6 +36,16 @@ SELECT run_id, file_name, table_id, kind AS file_kind, record_count FROM files
 
 VALIDATE_EXTRACT_RECORDS = f"WITH {FILES} FROM bad_records"
 
+FILE_SOUNDNESS = f"""
+WITH {FILES}
+SELECT run_id, file_name, table_id, kind AS file_kind, record_count,
+       if(layout IS NULL, 'NO_SCHEMA', reasons) AS reason
+FROM files
+LEFT JOIN (SELECT run_id, file_name, string_agg(DISTINCT reason, ',' ORDER BY reason) AS reasons
+           FROM bad_records GROUP BY ALL) USING (run_id, file_name)
+WHERE table_id IS NOT NULL
+"""
+
 _HEADERS = rf"""{FILES},
 headers AS (
     SELECT run_id, file_name, table_id, [upper(c.name) FOR c IN layout] AS deployed,

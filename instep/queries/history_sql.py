@@ -43,7 +43,8 @@ WITH {JOURNALS},
 newest AS (
     FROM journal_versions WHERE last_update_date IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY integration_id ORDER BY last_update_date DESC, run_id DESC, record_id DESC) = 1)
+        PARTITION BY integration_id
+        ORDER BY last_update_date DESC, run_id DESC, record_id DESC) = 1)
 SELECT integration_id, c.record_id AS current_record_id, c.last_update_date AS current_update_date,
        n.record_id AS newest_record_id, n.last_update_date AS newest_update_date
 FROM journal_current c JOIN newest n USING (integration_id)

@@ -141,7 +141,8 @@ typed AS (
     SELECT table_id, keyed, kind, run_id, file_name, record_id,
            string_agg(coalesce(value, ''), '|' ORDER BY position) AS row_text,
            map(list(name), list(value)) AS value_of,
-           list(coalesce(value, if(type = 'NUMERIC', '0', '')) ORDER BY list_position(key_names, name))
+           list(coalesce(value, if(type = 'NUMERIC', '0', ''))
+                ORDER BY list_position(key_names, name))
                FILTER (list_contains(key_names, name)) AS key,
            max(try_cast(value AS DECIMAL(38, 9))) FILTER (
                name = split_part(incremental_key, ',', 1) AND type LIKE '%NUMERIC') AS newer_number,

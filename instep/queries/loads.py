@@ -56,7 +56,8 @@ def incremental_load_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def bulk_module_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the tax module's keyed bulk tables from raw files and return their current rows."""
-    return _load_with_history(spark, folder, "TX_LOAD", modules=["TX"], source_type=BULK, keyed=True)
+    tax_tables = {"modules": ["TX"], "source_type": BULK, "keyed": True}
+    return _load_with_history(spark, folder, "TX_LOAD", **tax_tables)
 
 
 def report_module_load_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,6 +148,7 @@ def load_restart_job(spark: SparkSession, folder: str) -> DataFrame:
     [run_id] = loader_columns("run_id")
     history = store.layer(INVOICES, Layer.HISTORY).read().groupBy(run_id)
     current = store.layer(INVOICES, Layer.CURRENT).read().groupBy(run_id)
+    surviving = current.agg(F.count("*").alias("keys"), F.sum("invoice_amount").alias("amount"))
     entries = restarted.ledger.read().where(F.col("task_name").isNull())
     outcomes = entries.groupBy(F.col("batch_run_id").alias("run_id")).agg(
         F.count_if(F.col("status") == LOGGED_IN_PROGRESS).cast("int").alias("attempts"),
@@ -154,7 +156,7 @@ def load_restart_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     return (
         history.agg(F.count("*").alias("history_rows"))
-        .join(current.agg(F.count("*").alias("keys"), F.sum("invoice_amount").alias("amount")), "run_id", "left")
+        .join(surviving, "run_id", "left")
         .join(outcomes, "run_id")
         .select(
             "run_id",

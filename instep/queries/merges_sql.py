@@ -52,7 +52,8 @@ SELECT w.integration_id, data_source_num_id,
        delete_flag, coalesce(c.loaded_at, tgt_update_dt) AS tgt_update_dt,
        c.record_id IS NOT NULL AS was_matched
 FROM warehouse_invoices w
-LEFT JOIN invoice_current c ON c.integration_id = if(data_source_num_id = 34, w.integration_id, NULL)
+LEFT JOIN invoice_current c
+  ON c.integration_id = if(data_source_num_id = 34, w.integration_id, NULL)
 """
 
 APPEND_HISTORY = """

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.model import LAYER_NAME_COLUMNS
+from instep.operators import requests
 from instep.operators.registry import ID_SEQUENCE, module_summary, select_tables, table_tasks
 from instep.plans import onboarding
 from instep.queries.inputs import documents_of, read_input, stored_copy
 from instep.runtime import scratch_folder
+from instep.sources.documents import BULK_REQUEST_LIST, read_lookup
 from instep.sources.store import Store
 
 _PROPOSED = [
@@ -49,6 +51,14 @@ def register_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     ).outcomes
 
 
+def unknown_modules(spark: SparkSession, folder: str) -> DataFrame:
+    """The requested datastores whose module is missing or unknown, and so block their lists."""
+    lists = documents_of(spark, folder, "bulk_request").select("file_path", "content")
+    asked = read_lookup(lists, BULK_REQUEST_LIST)
+    offending = requests.unknown_modules(asked, read_input(spark, folder, "table_registry"))
+    return offending.select(*asked.columns)
+
+
 def select_table_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """The load, delete and transform tasks of three modules and two further tables."""
     registry = read_input(spark, folder, "table_registry")

@@ -79,6 +79,13 @@ SELECT file_path, source_type, len(pairs) AS candidates, clashes,
 FROM lists JOIN decided USING (turn)
 """
 
+UNKNOWN_MODULES = f"""
+WITH {csv_documents("bulk_request")}
+SELECT file_path, row_no, field['DATASTORE_NAME'] AS datastore_name, field['MODULE'] AS module_code
+FROM bulk_request_rows
+WHERE NOT EXISTS (FROM table_registry r WHERE r.module_code = field['MODULE'])
+"""
+
 SELECT_TABLE_TASKS = """
 SELECT table_id, task_kind,
        CASE WHEN task_kind = 'TRANSFORM' THEN NULL

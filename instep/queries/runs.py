@@ -22,6 +22,16 @@ def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return runs.run_ledger(read_input(spark, folder, "run_log"))
 
 
+def task_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome, duration and failures of every task of every run."""
+    return runs.task_ledger(read_input(spark, folder, "run_log"))
+
+
+def latest_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each batch's most recent run and how it stands."""
+    return runs.latest_run(read_input(spark, folder, "run_log"))
+
+
 def batch_gate(spark: SparkSession, folder: str) -> DataFrame:
     """For every run, the figures that decide whether it may start."""
     return runs.batch_gate(*_log_and_control(spark, folder))

@@ -33,6 +33,21 @@ SELECT batch_name, batch_run_id, status AS run_status, started_at,
 FROM runs JOIN counted USING (batch_name, batch_run_id)
 """
 
+TASK_LEDGER = f"""
+WITH {RUNS}
+SELECT batch_name, batch_run_id, task_name, status AS task_status, started_at, logged_at,
+       floor((epoch_us(logged_at) - epoch_us(started_at)) / 1e6)::BIGINT AS seconds,
+       count(*) FILTER (status = 'FAILED') OVER task AS failures, message
+FROM log WHERE task_name IS NOT NULL
+WINDOW task AS (PARTITION BY batch_name, batch_run_id, task_name)
+QUALIFY row_number() OVER (task ORDER BY logged_at DESC, log_id DESC) = 1
+"""
+
+LATEST_RUN = f"""
+WITH {_LATEST_RUNS}
+SELECT batch_name, batch_run_id, status, logged_at FROM latest
+"""
+
 BATCH_GATE = f"""
 WITH {_LATEST_RUNS},
 tasks AS (SELECT batch_name, unnest(sync_tasks) AS task FROM batch_control)
@@ -96,14 +111,16 @@ chosen AS (
     SELECT batch_name, schedule_id, dag_run_id,
            if(regexp_full_match(last_run_time, '\d\d?/\d\d?/\d\d \d\d?:\d\d?:\d\d? [AP]M'),
               try_strptime(
-                  regexp_replace(regexp_replace(last_run_time, '/(\d\d) ', '/20\1 '), ' 00?:', ' 12:'),
+                  regexp_replace(regexp_replace(last_run_time, '/(\d\d) ', '/20\1 '),
+                                 ' 00?:', ' 12:'),
                   '%m/%d/%Y %I:%M:%S %p'),
               NULL) AT TIME ZONE 'UTC' AS last_run_at
     FROM schedules WHERE is_active
     QUALIFY row_number() OVER (
         PARTITION BY batch_name ORDER BY last_run_at DESC NULLS LAST, schedule_no) = 1)
 SELECT batch_name,
-       coalesce(((tgt_update_dt AT TIME ZONE 'UTC')::DATE - 1)::TEXT, '1900-01-01') AS lookback_date,
+       coalesce(((tgt_update_dt AT TIME ZONE 'UTC')::DATE - 1)::TEXT, '1900-01-01')
+           AS lookback_date,
        schedule_id, dag_run_id, last_run_at
 FROM batch_control FULL JOIN (SELECT DISTINCT batch_name FROM run_log) USING (batch_name)
 LEFT JOIN chosen USING (batch_name)

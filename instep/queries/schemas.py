@@ -15,7 +15,7 @@ from instep.operators.registry import table_specs
 from instep.plans import deployment
 from instep.plans.audit import describe_datastores
 from instep.queries.inputs import documents_of, read_input, source_catalog, stored_copy
-from instep.runtime import empty_frame, in_parallel
+from instep.runtime import empty_frame, in_parallel, materialize
 from instep.sources import documents
 from instep.sources.store import Store
 from instep.sources.table import Table
@@ -121,6 +121,12 @@ def bulk_table_schemas(spark: SparkSession, folder: str) -> DataFrame:
     return columns.bulk_schemas(_source_columns(spark, folder))
 
 
+def enrich_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bulk column with the database columns that the dictionary gives for it, if any."""
+    dictionary = read_input(spark, folder, "data_dictionary")
+    return columns.enrich_columns(_source_columns(spark, folder), dictionary)
+
+
 def friendly_column_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each bulk column's view name, from the dictionary or else derived."""
     dictionary = read_input(spark, folder, "data_dictionary")
@@ -137,7 +143,7 @@ def restrict_to_delivered_columns(spark: SparkSession, folder: str) -> DataFrame
     listed = columns.of_source_type(_source_columns(spark, folder), BULK).select(
         "object_name", "ordinal", "column_name", "data_type", "is_primary_key"
     )
-    return columns.restrict_to_delivered(listed, _sample_headers(spark, folder)).distinct()
+    return columns.restrict_to_delivered(listed.distinct(), _sample_headers(spark, folder))
 
 
 def type_report_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +176,8 @@ def schema_diff_environments(spark: SparkSession, folder: str) -> DataFrame:
 
 def metadata_release_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that the source's next release adds, drops or changes."""
-    latest = documents.latest_descriptions(documents_of(spark, folder, "columns_json"))
+    descriptions = documents_of(spark, folder, "columns_json")
+    latest = materialize(documents.latest_descriptions(descriptions), "descriptions")
     return columns.release_diff(
         _source_columns(spark, folder),
         documents.read_column_metadata_json(latest),

@@ -4,7 +4,7 @@ from instep.queries.inputs_sql import COLUMN_ENTRIES, COLUMN_LISTS, RATE_CONVERT
 
 _BULK_COLUMNS = """
 bulk_columns AS (
-    SELECT *, CASE WHEN data_type IS NULL OR data_type IN ('VARCHAR', 'CLOB', 'BINARY') THEN 'STRING'
+    SELECT *, CASE WHEN data_type IN ('VARCHAR', 'CLOB', 'BINARY') IS NOT FALSE THEN 'STRING'
                    WHEN data_type = 'NUMERIC' AND data_scale = -127 THEN 'BIGNUMERIC'
                    WHEN data_type IN ('NUMERIC', 'FLOAT') THEN 'NUMERIC'
                    WHEN data_type IN ('DATE', 'TIMESTAMP') THEN data_type END AS column_type
@@ -114,6 +114,13 @@ SELECT file_path, row_no AS ordinal, datastore_name, field['Column Name'] AS col
 FROM columns_csv_rows
 """
 
+ENRICH_COLUMNS = """
+SELECT object_name, column_name, database_column, count(*) AS pairings
+FROM source_columns
+LEFT JOIN data_dictionary ON view_object = object_name AND view_attribute = column_name
+WHERE source_type = 'BICC' GROUP BY ALL
+"""
+
 FRIENDLY_COLUMN_NAMES = r"""
 WITH pairs AS (
     SELECT object_name, column_name, database_column,

@@ -125,5 +125,6 @@ def stream_load_and_delete(spark: SparkSession, folder: str) -> DataFrame:
 def stream_run_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the run log, and return each batch's latest status, failures and overruns."""
     monitor = RunMonitor(Store.scratch(spark, "stream-monitor"))
-    _play(monitor.store, monitor.follow, split_by(read_input(spark, folder, "run_log"), "logged_at"))
+    log = read_input(spark, folder, "run_log")
+    _play(monitor.store, monitor.follow, split_by(log, "logged_at"))
     return monitor.status.read()

@@ -33,7 +33,7 @@ from instep.plans.deletes import reconcile_tables
 from instep.plans.downstream import SyncTask, run_sync_batch
 from instep.plans.module_load import ModuleLoad
 from instep.plans.totals import refresh_totals
-from instep.plans.transforms import append_per_run, raise_first_failure, run_transform
+from instep.plans.transforms import append_per_run, raise_first_failure, run_transform, sql_rows
 from instep.plans.warehouse import load_warehouse, serve_replays
 from instep.plans.writes import merge_current
 from instep.queries import inputs
@@ -55,10 +55,23 @@ SYNC_BATCH = "AR_DOWNSTREAM_SYNC"
 BALANCE_GROUPS = ["ledger_id", "account_id", "period_name", "currency_code"]
 BALANCE_SUMS = {"total_dr": "entered_dr", "total_cr": "entered_cr"}
 
+INVOICE_ACTIVITY_STEP = """
+SELECT :run_id AS run_id, :window_to AS window_to, currency_code,
+       count(*) AS changes, count(DISTINCT coalesce(invoice_id, 0)) AS invoices,
+       max(invoice_amount) AS largest_amount
+FROM {changes}
+WHERE (:window_from IS NULL OR loaded_at > :window_from) AND loaded_at <= :window_to
+GROUP BY currency_code
+"""
+
 _REPLAYED_ROWS = (
     "request_no int, integration_id string, record_id long, invoice_amount decimal(38, 9), "
     "status string, merge_action string"
 )
+_ACTIVITY_ROWS = (
+    "run_id long, window_to timestamp, currency_code string, changes long, invoices long, "
+    "largest_amount decimal(38, 9)"
+)
 _SENT_ROWS = (
     "task_no int, task_name string, integration_id string, data_source_num_id int, "
     "invoice_amount decimal(38, 9), status string, delete_flag string, snapshot_date date"
@@ -168,11 +181,11 @@ def transform_status(spark: SparkSession, folder: str) -> DataFrame:
 
     windows = [DeltaWindow(run_id) for run_id in distinct_values(changes, RUN_ID)]
     statuses = append_per_run(store.ledger("AR_RATES"), "rates", convert_rates, target, windows)
-    reported = local_frame(
-        spark,
-        [{"run_id": s.run_id, "status": s.status, "id": s.job_id, "text": s.message} for s in statuses],
-        "run_id long, status string, id string, text string",
-    )
+    jobs = [
+        {"run_id": step.run_id, "status": step.status, "id": step.job_id, "text": step.message}
+        for step in statuses
+    ]
+    reported = local_frame(spark, jobs, "run_id long, status string, id string, text string")
     per_run = target.read().groupBy(*loader_columns("run_id"))
     written = per_run.agg(F.count("*").alias("rows"), F.sum(rate.name).alias("rates"))
     return reported.join(written, "run_id", "left").select(
@@ -185,6 +198,22 @@ def transform_status(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sql_transform_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a step written in SQL for each delta window: invoice activity per currency."""
+    store = Store.scratch(spark, "sql-transform")
+    changes = read_input(spark, folder, "invoice_changes")
+
+    def activity(window: DeltaWindow) -> DataFrame:
+        return sql_rows(spark, INVOICE_ACTIVITY_STEP, window, changes=changes).to(schema)
+
+    schema = StructType.fromDDL(_ACTIVITY_ROWS)
+    target = store.table("warehouse", "DW_AR_ACTIVITY", schema)
+    windows = successful_windows(read_input(spark, folder, "run_log"), INVOICE_BATCH)
+    ledger = store.ledger("AR_ACTIVITY")
+    raise_first_failure(append_per_run(ledger, "activity", activity, target, windows))
+    return target.read()
+
+
 def master_data_transform_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the link, unit, site and region tables, and return the rows of all four as text."""
     store = Store.scratch(spark, "master-data")

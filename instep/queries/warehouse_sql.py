@@ -72,6 +72,17 @@ SELECT run_id, if(bool_and({RATE_CONVERTS}), 'SUCCESS', 'FAILED') AS job_status,
 FROM invoice_changes GROUP BY run_id
 """
 
+SQL_TRANSFORM_JOB = f"""
+WITH {RUNS},
+good AS (
+    SELECT started_at, min(batch_run_id) AS batch_run_id
+    FROM runs WHERE batch_name = 'AR_INVOICE_LOAD' AND status = 'SUCCESS' GROUP BY ALL)
+SELECT batch_run_id AS run_id, started_at AS window_to, currency_code, count(*) AS changes,
+       count(DISTINCT coalesce(invoice_id, 0)) AS invoices, max(invoice_amount) AS largest_amount
+FROM invoice_changes ASOF JOIN good ON loaded_at <= started_at
+GROUP BY batch_run_id, started_at, currency_code
+"""
+
 _ANCESTORS = f"""{TYPED_RECORDS},
 branches AS (
     SELECT DISTINCT value_of['LINKCHILDID']::DECIMAL(38, 9) AS child,
@@ -118,7 +129,8 @@ built(table_name, integration_id, texts) AS (
            [site[name] FOR name IN ['SITE_CODE', 'SITE_NAME', 'REGION_NAME', 'FLOOR_AREA']]
     FROM sites
     UNION ALL
-    SELECT 'DW_MD_REGIONS', region, [region, count(*)::TEXT, rtrim(rtrim(sum(area)::TEXT, '0'), '.')]
+    SELECT 'DW_MD_REGIONS', region,
+           [region, count(*)::TEXT, rtrim(rtrim(sum(area)::TEXT, '0'), '.')]
     FROM (SELECT coalesce(site['REGION_NAME'], '') AS region,
                  site['FLOOR_AREA']::DECIMAL(38, 9) AS area FROM sites)
     GROUP BY region)

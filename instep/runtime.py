@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -9,9 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -100,11 +100,7 @@ def local_frame(
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty and removes from unions and joins."""
-    nulls = [
-        F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata)
-        for field in _struct(schema)
-    ]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.read.load([], "parquet", _struct(schema)).limit(0)
 
 
 def in_parallel(
@@ -114,3 +110,11 @@ def in_parallel(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them.
+
+    Executors then need pyarrow, but no installation of this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -14,12 +14,16 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from instep.runtime import ship_with_tasks
+
 COPY_BUFFER_BYTES = 8 << 20
 
+ship_with_tasks(__name__)
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, configured as in the session, and the path itself."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -79,10 +83,10 @@ def create_small_file(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """``path`` and ``length`` of every file under the folders, without reading any."""
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One row per file at or under the paths. Its ``content`` is read only if it is selected."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load([literal_path(folder) for folder in folders]).select("path", "length")
+    return reader.load([literal_path(path) for path in paths])
 
 
 def _in_task(path: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -125,7 +129,7 @@ def _copy_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def copy_folders(spark: SparkSession, source: str, names: Sequence[str], target: str) -> None:
     """Copy the named subfolders of ``source`` to ``target``, file by file on the executors."""
     source, target = qualified(spark, source), qualified(spark, target)
-    listing = list_files(spark, [f"{source}/{name}" for name in names])
+    listing = read_files(spark, [f"{source}/{name}" for name in names]).select("path", "length")
     relative = F.substr("path", F.lit(len(source) + 1))
     copies = listing.withColumn("target", F.concat(F.lit(target), relative))
     copies.mapInArrow(_copy_listed, "length long").write.format("noop").mode("append").save()

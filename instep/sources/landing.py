@@ -10,7 +10,9 @@ block learns from the counts of those before it whether it begins inside quotes.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,9 +20,12 @@ from pyspark.sql import functions as F
 from instep.functions.csv_text import without_byte_order_mark
 from instep.operators.records import RECORD_COLUMNS
 from instep.operators.routing import FILE, is_data_record
+from instep.runtime import distinct_values
 from instep.sources import files
 
 WHOLE_FILE_BYTES = 32 << 20
+# A file is written in parts only if it has more records than this.
+RECORDS_PER_PART = 20_000
 
 # An unclosed quote makes the rest of a file one record. Such a record is handed on in pieces of
 # this many lines, so that nothing is lost and no task has to hold it whole.
@@ -43,13 +48,20 @@ def read_records(
 
     ``record_id`` gives the delivery order: the second a file landed, then the place in it.
     """
-    located = [files.literal_path(path) for path in ([paths] if isinstance(paths, str) else paths)]
-    in_parts = F.regexp_extract("_metadata.file_path", LANDED_PATH, 2) != ""
-    by_blocks = in_parts | (F.col("_metadata.file_size") > whole_file_bytes)
-    whole = spark.read.text(located, wholetext=True, recursiveFileLookup=True).where(~by_blocks)
-    lines = spark.read.text(located, lineSep="\n", recursiveFileLookup=True).where(by_blocks)
+    landed = files.read_files(spark, [paths] if isinstance(paths, str) else paths)
+    folders = Counter(uri.rpartition("/")[0] for uri in landed.inputFiles())
+    in_parts = [
+        unquote("/".join(folder.split("/")[-2:]))
+        for folder, parts in folders.items()
+        if parts > 1 and folder.rpartition("/")[2].startswith("file_name=")
+    ]
+    own_folder = F.regexp_extract("path", r"([^/]+/[^/]+)/[^/]+\z", 1)
+    by_blocks = own_folder.isin(in_parts) | (F.col("length") > whole_file_bytes)
 
-    records = _split_whole_files(whole).unionByName(_join_lines(lines, max_record_lines))
+    records = _split_whole_files(landed.where(~by_blocks))
+    if large := distinct_values(landed.where(by_blocks), "path"):
+        lines = spark.read.text([files.literal_path(path) for path in large], lineSep="\n")
+        records = records.unionByName(_join_lines(lines, max_record_lines))
     landing_second = F.shiftleft(F.unix_seconds("landed_at"), _POSITION_BITS)
     return records.withColumns(
         {
@@ -65,7 +77,9 @@ def place_in_file(record_id: Column) -> Column:
     return record_id.bitwiseAND((1 << _POSITION_BITS) - 1)
 
 
-def write_records(records: DataFrame, folder: str) -> None:
+def write_records(
+    records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART
+) -> None:
     """Add records to a landing folder as the CSV files they came from, large ones in parts.
 
     A file that has no header gets an empty one, so that its first record stays a data record.
@@ -73,11 +87,13 @@ def write_records(records: DataFrame, folder: str) -> None:
     header = F.min_by("record_text", F.when(~is_data_record(), F.col("record_id")))
     headers = records.groupBy(*FILE).agg(F.coalesce(header, F.lit("")).alias("record_text"))
     in_order = [*FILE, "record_no", "record_id"]
+    part = F.floor(F.greatest("record_no", F.lit(0)) / records_per_part)
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lines = (
         records.where(is_data_record())
         .select(*in_order, "record_text")
         .unionByName(headers, allowMissingColumns=True)
-        .repartitionByRange(*in_order)
+        .repartitionByRange(tasks, *FILE, part)
         .sortWithinPartitions(*in_order)
         .select(*FILE, "record_text")
     )
@@ -101,8 +117,8 @@ def _file_of(uri: Column) -> list[Column]:
 def _split_whole_files(contents: DataFrame) -> DataFrame:
     landed = contents.select(
         *_file_of(F.col("_metadata.file_path")),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        "value",
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string").alias("value"),
     )
     records = F.regexp_extract_all(without_byte_order_mark(F.col("value")), F.lit(_RECORD), 1)
     numbered = F.posexplode(records).alias("record_no", "record_text")

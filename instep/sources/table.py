@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from instep.functions.flags import is_true
-from instep.functions.names import column, quoted
+from instep.functions.names import quoted
 from instep.operators.layers import conform_columns, friendly_view
 from instep.runtime import collect_bounded, empty_frame
 from instep.sources import files
 
 # Below this size, finding the files that a change touches costs more than rewriting them all.
-SMALL_TABLE_BYTES = 128 << 20
+SMALL_TABLE_BYTES = 8 << 20
 
 WRITE_ID = "_write_id"
 
@@ -94,8 +94,13 @@ class Table:
     def changes_between(self, earlier: int, later: int) -> tuple[DataFrame, DataFrame]:
         """The rows of the files added between two versions, and of those dropped."""
         then, now = self.version(earlier), self.version(later)
-        live, former = self._data_files(now), self._data_files(then)
-        return self._scan(now, live - former), self._scan(then if former else now, former - live)
+        old_writes = {_write_of(path) for path in then.paths}
+        added = [path for path in now.paths if _write_of(path) not in old_writes]
+        kept = set(now.paths) - set(added)
+        dropped = set(then.paths) - kept
+        if not kept <= set(then.paths):
+            dropped = _data_files(self._scan(then, dropped)) - kept
+        return self._scan(now, added), self._scan(then if dropped else now, dropped)
 
     def create(self) -> None:
         """Store the declared schema as an empty table, unless the table exists."""
@@ -217,22 +222,21 @@ class Table:
             wanted += ["_metadata.file_path AS _file", "_metadata.file_size AS _file_size"]
         return stored.selectExpr(*wanted)
 
-    def _data_files(self, version: Version) -> set[str]:
-        if not version.paths:
-            return set()
-        return {_relative(uri) for uri in self._scan(version, version.paths).inputFiles()}
-
     def _split_files(self, version: Version, affected: Change) -> tuple[set[str], list[str]]:
         """The files that hold affected rows, and the shortest list of paths to all the others."""
         stored = self._scan(version, version.paths, with_files=True)
-        live = {_relative(uri) for uri in stored.inputFiles()}
-        holders = affected(stored).select(column("_file")).distinct()
+        live = _data_files(stored)
+        holders = affected(stored).select("_file").distinct()
         touched = {_relative(row[0]) for row in collect_bounded(holders, "files", len(live))}
         broken_up = {_write_of(path) for path in touched}
         whole = [path for path in version.paths if _write_of(path) not in broken_up]
         return touched, whole + sorted(p for p in live - touched if _write_of(p) in broken_up)
 
 
+def _data_files(stored: DataFrame) -> set[str]:
+    return {_relative(uri) for uri in stored.inputFiles()}
+
+
 def _relative(uri: str) -> str:
     return unquote(uri[uri.rindex(f"/{WRITE_ID}=") + 1 :])
 

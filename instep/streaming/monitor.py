@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from instep.operators.merge import upsert, with_key_in
+from instep.operators.merge import KeySet, upsert
 from instep.operators.runs import (
     RUN,
     RUN_TIME_LIMIT_MINUTES,
@@ -45,5 +45,5 @@ class RunMonitor:
         arrived = self.stage.read()
         merge_into(self.runs, arrived, RUN, lambda stored: combine_run_states(stored, arrived))
         batch = ["batch_name"]
-        health = batch_health(with_key_in(self.runs.read(), arrived, batch), self.limit_minutes)
+        health = batch_health(KeySet(arrived, batch).matching(self.runs.read()), self.limit_minutes)
         merge_into(self.status, arrived, batch, lambda stored: upsert(stored, health, batch))

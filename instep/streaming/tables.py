@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from instep.model import INSERT_TIME, LOAD_ID, RUN_ID, UPDATE_TIME, Layer, TableSpec
 from instep.operators.layers import project_keys, stamp_audit
-from instep.operators.merge import with_key_in
+from instep.operators.merge import KeySet
 from instep.operators.snapshots import TAKEN_AT, latest_snapshot_time, snapshot_at
 from instep.operators.warehouse import WarehouseMapping
 from instep.plans.deletes import flag_deleted
@@ -71,7 +71,7 @@ def feed_warehouse(
 
     def handle(portion: DataFrame, number: int) -> None:
         staged = load_portion(store, spec, portion, number, keep_history)
-        touched = with_key_in(store.layer(spec, Layer.CURRENT).read(), staged, spec.keys)
+        touched = KeySet(staged, spec.keys).matching(store.layer(spec, Layer.CURRENT).read())
         write_warehouse(warehouse, touched, mapping, F.col(RUN_ID), F.col(UPDATE_TIME))
 
     return follow(changes, _checkpoint(store, spec), handle, interval)
