@@ -27,23 +27,26 @@ def normalize_key(value: Column, data_type: DataType) -> Column:
     return value
 
 
-def key_parts(schema: StructType, keys: Sequence[str]) -> dict[str, Column]:
-    """The normalized parts of a key, under names that no table uses.
+def key_parts(
+    schema: StructType, keys: Sequence[str], row: Column | None = None
+) -> dict[str, Column]:
+    """The normalized parts of a key, from columns or a ``row`` struct, under names no table uses.
 
     Rows are grouped and joined on these, never on the integration id, in which two different
     keys can look alike.
     """
     if not keys:
         raise ValueError("a table without key columns cannot be merged")
+    value_of = column if row is None else row.getField
     return {
-        f"_key_{position}": normalize_key(column(name), schema[name].dataType)
+        f"_key_{position}": normalize_key(value_of(name), schema[name].dataType)
         for position, name in enumerate(keys)
     }
 
 
-def key_columns(schema: StructType, keys: Sequence[str]) -> list[Column]:
+def key_columns(schema: StructType, keys: Sequence[str], row: Column | None = None) -> list[Column]:
     """:func:`key_parts` as a list of named columns, ready for ``select`` or ``groupBy``."""
-    return [part.alias(name) for name, part in key_parts(schema, keys).items()]
+    return [part.alias(name) for name, part in key_parts(schema, keys, row).items()]
 
 
 def integration_id(schema: StructType, keys: Sequence[str]) -> Column:

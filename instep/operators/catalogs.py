@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from instep.operators.graph import nearest_targets
 from instep.operators.lookups import join_lookup
+from instep.runtime import materialize
 
 TABLE = ["owner_name", "table_name"]
 ENTRY = [*TABLE, "column_name", "data_type", "data_length", "nullable_flag"]
@@ -68,5 +69,6 @@ def schema_diff(catalog: DataFrame, left: str, right: str) -> DataFrame:
             difference.alias("difference"),
         )
     )
+    columns = materialize(columns, "columns")
     changed = F.bool_or(F.col("difference") != "SAME").alias("table_changed")
     return join_lookup(columns, columns.groupBy(*TABLE).agg(changed), TABLE)

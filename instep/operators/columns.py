@@ -113,19 +113,18 @@ def resolve_friendly_names(columns: DataFrame, dictionary: DataFrame) -> DataFra
     It is the dictionary's name where that is usable and belongs to this column alone, and is
     otherwise derived from the column's own name.
     """
-    pairs = enrich_columns(columns, dictionary)
-    name, once = F.col("database_column"), (F.sum("pairings") == 1).alias("once")
-    unshared_names = (
-        pairs.where(~name.isin(*RESERVED_NAMES))
-        .groupBy("object_name", "database_column")
-        .agg(once, F.max("column_name").alias("column_name"))
-        .where("once")
-        .drop("once")
+    name = F.col("database_column")
+    candidate = F.when(~name.isin(*RESERVED_NAMES), name).alias("database_column")
+    pairs = materialize(
+        enrich_columns(columns, dictionary).select(*COLUMN, candidate, "pairings"), "pairs"
     )
+    once = (F.sum("pairings") == 1).alias("once")
+    claims = pairs.where(name.isNotNull()).groupBy("object_name", "database_column")
+    unshared = claims.agg(once, F.max("column_name").alias("column_name")).where("once")
     usable = F.col("once") & name.isNotNull()
     view_name = F.when(usable, name).otherwise(snake_name(F.col("column_name")))
     return (
-        union_with_defaults([pairs.drop("database_column"), unshared_names])
+        union_with_defaults([pairs.drop("database_column"), unshared.drop("once")])
         .groupBy(*COLUMN)
         .agg(once, F.max(name).alias("database_column"))
         .select(

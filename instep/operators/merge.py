@@ -2,7 +2,7 @@
 
 Every reduction is an aggregate, so each task sends one row per key into the shuffle however many
 versions of a hot key it has read. Every join has a side that is unique per key, so none can
-multiply rows. No join is hinted: Spark broadcasts a side only once it knows that side is small.
+multiply rows, and a side is broadcast only once its size is known.
 """
 
 from __future__ import annotations
@@ -41,10 +41,12 @@ def latest_per_key(
     replace those of the same name.
     """
     aggregates = aggregates or {}
-    carried = [name for name in rows.columns if name not in aggregates]
-    reduced = rows.groupBy(*key_columns(rows.schema, keys)).agg(
-        greatest_row(order_by, carried).alias("_row"),
-        *(value.alias(name) for name, value in aggregates.items()),
+    carried = dict.fromkeys([*order_by, *(name for name in rows.columns if name not in aggregates)])
+    # The key is read from the packed row. Spark then packs each row once, in generated code
+    # before the sort, and the aggregate copies it as plain bytes.
+    packed = rows.withColumn("_row", F.struct(*map(quoted, carried)))
+    reduced = packed.groupBy(*key_columns(rows.schema, keys, F.col("_row"))).agg(
+        F.max("_row").alias("_row"), *(value.alias(name) for name, value in aggregates.items())
     )
     names = dict.fromkeys([*rows.columns, *aggregates])
     return reduced.select(*(quoted(n) if n in aggregates else f"_row.{quoted(n)}" for n in names))
@@ -66,11 +68,14 @@ class KeySet:
 
     They are written out once, so Spark knows their size. If they are few it broadcasts them and
     the other table is not shuffled at all; if not, it can still split a hot key among tasks.
+    Where a shuffle would be very costly, ``broadcast_up_to`` allows that many keys as few.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], broadcast_up_to: int = 0):
+        members = materialize(distinct_keys(rows, keys), "keys")
+        self.is_broadcast = broadcast_up_to > 0 and members.count() <= broadcast_up_to
         self._keys = keys
-        self._members = materialize(distinct_keys(rows, keys), "keys")
+        self._members = F.broadcast(members) if self.is_broadcast else members
 
     def matching(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._members, same_key(rows, self._keys), "left_semi")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import itemgetter, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from instep.functions.csv_text import record_pattern
 from instep.functions.names import feed_name, file_ending, file_prefix
@@ -21,6 +21,16 @@ from instep.runtime import collect_bounded, distinct_values, local_frame
 # A name that is sent again in another run is another file.
 FILE = ("run_id", "file_name")
 
+# How the names of some files end and how they begin.
+Route = tuple[str, str]
+
+MAX_PUSHED_PREFIXES = 8
+
+_CLAIM_SCHEMA = """
+    ending string, prefix string, table_id string, feed string, file_kind string,
+    column_names array<string>, column_types array<string>, key_positions array<int>,
+    sound_record string"""
+
 
 def is_data_record() -> Column:
     """Record 0 of a file is its header."""
@@ -68,25 +78,70 @@ def route_files(rows: DataFrame, registry: DataFrame) -> DataFrame:
     The registry's size is checked as it is collected. The rows then find their prefix by one
     pattern and their layout by a broadcast, so even single records are routed unshuffled.
     """
-    layouts = file_layouts(registry)
-    offered = collect_bounded(layouts, "file patterns", 2 * MAX_TABLES)
+    claims = _claims(registry)
+    return _join_claims(rows, claims, claims, "left")
+
+
+def files_of(
+    rows: DataFrame, registry: DataFrame, file_kind: str, table_ids: Collection[str] | None = None
+) -> DataFrame:
+    """Those rows of :func:`route_files` that are of one kind of file, for some tables or all.
+
+    Their names are tested first in a way that reaches the scan, which can then skip the others.
+    """
+    claims = _claims(registry)
+    wanted = {
+        route: claim
+        for route, claim in claims.items()
+        if claim["file_kind"] == file_kind and (table_ids is None or claim["table_id"] in table_ids)
+    }
+    name = F.col("file_name")
+    beginnings = _common_beginnings({prefix for _, prefix in wanted}, MAX_PUSHED_PREFIXES)
+    endings = {ending for ending, _ in wanted}
+    possible = _any_of(map(name.startswith, beginnings)) & _any_of(map(name.endswith, endings))
+    rivals = [(ending, prefix) for ending, prefix in claims if prefix.startswith(tuple(beginnings))]
+    return _join_claims(rows.where(possible), rivals, wanted, "inner")
+
+
+def _claims(registry: DataFrame) -> dict[Route, dict]:
+    """For each route, the layout of the table with the lowest id that has it."""
+    offered = collect_bounded(file_layouts(registry), "file patterns", 2 * MAX_TABLES)
     claims = {}
     for layout in sorted(offered, key=lambda layout: layout.table_id):
-        described = layout.asDict() | {"sound_record": _sound_record(layout.column_types or ())}
-        claims.setdefault((layout.ending, layout.prefix), described)
-    schema = StructType([*layouts.schema]).add("sound_record", "string")
-    winners = local_frame(rows.sparkSession, list(claims.values()), schema)
+        claims.setdefault((layout.ending, layout.prefix), layout.asDict())
+    return claims
 
+
+def _join_claims(
+    rows: DataFrame, routes: Collection[Route], claims: Mapping[Route, dict], how: str
+) -> DataFrame:
+    """Find the longest of the ``routes`` that each row's name matches, and join its claim."""
     name = F.col("file_name")
     ending = prefix = F.lit("")
-    for known, routes in groupby(sorted(claims), key=itemgetter(0)):
-        stem = F.left(name, F.length(name) - len(known))
-        longest = F.regexp_extract(stem, rf"\A{_longest_of([text for _, text in routes])}", 0)
+    for known, alike in groupby(sorted(routes), key=itemgetter(0)):
+        longest = rf"(?s)\A{_longest_of([text for _, text in alike])}(?=.{{{len(known)}}})"
         ending = F.when(name.endswith(known), known).otherwise(ending)
-        prefix = F.when(name.endswith(known), longest).otherwise(prefix)
+        prefix = F.when(name.endswith(known), F.regexp_extract(name, longest, 0)).otherwise(prefix)
     # Keys that cannot be null spare the join a filter that would match every name a second time.
     keyed = rows.withColumns({"ending": ending, "prefix": F.coalesce(prefix, F.lit(""))})
-    return keyed.join(F.broadcast(winners), ["ending", "prefix"], "left").drop("ending", "prefix")
+    layouts = [
+        claim | {"sound_record": _sound_record(claim["column_types"] or ())}
+        for claim in claims.values()
+    ]
+    described = local_frame(rows.sparkSession, layouts, _CLAIM_SCHEMA)
+    return keyed.join(F.broadcast(described), ["ending", "prefix"], how).drop("ending", "prefix")
+
+
+def _common_beginnings(texts: Collection[str], at_most: int) -> list[str]:
+    """Cut the texts to the greatest length at which no more than ``at_most`` of them differ."""
+    length = max(map(len, texts), default=0)
+    while len(beginnings := {text[:length] for text in texts}) > at_most:
+        length -= 1
+    return sorted(beginnings)
+
+
+def _any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
 
 
 def _sound_record(type_names: Sequence[str]) -> str:
@@ -112,8 +167,7 @@ def landed_files(records: DataFrame) -> DataFrame:
 def delivery_coverage(records: DataFrame, registry: DataFrame) -> DataFrame:
     """What each table received in each run that brought data: nothing, empty files or rows."""
     received = (
-        route_files(landed_files(records), registry)
-        .where(F.col("file_kind") == DATA)
+        files_of(landed_files(records), registry, DATA)
         .groupBy("run_id", "table_id")
         .agg(F.count("*").alias("file_count"), F.sum("record_count").alias("record_count"))
     )

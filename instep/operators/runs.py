@@ -61,25 +61,28 @@ def run_ledger(log: DataFrame) -> DataFrame:
     status = normalize_status(F.col("status"))
     batch_level = F.col("task_name").isNull()
     error = F.when(status == FAILED, F.struct("logged_at", "log_id", "message"))
-    tasks = log.groupBy(*RUN, "task_name").agg(
+    # Each start of a run is a group of its own, which counts repeated rows once at no extra cost.
+    start_id = F.when(batch_level & (status == IN_PROGRESS), F.col("log_id"))
+    tasks = log.groupBy(*RUN, "task_name", start_id.alias("start_id")).agg(
         last_entry().alias("last"),
         F.min("logged_at").alias("first_logged_at"),
-        F.count_distinct(F.when(status == IN_PROGRESS, F.col("log_id"))).alias("starts"),
         F.max(error).alias("error"),
     )
     runs = tasks.groupBy(*RUN).agg(
-        F.max(F.when(batch_level, F.struct("last", "first_logged_at", "starts"))).alias("run"),
+        F.max(F.when(batch_level, F.col("last"))).alias("run"),
+        F.min(F.when(batch_level, F.col("first_logged_at"))).alias("started_at"),
+        F.count("start_id").alias("attempts"),
         F.count_if(~batch_level & (F.col("last.status") == SUCCESS)).alias("tasks_succeeded"),
         F.count_if(~batch_level & (F.col("last.status") == FAILED)).alias("tasks_failed"),
         F.max("error").alias("error"),
     )
-    run_status = F.col("run.last.status")
+    run_status = F.col("run.status")
     return runs.where(F.col("run").isNotNull()).select(
         *RUN,
         run_status.alias("run_status"),
-        F.col("run.first_logged_at").alias("started_at"),
-        F.when(run_status.isin(SUCCESS, FAILED), F.col("run.last.logged_at")).alias("ended_at"),
-        F.col("run.starts").alias("attempts"),
+        "started_at",
+        F.when(run_status.isin(SUCCESS, FAILED), F.col("run.logged_at")).alias("ended_at"),
+        "attempts",
         "tasks_succeeded",
         "tasks_failed",
         F.replace("error.message", F.lit("\n")).alias("last_error"),

@@ -13,7 +13,7 @@ from instep.operators.deletes import require_keys, soft_delete
 from instep.operators.layers import stamp_audit
 from instep.operators.records import typed_rows
 from instep.operators.registry import table_specs
-from instep.operators.routing import is_data_record, route_files
+from instep.operators.routing import files_of
 from instep.plans.intake import Intake
 from instep.plans.module_load import Outcome
 from instep.plans.writes import update_columns
@@ -22,8 +22,9 @@ from instep.sources.extracts import Deliveries
 from instep.sources.store import Store
 from instep.sources.table import Table
 
-# The property of a current table that names the run of the snapshot its flags come from.
+# The properties of a current table that name the snapshot its flags come from.
 SNAPSHOT_RUN = "snapshot_run_id"
+SNAPSHOT_RECEIPTS = "snapshot_receipts"
 
 
 def flag_deleted(
@@ -86,23 +87,23 @@ def reconcile_tables(
     by_feed = {spec.feed: spec for spec in specs}
     ours = F.col("feed").isin(list(by_feed)) & (F.col("file_kind") == KEYS)
     intake, ledger = Intake(store), store.ledger(batch_name)
-    intake.receive(route_files(records, registry).where(ours))
+    intake.receive(files_of(records, registry, KEYS, {spec.table_id for spec in specs}))
     snapshots = _judge_snapshots(intake.file_log.read().where(ours), intake.last_receipt())
+    receipts = {receipt for found in snapshots if found.newest for receipt in found.newest.receipts}
+    key_records = intake.sound_records(receipts).where(F.col("file_kind") == KEYS)
 
     def reconcile(found: Row) -> tuple[str, Outcome]:
         spec = by_feed[found.feed]
         for run_id, reason in found.refused:
             ledger.record([run_id], FAILED, spec.table_id, f"snapshot refused: {reason}")
         current = store.layer(spec, Layer.CURRENT)
-        applied = current.version().properties
-        wanted = found.newest.asDict() if found.newest else {}
-        if wanted.items() <= applied.items():
+        run_id, its_receipts = found.newest or (None, None)
+        wanted = {SNAPSHOT_RUN: run_id, SNAPSHOT_RECEIPTS: its_receipts}
+        if run_id is None or wanted.items() <= current.version().properties.items():
             return spec.table_id, Outcome.NO_SNAPSHOT
-        run_id = wanted[SNAPSHOT_RUN]
-        own_keys = (F.col("feed") == spec.feed) & (F.col("file_kind") == KEYS)
         with ledger.track([run_id], spec.table_id, Outcome.FLAGGED.value):
-            snapshot = intake.sound_records(own_keys & (F.col("run_id") == run_id))
-            rows = typed_rows(snapshot.where(is_data_record()), spec.key_file_columns)
+            snapshot = key_records.where((F.col("feed") == spec.feed) & (F.col("run_id") == run_id))
+            rows = typed_rows(snapshot, spec.key_file_columns)
             flag_deleted(current, _stage_keys(store, spec, rows), spec, **wanted)
         return spec.table_id, Outcome.FLAGGED
 
@@ -115,12 +116,11 @@ def _judge_snapshots(key_files: DataFrame, receipt: int) -> list[Row]:
     """Per feed, its ``newest`` usable snapshot and the runs new or ``refused`` in a receipt."""
     snapshots = key_files.groupBy("feed", "run_id").agg(
         F.coalesce(F.max("reason"), F.when(F.sum("record_count") == 0, "EMPTY")).alias("reason"),
-        F.max("receipt").alias("snapshot_receipt"),
+        F.sort_array(F.collect_set("receipt")).alias("receipts"),
     )
-    usable, new = F.col("reason").isNull(), F.col("snapshot_receipt") == receipt
-    identity = F.struct(F.col("run_id").alias(SNAPSHOT_RUN), "snapshot_receipt")
+    usable, new = F.col("reason").isNull(), F.array_contains("receipts", receipt)
     per_feed = snapshots.groupBy("feed").agg(
-        F.max(F.when(usable, identity)).alias("newest"),
+        F.max(F.when(usable, F.struct("run_id", "receipts"))).alias("newest"),
         F.collect_list(F.when(new, F.col("run_id"))).alias("new_runs"),
         F.collect_list(F.when(new & ~usable, F.struct("run_id", "reason"))).alias("refused"),
     )

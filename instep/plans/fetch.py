@@ -63,7 +63,7 @@ def fetch_extracts(
     active = list_schedules(control).where("is_active").select("schedule_id").distinct()
     fetched = log.read().where(F.col("outcome") == LANDED).select(*PACKAGE).distinct()
     due = (
-        _identified(files.read_files(spark, [remote]))
+        _identified(files.read_files(spark, remote))
         .join(active, "schedule_id", "left_semi")
         .join(fetched, PACKAGE, "left_anti")
     )

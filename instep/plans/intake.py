@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from instep.operators.lookups import broadcast_if_few, join_lookup
 from instep.operators.records import NO_SCHEMA, RECORD_COLUMNS, check_records, file_outcomes
-from instep.operators.routing import FILE
+from instep.operators.registry import select_tables
+from instep.operators.routing import FILE, files_of, is_data_record
+from instep.runtime import distinct_values
+from instep.sources.landing import list_files, read_records
 from instep.sources.store import Store
 
 ARCHIVE_SCHEMA = (
@@ -59,34 +64,37 @@ class Intake:
     def last_receipt(self) -> int:
         return self.file_log.version().properties.get("receipt", 0)
 
+    def new_records(
+        self, landing: str | Sequence[str], registry: DataFrame, file_kind: str, **criteria
+    ) -> DataFrame:
+        """The raw records of the chosen tables' landed files that have not been received yet.
+
+        Files are picked by their names, so those that linger in the folder are never opened again.
+        """
+        spark = registry.sparkSession
+        table_ids = set(distinct_values(select_tables(registry, **criteria), "table_id"))
+        listed = files_of(list_files(spark, landing), registry, file_kind, table_ids)
+        return read_records(spark, distinct_values(self._unseen(listed), "path"))
+
     def receive(self, routed: DataFrame) -> None:
         """Take in the routed records of the files not seen before, in one scan for all tables.
 
         A file that came before its table was registered and deployed is taken in once more after.
         """
         receipt = self.last_receipt() + 1
-        this_receipt = F.col("receipt") == receipt
-        had_layout = F.col("feed").isNotNull() & ~F.col("reason").eqNullSafe(NO_SCHEMA)
-        seen = self._logged(F.lit(True), had_layout.alias("has_layout"))
-        marked = routed.withColumn("has_layout", F.col("column_types").isNotNull())
-        fresh = marked.join(seen, [*FILE, "has_layout"], "left_anti")
-        checked = check_records(fresh).withColumn("receipt", F.lit(receipt))
-        self.archive.replace_where(this_receipt, checked.select(*ARCHIVE_SCHEMA.names))
-
-        archived = self.archive.read()
-        outcomes = file_outcomes(archived.where(this_receipt))
+        checked = check_records(self._unseen(routed)).withColumn("receipt", F.lit(receipt))
+        self.archive.replace_where(
+            F.col("receipt") == receipt, checked.select(*ARCHIVE_SCHEMA.names), [str(receipt)]
+        )
+        outcomes = file_outcomes(self._archived([receipt]))
         self.file_log.append(outcomes.withColumn("receipt", F.lit(receipt)), receipt=receipt)
 
-        due = F.col("receipt") > self.quarantine.version().properties.get("receipt", 0)
-        rejected = self._logged(due & F.col("reason").isNotNull(), "receipt")
-        unsound = archived.where(due).join(rejected, [*FILE, "receipt"], "left_semi")
-        self.quarantine.append(unsound, receipt=receipt)
+        due = range(self.quarantine.version().properties.get("receipt", 0) + 1, receipt + 1)
+        self.quarantine.append(self._join_rejected(due, "left_semi"), receipt=receipt)
 
-    def sound_records(self, condition: Column) -> DataFrame:
-        """The records of the sound files that meet a condition on feed, kind, run or receipt."""
-        rejected = self._logged(condition & F.col("reason").isNotNull(), "receipt")
-        received = self.archive.read().where(condition & (F.col("receipt") <= self.last_receipt()))
-        return received.join(rejected, [*FILE, "receipt"], "left_anti")
+    def sound_records(self, receipts: Collection[int]) -> DataFrame:
+        """The data records of the sound files of some receipts."""
+        return self._join_rejected(receipts, "left_anti").where(is_data_record())
 
     def archived_records(self) -> DataFrame:
         """Every file received, once, as raw records that another store can load."""
@@ -94,6 +102,23 @@ class Intake:
         once = join_lookup(self.archive.read(), latest, [*FILE, "receipt"], "left_semi")
         return once.select(*RECORD_COLUMNS)
 
+    def _unseen(self, routed: DataFrame) -> DataFrame:
+        if not self.file_log.exists():
+            return routed
+        had_layout = F.col("feed").isNotNull() & ~F.col("reason").eqNullSafe(NO_SCHEMA)
+        seen = self._logged(F.lit(True), had_layout.alias("has_layout"))
+        marked = routed.withColumn("has_layout", F.col("column_types").isNotNull())
+        return marked.join(seen, [*FILE, "has_layout"], "left_anti")
+
+    def _archived(self, receipts: Collection[int]) -> DataFrame:
+        records = self.archive.read_labelled([str(receipt) for receipt in receipts])
+        return records.where(F.col("receipt").isin(list(receipts)))
+
+    def _join_rejected(self, receipts: Collection[int], how: str) -> DataFrame:
+        unsound = F.col("receipt").isin(list(receipts)) & F.col("reason").isNotNull()
+        rejected = self._logged(unsound, "receipt")
+        return self._archived(receipts).join(rejected, [*FILE, "receipt"], how)
+
     def _logged(self, condition: Column, detail: Column | str) -> DataFrame:
         """Some logged files, ready to be joined to records without shuffling those."""
         files = self.file_log.read().where(condition).select(*FILE, detail)

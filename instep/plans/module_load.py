@@ -13,12 +13,13 @@ from instep.model import DATA, LOAD_ID, Layer, TableSpec
 from instep.operators.layers import stamp_audit
 from instep.operators.records import typed_rows
 from instep.operators.registry import table_specs
-from instep.operators.routing import is_data_record, route_files
+from instep.operators.routing import files_of
 from instep.plans.intake import Intake
 from instep.plans.writes import append_history, merge_current
 from instep.runtime import collect_bounded, distinct_values, in_parallel, local_frame
 from instep.sources.store import Store
 
+_LOAD_PREFIX = "receipt-"
 _MARKS_SCHEMA = "feed string, loaded_receipt int"
 _COUNTS_SCHEMA = (
     "feed string, table_id string, raw_table_name string, history_rows long, current_rows long"
@@ -56,9 +57,8 @@ class ModuleLoad:
     def run(self, records: DataFrame, **criteria) -> dict[str, Outcome]:
         """Load the new data files of the tables chosen by ``modules``, ``table_ids`` and so on."""
         specs = table_specs(self.registry, **criteria)
-        ours = F.col("table_id").isin([spec.table_id for spec in specs])
-        routed = route_files(records, self.registry)
-        Intake(self.store).receive(routed.where(ours & (F.col("file_kind") == DATA)))
+        table_ids = {spec.table_id for spec in specs}
+        Intake(self.store).receive(files_of(records, self.registry, DATA, table_ids))
         return self.load_received(specs)
 
     def load_received(self, specs: Sequence[TableSpec]) -> dict[str, Outcome]:
@@ -66,6 +66,11 @@ class ModuleLoad:
         intake, ledger = Intake(self.store), self.store.ledger(self.batch_name)
         by_feed = {spec.feed: spec for spec in specs}
         backlog = self._backlog(intake, by_feed)
+        records = (
+            intake.sound_records({receipt for due in backlog for receipt in due.receipts})
+            .where(F.col("file_kind") == DATA)
+            .withColumn(LOAD_ID, F.concat(F.lit(_LOAD_PREFIX), F.col("receipt").cast("string")))
+        )
 
         def load(due: Row) -> tuple[str, Outcome]:
             spec = by_feed[due.feed]
@@ -73,7 +78,7 @@ class ModuleLoad:
             message = f"{outcome.value}: {due.sound} sound files, {due.rejected} quarantined"
             with ledger.track(sorted(due.runs), spec.table_id, message):
                 if outcome is not Outcome.NOT_DEPLOYED:
-                    self._load_table(spec, intake, sorted(due.receipts))
+                    self._load_table(spec, records, sorted(due.receipts))
             return spec.table_id, outcome
 
         with ledger.track(sorted({run_id for due in backlog for run_id in due.runs})):
@@ -113,29 +118,27 @@ class ModuleLoad:
         )
         return collect_bounded(backlog, "tables")
 
-    def _load_table(self, spec: TableSpec, intake: Intake, receipts: list[int]) -> None:
-        load_ids = [f"receipt-{receipt}" for receipt in receipts]
+    def _load_table(self, spec: TableSpec, records: DataFrame, receipts: list[int]) -> None:
+        load_ids = [f"{_LOAD_PREFIX}{receipt}" for receipt in receipts]
         these_loads = F.col(LOAD_ID).isin(load_ids)
-        own_data = (F.col("feed") == spec.feed) & (F.col("file_kind") == DATA)
-        records = (
-            intake.sound_records(own_data & F.col("receipt").isin(receipts))
-            .where(is_data_record())
-            .withColumn(LOAD_ID, F.concat(F.lit("receipt-"), F.col("receipt").cast("string")))
-        )
-        rows = stamp_audit(typed_rows(records, spec.columns), spec, Layer.STAGE)
+        own = records.where((F.col("feed") == spec.feed) & F.col("receipt").isin(receipts))
+        rows = stamp_audit(typed_rows(own, spec.columns), spec, Layer.STAGE)
 
         stage = self.store.layer(spec, Layer.STAGE)
         if self.empty_stage:
-            stage.replace_where(these_loads, rows)
+            stage.replace_where(these_loads, rows, load_ids)
         else:
             stage.replace(rows)
         staged = stage.read().where(these_loads)
-        for layer in self._fed_layers(spec):
+
+        def feed(layer: Layer) -> None:
             table = self.store.layer(spec, layer)
             if layer is Layer.HISTORY:
                 append_history(table, staged, spec, load_ids, receipt=receipts[-1])
             else:
                 merge_current(table, staged, spec, receipt=receipts[-1])
+
+        in_parallel(self.store.spark, feed, self._fed_layers(spec))
         if self.empty_stage:
             stage.truncate()
 

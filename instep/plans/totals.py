@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.plans.writes import merge_into
+from instep.runtime import materialize
 from instep.sources.table import Table
 
 # The property of a totals table that names the version of its source which it reflects.
@@ -24,8 +27,10 @@ def refresh_totals(
     """Bring row counts and ``sums`` (total name to source column) per group up to date.
 
     Only the source files written or dropped since the last refresh are read: their rows are added
-    and subtracted. A row that moved thus leaves its old group, and emptied groups vanish. The
-    source version is stored in the same switch as the totals, so a retry cannot count twice.
+    and subtracted. A row that moved thus leaves its old group, and emptied groups vanish. If that
+    would read more files than the source has, the totals are computed afresh instead.
+
+    The source version is stored in the same switch as the totals, so a retry cannot count twice.
     """
     reflected = totals.version().properties.get(SOURCE_VERSION, 0)
     latest = source.version().number
@@ -44,14 +49,18 @@ def refresh_totals(
     def added_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in figures))
 
-    added, dropped = source.changes_between(reflected, latest)
-    movements = signed(added, True).unionByName(signed(dropped, False))
+    everything, (added, dropped) = source.read(latest), source.changes_between(reflected, latest)
+    if len(added.inputFiles()) + len(dropped.inputFiles()) >= len(everything.inputFiles()):
+        totals.replace(added_up(signed(everything, True)), **{SOURCE_VERSION: latest})
+        return
+
+    # Rows that were only copied to a new file cancel out here, so their groups are not rewritten.
+    net = added_up(signed(added, True).unionByName(signed(dropped, False)))
+    moved = reduce(operator.or_, (F.col(name) != 0 for name in figures))
+    movements = materialize(net.where(moved), "movements")
 
     def combine(stored: DataFrame) -> DataFrame:
-        moved = added_up(stored.unionByName(movements))
-        return moved.where(F.col(count_column) > 0).to(stored.schema)
+        updated = added_up(stored.unionByName(movements))
+        return updated.where(F.col(count_column) > 0).to(stored.schema)
 
-    if totals.exists():
-        merge_into(totals, movements, groups, combine, **{SOURCE_VERSION: latest})
-    else:
-        totals.replace(added_up(movements), **{SOURCE_VERSION: latest})
+    merge_into(totals, movements, groups, combine, **{SOURCE_VERSION: latest})

@@ -14,17 +14,21 @@ from instep.operators.merge import KeySet, merge_update, upsert_current
 from instep.runtime import materialize
 from instep.sources.table import Change, Table
 
+# The key values that a merge may broadcast: this many keys of one column, half as many of two.
+MAX_BROADCAST_KEY_VALUES = 5_000_000
+
 
 def append_history(
     history: Table, stage: DataFrame, spec: TableSpec, load_ids: Iterable[int | str], **properties
 ) -> None:
     """Keep every staged row. A load that is written again replaces its own earlier rows.
 
-    A row's load is its run, unless the stage says otherwise. Since history is partitioned by
-    load, finding an earlier attempt opens no file of any other.
+    A row's load is its run, unless the stage says otherwise. The table remembers which loads each
+    write holds, so only a retry reads anything, and then only the files of its earlier attempt.
     """
-    same_load = F.col(LOAD_ID).isin([str(load_id) for load_id in load_ids])
-    history.replace_where(same_load, stamp_audit(stage, spec, Layer.HISTORY), **properties)
+    loads = [str(load_id) for load_id in load_ids]
+    rows = stamp_audit(stage, spec, Layer.HISTORY)
+    history.replace_where(F.col(LOAD_ID).isin(loads), rows, labels=loads, **properties)
 
 
 def merge_into(
@@ -32,16 +36,21 @@ def merge_into(
 ) -> None:
     """Store ``combine`` of the table's rows, which must leave alone all keys the source lacks.
 
-    In a large table a scan of the key columns finds the files that hold a source key. Only those
-    are rewritten, and only the matching rows in them reach ``combine`` and its shuffle.
+    In a large table a scan of the key columns finds the files that hold a source key, and only
+    those are rewritten. If the keys can be broadcast, only the matching rows in them are shuffled.
+    If not, all their rows go through ``combine`` and are then regrouped by partition, because
+    every task would otherwise write a sliver of every partition.
     """
     if table.is_small():
         table.rewrite(combine, **properties)
         return
-    changed = KeySet(source, keys)
+    changed = KeySet(source, keys, broadcast_up_to=MAX_BROADCAST_KEY_VALUES // len(keys))
 
     def merged(rows: DataFrame) -> DataFrame:
-        return changed.others(rows).unionByName(combine(changed.matching(rows)))
+        if changed.is_broadcast:
+            return changed.others(rows).unionByName(combine(changed.matching(rows)))
+        partition_by = table.version().partition_by
+        return combine(rows).hint("rebalance", *partition_by) if partition_by else combine(rows)
 
     table.rewrite(merged, affected=changed.matching, **properties)
 

@@ -7,14 +7,20 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instep.model import DATA, Layer
+from instep.model import Layer
 from instep.operators import reconciliation, records, routing
 from instep.operators.durations import DurationModel, measured_extracts
 from instep.operators.ranking import sorted_listing
 from instep.operators.registry import table_specs
 from instep.plans import audit
 from instep.plans.module_load import ModuleLoad
-from instep.queries.inputs import SITES_ID, documents_of, read_input, routed_records
+from instep.queries.inputs import (
+    SITES_ID,
+    data_file_records,
+    documents_of,
+    read_input,
+    routed_records,
+)
 from instep.runtime import in_parallel, materialize, scratch_folder
 from instep.sources.documents import (
     MANIFEST_COLUMNS,
@@ -87,7 +93,7 @@ def optional_extract_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_report_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the site report's files, whose layouts differ, as CSV in one layout."""
-    sites = routed_records(spark, folder, SITES_ID).where(F.col("file_kind") == DATA)
+    sites = data_file_records(spark, folder, SITES_ID)
     conformed = records.bind_by_header(sites, SITE_REPORT_LAYOUT)
     exported = scratch_folder(spark, "conformed")
     export_csv(conformed, exported)
@@ -103,17 +109,16 @@ def manifest_delivery_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the rows that the source reported with those delivered and loaded."""
-    data = routed_records(spark, folder).where(F.col("file_kind") == DATA)
     return reconciliation.extract_row_counts(
         flatten_status_json(documents_of(spark, folder, "status")),
-        records.file_outcomes(records.check_records(data)),
+        records.file_outcomes(records.check_records(data_file_records(spark, folder))),
         read_input(spark, folder, "table_registry"),
     )
 
 
 def integration_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Every keyed table's integration ids, marking those that different keys would share."""
-    keyed = routed_records(spark, folder).where(F.col("key_positions").isNotNull())
+    keyed = data_file_records(spark, folder).where(F.col("key_positions").isNotNull())
     return records.integration_id_collisions(records.sound_records(keyed))
 
 

@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 
 from instep.functions.keys import integration_id, row_text
 from instep.functions.types import NUMERIC
-from instep.model import INSERT_TIME, RECORD_ID, RUN_ID, Layer, TableSpec
+from instep.model import DATA, INSERT_TIME, RECORD_ID, RUN_ID, Layer, TableSpec
 from instep.operators.catalogs import of_environment
 from instep.operators.layers import union_with_defaults
 from instep.operators.registry import table_specs
-from instep.operators.routing import route_files
+from instep.operators.routing import files_of, route_files
 from instep.operators.warehouse import INTEGRATION_ID, WarehouseMapping
 from instep.plans.module_load import stored_layers
 from instep.runtime import empty_frame
@@ -111,11 +111,16 @@ def source_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return of_environment(read_input(spark, folder, "catalog_columns"), "source")
 
 
-def routed_records(spark: SparkSession, folder: str, table_id: str | None = None) -> DataFrame:
-    """The landed records with their tables and layouts, or only those of one table."""
+def routed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """All landed records with their tables and layouts."""
     registry = read_input(spark, folder, "table_registry")
-    routed = route_files(read_input(spark, folder, "extract_records"), registry)
-    return routed if table_id is None else routed.where(F.col("table_id") == table_id)
+    return route_files(read_input(spark, folder, "extract_records"), registry)
+
+
+def data_file_records(spark: SparkSession, folder: str, *table_ids: str) -> DataFrame:
+    """The :func:`routed_records` of the data files of the named tables, or else of all."""
+    registry = read_input(spark, folder, "table_registry")
+    return files_of(read_input(spark, folder, "extract_records"), registry, DATA, table_ids or None)
 
 
 def registered(registry: DataFrame, *table_ids: str) -> list[TableSpec]:

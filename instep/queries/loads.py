@@ -15,7 +15,6 @@ from instep.functions.types import NUMERIC
 from instep.model import (
     BULK,
     DAG_RUN_ID,
-    DATA,
     DELETED,
     FILE_NAME,
     FIRST_RUN_ID,
@@ -106,7 +105,7 @@ def conversion_load_job(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.scratch(spark, "conversion")
     registry = read_input(spark, folder, "table_registry")
     [spec] = inputs.registered(registry, inputs.ORG_LINKS_ID)
-    records = inputs.routed_records(spark, folder, spec.table_id).where(F.col("file_kind") == DATA)
+    records = inputs.data_file_records(spark, folder, spec.table_id)
     landing = store.folder("landing")
     write_records(records, landing)
     load = ModuleLoad(store, registry, "CONVERSION", layers=[Layer.HISTORY])

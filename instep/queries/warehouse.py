@@ -249,7 +249,7 @@ def fixed_asset_transform_job(spark: SparkSession, folder: str) -> DataFrame:
 def flatten_org_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Pair each organisation with all those above it, from the current replicated links."""
     [spec] = inputs.registered(read_input(spark, folder, "table_registry"), inputs.ORG_LINKS_ID)
-    records = sound_records(inputs.routed_records(spark, folder, spec.table_id))
+    records = sound_records(inputs.data_file_records(spark, folder, spec.table_id))
     current = current_rows(typed_rows(records, spec.columns), spec)
     return master_data.org_ancestors(master_data.org_links(current))
 

@@ -83,10 +83,10 @@ def create_small_file(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per file at or under the paths. Its ``content`` is read only if it is selected."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load([literal_path(path) for path in paths])
+    return reader.load([*map(literal_path, [paths] if isinstance(paths, str) else paths)])
 
 
 def _in_task(path: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -38,6 +38,11 @@ _RECORD = r'(?!\z)((?:[^"\n]++|"[^"]*+"?+)*+)\n?'
 _POSITION_BITS = 31
 
 
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The ``run_id``, ``file_name`` and ``path`` of every landed file or part. None is opened."""
+    return files.read_files(spark, paths).select(*_file_of(F.col("_metadata.file_path")), "path")
+
+
 def read_records(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -48,7 +53,7 @@ def read_records(
 
     ``record_id`` gives the delivery order: the second a file landed, then the place in it.
     """
-    landed = files.read_files(spark, [paths] if isinstance(paths, str) else paths)
+    landed = files.read_files(spark, paths)
     folders = Counter(uri.rpartition("/")[0] for uri in landed.inputFiles())
     in_parts = [
         unquote("/".join(folder.split("/")[-2:]))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import accumulate
 from urllib.parse import unquote
@@ -36,14 +36,24 @@ Change = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``paths`` are whole writes or single files, relative to the table."""
+    """One state of a table. ``paths`` are whole writes or single files, relative to the table.
+
+    ``labels`` says for some of the writes what they hold, such as the loads of a history table.
+    """
 
     number: int
     schema: StructType | None
     partition_by: Sequence[str] = ()
     paths: Sequence[str] = ()
+    labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     properties: Mapping = field(default_factory=dict)
 
+    def paths_for(self, labels: Collection[str]) -> list[str]:
+        """The paths that can hold rows with one of the labels. An unlabelled write always can."""
+        wanted = set(labels)
+        other = {write for write, held in self.labels.items() if wanted.isdisjoint(held)}
+        return [path for path in self.paths if _write_of(path) not in other]
+
 
 class Table:
     """A stored table. Until its first write it reads as empty, with the declared ``schema``.
@@ -62,13 +72,13 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._declared = Version(0, schema, tuple(partition_by))
+        self._last_seen: Version | None = None
         self._switching = threading.Lock()
 
     def version(self, number: int | None = None) -> Version:
         """The latest version, or an earlier one. Number 0 is the table before it was created."""
         if number is None:
-            last = files.last_child_name(self.spark, f"{self.path}/_versions", "*.json")
-            number = int(last.removesuffix(".json")) if last else 0
+            return self._latest()
         if number == 0:
             return self._declared
         stored = json.loads(files.read_small_file(self.spark, self._version_file(number)))
@@ -86,6 +96,11 @@ class Table:
         version = self.version(number)
         return self._scan(version, version.paths)
 
+    def read_labelled(self, labels: Collection[str]) -> DataFrame:
+        """The rows of the writes that can hold one of the labels. No other write is listed."""
+        version = self.version()
+        return self._scan(version, version.paths_for(labels))
+
     def read_with_files(self) -> DataFrame:
         """The table's rows, each with the ``_file`` that holds it and that ``_file_size``."""
         version = self.version()
@@ -123,25 +138,31 @@ class Table:
         Nothing is added while the table holds a write that was made under the name ``once_as``.
         """
         before = self.version()
-        label = f"-{uuid.uuid5(uuid.NAMESPACE_OID, once_as).hex}" if once_as else ""
-        if label and any(_write_of(path).endswith(label) for path in before.paths):
+        if any(once_as in held for held in before.labels.values()):
             return
         schema = before.schema or rows.schema.toNullable()
-        written = self._write(rows, schema, before.partition_by, label)
-        self._switch(lambda v: replace(v, schema=schema, paths=[*v.paths, written]), properties)
+        written = self._write(rows, schema, before.partition_by)
+        labels = [once_as] if once_as else []
+        self._switch(lambda v: _with_write(v, schema, v.paths, written, labels), properties)
 
-    def replace_where(self, condition: Column, rows: DataFrame, **properties) -> None:
-        """Add rows in place of those that meet a condition, so that a retry adds nothing."""
-        if not self.version().paths:
-            self.append(rows, **properties)
-            return
-        self.rewrite(
-            lambda stored: stored.where(~is_true(condition)).unionByName(
-                conform_columns(rows, stored.schema, strict=True)
-            ),
-            affected=lambda stored: stored.where(condition),
-            **properties,
-        )
+    def replace_where(
+        self, condition: Column, rows: DataFrame, labels: Collection[str] = (), **properties
+    ) -> None:
+        """Add rows in place of those that meet a condition, so that a retry adds nothing.
+
+        ``labels`` name what the condition selects. Writes made under other labels are then not
+        searched, and the cost of a first attempt does not grow with the table.
+        """
+        before = self.version()
+        schema = before.schema or rows.schema.toNullable()
+        searched = before.paths_for(labels) if labels else before.paths
+        touched, kept = self._split_files(before, searched, lambda stored: stored.where(condition))
+        rows = conform_columns(rows, schema, strict=True)
+        if touched:
+            rows = self._scan(before, touched).where(~is_true(condition)).unionByName(rows)
+        held = [labels, *(before.labels.get(write) for write in set(map(_write_of, touched)))]
+        labels = set().union(*held) if all(held) else ()
+        self._swap(before, schema, kept, rows, labels, properties)
 
     def rewrite(self, change: Change, affected: Change | None = None, **properties) -> None:
         """Replace stored rows by ``change`` of them.
@@ -151,17 +172,9 @@ class Table:
         """
         before = self.version()
         touched, kept = before.paths, []
-        if affected and before.paths:
-            touched, kept = self._split_files(before, affected)
-        rows = change(self._scan(before, touched))
-        written = self._write(rows, before.schema, before.partition_by)
-
-        def swap(version: Version) -> Version:
-            if version.number != before.number:
-                raise RuntimeError(f"{self.path} was changed by another writer")
-            return replace(version, paths=[*kept, written])
-
-        self._switch(swap, properties)
+        if affected:
+            touched, kept = self._split_files(before, before.paths, affected)
+        self._swap(before, before.schema, kept, change(self._scan(before, touched)), (), properties)
 
     def publish_view(self, name: str, column_names: Mapping[str, str]) -> None:
         """Create or replace a session view that renames columns and follows later writes."""
@@ -184,25 +197,50 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
+    def _latest(self) -> Version:
+        seen = self._last_seen
+        if seen is None or files.exists(self.spark, self._version_file(seen.number + 1)):
+            last = files.last_child_name(self.spark, f"{self.path}/_versions", "*.json")
+            seen = self._last_seen = self.version(int(last.removesuffix(".json")) if last else 0)
+        return seen
+
+    def _swap(
+        self,
+        before: Version,
+        schema: StructType,
+        kept: Sequence[str],
+        rows: DataFrame,
+        labels: Collection[str],
+        properties: Mapping,
+    ) -> None:
+        """Make the table the ``kept`` paths of a version and some rows, if it is still that one."""
+        written = self._write(rows, schema, before.partition_by)
+
+        def swapped(version: Version) -> Version:
+            if version.number != before.number:
+                raise RuntimeError(f"{self.path} was changed by another writer")
+            return _with_write(version, schema, kept, written, labels)
+
+        self._switch(swapped, properties)
+
     def _switch(self, change: Callable[[Version], Version], properties: Mapping | None = None):
         with self._switching:
-            version = change(self.version())
-            record = {
-                "number": version.number + 1,
-                "schema": version.schema.jsonValue(),
-                "partition_by": version.partition_by,
-                "paths": version.paths,
-                "properties": {**version.properties, **(properties or {})},
-            }
-            path = self._version_file(record["number"])
-            files.create_small_file(self.spark, path, json.dumps(record))
-        if "views" in record["properties"]:
+            changed = change(self.version())
+            live = set(map(_write_of, changed.paths))
+            version = replace(
+                changed,
+                number=changed.number + 1,
+                labels={write: held for write, held in changed.labels.items() if write in live},
+                properties={**changed.properties, **(properties or {})},
+            )
+            record = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
+            files.create_small_file(self.spark, self._version_file(version.number), record)
+            self._last_seen = version
+        if "views" in version.properties:
             self.attach_views()
 
-    def _write(
-        self, rows: DataFrame, schema: StructType, partition_by: Sequence[str], label: str = ""
-    ) -> str:
-        folder = f"{WRITE_ID}=w{uuid.uuid4().hex[:16]}{label}"
+    def _write(self, rows: DataFrame, schema: StructType, partition_by: Sequence[str]) -> str:
+        folder = f"{WRITE_ID}=w{uuid.uuid4().hex[:16]}"
         conformed = conform_columns(rows, schema, strict=True)
         conformed.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
@@ -222,9 +260,13 @@ class Table:
             wanted += ["_metadata.file_path AS _file", "_metadata.file_size AS _file_size"]
         return stored.selectExpr(*wanted)
 
-    def _split_files(self, version: Version, affected: Change) -> tuple[set[str], list[str]]:
-        """The files that hold affected rows, and the shortest list of paths to all the others."""
-        stored = self._scan(version, version.paths, with_files=True)
+    def _split_files(
+        self, version: Version, searched: Sequence[str], affected: Change
+    ) -> tuple[set[str], list[str]]:
+        """The searched files that hold affected rows, and the shortest list of all other paths."""
+        if not searched:
+            return set(), list(version.paths)
+        stored = self._scan(version, searched, with_files=True)
         live = _data_files(stored)
         holders = affected(stored).select("_file").distinct()
         touched = {_relative(row[0]) for row in collect_bounded(holders, "files", len(live))}
@@ -233,6 +275,13 @@ class Table:
         return touched, whole + sorted(p for p in live - touched if _write_of(p) in broken_up)
 
 
+def _with_write(
+    version: Version, schema: StructType, kept: Sequence[str], write: str, labels: Collection[str]
+) -> Version:
+    labelled = {**version.labels, write: sorted(labels)} if labels else version.labels
+    return replace(version, schema=schema, paths=[*kept, write], labels=labelled)
+
+
 def _data_files(stored: DataFrame) -> set[str]:
     return {_relative(uri) for uri in stored.inputFiles()}
 

@@ -28,15 +28,20 @@ from instep.streaming.portions import follow
 def load_portion(
     store: Store, spec: TableSpec, portion: DataFrame, number: int, keep_history: bool = True
 ) -> DataFrame:
-    """Take one portion through stage, history and current, and return its staged rows."""
+    """Store one portion and merge it into the current table; return its stored rows.
+
+    The portion is read once, into history. Only if that is not kept does it need the stage.
+    """
     load_id = f"portion-{number}"
-    stage = store.layer(spec, Layer.STAGE)
-    stage.replace(stamp_audit(portion.withColumn(LOAD_ID, F.lit(load_id)), spec, Layer.STAGE))
-    staged = stage.read()
+    rows = portion.withColumn(LOAD_ID, F.lit(load_id))
+    table = store.layer(spec, Layer.HISTORY if keep_history else Layer.STAGE)
     if keep_history:
-        append_history(store.layer(spec, Layer.HISTORY), staged, spec, [load_id])
-    merge_current(store.layer(spec, Layer.CURRENT), staged, spec)
-    return staged
+        append_history(table, rows, spec, [load_id])
+    else:
+        table.replace(stamp_audit(rows, spec, Layer.STAGE))
+    stored = table.read_labelled([load_id]).where(F.col(LOAD_ID) == load_id)
+    merge_current(store.layer(spec, Layer.CURRENT), stored, spec)
+    return stored
 
 
 def _checkpoint(store: Store, spec: TableSpec) -> str:
@@ -88,8 +93,8 @@ def sync_with_deletes(
     """Keep one current table in step with changed rows and with snapshots of all keys.
 
     The two streams are one query, so the table has one writer and no update is lost. The key
-    stage keeps the newest snapshot seen, and after each portion it judges the rows loaded before
-    it was ``taken_at``, whether they arrived before or after it.
+    stage keeps the newest snapshot seen. It judges the rows loaded before it was ``taken_at``
+    when it arrives, and again if such rows arrive after it; other portions cost only their merge.
     """
     current, key_stage = store.layer(spec, Layer.CURRENT), store.layer(spec, Layer.KEY_STAGE)
     is_snapshot = F.col("_is_snapshot")
@@ -99,21 +104,26 @@ def sync_with_deletes(
     )
 
     def handle(portion: DataFrame, number: int) -> None:
-        load_portion(store, spec, portion.where(~is_snapshot), number, keep_history)
-        taken_at = _keep_newest_snapshot(key_stage, spec, portion.where(is_snapshot))
-        if taken_at:
+        loaded = load_portion(store, spec, portion.where(~is_snapshot), number, keep_history)
+        renewed = _keep_newest_snapshot(key_stage, spec, portion.where(is_snapshot))
+        taken_at = _staged_snapshot_time(key_stage)
+        if renewed or not loaded.where(F.col(INSERT_TIME) <= F.lit(taken_at)).isEmpty():
             flag_deleted(current, key_stage.read(), spec, as_of=taken_at)
 
     return follow(both, _checkpoint(store, spec), handle, interval)
 
 
-def _keep_newest_snapshot(key_stage: Table, spec: TableSpec, arrived: DataFrame) -> datetime | None:
-    """Stage the newest snapshot unless a later one is staged; return the time of the staged one."""
+def _staged_snapshot_time(key_stage: Table) -> datetime | None:
     noted = key_stage.version().properties.get(TAKEN_AT)
-    held, newest = noted and datetime.fromisoformat(noted), latest_snapshot_time(arrived)
+    return noted and datetime.fromisoformat(noted)
+
+
+def _keep_newest_snapshot(key_stage: Table, spec: TableSpec, arrived: DataFrame) -> bool:
+    """Stage the newest snapshot that has arrived unless a later one is staged; say if it was."""
+    held, newest = _staged_snapshot_time(key_stage), latest_snapshot_time(arrived)
     if not newest or (held and newest < held):
-        return held
+        return False
     rows = snapshot_at(arrived, newest).withColumn(INSERT_TIME, F.col(TAKEN_AT))
     write = key_stage.append if newest == held else key_stage.replace
     write(stamp_audit(rows, spec, Layer.KEY_STAGE), **{TAKEN_AT: newest.isoformat()})
-    return newest
+    return True

@@ -29,6 +29,10 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
+        # The tables are tiny, so small pages and a small young generation save touching memory.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-Xms1g -Xmn400m -XX:TieredStopAtLevel=1 "
+        "-XX:ReservedCodeCacheSize=400m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("instep-tests", "local[*]", settings)
