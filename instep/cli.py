@@ -1,31 +1,40 @@
 """The command line: one command per scheduled job, each working on one store.
 
 The registry and the other metadata live in the store's ``control`` dataset; ``import`` puts them
-there. Scheduling is left to whatever runs these commands.
+there. Scheduling is left to whatever runs these commands. Commands that write the same tables
+share a gate, and one refuses to start while another is under way.
 """
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.model import Layer, run_id_at
+from instep.model import DATA, KEYS, Layer, run_id_at
 from instep.operators.catalogs import of_environment
-from instep.operators.runs import run_ledger
+from instep.operators.lineage import load_order
+from instep.operators.reconciliation import extract_row_counts, manifest_check
+from instep.operators.runs import run_ledger, task_ledger
+from instep.plans import audit
 from instep.plans.deletes import reconcile_tables
 from instep.plans.deployment import deploy_bulk_schemas, deploy_report_schemas
 from instep.plans.downstream import run_sync_batch
+from instep.plans.fetch import fetch_extracts
 from instep.plans.intake import Intake
 from instep.plans.module_load import ModuleLoad, Outcome, replay_archive
+from instep.plans.module_warehouse import WAREHOUSE_DATASET, feed_warehouse_tables
 from instep.plans.onboarding import register_tables
-from instep.plans.transforms import raise_first_failure
+from instep.plans.transforms import StepStatus, raise_first_failure
 from instep.runtime import build_session
-from instep.sources.documents import read_header_names
-from instep.sources.landing import read_records
+from instep.sources.database import Database
+from instep.sources.documents import flatten_status_json, read_header_names
 from instep.sources.store import Store
 from instep.sources.table import Table
 from instep.streaming.ingest import ingest_new_files
@@ -40,25 +49,52 @@ CONTROL_TABLES = (
 )
 SHOWN_ROWS = 200
 
+# The batches under which commands are logged, and so kept from overlapping.
+REPLICATION_GATE = "REPLICATION"
+FETCH_GATE = "FETCH"
+WAREHOUSE_GATE = "WAREHOUSE"
+SYNC_GATE = "SYNC"
+AUDIT_GATE = "AUDIT"
+
+Job = Callable[[Store, argparse.Namespace], None]
+
 
 def _control(store: Store, name: str) -> Table:
     return store.table("control", name)
 
 
+def _registry(store: Store) -> DataFrame:
+    return _control(store, "table_registry").read()
+
+
 def _documents(store: Store, kind: str) -> DataFrame:
     return _control(store, "support_files").read().where(F.col("kind") == kind)
 
 
-def _landed(store: Store, options: argparse.Namespace) -> DataFrame:
-    runs = [f"{options.landing}/run_id={run_id}" for run_id in options.run]
-    return read_records(store.spark, runs or options.landing)
+def _chosen(options: argparse.Namespace) -> dict[str, list[str]]:
+    return {"modules": options.module, "table_ids": options.table}
+
+
+def _new_records(store: Store, options: argparse.Namespace, file_kind: str) -> DataFrame:
+    folders = [f"{options.landing}/run_id={run_id}" for run_id in options.run] or options.landing
+    return Intake(store).new_records(folders, _registry(store), file_kind, **_chosen(options))
 
 
-def _report(outcomes: Mapping[str, Outcome]) -> None:
+def _show(rows: DataFrame, *order_by) -> None:
+    rows.orderBy(*order_by).show(SHOWN_ROWS, truncate=False)
+
+
+def _report_outcomes(outcomes: Mapping[str, Outcome]) -> None:
     for table_id, outcome in outcomes.items():
         print(f"{table_id}: {outcome.value}")
 
 
+def _report_steps(statuses: Sequence[StepStatus]) -> None:
+    for step in statuses:
+        print(f"{step.step}: {step.status} {step.message}")
+    raise_first_failure(statuses)
+
+
 def import_table(store: Store, options: argparse.Namespace) -> None:
     """Replace a control table with the contents of a Parquet file or folder."""
     _control(store, options.name).replace(store.spark.read.parquet(options.path))
@@ -73,8 +109,8 @@ def register(store: Store, options: argparse.Namespace) -> None:
         _control(store, "data_dictionary").read(),
         _control(store, "source_columns").read(),
     )
-    registration.outcomes.orderBy("file_path").show(SHOWN_ROWS, truncate=False)
-    registration.clashes.orderBy("file_path").show(SHOWN_ROWS, truncate=False)
+    _show(registration.outcomes, "file_path")
+    _show(registration.clashes, "file_path")
 
 
 def deploy(store: Store, options: argparse.Namespace) -> None:
@@ -89,48 +125,80 @@ def deploy(store: Store, options: argparse.Namespace) -> None:
         print(f"{table_id} skipped: {reason}")
 
 
+def fetch(store: Store, options: argparse.Namespace) -> None:
+    """Download, decrypt and unpack the active schedules' new packages."""
+    control, key = _control(store, "batch_control").read(), options.key_file.read_bytes()
+    log = fetch_extracts(store, control, options.remote, options.landing, key)
+    _show(log.read().groupBy("run_id", "outcome").count(), F.desc("run_id"), "outcome")
+
+
 def load(store: Store, options: argparse.Namespace) -> None:
     """Load new data files into history and current tables."""
     layers = [Layer.CURRENT] if options.no_history else [Layer.HISTORY, Layer.CURRENT]
-    job = ModuleLoad(store, _control(store, "table_registry").read(), layers=layers)
-    _report(job.run(_landed(store, options), modules=options.module, table_ids=options.table))
+    job = ModuleLoad(store, _registry(store), layers=layers)
+    _report_outcomes(job.run(_new_records(store, options, DATA), **_chosen(options)))
 
 
 def deletes(store: Store, options: argparse.Namespace) -> None:
     """Flag deleted rows from new key files."""
-    registry, records = _control(store, "table_registry").read(), _landed(store, options)
-    chosen = {"modules": options.module, "table_ids": options.table}
-    _report(reconcile_tables(store, registry, records, **chosen))
+    records = _new_records(store, options, KEYS)
+    _report_outcomes(reconcile_tables(store, _registry(store), records, **_chosen(options)))
 
 
 def stream(store: Store, options: argparse.Namespace) -> None:
     """Load data files as they land."""
-    registry, layers = _control(store, "table_registry").read(), [Layer.HISTORY, Layer.CURRENT]
-    ingest_new_files(store, registry, options.landing, layers, options.interval).awaitTermination()
+    layers = [Layer.HISTORY, Layer.CURRENT]
+    query = ingest_new_files(store, _registry(store), options.landing, layers, options.interval)
+    query.awaitTermination()
 
 
 def replay(store: Store, options: argparse.Namespace) -> None:
     """Rebuild this store's tables from another store's archive."""
     archive = Intake(Store(store.spark, options.source)).archived_records()
-    rebuilt = replay_archive(archive, _control(store, "table_registry").read(), store)
-    rebuilt.orderBy("table_id").show(SHOWN_ROWS, truncate=False)
+    _show(replay_archive(archive, _registry(store), store), "table_id")
+
+
+def warehouse(store: Store, options: argparse.Namespace) -> None:
+    """Pass changed and deleted rows on to the warehouse tables that the registry names."""
+    _report_steps(feed_warehouse_tables(store, _registry(store), options.now, **_chosen(options)))
 
 
 def sync(store: Store, options: argparse.Namespace) -> None:
-    """Copy warehouse tables to a downstream store, as a batch's task list says."""
+    """Copy warehouse tables to a downstream store or database, as a batch's task list says."""
     sources = {name: table.read() for name, table in store.tables(options.dataset).items()}
     control, downstream = _control(store, "batch_control"), Store(store.spark, options.downstream)
-    now = datetime.now(timezone.utc)
-    results = run_sync_batch(control, sources, downstream, options.batch, run_id_at(now), now)
-    for result in results:
-        print(f"{result.task.target_name}: {result.status.status} {result.status.message}")
-    raise_first_failure(result.status for result in results)
+    database = options.jdbc and Database(store.spark, **json.loads(options.jdbc.read_text()))
+    results = run_sync_batch(
+        control, sources, downstream, options.batch, run_id_at(options.now), options.now, database
+    )
+    _report_steps([result.status for result in results])
+
+
+def check_deliveries(store: Store, options: argparse.Namespace) -> None:
+    """Keep new manifests and statuses, and show where they disagree with the files received."""
+    statuses, received = _documents(store, "status"), Intake(store).received_files()
+    manifests = audit.load_file_manifests(store, _documents(store, "manifest"))
+    audit.load_extract_status(store, statuses)
+    files = manifest_check(manifests.read(), received.select("run_id", "file_name", "record_count"))
+    rows = extract_row_counts(flatten_status_json(statuses), received, _registry(store))
+    for findings in (files, rows):
+        _show(findings.where(F.col("verdict") != "OK"), F.desc("run_id"))
+
+
+def sizes(store: Store, options: argparse.Namespace) -> None:
+    """Show the rows and bytes of a dataset's tables, largest first."""
+    _show(audit.table_sizes(store.spark, store.tables(options.dataset)), F.desc("row_count"))
+
+
+def waves(store: Store, options: argparse.Namespace) -> None:
+    """Show the order in which the scripts among the support files can load their tables."""
+    _show(load_order(_documents(store, "script"), options.schemas), "load_wave", "table_name")
 
 
 def status(store: Store, options: argparse.Namespace) -> None:
-    """Show a batch's most recent runs."""
-    runs = run_ledger(store.ledger(options.batch).read())
-    runs.orderBy(F.desc("started_at")).show(SHOWN_ROWS, truncate=False)
+    """Show a batch's most recent runs, or their tasks."""
+    report = task_ledger if options.tasks else run_ledger
+    _show(report(store.ledger(options.batch).read()), F.desc("started_at"))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -138,34 +206,57 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("store", help="root folder of the environment")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, job, *arguments: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Job, gate: str | None, *arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        added.set_defaults(job=job)
+        added.set_defaults(job=job, gate=gate)
         for argument in arguments:
             added.add_argument(argument)
+        if gate:
+            added.add_argument("--force", action="store_true", help="the last run was killed")
         return added
 
-    def on_landed_files(name: str, job) -> argparse.ArgumentParser:
-        added = command(name, job, "landing")
+    def on_tables(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added.add_argument("--module", action="append", default=[], help="default: all tables")
         added.add_argument("--table", action="append", default=[], metavar="TABLE_ID")
+        return added
+
+    def on_landed_files(name: str, job: Job) -> argparse.ArgumentParser:
+        added = on_tables(command(name, job, REPLICATION_GATE, "landing"))
         added.add_argument("--run", action="append", default=[], type=int, help="default: all runs")
         return added
 
-    importing = command("import", import_table)
+    importing = command("import", import_table, None)
     importing.add_argument("name", choices=CONTROL_TABLES)
     importing.add_argument("path")
-    command("register", register)
-    command("deploy", deploy)
+    command("register", register, REPLICATION_GATE)
+    command("deploy", deploy, REPLICATION_GATE)
+
+    fetching = command("fetch", fetch, FETCH_GATE, "remote", "landing")
+    fetching.add_argument("--key-file", type=Path, required=True, help="holds the AES key's bytes")
     on_landed_files("load", load).add_argument("--no-history", action="store_true")
     on_landed_files("deletes", deletes)
-    command("stream", stream, "landing").add_argument("--interval", help='such as "5 minutes"')
-    command("replay", replay, "source")
-    command("sync", sync, "batch", "downstream").add_argument("--dataset", default="warehouse")
-    command("status", status, "batch")
+    streaming = command("stream", stream, REPLICATION_GATE, "landing")
+    streaming.add_argument("--interval", help='such as "5 minutes"; default: catch up and stop')
+    command("replay", replay, REPLICATION_GATE, "source")
+
+    on_tables(command("warehouse", warehouse, WAREHOUSE_GATE))
+    syncing = command("sync", sync, SYNC_GATE, "batch", "downstream")
+    syncing.add_argument("--dataset", default=WAREHOUSE_DATASET)
+    syncing.add_argument("--jdbc", type=Path, help="JSON file with a database's url and properties")
+
+    command("audit", check_deliveries, AUDIT_GATE)
+    command("sizes", sizes, None, "dataset")
+    command("waves", waves, None).add_argument("schemas", nargs="+")
+    command("status", status, None, "batch").add_argument("--tasks", action="store_true")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    options.job(Store(build_session(), options.store), options)
+    store = Store(build_session(), options.store)
+    options.now = datetime.now(timezone.utc)
+    gate = nullcontext()
+    if options.gate:
+        gate = store.ledger(options.gate).exclusive_run(run_id_at(options.now), options.force)
+    with gate:
+        options.job(store, options)

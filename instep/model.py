@@ -98,7 +98,8 @@ class TableSpec:
 
     ``columns`` are the source columns in file order. ``keys`` is empty for a table that cannot be
     merged, and ``order_by`` names the column that tells the newer of two versions, if any.
-    Registered tables also have a ``table_id``, and a ``feed`` that names their landed files.
+    Registered tables also have a ``table_id``, a ``feed`` that names their landed files, and may
+    name a warehouse table.
     """
 
     name: str
@@ -110,6 +111,7 @@ class TableSpec:
     table_id: str | None = None
     feed: str | None = None
     layer_names: Mapping[Layer, str] = field(default_factory=dict)
+    warehouse_name: str | None = None
 
     @property
     def key_file_columns(self) -> StructType:

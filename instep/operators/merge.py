@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from instep.functions.keys import integration_id, key_columns, key_parts
 from instep.functions.names import column, quoted
-from instep.model import FIRST_RUN_ID, INSERT_TIME, Layer, TableSpec
+from instep.model import DELETED, FIRST_RUN_ID, INSERT_TIME, RECORD_ID, RUN_ID, Layer, TableSpec
 from instep.operators.layers import stamp_audit
 from instep.runtime import materialize
 
@@ -113,25 +113,42 @@ def _first_arrival() -> dict[str, Column]:
     return {INSERT_TIME: F.min(INSERT_TIME), FIRST_RUN_ID: F.min(FIRST_RUN_ID)}
 
 
+def changed_rows(added: DataFrame, dropped: DataFrame, spec: TableSpec) -> DataFrame:
+    """Of the rows in a current table's new files, those not just copied from the dropped files.
+
+    A version is known by its key, run and record, so only these and its flag are compared.
+    """
+    if dropped.isEmpty():
+        return added
+    state = [*map(quoted, dict.fromkeys(spec.keys)), RUN_ID, RECORD_ID, DELETED]
+    return KeySet(added.select(*state).subtract(dropped.select(*state)), spec.keys).matching(added)
+
+
 def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    insert_only: Sequence[str] = (),
+    kept_if_null: Sequence[str] = (),
 ) -> DataFrame:
     """Update the target's rows that have a source row's key, and insert the other source rows.
 
-    Columns that the source lacks are kept, and null on insert. ``insert_only`` columns are set
-    on insert and never updated. Two source rows with one key fail the job.
+    Columns that the source lacks are kept, and null on insert. ``insert_only`` columns are never
+    updated, and those ``kept_if_null`` not with a null. Two source rows with one key fail the job.
     """
     joined = target.withColumn("_stored", F.lit(True)).join(
         _one_per_key(source, keys), same_key(target, keys), "full_outer"
     )
     incoming = F.col("_source")
-    matched, inserted = incoming.isNotNull(), F.col("_stored").isNull()
-    updates = {
-        name: F.when(inserted if name in insert_only else matched, incoming[name]).otherwise(
-            column(name)
-        )
-        for name in source.columns
-    }
+
+    def updated(name: str) -> Column:
+        if name in insert_only:
+            applies = F.col("_stored").isNull()
+        else:
+            applies = (incoming[name] if name in kept_if_null else incoming).isNotNull()
+        return F.when(applies, incoming[name]).otherwise(column(name))
+
+    updates = {name: updated(name) for name in source.columns}
     return joined.withColumns(updates).select(*map(quoted, target.columns))
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from instep.functions.flags import SUCCESS
 from instep.functions.names import quoted
 from instep.model import BULK, DATA
 from instep.operators.registry import select_tables
-from instep.operators.routing import FILE
+from instep.operators.routing import FILE, is_data_record
 from instep.operators.warehouse import INTEGRATION_ID
 
 
@@ -64,6 +64,26 @@ def extract_row_counts(statuses: DataFrame, files: DataFrame, registry: DataFram
     return both.fillna(0, ["delivered_rows", "loaded_rows"]).withColumn("verdict", verdict)
 
 
+def resent_files(records: DataFrame) -> DataFrame:
+    """The files whose data records all came before, under the same name, in an earlier run.
+
+    A later run always wins a merge, so loading such a file undoes every change made since. Files
+    are compared by a 128-bit sum of their records' hashes, which any number of tasks can add up.
+    """
+    halves = [
+        F.sum(F.xxhash64(F.lit(seed), "record_no", "record_text").cast("decimal(20, 0)"))
+        for seed in (0, 1)
+    ]
+    files = (
+        records.where(is_data_record())
+        .groupBy(*FILE)
+        .agg(F.count("*").alias("record_count"), F.array(*halves).alias("content"))
+    )
+    first_run = F.min("run_id").over(Window.partitionBy("file_name", "record_count", "content"))
+    dated = files.select(*FILE, "record_count", first_run.alias("first_run_id"))
+    return dated.where(F.col("run_id") > F.col("first_run_id"))
+
+
 def out_of_step(current: DataFrame, warehouse: DataFrame, compared: Sequence[str]) -> DataFrame:
     """The integration ids that only one table has, or whose ``compared`` columns differ.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -78,8 +78,8 @@ def stored_columns(deployed: Sequence[Sequence[str]] | None) -> StructType:
 def table_specs(registry: DataFrame, **criteria) -> list[TableSpec]:
     """Describe the tables that meet the criteria of :func:`selection`, in order of their ids.
 
-    A layer name that is empty, or taken by an earlier table of the module, gets the table's id
-    appended: two tables must never write to one folder. A feed goes to its earliest table only.
+    A stored name that is empty, or taken by an earlier table, gets the table's id appended: two
+    tables must never write to one folder. A feed goes to its earliest table only.
     """
     marked = registry.select(
         "*",
@@ -87,31 +87,36 @@ def table_specs(registry: DataFrame, **criteria) -> list[TableSpec]:
         is_keyed().alias("keyed"),
         feed_name(*file_name_parts()).alias("feed"),
     )
-    specs, taken = [], set()
-    for row in sorted(collect_bounded(marked, "tables", MAX_TABLES), key=lambda row: row.table_id):
-        layer_names = {}
-        for layer, name_column in LAYER_NAME_COLUMNS.items():
-            name = row[name_column]
-            clashes = not name or (row.module_code, layer, name) in taken
-            layer_names[layer] = f"{name}@{row.table_id}" if clashes else name
-            taken.add((row.module_code, layer, name))
-        if row.chosen:
-            columns = stored_columns(row.stage_schema)
-            order_by = (row.incremental_key or "").split(",")[0]
-            spec = TableSpec(
-                name=row.raw_table_name,
-                columns=columns,
-                keys=tuple(row.primary_key.split(",")) if row.keyed else (),
-                order_by=order_by if order_by in columns.names else None,
-                module=row.module_code,
-                source_type=row.source_type,
-                table_id=row.table_id,
-                feed=None if row.feed in taken else row.feed,
-                layer_names=layer_names,
-            )
-            specs.append(spec)
-        taken.add(row.feed)
-    return specs
+    owners: dict[tuple, str] = {}
+
+    def owns(row: Row, *claim: object) -> bool:
+        return owners.setdefault(claim, row.table_id) == row.table_id
+
+    def own_name(row: Row, name: str | None, *scope: object) -> str:
+        return name if name and owns(row, name, *scope) else f"{name}@{row.table_id}"
+
+    def describe(row: Row) -> TableSpec:
+        columns = stored_columns(row.stage_schema)
+        order_by = (row.incremental_key or "").split(",")[0]
+        return TableSpec(
+            name=row.raw_table_name,
+            columns=columns,
+            keys=tuple(row.primary_key.split(",")) if row.keyed else (),
+            order_by=order_by if order_by in columns.names else None,
+            module=row.module_code,
+            source_type=row.source_type,
+            table_id=row.table_id,
+            feed=row.feed if owns(row, row.feed, "feed") else None,
+            layer_names={
+                layer: own_name(row, row[name_column], row.module_code, layer)
+                for layer, name_column in LAYER_NAME_COLUMNS.items()
+            },
+            warehouse_name=own_name(row, row.dw_table_name) if row.dw_table_name else None,
+        )
+
+    # Tables that are not chosen claim their names too, so a name never depends on the choice.
+    rows = sorted(collect_bounded(marked, "tables", MAX_TABLES), key=lambda row: row.table_id)
+    return [spec for row, spec in zip(rows, map(describe, rows)) if row.chosen]
 
 
 def table_tasks(registry: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from instep.functions.keys import integration_id
-from instep.functions.names import column
+from instep.functions.keys import KEY_SEPARATOR, integration_id
+from instep.functions.names import column, quoted
 from instep.functions.types import cast_if_changed
 from instep.operators.merge import upsert
 
@@ -55,13 +55,15 @@ class WarehouseMapping:
     """How a source table feeds a warehouse table.
 
     ``columns`` maps each fed warehouse column to its source column; a load leaves the others
-    alone. An update also renews the creation time, unless ``keep_create_time`` is set.
+    alone. An update also renews the creation time, unless ``keep_create_time`` is set. Loaded
+    rows are live, unless ``delete_flag_from`` names a source column with their ``Y`` or ``N``.
     """
 
     keys: tuple[str, ...]
     columns: Mapping[str, str]
     source_id: int = ERP_SOURCE_ID
     keep_create_time: bool = False
+    delete_flag_from: str | None = None
 
 
 def project_warehouse(
@@ -79,6 +81,9 @@ def project_warehouse(
         CREATED_AT: at,
         UPDATED_AT: at,
     }
+    if mapping.delete_flag_from:
+        flag = column(mapping.delete_flag_from)
+        audit |= {DELETE_FLAG: flag, FLAGGED_AT: F.when(flag == "Y", at)}
     values |= {name: value.cast(target[name].dataType) for name, value in audit.items()}
     return rows.select(*(value.alias(name) for name, value in values.items()))
 
@@ -91,4 +96,16 @@ def upsert_warehouse(
     Two source keys that share an id fail the job rather than overwrite one another.
     """
     insert_only = [CREATED_AT] if mapping.keep_create_time else []
-    return upsert(target, projected, [INTEGRATION_ID], insert_only)
+    return upsert(target, projected, [INTEGRATION_ID], insert_only, kept_if_null=[FLAGGED_AT])
+
+
+def ambiguous_keys(current: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of a current table that share their integration id with another, and that id.
+
+    Only a key with the separator inside one of its parts can, so only those few are shuffled.
+    """
+    row_id = integration_id(current.schema, keys).alias(INTEGRATION_ID)
+    identified = current.select(*map(quoted, dict.fromkeys(keys)), row_id)
+    suspects = identified.where(F.regexp_count(INTEGRATION_ID, F.lit(KEY_SEPARATOR)) >= len(keys))
+    sharing = F.count("*").over(Window.partitionBy(INTEGRATION_ID))
+    return suspects.withColumn("_sharing", sharing).where(F.col("_sharing") > 1).drop("_sharing")

@@ -31,6 +31,9 @@ from instep.sources.table import Table
 
 VIEW_SUFFIX = "_V"
 
+# A schema has to be collected to create its tables, so a wider one is reported and skipped.
+MAX_COLUMNS = 10_000
+
 
 @dataclass(frozen=True)
 class Deployment:
@@ -134,7 +137,8 @@ def _deploy(
     specs = table_specs(before, source_type=source_type, pending=True)
     in_order = F.sort_array(F.collect_list(F.struct(*planned.columns[1:]))).alias("planned")
     schemas = materialize(planned.groupBy("table_id").agg(in_order), "schemas")
-    planned_for = dict(collect_bounded(schemas, "tables"))
+    if_narrow = F.when(F.array_size("planned") <= MAX_COLUMNS, F.col("planned"))
+    planned_for = dict(collect_bounded(schemas.select("table_id", if_narrow), "tables"))
 
     def deploy(spec: TableSpec) -> str | None:
         return _deploy_table(store, spec, planned_for.get(spec.table_id, []))
@@ -158,8 +162,10 @@ def _deploy(
     return Deployment(_layer_columns(before.join(supported, "table_id")), skipped)
 
 
-def _deploy_table(store: Store, spec: TableSpec, planned: Sequence[Row]) -> str | None:
+def _deploy_table(store: Store, spec: TableSpec, planned: Sequence[Row] | None) -> str | None:
     """Bring one table's layers to the planned columns, or return why that cannot be done."""
+    if planned is None:
+        return f"the metadata lists more than {MAX_COLUMNS} columns"
     if not planned:
         return "the metadata lists no columns"
     if unsupported := [entry.name for entry in planned if entry.type is None]:

@@ -1,10 +1,10 @@
-"""Copying warehouse tables to a downstream store, through a stage table on its side."""
+"""Copying warehouse tables to a downstream store or database, by way of a stage table."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Row
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from instep.functions.flags import FAILED, LOGGED_IN_PROGRESS, LOGGED_SUCCESS
 from instep.functions.names import quoted
-from instep.functions.times import utc_date
 from instep.model import DeltaWindow
 from instep.operators.merge import upsert
 from instep.operators.schedules import update_entries
@@ -21,6 +20,7 @@ from instep.operators.windows import filter_custom, filter_delta
 from instep.plans.transforms import StepStatus, run_step
 from instep.plans.writes import merge_into
 from instep.runtime import collect_bounded, in_parallel
+from instep.sources.database import Database
 from instep.sources.store import Store
 from instep.sources.table import Table
 
@@ -60,11 +60,16 @@ class SyncResult:
 
 
 def sync_downstream(
-    source: DataFrame, downstream: Store, task: SyncTask, window: DeltaWindow
+    source: DataFrame,
+    downstream: Store,
+    task: SyncTask,
+    window: DeltaWindow,
+    database: Database | None = None,
 ) -> None:
     """Send a task's rows to its stage table and apply them from there. Safe to repeat.
 
-    The window limits an incremental copy, and its end dates a snapshot.
+    The window limits an incremental copy, and its end dates a snapshot. The target is a table of
+    the ``database`` if one is given, and else of the downstream store.
     """
     rows = filter_custom(source, task.condition)
     if task.mode is SyncMode.INCREMENTAL:
@@ -72,20 +77,38 @@ def sync_downstream(
     if task.columns is not None:
         wanted = {name.lower() for name in (*task.keys, *task.columns)}
         rows = rows.select(*(quoted(name) for name in rows.columns if name.lower() in wanted))
-    stage, target = downstream.table("stage", task.target_name), task.target(downstream)
+    day = window.end and window.end.astimezone(timezone.utc).date()
+    if task.mode is SyncMode.SNAPSHOT:
+        rows = rows.withColumn(SNAPSHOT_DATE, F.lit(day and day.isoformat()).cast("date"))
+    stage = downstream.table("stage", task.target_name)
     stage.replace(rows)
-    staged = stage.read()
+    if database:
+        _apply_to_database(database, stage.read(), task, day)
+    else:
+        _apply_to_table(task.target(downstream), stage.read(), task, day)
 
+
+def _apply_to_table(target: Table, staged: DataFrame, task: SyncTask, day: date | None) -> None:
     if task.mode is SyncMode.SNAPSHOT:
-        day = utc_date(F.lit(window.end).cast("timestamp"))
-        same_day = F.col(SNAPSHOT_DATE).eqNullSafe(day)
-        target.replace_where(same_day, staged.withColumn(SNAPSHOT_DATE, day))
+        same_day = F.col(SNAPSHOT_DATE).eqNullSafe(day and day.isoformat())
+        target.replace_where(same_day, staged, labels=[str(day)])
     elif task.mode is SyncMode.FULL or not target.exists():
         target.replace(staged)
     else:
         merge_into(target, staged, task.keys, lambda stored: upsert(stored, staged, task.keys))
 
 
+def _apply_to_database(
+    database: Database, staged: DataFrame, task: SyncTask, day: date | None
+) -> None:
+    if task.mode is SyncMode.SNAPSHOT:
+        database.replace_day(task.target_name, staged, task.keys, SNAPSHOT_DATE, day)
+    elif task.mode is SyncMode.FULL:
+        database.replace(task.target_name, staged, task.keys)
+    else:
+        database.merge(task.target_name, staged, task.keys)
+
+
 def run_sync_batch(
     control: Table,
     sources: Mapping[str, DataFrame],
@@ -93,6 +116,7 @@ def run_sync_batch(
     batch_name: str,
     run_id: int,
     until: datetime | None = None,
+    database: Database | None = None,
 ) -> list[SyncResult]:
     """Run those of a batch's listed tasks that are not skipped and read one of the ``sources``.
 
@@ -113,7 +137,7 @@ def run_sync_batch(
         task = _task_of(entry)
 
         def step(window: DeltaWindow) -> None:
-            sync_downstream(sources[entry.source_table], downstream, task, window)
+            sync_downstream(sources[entry.source_table], downstream, task, window, database)
 
         status = run_step(ledger, task.target_name, step, _window_of(entry, run_id, until))
         return SyncResult(entry.task_no, entry.task_name, task, status)

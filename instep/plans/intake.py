@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from instep.operators.lookups import broadcast_if_few, join_lookup
+from instep.operators.merge import latest_per_key
 from instep.operators.records import NO_SCHEMA, RECORD_COLUMNS, check_records, file_outcomes
 from instep.operators.registry import select_tables
 from instep.operators.routing import FILE, files_of, is_data_record
@@ -96,9 +97,13 @@ class Intake:
         """The data records of the sound files of some receipts."""
         return self._join_rejected(receipts, "left_anti").where(is_data_record())
 
+    def received_files(self) -> DataFrame:
+        """The file log with only the last entry of a file that was taken in again."""
+        return latest_per_key(self.file_log.read(), FILE, ["receipt"])
+
     def archived_records(self) -> DataFrame:
         """Every file received, once, as raw records that another store can load."""
-        latest = self.file_log.read().groupBy(*FILE).agg(F.max("receipt").alias("receipt"))
+        latest = self.received_files().select(*FILE, "receipt")
         once = join_lookup(self.archive.read(), latest, [*FILE, "receipt"], "left_semi")
         return once.select(*RECORD_COLUMNS)
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from enum import Enum
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from instep.model import DATA, LOAD_ID, Layer, TableSpec
+from instep.model import DATA, INSERT_TIME, LOAD_ID, Layer, TableSpec
 from instep.operators.layers import stamp_audit
 from instep.operators.records import typed_rows
 from instep.operators.registry import table_specs
@@ -122,7 +123,10 @@ class ModuleLoad:
         load_ids = [f"{_LOAD_PREFIX}{receipt}" for receipt in receipts]
         these_loads = F.col(LOAD_ID).isin(load_ids)
         own = records.where((F.col("feed") == spec.feed) & F.col("receipt").isin(receipts))
-        rows = stamp_audit(typed_rows(own, spec.columns), spec, Layer.STAGE)
+        # Not the time of landing: a file that had to wait would fall into a window already closed.
+        now = F.lit(datetime.now(timezone.utc))
+        typed = typed_rows(own, spec.columns).withColumn(INSERT_TIME, now)
+        rows = stamp_audit(typed, spec, Layer.STAGE)
 
         stage = self.store.layer(spec, Layer.STAGE)
         if self.empty_stage:

@@ -101,7 +101,7 @@ def register_tables(
 def renumber_registry(registry: Table) -> DataFrame:
     """Close the gaps in the stored registry's ids; return its old rows with their ``new_table_id``.
 
-    The intake archive files its records under table ids, so renumber before the first load.
+    Tables and archived files are stored under their names, so loads carry on undisturbed.
     """
     renumbered = renumber_ids(registry.read())
     new_id = {"table_id": "new_table_id"}

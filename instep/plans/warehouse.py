@@ -31,7 +31,12 @@ LOAD_STEP = "warehouse_load"
 
 
 def write_warehouse(
-    target: Table, rows: DataFrame, mapping: WarehouseMapping, run_id: Column, at: Column
+    target: Table,
+    rows: DataFrame,
+    mapping: WarehouseMapping,
+    run_id: Column,
+    at: Column,
+    **properties,
 ) -> None:
     """Map source rows, at most one per key, and upsert them into a stored warehouse table."""
     projected = project_warehouse(rows, mapping, target.version().schema, run_id, at)
@@ -39,7 +44,7 @@ def write_warehouse(
     def combine(stored: DataFrame) -> DataFrame:
         return upsert_warehouse(stored, projected, mapping)
 
-    merge_into(target, projected, [INTEGRATION_ID], combine)
+    merge_into(target, projected, [INTEGRATION_ID], combine, **properties)
 
 
 def load_warehouse(

@@ -14,13 +14,7 @@ from instep.operators.ranking import sorted_listing
 from instep.operators.registry import table_specs
 from instep.plans import audit
 from instep.plans.module_load import ModuleLoad
-from instep.queries.inputs import (
-    SITES_ID,
-    data_file_records,
-    documents_of,
-    read_input,
-    routed_records,
-)
+from instep.queries.inputs import SITES, data_file_records, documents_of, read_input, routed_records
 from instep.runtime import in_parallel, materialize, scratch_folder
 from instep.sources.documents import (
     MANIFEST_COLUMNS,
@@ -93,7 +87,7 @@ def optional_extract_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_report_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the site report's files, whose layouts differ, as CSV in one layout."""
-    sites = data_file_records(spark, folder, SITES_ID)
+    sites = data_file_records(spark, folder, SITES.table_id)
     conformed = records.bind_by_header(sites, SITE_REPORT_LAYOUT)
     exported = scratch_folder(spark, "conformed")
     export_csv(conformed, exported)
@@ -107,6 +101,11 @@ def manifest_delivery_check(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.manifest_check(offered, landed)
 
 
+def resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that an earlier run had already delivered, and that would bring old data back."""
+    return reconciliation.resent_files(read_input(spark, folder, "extract_records"))
+
+
 def extract_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the rows that the source reported with those delivered and loaded."""
     return reconciliation.extract_row_counts(

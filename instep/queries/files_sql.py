@@ -103,6 +103,14 @@ SELECT run_id, file_name, coalesce(listed, 0) AS times_listed, record_count,
 FROM expected FULL JOIN landed USING (run_id, file_name)
 """
 
+RESENT_FILES = """
+SELECT run_id, file_name, len(content) AS record_count,
+       min(run_id) OVER (PARTITION BY file_name, content) AS first_run_id
+FROM (SELECT run_id, file_name, list_sort(list(record_no || ':' || record_text)) AS content
+      FROM extract_records WHERE record_no <> 0 GROUP BY ALL)
+QUALIFY run_id > first_run_id
+"""
+
 EXTRACT_ROW_RECONCILIATION = f"""
 WITH {FILES}, {STATUS_ENTRIES},
 reported AS (

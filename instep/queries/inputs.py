@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from instep.functions.keys import integration_id, row_text
-from instep.functions.types import NUMERIC
+from instep.functions.types import BIGNUMERIC, NUMERIC
 from instep.model import DATA, INSERT_TIME, RECORD_ID, RUN_ID, Layer, TableSpec
 from instep.operators.catalogs import of_environment
 from instep.operators.layers import union_with_defaults
@@ -75,11 +75,54 @@ INVOICE_MAPPING = WarehouseMapping(
     },
 )
 
-# Registry ids of the tables that particular queries work on.
-ORG_LINKS_ID = "MD_001"
-SITES_ID = "HR_BIP_005"
-HOLDINGS_ID = "FA_001"
-WRITE_DOWNS_ID = "FA_003"
+# Registered tables that particular queries work on, with the columns that those rely on.
+ORG_LINKS = TableSpec(
+    name="ORG_LINKS",
+    table_id="MD_001",
+    keys=("LINKID",),
+    order_by="LINKLASTUPDATEDATE",
+    columns=StructType()
+    .add("LINKCHILDID", NUMERIC)
+    .add("LINKCODE", "string")
+    .add("LINKCOMMENTS", "string")
+    .add("LINKENDDATE", "date")
+    .add("LINKID", NUMERIC)
+    .add("LINKLASTUPDATEDATE", "timestamp")
+    .add("LINKPARENTID", NUMERIC)
+    .add("LINKSHARE", NUMERIC)
+    .add("LINKSTARTDATE", "date"),
+)
+SITES = TableSpec(
+    name="SITES",
+    table_id="HR_BIP_005",
+    columns=StructType()
+    .add("SITE_CODE", "string")
+    .add("SITE_NAME", "string")
+    .add("REGION_NAME", "string")
+    .add("FLOOR_AREA", NUMERIC),
+)
+HOLDINGS = TableSpec(
+    name="HOLDINGS",
+    table_id="FA_001",
+    keys=("ASSETNO",),
+    columns=StructType()
+    .add("ASSETNO", NUMERIC)
+    .add("COST", NUMERIC)
+    .add("DESCRIPTION", "string")
+    .add("INSERVICEDATE", "date"),
+)
+WRITE_DOWNS = TableSpec(
+    name="WRITE_DOWNS",
+    table_id="FA_003",
+    keys=("ASSETNO", "BOOKCODE", "CYCLENO", "PERIODNO"),
+    columns=StructType()
+    .add("AMOUNT", NUMERIC)
+    .add("ASSETNO", NUMERIC)
+    .add("BOOKCODE", "string")
+    .add("CYCLENO", BIGNUMERIC)
+    .add("PERIODNO", NUMERIC)
+    .add("POSTEDDATE", "date"),
+)
 
 # What the input tables call the loader's columns.
 LOADER_COLUMNS = {"record_id": RECORD_ID, "run_id": RUN_ID, "loaded_at": INSERT_TIME}
@@ -123,10 +166,16 @@ def data_file_records(spark: SparkSession, folder: str, *table_ids: str) -> Data
     return files_of(read_input(spark, folder, "extract_records"), registry, DATA, table_ids or None)
 
 
-def registered(registry: DataFrame, *table_ids: str) -> list[TableSpec]:
-    """The descriptions of particular tables, in the order asked for."""
-    found = {spec.table_id: spec for spec in table_specs(registry, table_ids=table_ids)}
-    return [found[table_id] for table_id in table_ids]
+def registered(registry: DataFrame, *expected: TableSpec) -> list[TableSpec]:
+    """The registry's descriptions of the expected tables, in the order asked for.
+
+    A table that is not registered, not deployed or lacks the key it needs has no stored rows. Its
+    expected description then stands in, whose layers read as empty.
+    """
+    found = table_specs(registry, table_ids=[spec.table_id for spec in expected])
+    deployed = {spec.table_id: spec for spec in found if spec.columns.names}
+    specs = [(deployed.get(spec.table_id, spec), spec) for spec in expected]
+    return [spec if spec.keys or not stand_in.keys else stand_in for spec, stand_in in specs]
 
 
 def stored_copy(store: Store, folder: str, name: str, dataset: str = "control") -> Table:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from instep.model import (
     UPDATE_TIME,
     Layer,
 )
-from instep.operators.layers import union_with_defaults
+from instep.operators.layers import stamp_audit, union_with_defaults
 from instep.operators.merge import same_key
 from instep.operators.ranking import number_rows
 from instep.operators.registry import table_specs
@@ -33,7 +34,7 @@ from instep.operators.routing import FILE, is_data_record
 from instep.plans.module_load import ModuleLoad, replay_archive, stored_layers
 from instep.plans.table_load import TableLoad, load_table
 from instep.queries import inputs
-from instep.queries.inputs import INVOICES, JOURNAL_LINES, loader_columns, read_input
+from instep.queries.inputs import INVOICES, JOURNAL_LINES, ORG_LINKS, loader_columns, read_input
 from instep.runtime import distinct_values, empty_frame
 from instep.sources.extracts import Deliveries
 from instep.sources.landing import place_in_file, read_records, write_records
@@ -104,7 +105,7 @@ def conversion_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load a folder of organisation link files into one typed table, without merging."""
     store = Store.scratch(spark, "conversion")
     registry = read_input(spark, folder, "table_registry")
-    [spec] = inputs.registered(registry, inputs.ORG_LINKS_ID)
+    [spec] = inputs.registered(registry, replace(ORG_LINKS, keys=()))
     records = inputs.data_file_records(spark, folder, spec.table_id)
     landing = store.folder("landing")
     write_records(records, landing)
@@ -114,9 +115,10 @@ def conversion_load_job(spark: SparkSession, folder: str) -> DataFrame:
     # A CSV file does not carry the ids that the input gave its records; their places tell them.
     originals = records.where(is_data_record()).select(*FILE, "record_no", "record_id")
     places = number_rows(originals, FILE, ["record_no", "record_id"], "place")
-    names = [name.lower() for name in spec.columns.names]
-    typed = store.layer(spec, Layer.HISTORY).read()
-    typed = typed.select(RUN_ID, FILE_NAME, place_in_file(F.col(RECORD_ID)), *spec.columns.names)
+    names = [name.lower() for name in ORG_LINKS.columns.names]
+    typed = stamp_audit(store.layer(spec, Layer.HISTORY).read(), ORG_LINKS, Layer.HISTORY)
+    place = place_in_file(F.col(RECORD_ID))
+    typed = typed.select(RUN_ID, FILE_NAME, place, *ORG_LINKS.columns.names)
     converted = typed.toDF(*FILE, "place", *names).join(places, [*FILE, "place"])
     return converted.select("record_id", "file_name", *names)
 

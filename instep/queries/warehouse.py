@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from instep.operators.merge import current_rows
 from instep.operators.migration import migrate_schema
 from instep.operators.reconciliation import out_of_step
 from instep.operators.records import sound_records, typed_rows
+from instep.operators.registry import table_specs
 from instep.operators.warehouse import (
     DELETE_FLAG,
     ERP_SOURCE_ID,
@@ -32,6 +34,7 @@ from instep.plans.chain import run_chain
 from instep.plans.deletes import reconcile_tables
 from instep.plans.downstream import SyncTask, run_sync_batch
 from instep.plans.module_load import ModuleLoad
+from instep.plans.module_warehouse import feed_warehouse_tables, warehouse_table
 from instep.plans.totals import refresh_totals
 from instep.plans.transforms import append_per_run, raise_first_failure, run_transform, sql_rows
 from instep.plans.warehouse import load_warehouse, serve_replays
@@ -68,6 +71,10 @@ _REPLAYED_ROWS = (
     "request_no int, integration_id string, record_id long, invoice_amount decimal(38, 9), "
     "status string, merge_action string"
 )
+_WAREHOUSE_ROWS = (
+    "table_id string, integration_id string, row_text string, data_source_num_id int, "
+    "delete_flag string"
+)
 _ACTIVITY_ROWS = (
     "run_id long, window_to timestamp, currency_code string, changes long, invoices long, "
     "largest_amount decimal(38, 9)"
@@ -94,6 +101,24 @@ def warehouse_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read()
 
 
+def registry_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load and flag every table that names a warehouse table, feed those, and return their rows."""
+    store = Store.scratch(spark, "registry-warehouse")
+    registry = read_input(spark, folder, "table_registry")
+    records = read_input(spark, folder, "extract_records")
+    load = ModuleLoad(store, registry, layers=[Layer.CURRENT])
+    load.run(records, keyed=True, with_warehouse=True)
+    reconcile_tables(store, registry, records, with_warehouse=True)
+    raise_first_failure(feed_warehouse_tables(store, registry, datetime.now(timezone.utc)))
+
+    tables = [empty_frame(spark, _WAREHOUSE_ROWS)]
+    for spec in table_specs(registry, keyed=True, with_warehouse=True):
+        if (table := warehouse_table(store, spec)).exists():
+            described = {"table_id": F.lit(spec.table_id), "row_text": row_text(spec.columns)}
+            tables.append(table.read().withColumns(described))
+    return union_with_defaults(tables, tables[0].schema)
+
+
 def post_load_balances_job(spark: SparkSession, folder: str) -> DataFrame:
     """Day by day, merge the changed journal lines and then move the account balances."""
     store = Store.scratch(spark, "balances")
@@ -218,10 +243,10 @@ def master_data_transform_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the link, unit, site and region tables, and return the rows of all four as text."""
     store = Store.scratch(spark, "master-data")
     registry = read_input(spark, folder, "table_registry")
-    table_ids = [inputs.ORG_LINKS_ID, inputs.SITES_ID]
+    specs = inputs.registered(registry, inputs.ORG_LINKS, inputs.SITES)
     records = read_input(spark, folder, "extract_records")
-    ModuleLoad(store, registry).run(records, table_ids=table_ids)
-    area = master_data.MasterData(store, *inputs.registered(registry, *table_ids))
+    ModuleLoad(store, registry).run(records, table_ids=[spec.table_id for spec in specs])
+    area = master_data.MasterData(store, *specs)
     raise_first_failure(run_transform(store.ledger("MD_TRANSFORM"), area.steps(), [_this_run()]))
     return union_with_defaults(
         table.read().select(
@@ -237,20 +262,22 @@ def fixed_asset_transform_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the five fixed-asset tables, and return each asset's value in each of its books."""
     store = Store.scratch(spark, "fixed-assets")
     registry = read_input(spark, folder, "table_registry")
-    table_ids = [inputs.HOLDINGS_ID, inputs.WRITE_DOWNS_ID]
+    specs = inputs.registered(registry, inputs.HOLDINGS, inputs.WRITE_DOWNS)
+    table_ids = [spec.table_id for spec in specs]
     records = read_input(spark, folder, "extract_records")
     ModuleLoad(store, registry).run(records, table_ids=table_ids)
     reconcile_tables(store, registry, records, table_ids=table_ids)
-    area = fixed_assets.FixedAssets(store, *inputs.registered(registry, *table_ids))
+    area = fixed_assets.FixedAssets(store, *specs)
     raise_first_failure(run_transform(store.ledger("FA_TRANSFORM"), area.steps(), [_this_run()]))
     return area.mart.live_rows(fixed_assets.BOOKS)
 
 
 def flatten_org_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Pair each organisation with all those above it, from the current replicated links."""
-    [spec] = inputs.registered(read_input(spark, folder, "table_registry"), inputs.ORG_LINKS_ID)
-    records = sound_records(inputs.data_file_records(spark, folder, spec.table_id))
-    current = current_rows(typed_rows(records, spec.columns), spec)
+    registry, links = read_input(spark, folder, "table_registry"), inputs.ORG_LINKS
+    [as_deployed] = inputs.registered(registry, replace(links, keys=()))
+    records = sound_records(inputs.data_file_records(spark, folder, links.table_id))
+    current = current_rows(typed_rows(records, as_deployed.columns), links)
     return master_data.org_ancestors(master_data.org_links(current))
 
 

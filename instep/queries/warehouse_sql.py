@@ -28,6 +28,15 @@ UNION ALL
 FROM warehouse_invoices ANTI JOIN loaded USING (integration_id)
 """
 
+REGISTRY_WAREHOUSE_JOB = f"""
+WITH {FLAGGED_RECORDS}
+SELECT table_id, array_to_string(key, '~') AS integration_id, row_text,
+       34 AS data_source_num_id, if(deleted, 'Y', 'N') AS delete_flag
+FROM flagged_records JOIN table_registry USING (table_id)
+WHERE dw_table_name <> ''
+QUALIFY count(*) OVER (PARTITION BY table_id, integration_id) = 1
+"""
+
 POST_LOAD_BALANCES_JOB = f"""
 WITH {JOURNALS}
 SELECT ledger_id, account_id, period_name, currency_code, count(*) AS line_count,

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from instep.functions.flags import FAILED, LOGGED_IN_PROGRESS, LOGGED_SUCCESS, SUCCESS
-from instep.operators.runs import last_entry
+from instep.functions.flags import FAILED, IN_PROGRESS, LOGGED_IN_PROGRESS, LOGGED_SUCCESS, SUCCESS
+from instep.operators.runs import last_entry, latest_run
 from instep.runtime import collect_bounded, empty_frame
 from instep.sources import files
 
@@ -32,6 +32,10 @@ RUN_LOG_SCHEMA = (
 )
 
 
+class BatchBusy(RuntimeError):
+    """The batch's last run has not ended. It is still under way, or it was killed."""
+
+
 def error_text(error: BaseException) -> str:
     """An exception's type and first line, without the plan or stack trace that follows."""
     first_line = str(error).strip().partition("\n")[0]
@@ -94,11 +98,25 @@ class Ledger:
             self.record(run_ids, LOGGED_IN_PROGRESS)
         try:
             yield
-        except Exception as error:
+        except BaseException as error:
             self.record(run_ids, FAILED, task, error_text(error), started_at)
             raise
         self.record(run_ids, LOGGED_SUCCESS, task, message, started_at)
 
+    @contextmanager
+    def exclusive_run(self, run_id: int, force: bool = False) -> Iterator[None]:
+        """Like :meth:`track`, but raise :class:`BatchBusy` while the batch's last run is open.
+
+        A run that was killed cannot log its end; ``force`` logs it as failed and goes ahead.
+        """
+        last = latest_run(self.read()).first()
+        if last and last.status == IN_PROGRESS:
+            if not force:
+                raise BatchBusy(f"run {last.batch_run_id} of {self.batch_name} has not ended")
+            self.record([last.batch_run_id], FAILED, message=f"given up for run {run_id}")
+        with self.track([run_id]):
+            yield
+
     def finished(self, run_ids: Sequence[int]) -> set[tuple[int, str | None]]:
         """The (run, task) pairs whose last entry is a success. Task ``None`` is the whole run."""
         if not run_ids or not files.exists(self.spark, self.folder):

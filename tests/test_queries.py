@@ -54,11 +54,11 @@ def test_table_sizes_counts_rows_and_bytes(spark, dataset, duck):
 
 
 def test_downstream_sync_sends_what_each_task_selects(spark, dataset, duck):
-    [tasks] = duck.sql(
-        f"SELECT sync_tasks FROM batch_control WHERE batch_name = '{warehouse.SYNC_BATCH}'"
-    ).fetchone()
+    tasks = duck.sql(
+        f"SELECT unnest(sync_tasks) FROM batch_control WHERE batch_name = '{warehouse.SYNC_BATCH}'"
+    ).fetchall()
     expected = Counter()
-    for number, task in enumerate(tasks or [], 1):
+    for number, (task,) in enumerate(tasks, 1):
         if task and task["skip_task"] == "N" and task["source_table"] == "DW_AR_INVOICES":
             expected.update((number, task["task_name"], *row) for row in rows_sent(duck, task))
     assert bag(warehouse.downstream_sync_job(spark, dataset).toArrow()) == expected
