@@ -17,7 +17,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.model import DATA, KEYS, Layer, run_id_at
+from instep.model import DATA, KEYS, DeltaWindow, Layer, run_id_at
 from instep.operators.catalogs import of_environment
 from instep.operators.lineage import load_order
 from instep.operators.reconciliation import extract_row_counts, manifest_check
@@ -28,13 +28,14 @@ from instep.plans.deployment import deploy_bulk_schemas, deploy_report_schemas
 from instep.plans.downstream import run_sync_batch
 from instep.plans.fetch import fetch_extracts
 from instep.plans.intake import Intake
+from instep.plans.marts import Mart
 from instep.plans.module_load import ModuleLoad, Outcome, replay_archive
 from instep.plans.module_warehouse import WAREHOUSE_DATASET, feed_warehouse_tables
 from instep.plans.onboarding import register_tables
-from instep.plans.transforms import StepStatus, raise_first_failure
+from instep.plans.transforms import StepStatus, next_window, raise_first_failure, run_transform
 from instep.runtime import build_session
 from instep.sources.database import Database
-from instep.sources.documents import flatten_status_json, read_header_names
+from instep.sources.documents import flatten_status_json, read_header_names, read_support_files
 from instep.sources.store import Store
 from instep.sources.table import Table
 from instep.streaming.ingest import ingest_new_files
@@ -80,6 +81,11 @@ def _new_records(store: Store, options: argparse.Namespace, file_kind: str) -> D
     return Intake(store).new_records(folders, _registry(store), file_kind, **_chosen(options))
 
 
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def _show(rows: DataFrame, *order_by) -> None:
     rows.orderBy(*order_by).show(SHOWN_ROWS, truncate=False)
 
@@ -100,6 +106,11 @@ def import_table(store: Store, options: argparse.Namespace) -> None:
     _control(store, options.name).replace(store.spark.read.parquet(options.path))
 
 
+def gather(store: Store, options: argparse.Namespace) -> None:
+    """Replace the support files with the documents under a folder's kind=<kind> subfolders."""
+    _control(store, "support_files").replace(read_support_files(store.spark, options.folder))
+
+
 def register(store: Store, options: argparse.Namespace) -> None:
     """Admit the request lists among the support files to the registry."""
     registration = register_tables(
@@ -146,10 +157,11 @@ def deletes(store: Store, options: argparse.Namespace) -> None:
 
 
 def stream(store: Store, options: argparse.Namespace) -> None:
-    """Load data files as they land."""
+    """Load data files and apply key files as they land."""
     layers = [Layer.HISTORY, Layer.CURRENT]
-    query = ingest_new_files(store, _registry(store), options.landing, layers, options.interval)
-    query.awaitTermination()
+    ingest_new_files(
+        store, _registry(store), options.landing, layers, options.interval, flag_deletes=True
+    ).awaitTermination()
 
 
 def replay(store: Store, options: argparse.Namespace) -> None:
@@ -163,6 +175,21 @@ def warehouse(store: Store, options: argparse.Namespace) -> None:
     _report_steps(feed_warehouse_tables(store, _registry(store), options.now, **_chosen(options)))
 
 
+def transform(store: Store, options: argparse.Namespace) -> None:
+    """Run SQL files in order for the batch's next window, each into the table of its name."""
+    store.attach_views()
+    mart, ledger = Mart(store, WAREHOUSE_DATASET), store.ledger(options.batch)
+    steps = {}
+    for file, keys in options.step:
+        name = Path(file).stem
+        steps[name] = mart.sql_step(name, Path(file).read_text(), keys.split(","))
+    if options.replay:
+        window = DeltaWindow(run_id_at(options.now), *options.replay, adhoc=True)
+    else:
+        window = next_window(ledger, options.now, options.lag_minutes)
+    _report_steps(run_transform(ledger, steps, [window]))
+
+
 def sync(store: Store, options: argparse.Namespace) -> None:
     """Copy warehouse tables to a downstream store or database, as a batch's task list says."""
     sources = {name: table.read() for name, table in store.tables(options.dataset).items()}
@@ -228,6 +255,7 @@ def build_parser() -> argparse.ArgumentParser:
     importing = command("import", import_table, None)
     importing.add_argument("name", choices=CONTROL_TABLES)
     importing.add_argument("path")
+    command("gather", gather, None, "folder")
     command("register", register, REPLICATION_GATE)
     command("deploy", deploy, REPLICATION_GATE)
 
@@ -240,6 +268,11 @@ def build_parser() -> argparse.ArgumentParser:
     command("replay", replay, REPLICATION_GATE, "source")
 
     on_tables(command("warehouse", warehouse, WAREHOUSE_GATE))
+    # No load may commit while a window is being closed, so transforms share the loads' gate.
+    running = command("transform", transform, REPLICATION_GATE, "batch")
+    running.add_argument("--step", nargs=2, action="append", required=True, metavar=("SQL", "KEYS"))
+    running.add_argument("--lag-minutes", type=int, default=0)
+    running.add_argument("--replay", nargs=2, type=_utc_time, metavar=("FROM", "TO"))
     syncing = command("sync", sync, SYNC_GATE, "batch", "downstream")
     syncing.add_argument("--dataset", default=WAREHOUSE_DATASET)
     syncing.add_argument("--jdbc", type=Path, help="JSON file with a database's url and properties")

@@ -18,6 +18,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def decode_uri(text: Column) -> Column:
+    """Undo the percent escapes in a part of a file's URI. A plus sign there is not a space."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def snake_name(name: Column) -> Column:
     """Make a database-style name: ``LastUpdateDate`` gives ``LAST_UPDATE_DATE``."""
     separated = F.regexp_replace(name, "(?=[A-Z][a-z])", "_")

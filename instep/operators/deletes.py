@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from instep.functions.flags import delete_flag
 from instep.functions.keys import integration_id
 from instep.functions.names import quoted
-from instep.model import DELETED, UPDATE_TIME, TableSpec
+from instep.model import DELETED, RUN_ID, UPDATE_TIME, TableSpec
 from instep.operators.layers import project_keys
 from instep.operators.merge import distinct_keys, same_key, update_where
 from instep.operators.warehouse import DELETE_FLAG, FLAGGED_AT, INTEGRATION_ID, SOURCE_ID
@@ -28,14 +28,18 @@ def require_keys(snapshot: DataFrame) -> None:
 
 
 def soft_delete(
-    current: DataFrame, snapshot: DataFrame, keys: Sequence[str], as_of: datetime | None = None
+    current: DataFrame,
+    snapshot: DataFrame,
+    keys: Sequence[str],
+    as_of: datetime | int | None = None,
 ) -> DataFrame:
     """Flag the current rows whose key the snapshot lacks, and restore those whose key it holds.
 
-    No row is added or removed and no time changes. Given ``as_of``, the time of the snapshot,
+    No row is added or removed and no time changes. Given ``as_of``, the snapshot's time or run id,
     rows loaded after it are left as they are, because it cannot know about them.
     """
-    judged = F.lit(True) if as_of is None else F.col(UPDATE_TIME) <= F.lit(as_of)
+    loaded = F.col(RUN_ID if isinstance(as_of, int) else UPDATE_TIME)
+    judged = F.lit(True) if as_of is None else loaded <= F.lit(as_of)
     marked = _mark_absent(current, snapshot, keys)
     return update_where(marked, judged, {DELETED: delete_flag(F.col("_absent"))}).drop("_absent")
 

@@ -1,6 +1,6 @@
 """Paths through graphs of any depth, cycles included. Edges are rows of ``src`` and ``dst``.
 
-Each pass doubles the length of the paths it knows, so a chain of n steps takes about log n passes
+A pass can double the length of the paths it knows, so a chain of n steps takes about log n passes
 rather than n. Every pass is written to the shared folder: plans stay short, and a lost executor
 costs part of one pass.
 """
@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.operators.lookups import join_lookup
-from instep.runtime import materialize
+from instep.runtime import collect_bounded, materialize
 
 # A link is replaced by the links of the node it leads to only if both nodes have at most this
 # many, or that node has just one. Links to and from hubs stay as they are and still carry the
 # hub's result, so a hub never multiplies its neighbours.
 MAX_LINKS_TO_BYPASS = 16
 
+# A stride of several steps may join this many times the rows that as many single steps would.
+MAX_STRIDE_OVERHEAD = 4
+
 # Walks along a cycle double in length with each pass; beyond any real path they stop growing.
 _ENDLESS = 1 << 40
 
@@ -27,15 +30,15 @@ _ENDLESS = 1 << 40
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes that a path joins, with the fewest steps as ``distance``.
 
-    A shortest path of up to 2n steps is one of exactly n and then one of at most n, so each pass
-    extends only the longest paths found so far.
+    A shortest path of up to n + k steps is one of exactly n and then one of at most k, so each pass
+    extends only the longest paths found so far. Where that is cheap, k is as great as n.
     """
     different = F.col("src") != F.col("dst")
     first = edges.select("src", "dst").where(different).distinct().withColumn("distance", F.lit(1))
     known = longest = materialize(first, "paths")
     reach = 1
-    while not longest.isEmpty():
-        onward = known.withColumnRenamed("src", "via")
+    while stride := _affordable_stride(longest, known):
+        onward = known.where(F.col("distance") <= stride).withColumnRenamed("src", "via")
         longer = (
             longest.select("src", F.col("dst").alias("via"))
             .join(onward, "via")
@@ -44,11 +47,29 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .agg((F.min("distance") + reach).alias("distance"))
         )
         found = materialize(longer.join(known, ["src", "dst"], "left_anti"), "paths")
-        reach *= 2
+        reach += stride
         known, longest = known.unionByName(found), found.where(F.col("distance") == reach)
     return known
 
 
+def _affordable_stride(longest: DataFrame, known: DataFrame) -> int:
+    """How many steps the next pass should add to the longest paths; 0 if none leads further.
+
+    In a densely linked part, long strides reach the same pairs over and over, at a cost that is
+    cubic in its nodes. So the size of the join is worked out from counts before it is run.
+    """
+    arriving = longest.groupBy(F.col("dst").alias("src")).count()
+    bands = known.join(arriving, "src").groupBy(F.ceil(F.log2("distance")))
+    costs = sorted(collect_bounded(bands.agg(F.max("distance"), F.sum("count")), "distance bands"))
+    stride = joined_rows = 0
+    for _, distance, rows in costs:
+        joined_rows += rows
+        if joined_rows > MAX_STRIDE_OVERHEAD * distance * costs[0][-1]:
+            break
+        stride = distance
+    return stride
+
+
 def longest_chains(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node``, the ``steps`` of the longest path that ends in it.
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from instep.functions.flags import FAILED
-from instep.model import DELETED, KEYS, UPDATE_TIME, Layer, TableSpec
+from instep.model import DELETED, KEYS, RUN_ID, UPDATE_TIME, Layer, TableSpec
 from instep.operators.deletes import require_keys, soft_delete
 from instep.operators.layers import stamp_audit
 from instep.operators.records import typed_rows
@@ -26,12 +27,14 @@ from instep.sources.table import Table
 SNAPSHOT_RUN = "snapshot_run_id"
 SNAPSHOT_RECEIPTS = "snapshot_receipts"
 
+DELETES_BATCH = "MODULE_DELETES"
+
 
 def flag_deleted(
     current: Table,
     snapshot: DataFrame,
     spec: TableSpec,
-    as_of: datetime | None = None,
+    as_of: datetime | int | None = None,
     **properties,
 ) -> None:
     """Set all delete flags of a stored current table in one switch, so none is seen half done."""
@@ -39,7 +42,7 @@ def flag_deleted(
     def flag(rows: DataFrame) -> DataFrame:
         return soft_delete(rows, snapshot, spec.keys, as_of)
 
-    update_columns(current, spec.keys, [DELETED, UPDATE_TIME], flag, **properties)
+    update_columns(current, spec.keys, [DELETED, UPDATE_TIME, RUN_ID], flag, **properties)
 
 
 def reconcile_table(
@@ -75,19 +78,34 @@ def reconcile_tables(
     store: Store,
     registry: DataFrame,
     records: DataFrame,
-    batch_name: str = "MODULE_DELETES",
+    batch_name: str = DELETES_BATCH,
+    spare_later_runs: bool = False,
     **criteria,
 ) -> dict[str, Outcome]:
-    """Flag deleted rows in the keyed tables chosen by ``modules`` or ``table_ids``.
+    """Take in the key files of the keyed tables chosen by ``modules`` or ``table_ids``.
 
-    A snapshot is all key files of one table and run. One with an unsound file or no key at all
-    would flag live rows, so it is refused and logged, and the newest usable one is applied.
+    Then flag their deleted rows as :func:`reconcile_received` does.
     """
     specs = table_specs(registry, keyed=True, **criteria)
+    Intake(store).receive(files_of(records, registry, KEYS, {spec.table_id for spec in specs}))
+    return reconcile_received(store, specs, batch_name, spare_later_runs)
+
+
+def reconcile_received(
+    store: Store,
+    specs: Sequence[TableSpec],
+    batch_name: str = DELETES_BATCH,
+    spare_later_runs: bool = False,
+) -> dict[str, Outcome]:
+    """Flag the deleted rows of keyed tables from the key files that the intake holds.
+
+    A snapshot is all key files of one table and run. One with an unsound file or no key at all
+    would flag live rows, so it is refused and logged, and the newest usable one is applied. It
+    judges every row, or with ``spare_later_runs`` only those delivered up to its own run.
+    """
     by_feed = {spec.feed: spec for spec in specs}
     ours = F.col("feed").isin(list(by_feed)) & (F.col("file_kind") == KEYS)
     intake, ledger = Intake(store), store.ledger(batch_name)
-    intake.receive(files_of(records, registry, KEYS, {spec.table_id for spec in specs}))
     snapshots = _judge_snapshots(intake.file_log.read().where(ours), intake.last_receipt())
     receipts = {receipt for found in snapshots if found.newest for receipt in found.newest.receipts}
     key_records = intake.sound_records(receipts).where(F.col("file_kind") == KEYS)
@@ -103,8 +121,8 @@ def reconcile_tables(
             return spec.table_id, Outcome.NO_SNAPSHOT
         with ledger.track([run_id], spec.table_id, Outcome.FLAGGED.value):
             snapshot = key_records.where((F.col("feed") == spec.feed) & (F.col("run_id") == run_id))
-            rows = typed_rows(snapshot, spec.key_file_columns)
-            flag_deleted(current, _stage_keys(store, spec, rows), spec, **wanted)
+            keys = _stage_keys(store, spec, typed_rows(snapshot, spec.key_file_columns))
+            flag_deleted(current, keys, spec, run_id if spare_later_runs else None, **wanted)
         return spec.table_id, Outcome.FLAGGED
 
     with ledger.track(sorted({run_id for found in snapshots for run_id in found.new_runs})):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from instep.functions.keys import normalize_key
 from instep.functions.types import NUMERIC, exact_difference
 from instep.model import DELETED, DeltaWindow, Layer, TableSpec
 from instep.operators.history import version_intervals
+from instep.operators.layers import union_with_defaults
 from instep.operators.merge import KeySet
 from instep.operators.warehouse import INTEGRATION_ID
 from instep.plans.marts import Mart, updated_in
@@ -79,20 +81,17 @@ class FixedAssets:
         self.mart.upsert(ADJUSTMENTS, rows, ["asset_no", "adjustment_no"], window)
 
     def load_depreciation(self, window: DeltaWindow) -> None:
-        """One row per write-down that the source still holds.
-
-        Flagging a delete moves no timestamp, so a window would miss withdrawn write-downs.
-        """
-        rows = self._current(self.write_downs).where(F.col(DELETED) == "N")
-        rows = rows.select(
-            _asset_no(),
-            F.col("BOOKCODE").alias("book_code"),
-            F.col("CYCLENO").alias("cycle_no"),
-            F.col("PERIODNO").alias("period_no"),
-            F.col("POSTEDDATE").alias("posted_date"),
-            F.col("AMOUNT").alias("amount"),
-        )
-        self.mart.mirror(DEPRECIATION, rows, rows.columns[:4], window)
+        """One row per write-down, flagged once the source has withdrawn it."""
+        shape = {
+            "asset_no": _asset_no(),
+            "book_code": F.col("BOOKCODE"),
+            "cycle_no": F.col("CYCLENO"),
+            "period_no": F.col("PERIODNO"),
+            "posted_date": F.col("POSTEDDATE"),
+            "amount": F.col("AMOUNT"),
+        }
+        keys = ["asset_no", "book_code", "cycle_no", "period_no"]
+        self.mart.follow(DEPRECIATION, self.write_downs, shape, keys, window)
 
     def load_retirements(self, window: DeltaWindow) -> None:
         """One row per asset that has gone from the source, with its last cost."""
@@ -101,22 +100,31 @@ class FixedAssets:
         self.mart.mirror(RETIREMENTS, rows, ["asset_no"], window)
 
     def value_books(self, window: DeltaWindow) -> None:
-        """Per asset and book: cost, depreciation so far and what is left, nothing once retired."""
+        """Per asset and book: cost, depreciation so far and what is left, nothing once retired.
+
+        Only the assets that the load steps have touched since the window's start are valued anew.
+        """
+        scope = window.start and self._assets_touched(window.start)
+
+        def live(name: str) -> DataFrame:
+            rows = self.mart.live_rows(name)
+            return scope.matching(rows) if scope else rows
+
         zero = F.lit(0).cast(NUMERIC)
         books = (
-            self.mart.live_rows(DEPRECIATION)
+            live(DEPRECIATION)
             .groupBy("asset_no", "book_code")
             .agg(
                 F.coalesce(F.sum("amount"), zero).alias("accumulated_depreciation"),
                 F.max("posted_date").alias("last_posted_date"),
             )
         )
-        adjustments = self.mart.live_rows(ADJUSTMENTS).groupBy("asset_no").count()
-        retirements = self.mart.live_rows(RETIREMENTS).withColumn("retired", F.lit(True))
+        adjustments = live(ADJUSTMENTS).groupBy("asset_no").count()
+        retirements = live(RETIREMENTS).withColumn("retired", F.lit(True))
         retired = F.col("retired").isNotNull()
         remaining = exact_difference(F.col("cost"), F.col("accumulated_depreciation"))
         rows = (
-            books.join(self.mart.live_rows(ADDITIONS), "asset_no", "left")
+            books.join(live(ADDITIONS), "asset_no", "left")
             .join(adjustments, "asset_no", "left")
             .join(retirements, "asset_no", "left")
             .select(
@@ -130,4 +138,9 @@ class FixedAssets:
                 retired.alias("is_retired"),
             )
         )
-        self.mart.mirror(BOOKS, rows, ["asset_no", "book_code"], window)
+        self.mart.mirror(BOOKS, rows, ["asset_no", "book_code"], window, scope)
+
+    def _assets_touched(self, since: datetime) -> KeySet:
+        loaded = (ADDITIONS, ADJUSTMENTS, DEPRECIATION, RETIREMENTS)
+        assets = (self.mart.touched_since(name, since).select("asset_no") for name in loaded)
+        return KeySet(union_with_defaults(assets), ["asset_no"])

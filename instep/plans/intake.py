@@ -17,6 +17,9 @@ from instep.runtime import distinct_values
 from instep.sources.landing import list_files, read_records
 from instep.sources.store import Store
 
+# Every load reads the whole file log, so it is consolidated after this many small writes.
+MAX_LOG_WRITES = 30
+
 ARCHIVE_SCHEMA = (
     StructType()
     .add("record_id", "long")
@@ -89,6 +92,8 @@ class Intake:
         )
         outcomes = file_outcomes(self._archived([receipt]))
         self.file_log.append(outcomes.withColumn("receipt", F.lit(receipt)), receipt=receipt)
+        if len(self.file_log.version().paths) > MAX_LOG_WRITES:
+            self.file_log.rewrite(lambda entries: entries.hint("rebalance"))
 
         due = range(self.quarantine.version().properties.get("receipt", 0) + 1, receipt + 1)
         self.quarantine.append(self._join_rejected(due, "left_semi"), receipt=receipt)

@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.keys import integration_id
-from instep.model import INSERT_DAY, INSERT_TIME, UPDATE_DAY, UPDATE_TIME, DeltaWindow
+from instep.model import (
+    DELETED,
+    INSERT_DAY,
+    INSERT_TIME,
+    UPDATE_DAY,
+    UPDATE_TIME,
+    DeltaWindow,
+    Layer,
+    TableSpec,
+)
 from instep.operators.deletes import soft_delete_scoped
+from instep.operators.merge import KeySet
 from instep.operators.warehouse import (
     DELETE_FLAG,
     ERP_SOURCE_ID,
     FLAGGED_AT,
     INTEGRATION_ID,
     LOADED_AUDIT_COLUMNS,
+    UPDATED_AT,
     WarehouseMapping,
     project_warehouse,
     upsert_warehouse,
     warehouse_schema,
 )
 from instep.operators.windows import filter_delta
+from instep.plans.transforms import Step, sql_rows
 from instep.plans.warehouse import write_warehouse
+from instep.plans.writes import SOURCE_VERSION, changes_to_follow
 from instep.runtime import materialize
 from instep.sources.store import Store
 from instep.sources.table import Table
@@ -49,16 +62,49 @@ class Mart:
 
     def live_rows(self, name: str) -> DataFrame:
         """A table's rows that are not flagged deleted, without the audit columns."""
-        rows = self.store.table(self.dataset, name).read()
-        return rows.where(F.col(DELETE_FLAG) == "N").drop(*LOADED_AUDIT_COLUMNS, FLAGGED_AT)
+        return _live(self.store.table(self.dataset, name).read())
+
+    def touched_since(self, name: str, moment: datetime) -> DataFrame:
+        """A table's rows that have been written or flagged after a moment."""
+        written, flagged = (F.col(stamp) > F.lit(moment) for stamp in (UPDATED_AT, FLAGGED_AT))
+        return self.store.table(self.dataset, name).read().where(written | flagged)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], window: DeltaWindow) -> None:
         """Merge some changed rows into a table, which the first call creates."""
         table, mapping = self._target(name, rows, keys)
         write_warehouse(table, rows, mapping, F.lit(window.run_id), F.lit(_stamp(window)))
 
-    def mirror(self, name: str, rows: DataFrame, keys: Sequence[str], window: DeltaWindow) -> None:
-        """Make a table's live rows equal ``rows``, for results that a change can move anywhere.
+    def follow(
+        self,
+        name: str,
+        source: TableSpec,
+        shape: Mapping[str, Column],
+        keys: Sequence[str],
+        window: DeltaWindow,
+    ) -> None:
+        """Keep one row, computed by ``shape``, per row of a current table, flagged when that is."""
+        current = self.store.layer(source, Layer.CURRENT)
+        columns = [value.alias(column) for column, value in shape.items()]
+        table, mapping = self._target(name, current.read(0).select(*columns), keys)
+        changed, version = changes_to_follow(current, source, table)
+        write_warehouse(
+            table,
+            changed.select(*columns, DELETED),
+            replace(mapping, delete_flag_from=DELETED),
+            F.lit(window.run_id),
+            F.lit(_stamp(window)),
+            **{SOURCE_VERSION: version},
+        )
+
+    def mirror(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        window: DeltaWindow,
+        scope: KeySet | None = None,
+    ) -> None:
+        """Make a table's live rows equal ``rows``: all of them, or only those within a ``scope``.
 
         Rows that are the same keep their stamps, and those that have gone are flagged.
         """
@@ -66,17 +112,35 @@ class Mart:
         if not table.exists():
             self.upsert(name, rows, keys, window)
             return
-        rows, at = materialize(rows, "mirror"), _stamp(window)
-        changed = rows.subtract(self.live_rows(name))
-        schema, run_id = table.version().schema, F.lit(window.run_id)
-        projected = project_warehouse(changed, mapping, schema, run_id, F.lit(at))
+        rows, at, run_id = materialize(rows, "mirror"), _stamp(window), F.lit(window.run_id)
         surviving = rows.select(integration_id(rows.schema, keys).alias(INTEGRATION_ID))
 
         def mirrored(stored: DataFrame) -> DataFrame:
+            changed = rows.subtract(_live(stored))
+            projected = project_warehouse(changed, mapping, stored.schema, run_id, F.lit(at))
             merged = upsert_warehouse(stored, projected, mapping)
             return soft_delete_scoped(merged, surviving, ERP_SOURCE_ID, at)
 
-        table.rewrite(mirrored)
+        def mirrored_in_scope(stored: DataFrame) -> DataFrame:
+            return scope.others(stored).unionByName(mirrored(scope.matching(stored)))
+
+        if scope:
+            table.rewrite(mirrored_in_scope, affected=scope.matching)
+        else:
+            table.rewrite(mirrored)
+
+    def sql_step(self, name: str, text: str, keys: Sequence[str]) -> Step:
+        """A step that merges the result of some SQL into a table and publishes that as a view.
+
+        The SQL has the parameters of :func:`instep.plans.transforms.sql_rows`, and can read the
+        tables of earlier steps by their names.
+        """
+
+        def step(window: DeltaWindow) -> None:
+            self.upsert(name, sql_rows(self.store.spark, text, window), keys, window)
+            self.store.table(self.dataset, name).publish_view(name, {})
+
+        return step
 
     def _target(
         self, name: str, rows: DataFrame, keys: Sequence[str]
@@ -86,5 +150,9 @@ class Mart:
         return table, WarehouseMapping(tuple(keys), same_names, keep_create_time=True)
 
 
+def _live(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col(DELETE_FLAG) == "N").drop(*LOADED_AUDIT_COLUMNS, FLAGGED_AT)
+
+
 def _stamp(window: DeltaWindow) -> datetime:
     return datetime.now(timezone.utc) if window.adhoc or window.end is None else window.end

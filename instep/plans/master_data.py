@@ -1,4 +1,4 @@
-"""The master-data warehouse tables: organisational units and sites."""
+"""The master-data warehouse tables: organisational units, their contacts, and sites."""
 
 from __future__ import annotations
 
@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 from instep.model import RECORD_ID, RUN_ID, DeltaWindow, Layer, TableSpec
 from instep.operators.graph import shortest_paths
 from instep.operators.merge import KeySet, latest_per_key
-from instep.plans.marts import Mart, inserted_in, updated_in
+from instep.plans.marts import Mart, inserted_in
 from instep.plans.transforms import Step
 from instep.sources.store import Store
 
 ORG_LINKS = "DW_MD_ORG_LINKS"
 UNITS = "DW_MD_UNITS"
+CONTACTS = "DW_MD_CONTACTS"
 SITES = "DW_MD_SITES"
 REGIONS = "DW_MD_REGIONS"
 
-# The kind of link that makes one organisation part of another, and the source's "no end" date.
+# The kinds of link from a branch and from a contact to an organisation, and the "no end" date.
 BRANCH_LINK = "BRANCH_OF"
+CONTACT_LINK = "CONTACT_OF"
 NO_END = date(4712, 12, 31)
 
 # The warehouse's names for the columns of the replicated links and of the site report.
@@ -56,7 +58,7 @@ def org_ancestors(links: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class MasterData:
-    """Two load steps, each followed by the post-load step that summarizes it."""
+    """Two load steps, each followed by the post-load steps that build on it."""
 
     store: Store
     links: TableSpec
@@ -71,14 +73,15 @@ class MasterData:
         return {
             ORG_LINKS: self.load_links,
             UNITS: self.place_units,
+            CONTACTS: self.list_contacts,
             SITES: self.load_sites,
             REGIONS: self.total_regions,
         }
 
     def load_links(self, window: DeltaWindow) -> None:
-        """One row per link between two organisations."""
-        changed = updated_in(self.store.layer(self.links, Layer.CURRENT).read(), window)
-        self.mart.upsert(ORG_LINKS, org_links(changed), ["link_id"], window)
+        """One row per link between two parties, flagged once the source has deleted it."""
+        shape = {name: F.col(origin) for origin, name in LINK_COLUMNS.items()}
+        self.mart.follow(ORG_LINKS, self.links, shape, ["link_id"], window)
 
     def place_units(self, window: DeltaWindow) -> None:
         """Per unit: the farthest unit above it, how far that is, and how many lie below it."""
@@ -96,6 +99,23 @@ class MasterData:
         )
         self.mart.mirror(UNITS, rows, ["org_id"], window)
 
+    def list_contacts(self, window: DeltaWindow) -> None:
+        """Per organisation and contact: since when, whether still, and under which top unit."""
+        links = self.mart.live_rows(ORG_LINKS).where(F.col("link_code") == CONTACT_LINK)
+        parties = {"parent_id": "org_id", "child_id": "contact_id"}
+        rows = (
+            links.dropna(subset=list(parties))
+            .withColumnsRenamed(parties)
+            .join(self.mart.live_rows(UNITS), "org_id", "left")
+            .groupBy(*parties.values())
+            .agg(
+                F.coalesce(F.max("top_org_id"), "org_id").alias("top_org_id"),
+                F.min("start_date").alias("contact_since"),
+                F.bool_or(F.col("end_date").eqNullSafe(NO_END)).alias("is_active"),
+            )
+        )
+        self.mart.mirror(CONTACTS, rows, list(parties.values()), window)
+
     def load_sites(self, window: DeltaWindow) -> None:
         """One row per site. The report has no key, so a site's last row is found in its history."""
         history = self.store.layer(self.sites, Layer.HISTORY).read().dropna(subset=["SITE_CODE"])

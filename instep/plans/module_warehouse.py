@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from instep.functions.flags import FAILED, LOGGED_IN_PROGRESS, LOGGED_SUCCESS
 from instep.model import DELETED, DeltaWindow, Layer, TableSpec, run_id_at
-from instep.operators.merge import KeySet, changed_rows
-from instep.operators.migration import schema_changes
+from instep.operators.merge import KeySet
 from instep.operators.registry import table_specs
 from instep.operators.warehouse import WarehouseMapping, ambiguous_keys, warehouse_schema
 from instep.plans.deployment import migrate_table
-from instep.plans.totals import SOURCE_VERSION
 from instep.plans.transforms import StepStatus, run_step
 from instep.plans.warehouse import write_warehouse
+from instep.plans.writes import SOURCE_VERSION, changes_to_follow, source_version
 from instep.runtime import in_parallel
 from instep.sources.store import Store
 from instep.sources.table import Table
@@ -53,7 +52,8 @@ def feed_warehouse_tables(
     window, ledger = DeltaWindow(run_id_at(at), end=at), store.ledger(batch_name)
 
     def is_behind(spec: TableSpec) -> bool:
-        return _reflected(store, spec) < store.layer(spec, Layer.CURRENT).version().number
+        latest = store.layer(spec, Layer.CURRENT).version().number
+        return latest > 0 and source_version(warehouse_table(store, spec)) < latest
 
     def feed(spec: TableSpec) -> StepStatus:
         return run_step(ledger, spec.table_id, lambda run: _feed_table(store, spec, run), window)
@@ -66,23 +66,17 @@ def feed_warehouse_tables(
     return statuses
 
 
-def _reflected(store: Store, spec: TableSpec) -> int:
-    return warehouse_table(store, spec).version().properties.get(SOURCE_VERSION, 0)
-
-
 def _feed_table(store: Store, spec: TableSpec, run: DeltaWindow) -> None:
     current, target = store.layer(spec, Layer.CURRENT), warehouse_table(store, spec)
-    then, now = current.version(_reflected(store, spec)), current.version()
     migrate_table(target, warehouse_schema(spec.columns))
-    since = then.number if schema_changes(then.schema, now.schema).identical else 0
-    rows = changed_rows(*current.changes_between(since, now.number), spec)
+    rows, version = changes_to_follow(current, spec, target)
 
     if len(spec.keys) > 1:
         held_back = held_back_keys(store, spec)
-        held_back.replace(ambiguous_keys(current.read(now.number), spec.keys))
+        held_back.replace(ambiguous_keys(current.read(version), spec.keys))
         rows = KeySet(held_back.read(), spec.keys).others(rows)
 
     same_names = {name: name for name in spec.columns.names}
     mapping = WarehouseMapping(spec.keys, same_names, delete_flag_from=DELETED)
     stamps = F.lit(run.run_id), F.lit(run.end)
-    write_warehouse(target, rows, mapping, *stamps, **{SOURCE_VERSION: now.number})
+    write_warehouse(target, rows, mapping, *stamps, **{SOURCE_VERSION: version})

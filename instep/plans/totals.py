@@ -9,13 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.plans.writes import merge_into
+from instep.plans.writes import SOURCE_VERSION, merge_into, source_version
 from instep.runtime import materialize
 from instep.sources.table import Table
 
-# The property of a totals table that names the version of its source which it reflects.
-SOURCE_VERSION = "source_version"
-
 
 def refresh_totals(
     totals: Table,
@@ -32,8 +29,7 @@ def refresh_totals(
 
     The source version is stored in the same switch as the totals, so a retry cannot count twice.
     """
-    reflected = totals.version().properties.get(SOURCE_VERSION, 0)
-    latest = source.version().number
+    reflected, latest = source_version(totals), source.version().number
     if reflected == latest and totals.exists():
         return
     figures = [count_column, *sums]

@@ -5,12 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.functions.flags import FAILED, LOGGED_IN_PROGRESS, LOGGED_SUCCESS, SUCCESS
-from instep.model import DeltaWindow
+from instep.model import DeltaWindow, run_id_at
 from instep.runtime import in_parallel
 from instep.sources.ledger import Ledger, error_text
 from instep.sources.table import Table
@@ -36,6 +37,14 @@ class StepStatus:
         return error_text(self.error) if self.error else ""
 
 
+def next_window(ledger: Ledger, start: datetime, lag_minutes: int = 0) -> DeltaWindow:
+    """The window of a run that starts now, from where the last successful run's window ended."""
+    succeeded = F.col("task_name").isNull() & (F.col("status") == LOGGED_SUCCESS)
+    [reached] = ledger.read().where(succeeded).agg(F.max("started_at")).first()
+    since = reached and reached.astimezone(timezone.utc) - timedelta(minutes=lag_minutes)
+    return DeltaWindow(run_id_at(start), since, start)
+
+
 def run_step(ledger: Ledger, name: str, step: Step, window: DeltaWindow) -> StepStatus:
     """Run and log one step. Its failure is returned, so that the rest of a batch can go on."""
     job_id = uuid.uuid4().hex
@@ -73,7 +82,7 @@ def run_transform(
             if statuses[-1].error:
                 ledger.record(as_run, FAILED, message=statuses[-1].message)
                 return statuses
-        ledger.record(as_run, LOGGED_SUCCESS)
+        ledger.record(as_run, LOGGED_SUCCESS, started_at=window.end)
     return statuses
 
 

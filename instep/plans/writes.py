@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from instep.functions.names import quoted
 from instep.model import LOAD_ID, Layer, TableSpec
 from instep.operators.layers import stamp_audit
-from instep.operators.merge import KeySet, merge_update, upsert_current
+from instep.operators.merge import KeySet, changed_rows, merge_update, upsert_current
+from instep.operators.migration import schema_changes
 from instep.runtime import materialize
 from instep.sources.table import Change, Table
 
 # The key values that a merge may broadcast: this many keys of one column, half as many of two.
 MAX_BROADCAST_KEY_VALUES = 5_000_000
 
+# The property of a derived table that names the version of its source which it reflects.
+SOURCE_VERSION = "source_version"
+
 
 def append_history(
     history: Table, stage: DataFrame, spec: TableSpec, load_ids: Iterable[int | str], **properties
@@ -66,6 +70,21 @@ def merge_current(
     merge_into(current, stage, spec.keys, combine, **properties)
 
 
+def changes_to_follow(current: Table, spec: TableSpec, follower: Table) -> tuple[DataFrame, int]:
+    """The current rows that a table derived from them has yet to see, and their version.
+
+    These are the rows loaded, flagged or restored since the follower's :data:`SOURCE_VERSION`, or
+    all after a change of schema. Unlike a filter on update times, this finds new delete flags too.
+    """
+    then, now = current.version(source_version(follower)), current.version()
+    since = then.number if schema_changes(then.schema, now.schema).identical else 0
+    return changed_rows(*current.changes_between(since, now.number), spec), now.number
+
+
+def source_version(follower: Table) -> int:
+    return follower.version().properties.get(SOURCE_VERSION, 0)
+
+
 def update_columns(
     table: Table, keys: Sequence[str], columns: Sequence[str], update: Change, **properties
 ) -> None:

@@ -240,7 +240,7 @@ def sql_transform_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def master_data_transform_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the link, unit, site and region tables, and return the rows of all four as text."""
+    """Build the link, unit, contact, site and region tables, and return their rows as text."""
     store = Store.scratch(spark, "master-data")
     registry = read_input(spark, folder, "table_registry")
     specs = inputs.registered(registry, inputs.ORG_LINKS, inputs.SITES)

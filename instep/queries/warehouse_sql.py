@@ -134,6 +134,17 @@ built(table_name, integration_id, texts) AS (
            [id, rtrim(rtrim(top::TEXT, '0'), '.'), depth::TEXT, below::TEXT]
     FROM units
     UNION ALL
+    SELECT 'DW_MD_CONTACTS', org || '~' || contact,
+           [org, contact, coalesce(rtrim(rtrim(top::TEXT, '0'), '.'), org), since, active::TEXT]
+    FROM (SELECT value_of['LINKPARENTID'] AS org, value_of['LINKCHILDID'] AS contact,
+                 min(value_of['LINKSTARTDATE']) AS since,
+                 count(*) FILTER (value_of['LINKENDDATE'] = '4712-12-31') > 0 AS active
+          FROM current_records
+          WHERE table_id = 'MD_001' AND value_of['LINKCODE'] = 'CONTACT_OF'
+            AND org || contact IS NOT NULL
+          GROUP BY ALL)
+    LEFT JOIN units ON org_id = org::DECIMAL(38, 9)
+    UNION ALL
     SELECT 'DW_MD_SITES', site['SITE_CODE'],
            [site[name] FOR name IN ['SITE_CODE', 'SITE_NAME', 'REGION_NAME', 'FLOOR_AREA']]
     FROM sites

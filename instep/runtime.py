@@ -22,6 +22,9 @@ Result = TypeVar("Result")
 MAX_CONTROL_ROWS = 200_000
 CONCURRENT_JOBS = 8
 
+# Adaptive execution merges shuffle partitions that are too small, but never adds any.
+CLUSTER_SHUFFLE_PARTITIONS = 8192
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -44,7 +47,15 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    chosen = spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions")
+    if not chosen and not _is_local(spark):
+        spark.conf.set("spark.sql.shuffle.partitions", CLUSTER_SHUFFLE_PARTITIONS)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -55,7 +66,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="instep-"))
         shared = context.getCheckpointDir()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from instep.functions.binding import let
 from instep.functions.csv_text import field_at, field_text, split_fields, split_records
 from instep.functions.flags import yes_no_flag
+from instep.functions.names import decode_uri
 
 # The columns of a manifest. Its header has them in upper case.
 MANIFEST_COLUMNS = (
@@ -108,6 +109,26 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return texts.select("_metadata.file_path", F.col("value").alias("content"))
 
 
+def read_support_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of documents, with what the names of their subfolders say about them.
+
+    A document lies under ``kind=<kind>``, and under ``run_id=<id>`` or ``datastore_name=<name>``
+    if it belongs to one, for example ``kind=status/run_id=7/extracts.json``.
+    """
+
+    def subfolder(name: str) -> Column:
+        named = F.regexp_extract("file_path", f"/{name}=([^/]+)/", 1)
+        return F.nullif(decode_uri(named), F.lit("")).alias(name)
+
+    return read_documents(spark, folder).select(
+        "file_path",
+        subfolder("kind"),
+        subfolder("datastore_name"),
+        subfolder("run_id").try_cast("long"),
+        "content",
+    )
+
+
 def _carried(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name != "content"]
 

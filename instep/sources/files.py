@@ -56,9 +56,10 @@ def last_child_name(spark: SparkSession, folder: str, pattern: str) -> str | Non
     return found[-1].getPath().getName() if found else None
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def bytes_and_files(spark: SparkSession, path: str) -> tuple[int, int]:
     system, resolved = _resolve(spark, path)
-    return system.getContentSummary(resolved).getLength()
+    summary = system.getContentSummary(resolved)
+    return summary.getLength(), summary.getFileCount()
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:

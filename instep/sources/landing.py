@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from instep.functions.csv_text import without_byte_order_mark
+from instep.functions.names import decode_uri
 from instep.operators.records import RECORD_COLUMNS
 from instep.operators.routing import FILE, is_data_record
 from instep.runtime import distinct_values
@@ -107,15 +108,11 @@ def write_records(
 
 def _file_of(uri: Column) -> list[Column]:
     """The run and name of the landed file at a URI. Spark escapes a folder's name once more."""
-
-    def decoded(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
     run_id, folder, name = (F.regexp_extract(uri, LANDED_PATH, group) for group in (1, 2, 3))
     misplaced = F.raise_error(F.concat(F.lit("not directly in a folder run_id=<number>: "), uri))
     return [
         F.coalesce(run_id.try_cast("long"), misplaced).alias("run_id"),
-        F.when(name != "", decoded(name)).otherwise(decoded(decoded(folder))).alias("file_name"),
+        decode_uri(F.when(name != "", name).otherwise(decode_uri(folder))).alias("file_name"),
     ]
 
 

@@ -13,7 +13,6 @@ import threading
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +25,9 @@ from instep.operators.layers import conform_columns, friendly_view
 from instep.runtime import collect_bounded, empty_frame
 from instep.sources import files
 
-# Below this size, finding the files that a change touches costs more than rewriting them all.
-SMALL_TABLE_BYTES = 8 << 20
+# Within these limits, finding the files that a change touches costs more than rewriting them all.
+SMALL_TABLE_BYTES = 32 << 20
+SMALL_TABLE_FILES = 200
 
 WRITE_ID = "_write_id"
 
@@ -88,8 +88,13 @@ class Table:
         return self.version().number > 0
 
     def is_small(self) -> bool:
-        sizes = (files.size_in_bytes(self.spark, f"{self.path}/{p}") for p in self.version().paths)
-        return all(total <= SMALL_TABLE_BYTES for total in accumulate(sizes))
+        total_bytes = total_files = 0
+        for path in self.version().paths:
+            size, count = files.bytes_and_files(self.spark, f"{self.path}/{path}")
+            total_bytes, total_files = total_bytes + size, total_files + count
+            if total_bytes > SMALL_TABLE_BYTES or total_files > SMALL_TABLE_FILES:
+                return False
+        return True
 
     def read(self, number: int | None = None) -> DataFrame:
         """The table's rows. The DataFrame stays as it is when the table changes later."""

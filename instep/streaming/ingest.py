@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from instep.model import Layer
 from instep.operators.registry import table_specs
 from instep.operators.routing import route_files
+from instep.plans.deletes import reconcile_received
 from instep.plans.intake import Intake
 from instep.plans.module_load import ModuleLoad
 from instep.runtime import distinct_values
@@ -36,6 +37,7 @@ def ingest_new_files(
     landing: str,
     layers: Sequence[Layer] = (Layer.HISTORY,),
     interval: str | None = None,
+    flag_deletes: bool = False,
     files_per_portion: int = MAX_FILES_PER_PORTION,
 ) -> StreamingQuery:
     """Archive each file that lands, quarantine it if unsound, and load it if it holds data.
@@ -43,8 +45,11 @@ def ingest_new_files(
     Only the folder's listing is streamed. Each portion's files are then read by the batch
     reader, which lets many tasks share a large file. The store's file log says what has been
     received, so a portion that is delivered again adds nothing.
+
+    Key files are only archived, unless ``flag_deletes`` is set. The registry is read at the start.
     """
-    load = ModuleLoad(store, registry, "STREAM_INGEST", layers)
+    load, specs = ModuleLoad(store, registry, "STREAM_INGEST", layers), table_specs(registry)
+    keyed = [spec for spec in specs if spec.keys]
     listing = read_stream(
         store.spark,
         landing,
@@ -59,6 +64,8 @@ def ingest_new_files(
     def handle(portion: DataFrame, _: int) -> None:
         if paths := distinct_values(portion, "path"):
             Intake(store).receive(route_files(read_records(store.spark, paths), registry))
-            load.load_received(table_specs(registry))
+            load.load_received(specs)
+            if flag_deletes:
+                reconcile_received(store, keyed, spare_later_runs=True)
 
     return follow(listing.select(whole_file), store.stream_checkpoint("landing"), handle, interval)

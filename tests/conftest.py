@@ -5,6 +5,7 @@ import duckdb
 import pytest
 
 from instep import Store, build_session
+from instep.plans import writes
 from instep.sources import table
 
 
@@ -60,11 +61,13 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
-@pytest.fixture(params=["rewritten whole", "rewritten by file"])
+@pytest.fixture(params=["small table", "large table", "large table and change"])
 def any_table_size(request, monkeypatch):
-    """Run a test on both ways of merging: that for small tables and that for large ones."""
-    if request.param == "rewritten by file":
+    """Run a test on each of the ways of merging, which are chosen by size."""
+    if request.param != "small table":
         monkeypatch.setattr(table, "SMALL_TABLE_BYTES", 0)
+    if request.param == "large table and change":
+        monkeypatch.setattr(writes, "MAX_BROADCAST_KEY_VALUES", 0)
 
 
 @pytest.fixture

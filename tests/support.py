@@ -1,5 +1,7 @@
 """Builders for the small tables that the tests make, and ways to read results back."""
 
+import io
+import zipfile
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
@@ -133,6 +135,21 @@ def documents(spark, contents):
     return frame(spark, "file_path string, content string", contents.items())
 
 
+def write_files(folder, contents):
+    """Write ``{relative path: text or bytes}``, leaving line ends as they are."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+
+
+def zipped(files):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, content in files.items():
+            archive.writestr(name, content)
+    return buffer.getvalue()
+
+
 def run_log(spark, *entries):
     """A log from (batch, run, task, status, hour) and optionally a message."""
     rows = [

@@ -1,66 +1,148 @@
+"""The commands, from a request list to a downstream copy. The AES key is made up for the test."""
+
+import json
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
 from instep import Layer, Store, cli
 from instep.model import DELETED
 from instep.operators.registry import table_specs
+from instep.operators.runs import run_ledger
+from instep.sources.ledger import BatchBusy
 from tests.support import (
+    CONTROL_SCHEMA,
     DICTIONARY_SCHEMA,
     SOURCE_COLUMNS_SCHEMA,
+    evaluate,
     frame,
     registry_of,
     registry_row,
     rows_of,
     values_of,
+    write_files,
+    zipped,
 )
 
+KEY = b"0123456789abcdef"
 
-def test_a_requested_table_goes_from_metadata_alone_to_a_loaded_view(
-    spark, store, tmp_path, monkeypatch, capsys
-):
+CATALOG_SCHEMA = """
+    environment string, owner_name string, table_name string, column_name string,
+    data_type string, data_length int"""
+
+
+@pytest.fixture
+def run(spark, store, tmp_path, monkeypatch, capsys):
+    """Run a command line on the store, with ``~`` for the test's folder; return what it printed."""
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    request = ("list.csv", "bulk_request", None, "DATASTORE_NAME,MODULE\nErp.Order,OM\n")
-    control = {
-        "table_registry": registry_of(spark, registry_row("OM_001", "OTHER")),
-        "support_files": frame(
-            spark, "file_path string, kind string, datastore_name string, content string", [request]
-        ),
-        "data_dictionary": frame(
-            spark, DICTIONARY_SCHEMA, [("Erp.Order", "OrderId", "ORDERS", "HEADER_ID", "Yes")]
-        ),
-        "source_columns": frame(
-            spark,
-            SOURCE_COLUMNS_SCHEMA,
-            [
-                ("Erp.Order", "BICC", 1, "ShipTo", "VARCHAR"),
-                ("Erp.Order", "BICC", 2, "OrderId", "NUMERIC", 0, True),
-            ],
-        ),
-        "catalog_columns": frame(
-            spark,
-            "environment string, owner_name string, table_name string, column_name string, "
-            "data_type string, data_length int",
-            [],
-        ),
+
+    def run_command(line, root=store.root):
+        cli.main([root, *(word.replace("~", str(tmp_path)) for word in line.split())])
+        return capsys.readouterr().out
+
+    return run_command
+
+
+def set_control(store, **tables):
+    for name, rows in tables.items():
+        store.table("control", name).replace(rows)
+
+
+def test_a_requested_table_goes_from_metadata_alone_to_a_loaded_view(spark, store, tmp_path, run):
+    columns = [
+        ("Erp.Order", "BICC", 1, "ShipTo", "VARCHAR"),
+        ("Erp.Order", "BICC", 2, "OrderId", "NUMERIC", 0, True),
+    ]
+    entries = [("Erp.Order", "OrderId", "ORDERS", "HEADER_ID", "Yes")]
+    set_control(
+        store,
+        data_dictionary=frame(spark, DICTIONARY_SCHEMA, entries),
+        source_columns=frame(spark, SOURCE_COLUMNS_SCHEMA, columns),
+        catalog_columns=frame(spark, CATALOG_SCHEMA, []),
+    )
+    registry_of(spark, registry_row("OM_001", "OTHER")).write.parquet(str(tmp_path / "registry"))
+    status = {"name": "Erp.Order", "status": "SUCCESS", "rowCount": 3}
+    files = {
+        "support/kind=bulk_request/list.csv": "DATASTORE_NAME,MODULE\nErp.Order,OM\n",
+        "support/kind=manifest/run_id=1/offer.csv": "FILE_NAME,DOWNLOAD_REQUIRED\nlost.csv,Y\n",
+        "support/kind=status/run_id=1/status.json": json.dumps({"statuses": [status]}),
+        "landing/run_id=1/file_erp_order-batch1.csv": "ORDERID,SHIPTO\n1,a\n2,b\n",
+        "landing/run_id=1/file_erp_order-batch1.pecsv": "ORDERID\n2\n",
     }
-    for name, rows in control.items():
-        rows.write.parquet(str(tmp_path / name))
-        cli.main([store.root, "import", name, str(tmp_path / name)])
-    landing = tmp_path / "landing"
-    (landing / "run_id=1").mkdir(parents=True)
-    (landing / "run_id=1" / "file_erp_order-batch1.csv").write_text("ORDERID,SHIPTO\n1,a\n2,b\n")
-    (landing / "run_id=1" / "file_erp_order-batch1.pecsv").write_text("ORDERID\n2\n")
-
-    cli.main([store.root, "register"])
-    cli.main([store.root, "deploy"])
-    cli.main([store.root, "load", str(landing), "--module", "OM"])
-    cli.main([store.root, "deletes", str(landing), "--table", "OM_002", "--run", "1"])
-    cli.main([store.root, "status", "MODULE_LOAD"])
-    printed = capsys.readouterr().out
-    assert all(text in printed for text in ("ACCEPTED", "OM_002: loaded", "SUCCESS"))
+    write_files(tmp_path, files)
+
+    run("import table_registry ~/registry")
+    run("gather ~/support")
+    assert "ACCEPTED" in run("register")
+    run("deploy")
+    assert "OM_002: loaded" in run("load ~/landing --module OM")
+    assert "OM_002: no new files" in run("load ~/landing")
+    assert "OM_002: deletes flagged" in run("deletes ~/landing --table OM_002 --run 1")
+    assert "SUCCESS" in run("status MODULE_LOAD")
     view = spark.table("OM_ORDERS_V")
     assert rows_of(view, "HEADER_ID", "SHIP_TO", DELETED) == [(1, "a", "Y"), (2, "b", "N")]
 
+    findings = run("audit")
+    assert all(verdict in findings for verdict in ("NOT_LANDED", "NOT_LISTED", "DELIVERY_DIFFERS"))
+    assert "|OM_ORDERS |2 " in run("sizes OM_CURRENT")
+
     registry = store.table("control", "table_registry").read()
     second = Store(spark, str(tmp_path / "second"))
-    second.table("control", "table_registry").replace(registry)
-    cli.main([second.root, "replay", store.root])
+    set_control(second, table_registry=registry)
+    run(f"replay {store.root}", second.root)
     [spec] = table_specs(registry, table_ids=["OM_002"])
     assert values_of(second.layer(spec, Layer.CURRENT).read(), "SHIPTO") == ["a", "b"]
+
+
+def test_a_package_goes_from_the_source_to_a_downstream_copy(spark, store, tmp_path, run):
+    table = registry_row("A_BIP_001", "T", "ID NUMERIC, VALUE STRING", "ID", dw_table_name="DW_T")
+    batch = {
+        "batch_name": "B",
+        "schedules": [{"schedule_id": "s", "is_active": True}],
+        "sync_tasks": [{"task_name": "copy", "source_table": "DW_T", "skip_task": "N"}],
+    }
+    control = frame(spark, CONTROL_SCHEMA, [batch])
+    set_control(store, table_registry=registry_of(spark, table), batch_control=control)
+    contents = [{"T.csv": "h\n1,gone\n2,kept\n", "PK_T.csv": "h\n2,\n"}, {"T.csv": "h\n3,later\n"}]
+    packages = evaluate(spark, F.aes_encrypt("x", F.lit(KEY)), "binary", map(zipped, contents))
+    write_files(tmp_path, {"key": KEY, "remote/s/1/p": packages[0], "remote/s/2/p": packages[1]})
+
+    assert "LANDED" in run("fetch ~/remote ~/landing --key-file ~/key")
+    run("stream ~/landing")
+    assert "A_BIP_001: SUCCESS" in run("warehouse")
+    assert "copy_1: SUCCESS" in run("sync B ~/down")
+    copy = Store(spark, str(tmp_path / "down")).table("mart", "copy_1").read()
+    assert rows_of(copy, "VALUE", "delete_flag") == [("gone", "Y"), ("kept", "N"), ("later", "N")]
+
+
+def test_sql_steps_see_each_change_once_unless_it_is_replayed(spark, store, tmp_path, run):
+    steps = {
+        "SEEN.sql": """SELECT id, :run_id AS seen_by, :adhoc AS replayed FROM arrivals
+                       WHERE at <= :window_to AND (:window_from IS NULL OR at > :window_from)""",
+        "RUNS.sql": "SELECT 1 AS id, count(DISTINCT seen_by) AS runs FROM SEEN",
+    }
+    write_files(tmp_path, steps)
+    arrivals, command = store.table("test", "arrivals"), "transform B --step ~/SEEN.sql id"
+    for key in (1, 2):
+        arrivals.append(spark.range(key, key + 1).withColumn("at", F.current_timestamp()))
+        arrivals.publish_view("arrivals", {})
+        run(f"{command} --step ~/RUNS.sql id")
+    assert values_of(store.table("warehouse", "RUNS").read(), "runs") == [2]
+
+    run(f"{command} --replay 2000-01-01 2999-01-01")
+    assert values_of(store.table("warehouse", "SEEN").read(), "replayed") == [True, True]
+    assert run_ledger(store.ledger("B").read()).count() == 2
+
+
+def test_a_command_waits_for_a_run_that_has_not_ended(spark, store, run):
+    set_control(store, table_registry=registry_of(spark))
+    gate = store.ledger(cli.WAREHOUSE_GATE)
+    gate.record([1], "INPROGRESS")
+    with pytest.raises(BatchBusy, match="run 1 of WAREHOUSE"):
+        run("warehouse")
+    assert not Path(store.ledger("MODULE_WAREHOUSE").folder).exists()
+
+    run("warehouse --force")
+    runs = rows_of(run_ledger(gate.read()), "batch_run_id", "run_status")
+    assert [status for _, status in runs] == ["FAILED", "SUCCESS"]

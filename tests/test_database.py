@@ -27,9 +27,10 @@ def copy_twice(spark, store, database):
     """Copy the first day's rows and then, with a repeat, the second day's."""
 
     def copy(mode):
+        task = SyncTask("t", mode)
         first, second = DeltaWindow(1, None, at(2)), DeltaWindow(2, at(2), at(40))
         for rows, window in [(BEFORE, first), (AFTER, second), (AFTER, second)]:
-            sync_downstream(frame(spark, SCHEMA, rows), store, SyncTask("t", mode), window, database)
+            sync_downstream(frame(spark, SCHEMA, rows), store, task, window, database)
         return database.read("t")
 
     return copy

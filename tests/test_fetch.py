@@ -1,28 +1,16 @@
-import io
-import zipfile
-
 from pyspark.sql import functions as F
 
 from instep.plans.fetch import fetch_extracts
-from tests.support import CONTROL_SCHEMA, evaluate, frame, rows_of
+from tests.support import CONTROL_SCHEMA, evaluate, frame, rows_of, write_files, zipped
 
 # This key, and the damaged packages below, are made up for the test.
 KEY = b"0123456789abcdef"
 
 
-def zipped(files):
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-        for name, content in files.items():
-            archive.writestr(name, content)
-    return buffer.getvalue()
-
-
 def test_packages_of_active_schedules_land_once(spark, store, tmp_path):
     def offer(path, content, key=KEY):
         [sealed] = evaluate(spark, F.aes_encrypt("x", F.lit(key)), "binary", [content])
-        (remote / path).parent.mkdir(parents=True, exist_ok=True)
-        (remote / path).write_bytes(sealed)
+        write_files(remote, {path: sealed})
 
     remote, landing = tmp_path / "remote", tmp_path / "landing"
     listed = [{"schedule_id": "on", "is_active": True}, {"schedule_id": "off", "is_active": None}]

@@ -35,6 +35,26 @@ def test_shortest_paths_equal_a_search_from_every_node(spark):
     assert rows_of(paths) == sorted(expected)
 
 
+def test_strides_double_along_a_chain_and_stay_short_where_paths_multiply(spark, monkeypatch):
+    strides, choose = [], graph._affordable_stride
+
+    def noted(*paths):
+        strides.append(choose(*paths))
+        return strides[-1]
+
+    monkeypatch.setattr(graph, "_affordable_stride", noted)
+    assert graph.shortest_paths(spark.range(16).selectExpr("id src", "id + 1 dst")).count() == 136
+    assert strides == [1, 2, 4, 8, 0]
+
+    strides.clear()
+    dense = [(n, (12 * n + digit) % 200) for n in range(200) for digit in range(12)]
+    paths = graph.shortest_paths(frame(spark, "src int, dst int", dense))
+    assert max(strides) == 1 and paths.count() == 200 * 199
+    assert rows_of(paths.where("src = 1")) == [
+        (1, *found) for found in sorted(distances_from(1, dense).items()) if found[0] != 1
+    ]
+
+
 def test_longest_chains_are_exact_and_null_behind_cycles(spark):
     blocked = {fed for node in NODES if node in REACH[node] for fed in REACH[node]}
 

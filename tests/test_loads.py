@@ -5,10 +5,11 @@ from decimal import Decimal
 import pytest
 
 from instep import Layer, Store
-from instep.model import DELETED, FILE_NAME, RUN_ID
+from instep.model import DATA, DELETED, FILE_NAME, RUN_ID
 from instep.operators.registry import table_specs
+from instep.operators.routing import route_files
 from instep.operators.runs import run_ledger, task_ledger
-from instep.plans import module_load
+from instep.plans import intake, module_load
 from instep.plans.deletes import reconcile_tables
 from instep.plans.intake import Intake
 from instep.plans.module_load import ModuleLoad, Outcome, replay_archive
@@ -22,6 +23,7 @@ from tests.support import (
     registry_row,
     rows_of,
     values_of,
+    write_files,
 )
 
 COLUMNS = "ID NUMERIC, VALUE STRING, REVISION NUMERIC"
@@ -146,6 +148,22 @@ def test_a_file_that_came_before_its_schema_loads_afterwards(spark, store):
     assert Intake(store).archived_records().count() == 2
 
 
+def test_only_new_files_of_the_chosen_tables_are_opened(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(intake, "MAX_LOG_WRITES", 1)
+    registry, landing = registry_of(spark, KEYED, LOOSE), tmp_path / "landing"
+    for run in (1, 2):
+        names = [f"run_id={run}/{name}.csv" for name in ("KEYED", "PK_KEYED", "LOOSE", "unclaimed")]
+        write_files(landing, dict.fromkeys(names, "h\n1,a,1\n"))
+        new = Intake(store).new_records(str(landing), registry, DATA, table_ids=["A_BIP_001"])
+        assert set(rows_of(new, "run_id", "file_name")) == {(run, "KEYED.csv")}
+        assert len(new.inputFiles()) == 1
+        Intake(store).receive(route_files(new, registry))
+
+    file_log = Intake(store).file_log
+    assert values_of(file_log.read(), "receipt") == [1, 2]
+    assert len(file_log.version().paths) == 1
+
+
 def test_the_newest_usable_snapshot_flags_each_table(spark, store):
     registry = registry_of(spark, KEYED, IDLE)
     files = {

@@ -46,9 +46,10 @@ def test_only_updated_flagged_and_restored_rows_are_stamped(spark, store, any_ta
 
 def test_keys_that_share_an_id_are_held_back(spark, store):
     registry = registry_of(spark, ORDERS, PAIRS, LOCAL)
-    files = {(1, "PAIRS.csv"): ["h", "a~b,c", "a,b~c", "x~y,z", "p,q"], (1, "LOCAL.csv"): ["h", "1"]}
-    load(store, registry, files)
-    assert [status.step for status in feed_warehouse_tables(store, registry, at(1))] == ["A_BIP_002"]
+    pairs = ["h", "a~b,c", "a,b~c", "x~y,z", "p,q"]
+    load(store, registry, {(1, "PAIRS.csv"): pairs, (1, "LOCAL.csv"): ["h", "1"]})
+    [status] = feed_warehouse_tables(store, registry, at(1))
+    assert status.step == "A_BIP_002"
 
     _, spec, _ = table_specs(registry)
     assert spec.warehouse_name == "DW@A_BIP_002"
@@ -72,7 +73,8 @@ def test_a_failed_table_catches_up_and_follows_a_new_schema(spark, store, monkey
     feed_warehouse_tables(store, registry, at(3))
 
     assert rows_of(warehouse_table(store, spec).read(), "VALUE", "NOTE") == [(7, None), (8, "new")]
-    runs = rows_of(run_ledger(store.ledger("MODULE_WAREHOUSE").read()), "batch_run_id", "run_status")
+    log = store.ledger("MODULE_WAREHOUSE").read()
+    runs = rows_of(run_ledger(log), "batch_run_id", "run_status")
     assert [status for _, status in runs] == ["SUCCESS", "FAILED", "SUCCESS"]
 
 

@@ -1,6 +1,7 @@
 """Routing and checking raw records. All damaged records here are made up for the tests."""
 
 from instep.operators import records, routing
+from instep.operators.reconciliation import resent_files
 from tests.support import frame, landed, registry_of, registry_row, rows_of
 
 
@@ -37,6 +38,26 @@ def test_the_longest_prefix_wins_and_then_the_lowest_id(spark):
     assert routing.route_files(names, registry.limit(0)).where("table_id IS NULL").count() == 11
 
 
+def test_choosing_tables_first_gives_the_same_files_as_routing_all(spark):
+    stems = ["", "T", "T.c", "TAX", "TAX_LINES", "PK_T", *(f"R{n}" for n in range(12))]
+    registry = registry_of(spark, *(registry_row(f"A_BIP_{n}", s) for n, s in enumerate(stems)))
+    names = [(f"{kind}{stem}.csv",) for stem in stems for kind in ("", "PK_")]
+    files = frame(spark, "file_name string", names)
+    everything = rows_of(routing.route_files(files, registry), "file_name", "table_id", "file_kind")
+    for chosen in ([], ["A_BIP_1"], ["A_BIP_3"], [f"A_BIP_{n}" for n in range(2, 17)], None):
+        for kind in ("DATA", "KEYS"):
+            found = routing.files_of(files, registry, kind, chosen).select("file_name", "table_id")
+            of_kind = [(name, table) for name, table, its_kind in everything if its_kind == kind]
+            assert rows_of(found) == [row for row in of_kind if chosen is None or row[1] in chosen]
+
+
+def test_a_file_is_resent_only_if_every_record_is_the_same_and_in_place(spark):
+    contents = [["a", "b"], ["b", "a"], ["a", "b", "b"], ["a", "b"], [], []]
+    files = {(run, "T.csv"): [f"header {run}", *texts] for run, texts in enumerate(contents)}
+    files[9, "other name.csv"] = ["h", "a", "b"]
+    assert rows_of(resent_files(landed(spark, files))) == [(3, "T.csv", 2, 0)]
+
+
 def test_each_bad_record_gets_the_first_reason_that_applies(spark):
     reasons = {
         '1,2024-02-29,"a,""b""\nc"': None,

@@ -24,6 +24,7 @@ from tests.support import (
     rows_of,
     run_log,
     values_of,
+    write_files,
 )
 
 
@@ -88,9 +89,7 @@ def test_landed_files_are_ingested_once_across_restarts(spark, store, tmp_path):
         {},
     ]
     for files in portions:
-        for name, content in files.items():
-            (landing / name).parent.mkdir(parents=True, exist_ok=True)
-            (landing / name).write_bytes(content.encode())
+        write_files(landing, files)
         ingest_new_files(store, registry, str(landing)).awaitTermination()
 
     [spec] = table_specs(registry)

@@ -62,6 +62,29 @@ def test_replace_where_can_be_repeated(spark, parts):
     assert values_of(parts.read(), "id") == [2, 3, 7, 8]
 
 
+def test_labels_narrow_a_search_but_never_hide_rows(spark, store):
+    table = store.table("test", "labelled")
+
+    def put(*rows):
+        labels, one_file = [part for _, part in rows], frame(spark, SCHEMA, rows).coalesce(1)
+        table.replace_where(F.col("part").isin(labels), one_file, labels)
+
+    put((1, "a"), (2, "b"))
+    put((3, "c"))
+    put((4, "a"))
+    assert values_of(table.read_labelled(["b"]), "id") == [2, 4]
+    assert table.read_labelled(["new"]).inputFiles() == []
+
+    table.append(frame(spark, SCHEMA, [(5, "c")]))
+    put((6, "c"))
+    assert rows_of(table.read()) == [(2, "b"), (4, "a"), (6, "c")]
+
+
+def test_a_table_sees_what_another_object_has_written(spark, store, parts):
+    store.table("test", "odd name/1.0").append(frame(spark, SCHEMA, [(4, "x")]))
+    assert values_of(parts.read(), "id") == [1, 2, 3, 4]
+
+
 def test_appends_from_many_threads_all_arrive_once(spark, store):
     table = store.table("test", "shared")
     for _ in range(2):

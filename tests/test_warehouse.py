@@ -1,5 +1,7 @@
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,6 +142,20 @@ def test_totals_follow_rows_that_move_between_groups(spark, store, any_table_siz
     assert rows_of(totals.read()) == [(None, 2, 2), ("", 2, 12), ("a", 1, 1)]
 
 
+def test_totals_read_only_the_files_that_a_small_change_touched(spark, store, large_tables):
+    lines, totals = store.layer(ITEMS, Layer.CURRENT), store.table("test", "totals")
+    one_per_day = [(2 * key, key, "ab"[key % 2], 1) for key in range(1, 7)]
+    merge_current(lines, item_changes(spark, *one_per_day, (2, 7, "gone", 1)), ITEMS)
+    refresh_totals(totals, lines, ["value"], {"total": "id"})
+    merge_current(lines, item_changes(spark, (20, 7, None, 1)), ITEMS)
+
+    # This damage is made up for the test: the refresh would fail if it opened the file.
+    [untouched] = values_of(lines.read_with_files().where("id = 6"), "_file")
+    Path(urlparse(untouched).path).write_text("damaged")
+    refresh_totals(totals, lines, ["value"], {"total": "id"})
+    assert rows_of(totals.read()) == [(None, 1, 7), ("a", 3, 12), ("b", 3, 9)]
+
+
 def test_a_mirrored_table_restamps_only_what_changed(spark, store):
     mart = Mart(store, "area")
     for run, rows in enumerate([[(1, "a"), (2, "b"), (3, None)], [(1, "x"), (3, None)]], start=1):
