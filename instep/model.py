@@ -164,6 +164,11 @@ class DeltaWindow:
     end: datetime | None = None
     adhoc: bool = False
 
+    @property
+    def stamp(self) -> datetime:
+        """The time to put on rows written for the window: its end, or the present for a replay."""
+        return datetime.now(timezone.utc) if self.adhoc or self.end is None else self.end
+
 
 def run_id_at(start: datetime) -> int:
     """The id of a run: its start in UTC as ``yyyyMMddHHmmss00``."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from instep.functions.flags import SUCCESS
 from instep.functions.times import parse_iso_time
+from instep.runtime import materialize
 
 # An extract has a fixed overhead and then a cost per row and byte, so the logarithm of its time
 # is flat for small extracts and straight for large ones. ln(1 + size / knee) has that shape, and
@@ -63,7 +64,8 @@ class DurationModel:
             weighted = zip(fitted.coefficients.toArray().tolist(), features.values())
             curve = sum((weight * term for weight, term in weighted), F.lit(fitted.intercept))
         offset = F.sum(label - curve) / (F.count("*") + PRIOR_EXTRACTS)
-        return cls(curve, extracts.groupBy("name").agg(offset.alias("offset")))
+        offsets = extracts.groupBy("name").agg(offset.alias("offset"))
+        return cls(curve, materialize(offsets, "offsets"))
 
     def predict(self, extracts: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, which depends only on an extract's name and sizes."""

@@ -105,9 +105,10 @@ def delete_timeline(delivered: DataFrame, snapshots: DataFrame, spec: TableSpec)
     """
     times = snapshot_times(snapshots)
     present = len(times)
-    spans = consecutive_windows([(time, number) for number, time in enumerate(times)])
-    number = F.coalesce("window_id", F.lit(present))
-    loads = assign_windows(_by_key(delivered, spec, INSERT_TIME), INSERT_TIME, spans, "left")
+    ends = [*times, datetime.max.replace(tzinfo=timezone.utc)]
+    numbered = consecutive_windows([(end, number) for number, end in enumerate(ends)])
+    spans, number = window_frame(delivered.sparkSession, numbered), F.col("window_id")
+    loads = assign_windows(_by_key(delivered, spec, INSERT_TIME), INSERT_TIME, spans)
     sightings = assign_windows(_by_key(snapshots, spec, TAKEN_AT), TAKEN_AT, spans)
     events = loads.withColumn("_loaded", number).unionByName(
         sightings.withColumn("_held", number), allowMissingColumns=True
@@ -132,10 +133,8 @@ def delete_timeline(delivered: DataFrame, snapshots: DataFrame, spec: TableSpec)
             F.when(deleted, F.array_max(flagged)).alias("window_id"),
         )
     )
-    taken = window_frame(delivered.sparkSession, spans).select(
-        "window_id", F.col("window_to").alias("deleted_since")
-    )
-    return outcomes.join(F.broadcast(taken), "window_id", "left").drop("window_id")
+    taken = spans.select("window_id", F.col("window_to").alias("deleted_since"))
+    return outcomes.join(taken, "window_id", "left").drop("window_id")
 
 
 def _by_key(rows: DataFrame, spec: TableSpec, time_column: str) -> DataFrame:

@@ -7,7 +7,7 @@ ends, because a row that arrives while a run is under way may not have been seen
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,11 +15,11 @@ from pyspark.sql.types import StructType
 
 from instep.functions.flags import SUCCESS, is_true
 from instep.functions.keys import key_columns
-from instep.functions.times import minus_minutes, utc_date, utc_day_number
-from instep.model import INSERT_TIME, RECORD_ID, DeltaWindow, TableSpec
+from instep.functions.times import minus_minutes, utc_date
+from instep.model import INSERT_TIME, RECORD_ID, DeltaWindow, TableSpec, run_id_at
 from instep.operators.lookups import join_lookup
 from instep.operators.runs import RUN, run_states, successful_runs
-from instep.runtime import collect_bounded, local_frame
+from instep.runtime import distinct_values, empty_frame, local_frame, materialize
 
 WINDOW_SCHEMA = (
     StructType()
@@ -28,6 +28,9 @@ WINDOW_SCHEMA = (
     .add("window_to", "timestamp")
 )
 
+# Where a window without a start begins, in microseconds: some 16,000 years before the year 1.
+_EARLIEST = -(1 << 59)
+
 # The states of an ad hoc replay request.
 NOT_EXECUTED = "NOT EXECUTED"
 EXECUTED = "EXECUTED"
@@ -57,7 +60,7 @@ def filter_custom(rows: DataFrame, condition: str | None) -> DataFrame:
 
 
 def delta_windows(log: DataFrame, control: DataFrame) -> DataFrame:
-    """Every run's window, widened backwards by its batch's ``lag_minutes``.
+    """Every run's window, widened backwards by the ``lag_minutes`` that ``control`` has for it.
 
     The previous success is looked for within the run's own hour, and else in a summary of the
     hours before, so no task sorts the runs of more than one hour of one batch.
@@ -88,15 +91,36 @@ def delta_windows(log: DataFrame, control: DataFrame) -> DataFrame:
     )
 
 
-def successful_windows(log: DataFrame, batch_name: str) -> list[DeltaWindow]:
-    """One batch's windows without gaps or overlaps: one per distinct start of a good run."""
-    starts = (
-        successful_runs(log.where(F.col("batch_name") == batch_name))
-        .groupBy("started_at")
-        .agg(F.min("batch_run_id"))
+def successful_windows(log: DataFrame, batch_name: str) -> DataFrame:
+    """One batch's windows without gaps or overlaps: one per distinct start of a good run.
+
+    The ``window_id`` is the id of that run, or the lowest if several started together.
+    """
+    no_lag = empty_frame(log.sparkSession, "batch_name string, lag_minutes int")
+    windows = (
+        delta_windows(log.where(F.col("batch_name") == batch_name), no_lag)
+        .where("succeeded")
+        .groupBy("window_from", "window_to")
+        .agg(F.min("batch_run_id").alias("window_id"))
     )
-    found = collect_bounded(starts, f"runs of {batch_name}")
-    return consecutive_windows([(end.astimezone(timezone.utc), run_id) for end, run_id in found])
+    return materialize(windows.select(*WINDOW_SCHEMA.names), "windows")
+
+
+def spanning_window(windows: DataFrame) -> DeltaWindow | None:
+    """The window with which the last of some runs would catch up on all; ``None`` without any."""
+    in_order = F.struct("window_to", "window_from", "window_id")
+    first, last = windows.agg(F.min(in_order), F.max(in_order)).first()
+    if last is None:
+        return None
+    bounds = (first.window_from, last.window_to)
+    return DeltaWindow(last.window_id, *(b and b.astimezone(timezone.utc) for b in bounds))
+
+
+def daily_windows(rows: DataFrame, time_column: str) -> list[DeltaWindow]:
+    """One window for each UTC day on which there are rows."""
+    days = distinct_values(rows.select(utc_date(time_column).alias("day")), "day")
+    ends = [datetime.combine(day, time.max, timezone.utc) for day in days]
+    return consecutive_windows([(end, run_id_at(end)) for end in ends])
 
 
 def consecutive_windows(ends: Sequence[tuple[datetime, int]]) -> list[DeltaWindow]:
@@ -116,33 +140,32 @@ def window_frame(spark: SparkSession, windows: Sequence[DeltaWindow]) -> DataFra
     return local_frame(spark, rows, WINDOW_SCHEMA)
 
 
-def assign_windows(
-    rows: DataFrame, time_column: str, windows: Sequence[DeltaWindow], how: str = "inner"
-) -> DataFrame:
-    """Add the ``window_id``, ``window_from`` and ``window_to`` of the window each row falls in.
+def assign_windows(rows: DataFrame, time_column: str, windows: DataFrame) -> DataFrame:
+    """The rows that fall in one of some windows, each with the columns of its window.
 
-    A range join would test every row against every window. Instead each window is listed under
-    the days it touches and rows are joined on their day. The windows come from a list, so their
-    number is bounded and they are broadcast: the rows are not shuffled.
+    A range join would test every row against every window. Instead time is cut into buckets of 16,
+    256, 4,096 ... microseconds, and each window is listed under the one or two buckets of the first
+    size that is as long as it. Rows are joined on their bucket of each size in use. Windows do not
+    overlap, so a bucket holds at most 18, however many there are and however closely they crowd.
     """
-    bounds = [bound for window in windows for bound in (window.start, window.end) if bound]
-    first_day = utc_day_number(F.lit(min(bounds, default=None)).cast("timestamp"))
-    days = F.sequence(
-        F.coalesce(utc_day_number("window_from"), first_day), utc_day_number("window_to")
-    )
-    by_day = window_frame(rows.sparkSession, windows).withColumn("_day", F.explode(days))
-    moment, start = F.col(time_column), F.col("window_from")
-    inside = (
-        (F.greatest(utc_day_number(moment), first_day) == F.col("_day"))
-        & (start.isNull() | (moment > start))
-        & (moment <= F.col("window_to"))
+    first = F.coalesce(F.unix_micros("window_from") + 1, F.lit(_EARLIEST))
+    last, moment = F.unix_micros("window_to"), F.unix_micros(time_column)
+
+    def bucket(micros: Column) -> Column:
+        return F.call_function("shiftright", micros, F.col("_bits"))
+
+    listed = (
+        windows.where(first <= last)
+        .withColumn("_bits", 4 * F.length(F.hex(last - first)))
+        .withColumn("_bucket", F.explode(F.sequence(bucket(first), bucket(last))))
     )
-    return rows.join(F.broadcast(by_day), inside, how).drop("_day")
+    sizes = F.lit(distinct_values(listed, "_bits")).cast("array<int>")
+    probes = rows.withColumn("_bits", F.explode(sizes)).withColumn("_bucket", bucket(moment))
+    matched = probes.join(listed, ["_bits", "_bucket"]).where(moment.between(first, last))
+    return matched.drop("_bits", "_bucket")
 
 
-def window_coverage(
-    delivered: DataFrame, spec: TableSpec, windows: Sequence[DeltaWindow]
-) -> DataFrame:
+def window_coverage(delivered: DataFrame, spec: TableSpec, windows: DataFrame) -> DataFrame:
     """Count the changes made in each window, and those that arrived after it had closed.
 
     A transform that filtered on the time of the change would never see the ``missed_rows``.
@@ -158,8 +181,7 @@ def window_coverage(
             F.count_if(F.col(INSERT_TIME) > F.col("window_to")).alias("missed_rows"),
         )
     )
-    every_window = window_frame(delivered.sparkSession, windows).drop("window_id")
-    return every_window.join(counts, "window_to", "left").fillna(0)
+    return windows.drop("window_id").join(counts, "window_to", "left").fillna(0)
 
 
 def pending_replays(control: DataFrame) -> DataFrame:

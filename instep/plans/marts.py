@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +72,7 @@ class Mart:
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], window: DeltaWindow) -> None:
         """Merge some changed rows into a table, which the first call creates."""
         table, mapping = self._target(name, rows, keys)
-        write_warehouse(table, rows, mapping, F.lit(window.run_id), F.lit(_stamp(window)))
+        write_warehouse(table, rows, mapping, F.lit(window.run_id), F.lit(window.stamp))
 
     def follow(
         self,
@@ -92,7 +92,7 @@ class Mart:
             changed.select(*columns, DELETED),
             replace(mapping, delete_flag_from=DELETED),
             F.lit(window.run_id),
-            F.lit(_stamp(window)),
+            F.lit(window.stamp),
             **{SOURCE_VERSION: version},
         )
 
@@ -112,7 +112,7 @@ class Mart:
         if not table.exists():
             self.upsert(name, rows, keys, window)
             return
-        rows, at, run_id = materialize(rows, "mirror"), _stamp(window), F.lit(window.run_id)
+        rows, at, run_id = materialize(rows, "mirror"), window.stamp, F.lit(window.run_id)
         surviving = rows.select(integration_id(rows.schema, keys).alias(INTEGRATION_ID))
 
         def mirrored(stored: DataFrame) -> DataFrame:
@@ -152,7 +152,3 @@ class Mart:
 
 def _live(stored: DataFrame) -> DataFrame:
     return stored.where(F.col(DELETE_FLAG) == "N").drop(*LOADED_AUDIT_COLUMNS, FLAGGED_AT)
-
-
-def _stamp(window: DeltaWindow) -> datetime:
-    return datetime.now(timezone.utc) if window.adhoc or window.end is None else window.end

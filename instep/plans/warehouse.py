@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -51,28 +50,26 @@ def load_warehouse(
     target: Table,
     current: DataFrame,
     mapping: WarehouseMapping,
-    windows: Sequence[DeltaWindow],
+    window: DeltaWindow,
     ledger: Ledger,
     step: str = LOAD_STEP,
+    backlog: DataFrame | None = None,
 ) -> None:
-    """Upsert the current rows that were last updated in any of the windows, in one merge.
+    """Upsert the current rows that were last updated in a window; repeating it changes nothing.
 
-    Each row is stamped with the run and the end of its own window, just as if the windows had
-    been loaded one by one, and repeating a window changes nothing. Rows of an ad hoc window are
-    stamped with the present instead, or incremental readers downstream would never see them.
+    Rows are stamped with the window's run and end. Those of an ad hoc window are stamped with the
+    present instead, or incremental readers downstream would never see them.
+
+    To catch up on many runs in one merge, pass the window that spans them and their own windows as
+    the ``backlog``. Each row is then stamped just as if they had been loaded one by one.
     """
-    if not windows:
-        return
-    now = datetime.now(timezone.utc)
-    windows = [replace(window, end=window.end or now) for window in windows]
-    starts, ends = zip(*((window.start, window.end) for window in windows))
-    span = DeltaWindow(windows[0].run_id, min(starts) if all(starts) else None, max(ends))
-    changed = filter_delta(current, UPDATE_TIME, span, UPDATE_DAY)
-    run_id = F.col("window_id")
-    adhoc = run_id.isin([window.run_id for window in windows if window.adhoc])
-    at = F.when(adhoc, F.lit(now)).otherwise(F.col("window_to"))
-    with ledger.track([window.run_id for window in windows], step):
-        write_warehouse(target, assign_windows(changed, UPDATE_TIME, windows), mapping, run_id, at)
+    changed = filter_delta(current, UPDATE_TIME, window, UPDATE_DAY)
+    stamps = F.lit(window.run_id), F.lit(window.stamp)
+    if backlog is not None:
+        changed = assign_windows(changed, UPDATE_TIME, backlog)
+        stamps = F.col("window_id"), F.col("window_to")
+    with ledger.track([window.run_id], step):
+        write_warehouse(target, changed, mapping, *stamps)
 
 
 @dataclass(frozen=True)
@@ -103,7 +100,7 @@ def serve_replays(
         window = DeltaWindow(run_id, start, end, adhoc=True)
         reloaded = filter_delta(current, UPDATE_TIME, window, UPDATE_DAY)
         served.append(Replay(request.request_no, reloaded, target.read()))
-        load_warehouse(target, current, mapping, [window], ledger, f"replay_{request.request_no}")
+        load_warehouse(target, current, mapping, window, ledger, f"replay_{request.request_no}")
 
     def mark_executed(rows: DataFrame) -> DataFrame:
         return update_entries(

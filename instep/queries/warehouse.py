@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime, time, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from instep.functions.keys import row_text
-from instep.functions.times import utc_date
 from instep.functions.types import NUMERIC, exact_difference
 from instep.model import INSERT_TIME, RUN_ID, DeltaWindow, Layer, run_id_at
 from instep.operators.layers import union_with_defaults
@@ -27,7 +26,12 @@ from instep.operators.warehouse import (
     UPDATED_AT,
     WRITTEN_BY_RUN,
 )
-from instep.operators.windows import consecutive_windows, filter_delta, successful_windows
+from instep.operators.windows import (
+    daily_windows,
+    filter_delta,
+    spanning_window,
+    successful_windows,
+)
 from instep.plans import fixed_assets, master_data
 from instep.plans.audit import row_counts
 from instep.plans.chain import run_chain
@@ -94,10 +98,12 @@ def warehouse_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the delta window of each successful invoice run into the warehouse table."""
     store = Store.scratch(spark, "warehouse-load")
     warehouse = inputs.stored_warehouse(store, folder)
-    if windows := successful_windows(read_input(spark, folder, "run_log"), INVOICE_BATCH):
-        loaded = inputs.invoice_changes(spark, folder).where(F.col(INSERT_TIME) <= windows[-1].end)
+    windows = successful_windows(read_input(spark, folder, "run_log"), INVOICE_BATCH)
+    if span := spanning_window(windows):
+        loaded = inputs.invoice_changes(spark, folder).where(F.col(INSERT_TIME) <= span.end)
         current = current_rows(loaded, INVOICES.narrowed(*INVOICE_MAPPING.columns.values()))
-        load_warehouse(warehouse, current, INVOICE_MAPPING, windows, store.ledger(INVOICE_BATCH))
+        ledger = store.ledger(INVOICE_BATCH)
+        load_warehouse(warehouse, current, INVOICE_MAPPING, span, ledger, backlog=windows)
     return warehouse.read()
 
 
@@ -132,9 +138,7 @@ def post_load_balances_job(spark: SparkSession, folder: str) -> DataFrame:
     def update_balances(_: DeltaWindow) -> None:
         refresh_totals(balances, lines, BALANCE_GROUPS, BALANCE_SUMS)
 
-    days = distinct_values(changes.select(utc_date(INSERT_TIME).alias("day")), "day")
-    ends = [datetime.combine(day, time.max, timezone.utc) for day in days]
-    windows = consecutive_windows([(end, run_id_at(end)) for end in ends]) or [_this_run()]
+    windows = daily_windows(changes, INSERT_TIME) or [_this_run()]
     steps = {"merge_lines": merge_lines, "update_balances": update_balances}
     raise_first_failure(run_transform(store.ledger("GL_BALANCES"), steps, windows))
     net_amount = exact_difference(F.col("total_dr"), F.col("total_cr"))
@@ -224,7 +228,7 @@ def transform_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_transform_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run a step written in SQL for each delta window: invoice activity per currency."""
+    """Run a step written in SQL for each day's window: invoice activity per currency."""
     store = Store.scratch(spark, "sql-transform")
     changes = read_input(spark, folder, "invoice_changes")
 
@@ -233,8 +237,7 @@ def sql_transform_job(spark: SparkSession, folder: str) -> DataFrame:
 
     schema = StructType.fromDDL(_ACTIVITY_ROWS)
     target = store.table("warehouse", "DW_AR_ACTIVITY", schema)
-    windows = successful_windows(read_input(spark, folder, "run_log"), INVOICE_BATCH)
-    ledger = store.ledger("AR_ACTIVITY")
+    windows, ledger = daily_windows(changes, "loaded_at"), store.ledger("AR_ACTIVITY")
     raise_first_failure(append_per_run(ledger, "activity", activity, target, windows))
     return target.read()
 

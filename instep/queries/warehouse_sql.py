@@ -81,15 +81,13 @@ SELECT run_id, if(bool_and({RATE_CONVERTS}), 'SUCCESS', 'FAILED') AS job_status,
 FROM invoice_changes GROUP BY run_id
 """
 
-SQL_TRANSFORM_JOB = f"""
-WITH {RUNS},
-good AS (
-    SELECT started_at, min(batch_run_id) AS batch_run_id
-    FROM runs WHERE batch_name = 'AR_INVOICE_LOAD' AND status = 'SUCCESS' GROUP BY ALL)
-SELECT batch_run_id AS run_id, started_at AS window_to, currency_code, count(*) AS changes,
+SQL_TRANSFORM_JOB = """
+SELECT (strftime(day, '%Y%m%d') || '23595900')::BIGINT AS run_id,
+       (day + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND) AT TIME ZONE 'UTC' AS window_to,
+       currency_code, count(*) AS changes,
        count(DISTINCT coalesce(invoice_id, 0)) AS invoices, max(invoice_amount) AS largest_amount
-FROM invoice_changes ASOF JOIN good ON loaded_at <= started_at
-GROUP BY batch_run_id, started_at, currency_code
+FROM (SELECT *, make_timestamp(epoch_us(loaded_at))::DATE AS day FROM invoice_changes)
+GROUP BY day, currency_code
 """
 
 _ANCESTORS = f"""{TYPED_RECORDS},

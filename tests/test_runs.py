@@ -1,4 +1,6 @@
 import random
+from bisect import bisect_left
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -68,14 +70,27 @@ def test_a_window_excludes_its_start_and_includes_its_end(spark):
     spans = [DeltaWindow(1, None, at(10)), DeltaWindow(2, at(10), at(100))]
     hours = [None, -5000, 10, 11, 100, 101]
     rows = frame(spark, "moment timestamp", [(at(hour),) for hour in hours])
-    assigned = rows_of(windows.assign_windows(rows, "moment", spans, "left"), "moment", "window_id")
-    assert [window for _, window in assigned] == [None, 1, 1, 2, 2, None]
+    assigned = windows.assign_windows(rows, "moment", windows.window_frame(spark, spans))
+    window_of = dict(rows_of(assigned, "moment", "window_id"))
+    assert [window_of.get(at(hour)) for hour in hours] == [None, 1, 1, 2, 2, None]
     assert rows_of(windows.filter_delta(rows, "moment", spans[1])) == [(at(11),), (at(100),)]
 
 
+def test_windows_of_any_length_and_crowding_find_each_row_once(spark):
+    draw, tick = random.Random(9), timedelta(microseconds=1)
+    offsets = (draw.choice([-1, 1]) * draw.randrange(2 ** draw.randrange(52)) for _ in range(400))
+    ends = sorted({at(0) + offset * tick for offset in offsets})
+    moments = sorted({end + step * tick for end in ends for step in (-1, 0, 1)})
+    spans = windows.consecutive_windows([(end, number) for number, end in enumerate(ends)])
+    rows = frame(spark, "moment timestamp", zip(moments))
+    assigned = windows.assign_windows(rows, "moment", windows.window_frame(spark, spans))
+    expected = [(moment, bisect_left(ends, moment)) for moment in moments if moment <= ends[-1]]
+    assert rows_of(assigned, "moment", "window_id") == expected
+
+
 def test_coverage_counts_changes_that_arrived_after_their_window(spark):
     changes = item_changes(spark, (1, None, "a", 3), (2, 0, "late", 12), (2, 5, "undated", None))
-    spans = windows.consecutive_windows([(at(24), 2), (at(12), 1)])
+    spans = windows.window_frame(spark, windows.consecutive_windows([(at(24), 2), (at(12), 1)]))
     assert rows_of(windows.window_coverage(changes.union(changes), ITEMS, spans)) == [
         (at(12), None, 2, 1, 1),
         (at(24), at(12), 0, 0, 0),

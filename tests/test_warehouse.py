@@ -10,7 +10,12 @@ from pyspark.sql.types import StructType
 from instep import DeltaWindow, Layer, Store
 from instep.operators.merge import current_rows
 from instep.operators.warehouse import WarehouseMapping, warehouse_schema
-from instep.operators.windows import pending_replays, successful_windows
+from instep.operators.windows import (
+    pending_replays,
+    spanning_window,
+    successful_windows,
+    window_frame,
+)
 from instep.plans import chain
 from instep.plans.downstream import SyncTask, run_sync_batch
 from instep.plans.marts import Mart
@@ -55,10 +60,11 @@ def current(spark):
     return current_rows(changes, ITEMS)
 
 
-def test_each_row_is_stamped_with_its_own_window(store, warehouse, current, any_table_size):
+def test_each_row_is_stamped_with_its_own_window(spark, store, warehouse, current, any_table_size):
     overlapping = [DeltaWindow(101, None, at(12)), DeltaWindow(102, at(6), at(30))]
-    for windows in (overlapping, overlapping[:1]):
-        load_warehouse(warehouse, current, MAPPING, windows, store.ledger("B"))
+    backlog, ledger = window_frame(spark, overlapping), store.ledger("B")
+    load_warehouse(warehouse, current, MAPPING, spanning_window(backlog), ledger, backlog=backlog)
+    load_warehouse(warehouse, current, MAPPING, overlapping[0], ledger)
     assert rows_of(warehouse.read()) == [
         ("0", "b", None, None, 34, "N", 102, at(30), at(30), None),
         ("1", "a", date(2024, 1, 1), "kept", 34, "N", 101, at(12), at(12), at(1)),
@@ -68,7 +74,7 @@ def test_each_row_is_stamped_with_its_own_window(store, warehouse, current, any_
 
 def test_the_creation_time_can_be_kept(store, warehouse, current):
     mapping = replace(MAPPING, keep_create_time=True)
-    load_warehouse(warehouse, current, mapping, [DeltaWindow(1, None, at(24))], store.ledger("B"))
+    load_warehouse(warehouse, current, mapping, DeltaWindow(1, None, at(24)), store.ledger("B"))
     created = rows_of(warehouse.read(), "integration_id", "tgt_create_dt")
     assert created == [("0", at(24)), ("1", at(0)), ("9", at(0))]
 
@@ -85,7 +91,7 @@ def test_a_replay_is_served_once_and_moves_no_regular_window(spark, store, wareh
     assert values_of(warehouse.read(), "label") == ["b", "old", "other system"]
     assert max(values_of(warehouse.read(), "tgt_update_dt")) > at(24)
     assert values_of(pending_replays(control.read()), "batch_name") == ["OTHER"]
-    assert successful_windows(ledger.read(), "B") == []
+    assert successful_windows(ledger.read(), "B").isEmpty()
 
 
 def test_a_post_load_step_waits_for_its_load_and_a_rerun_resumes(store):
