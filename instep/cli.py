@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import json
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -50,14 +50,15 @@ CONTROL_TABLES = (
 )
 SHOWN_ROWS = 200
 
-# The batches under which commands are logged, and so kept from overlapping.
+# The batches under which commands are logged, and so kept from overlapping. A command that reads
+# by time window holds the gate of the tables it reads, or it could miss rows being written.
 REPLICATION_GATE = "REPLICATION"
-FETCH_GATE = "FETCH"
 WAREHOUSE_GATE = "WAREHOUSE"
-SYNC_GATE = "SYNC"
+FETCH_GATE = "FETCH"
 AUDIT_GATE = "AUDIT"
 
 Job = Callable[[Store, argparse.Namespace], None]
+Parser = argparse.ArgumentParser
 
 
 def _control(store: Store, name: str) -> Table:
@@ -153,7 +154,8 @@ def load(store: Store, options: argparse.Namespace) -> None:
 def deletes(store: Store, options: argparse.Namespace) -> None:
     """Flag deleted rows from new key files."""
     records = _new_records(store, options, KEYS)
-    _report_outcomes(reconcile_tables(store, _registry(store), records, **_chosen(options)))
+    settings = {"spare_later_runs": options.spare_later_runs, **_chosen(options)}
+    _report_outcomes(reconcile_tables(store, _registry(store), records, **settings))
 
 
 def stream(store: Store, options: argparse.Namespace) -> None:
@@ -228,68 +230,67 @@ def status(store: Store, options: argparse.Namespace) -> None:
     _show(report(store.ledger(options.batch).read()), F.desc("started_at"))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="instep", description=__doc__)
+def build_parser() -> Parser:
+    parser = Parser(prog="instep", description=__doc__)
     parser.add_argument("store", help="root folder of the environment")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, job: Job, gate: str | None, *arguments: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Job, *arguments: str, gates: Sequence[str] = ()) -> Parser:
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        added.set_defaults(job=job, gate=gate)
+        added.set_defaults(job=job, gates=gates)
         for argument in arguments:
             added.add_argument(argument)
-        if gate:
+        if gates:
             added.add_argument("--force", action="store_true", help="the last run was killed")
         return added
 
-    def on_tables(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def on_tables(added: Parser) -> Parser:
         added.add_argument("--module", action="append", default=[], help="default: all tables")
         added.add_argument("--table", action="append", default=[], metavar="TABLE_ID")
         return added
 
-    def on_landed_files(name: str, job: Job) -> argparse.ArgumentParser:
-        added = on_tables(command(name, job, REPLICATION_GATE, "landing"))
+    def on_landed_files(name: str, job: Job) -> Parser:
+        added = on_tables(command(name, job, "landing", gates=[REPLICATION_GATE]))
         added.add_argument("--run", action="append", default=[], type=int, help="default: all runs")
         return added
 
-    importing = command("import", import_table, None)
+    importing = command("import", import_table)
     importing.add_argument("name", choices=CONTROL_TABLES)
     importing.add_argument("path")
-    command("gather", gather, None, "folder")
-    command("register", register, REPLICATION_GATE)
-    command("deploy", deploy, REPLICATION_GATE)
+    command("gather", gather, "folder")
+    command("register", register, gates=[REPLICATION_GATE])
+    command("deploy", deploy, gates=[REPLICATION_GATE])
 
-    fetching = command("fetch", fetch, FETCH_GATE, "remote", "landing")
+    fetching = command("fetch", fetch, "remote", "landing", gates=[FETCH_GATE])
     fetching.add_argument("--key-file", type=Path, required=True, help="holds the AES key's bytes")
     on_landed_files("load", load).add_argument("--no-history", action="store_true")
-    on_landed_files("deletes", deletes)
-    streaming = command("stream", stream, REPLICATION_GATE, "landing")
+    on_landed_files("deletes", deletes).add_argument("--spare-later-runs", action="store_true")
+    streaming = command("stream", stream, "landing", gates=[REPLICATION_GATE])
     streaming.add_argument("--interval", help='such as "5 minutes"; default: catch up and stop')
-    command("replay", replay, REPLICATION_GATE, "source")
+    command("replay", replay, "source", gates=[REPLICATION_GATE])
 
-    on_tables(command("warehouse", warehouse, WAREHOUSE_GATE))
-    # No load may commit while a window is being closed, so transforms share the loads' gate.
-    running = command("transform", transform, REPLICATION_GATE, "batch")
+    on_tables(command("warehouse", warehouse, gates=[WAREHOUSE_GATE]))
+    running = command("transform", transform, "batch", gates=[REPLICATION_GATE, WAREHOUSE_GATE])
     running.add_argument("--step", nargs=2, action="append", required=True, metavar=("SQL", "KEYS"))
     running.add_argument("--lag-minutes", type=int, default=0)
     running.add_argument("--replay", nargs=2, type=_utc_time, metavar=("FROM", "TO"))
-    syncing = command("sync", sync, SYNC_GATE, "batch", "downstream")
+    syncing = command("sync", sync, "batch", "downstream", gates=[WAREHOUSE_GATE])
     syncing.add_argument("--dataset", default=WAREHOUSE_DATASET)
     syncing.add_argument("--jdbc", type=Path, help="JSON file with a database's url and properties")
 
-    command("audit", check_deliveries, AUDIT_GATE)
-    command("sizes", sizes, None, "dataset")
-    command("waves", waves, None).add_argument("schemas", nargs="+")
-    command("status", status, None, "batch").add_argument("--tasks", action="store_true")
+    command("audit", check_deliveries, gates=[AUDIT_GATE])
+    command("sizes", sizes, "dataset")
+    command("waves", waves).add_argument("schemas", nargs="+")
+    command("status", status, "batch").add_argument("--tasks", action="store_true")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     store = Store(build_session(), options.store)
-    options.now = datetime.now(timezone.utc)
-    gate = nullcontext()
-    if options.gate:
-        gate = store.ledger(options.gate).exclusive_run(run_id_at(options.now), options.force)
-    with gate:
+    with ExitStack() as held:
+        for gate in options.gates:
+            run_id = run_id_at(datetime.now(timezone.utc))
+            held.enter_context(store.ledger(gate).exclusive_run(run_id, options.force))
+        options.now = datetime.now(timezone.utc)
         options.job(store, options)

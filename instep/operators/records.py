@@ -95,9 +95,15 @@ def sound_records(routed: DataFrame) -> DataFrame:
 
 
 def typed_rows(records: DataFrame, columns: StructType) -> DataFrame:
-    """Bind the fields of sound data records to columns by position, ready to be staged."""
+    """Bind the fields of sound data records to columns by position, ready to be staged.
+
+    Records that were checked before the table gained or lost a column fail the job.
+    """
     fields = F.col("_fields")
-    return records.withColumn("_fields", split_fields(F.col("record_text"))).select(
+    complaint = F.concat("file_name", F.lit(f" does not have {len(columns)} columns"))
+    counted = F.when(F.size(fields) == len(columns), fields).otherwise(F.raise_error(complaint))
+    split = records.withColumn("_fields", split_fields(F.col("record_text")))
+    return split.withColumn("_fields", counted).select(
         *(
             read_text(field_at(fields, position), field.dataType).alias(field.name)
             for position, field in enumerate(columns, start=1)

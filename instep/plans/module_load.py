@@ -100,9 +100,8 @@ class ModuleLoad:
         """Per feed with files that its table lacks: their receipts, runs and numbers."""
 
         def mark(spec: TableSpec) -> dict:
-            versions = [self.store.layer(spec, layer).version() for layer in self._fed_layers(spec)]
-            loaded = min(version.properties.get("receipt", 0) for version in versions)
-            return {"feed": spec.feed, "loaded_receipt": loaded}
+            tables = [self.store.layer(spec, layer) for layer in self._fed_layers(spec)]
+            return {"feed": spec.feed, "loaded_receipt": min(map(_loaded_receipt, tables))}
 
         files = intake.file_log.read().where(F.col("file_kind") == DATA)
         marks = [mark(specs[feed]) for feed in distinct_values(files, "feed") if feed in specs]
@@ -120,33 +119,41 @@ class ModuleLoad:
         return collect_bounded(backlog, "tables")
 
     def _load_table(self, spec: TableSpec, records: DataFrame, receipts: list[int]) -> None:
-        load_ids = [f"{_LOAD_PREFIX}{receipt}" for receipt in receipts]
-        these_loads = F.col(LOAD_ID).isin(load_ids)
         own = records.where((F.col("feed") == spec.feed) & F.col("receipt").isin(receipts))
         # Not the time of landing: a file that had to wait would fall into a window already closed.
         now = F.lit(datetime.now(timezone.utc))
         typed = typed_rows(own, spec.columns).withColumn(INSERT_TIME, now)
         rows = stamp_audit(typed, spec, Layer.STAGE)
 
+        def loads_after(loaded: int) -> list[str]:
+            return [f"{_LOAD_PREFIX}{receipt}" for receipt in receipts if receipt > loaded]
+
         stage = self.store.layer(spec, Layer.STAGE)
         if self.empty_stage:
-            stage.replace_where(these_loads, rows, load_ids)
+            stage.replace_where(F.col(LOAD_ID).isin(loads_after(0)), rows, loads_after(0))
         else:
             stage.replace(rows)
-        staged = stage.read().where(these_loads)
+        staged = stage.read()
 
         def feed(layer: Layer) -> None:
             table = self.store.layer(spec, layer)
+            if not (load_ids := loads_after(_loaded_receipt(table))):
+                return
+            lacking = staged.where(F.col(LOAD_ID).isin(load_ids))
             if layer is Layer.HISTORY:
-                append_history(table, staged, spec, load_ids, receipt=receipts[-1])
+                append_history(table, lacking, spec, load_ids, receipt=receipts[-1])
             else:
-                merge_current(table, staged, spec, receipt=receipts[-1])
+                merge_current(table, lacking, spec, receipt=receipts[-1])
 
         in_parallel(self.store.spark, feed, self._fed_layers(spec))
         if self.empty_stage:
             stage.truncate()
 
 
+def _loaded_receipt(table: Table) -> int:
+    return table.version().properties.get("receipt", 0)
+
+
 def stored_layers(
     store: Store, specs: Sequence[TableSpec], layer: Layer
 ) -> list[tuple[TableSpec, DataFrame]]:

@@ -46,7 +46,10 @@ _LOADED_ROWS = "table_id string, record_id long, run_id long, row_text string, h
 def incremental_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the journal lines from CSV deliveries, one per run, and return their current table."""
     store = Store.scratch(spark, "incremental-load")
-    inbound = Deliveries(spark, store.folder("inbound"), JOURNAL_LINES.columns, stamped=True)
+    compressed = {"compression": "snappy"}
+    inbound = Deliveries(
+        spark, store.folder("inbound"), JOURNAL_LINES.columns, stamped=True, options=compressed
+    )
     inbound.deliver(inputs.journal_changes(spark, folder))
     load_table(store, JOURNAL_LINES, inbound, store.folder("archive"))
     current = store.layer(JOURNAL_LINES, Layer.CURRENT).read()

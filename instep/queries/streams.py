@@ -34,7 +34,7 @@ from instep.streaming.tables import feed_warehouse, sync_current, sync_with_dele
 PORTIONS = 3
 
 
-def split_by(rows: DataFrame, column: str, parts: int = PORTIONS) -> list[DataFrame]:
+def _split_by(rows: DataFrame, column: str, parts: int = PORTIONS) -> list[DataFrame]:
     """Cut rows into consecutive ranges of a column that is never null. No value is split."""
     shares = [part / parts for part in range(1, parts)]
     cuts = rows.agg(F.percentile_approx(column, shares)).first()[0]
@@ -61,7 +61,7 @@ def stream_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the extract files as they land in a folder, and say what became of each."""
     store = Store.scratch(spark, "stream-ingest")
     registry, landing = read_input(spark, folder, "table_registry"), store.folder("landing")
-    for portion in split_by(read_input(spark, folder, "extract_records"), "run_id", parts=2):
+    for portion in _split_by(read_input(spark, folder, "extract_records"), "run_id", parts=2):
         write_records(portion, landing)
         ingest_new_files(store, registry, landing).awaitTermination()
 
@@ -79,7 +79,7 @@ def stream_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
 def stream_sync_current(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the journal lines' history and current table in step with a stream of changes."""
     store, spec = Store.scratch(spark, "stream-sync"), JOURNAL_LINES
-    changes = split_by(inputs.journal_changes(spark, folder), RECORD_ID)
+    changes = _split_by(inputs.journal_changes(spark, folder), RECORD_ID)
     _play(store, lambda stream: sync_current(store, spec, stream), changes)
 
     history, current = (store.layer(spec, layer).read() for layer in (Layer.HISTORY, Layer.CURRENT))
@@ -101,7 +101,7 @@ def stream_warehouse_upsert(spark: SparkSession, folder: str) -> DataFrame:
     def start(changes: DataFrame) -> StreamingQuery:
         return feed_warehouse(store, INVOICES, changes, warehouse, inputs.INVOICE_MAPPING)
 
-    _play(store, start, split_by(inputs.invoice_changes(spark, folder), RECORD_ID))
+    _play(store, start, _split_by(inputs.invoice_changes(spark, folder), RECORD_ID))
     return warehouse.read().select(
         INTEGRATION_ID,
         *("invoice_date", "invoice_amount", "status", "collector_code"),
@@ -115,8 +115,8 @@ def stream_load_and_delete(spark: SparkSession, folder: str) -> DataFrame:
     _play(
         store,
         lambda changes, snapshots: sync_with_deletes(store, INVOICES, changes, snapshots),
-        split_by(inputs.invoice_changes(spark, folder), RECORD_ID),
-        split_by(inputs.snapshots_of(spark, folder, INVOICES), TAKEN_AT),
+        _split_by(inputs.invoice_changes(spark, folder), RECORD_ID),
+        _split_by(inputs.snapshots_of(spark, folder, INVOICES), TAKEN_AT),
     )
     shown = [*loader_columns("record_id"), "invoice_amount", "status", DELETED]
     return store.layer(INVOICES, Layer.CURRENT).read().select(id_of(INVOICES), *shown)
@@ -126,5 +126,5 @@ def stream_run_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the run log, and return each batch's latest status, failures and overruns."""
     monitor = RunMonitor(Store.scratch(spark, "stream-monitor"))
     log = read_input(spark, folder, "run_log")
-    _play(monitor.store, monitor.follow, split_by(log, "logged_at"))
+    _play(monitor.store, monitor.follow, _split_by(log, "logged_at"))
     return monitor.status.read()

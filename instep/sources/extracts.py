@@ -30,11 +30,10 @@ WRITE_OPTIONS = {
     "quoteAll": True,
     "lineSep": "\n",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # A CSV file with quoted line breaks is read by one task, so exports are cut into files.
+    "maxRecordsPerFile": 500_000,
 }
 
-# A CSV file with quoted line breaks is read by one task, so exports are cut into files.
-RECORDS_PER_FILE = 1_000_000
-
 
 def read_extract(
     spark: SparkSession, paths: str | list[str], schema: StructType, **options
@@ -58,7 +57,7 @@ def read_optional_extract(
 
 
 def export_csv(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), append: bool = False
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), append: bool = False, **options
 ) -> None:
     """Write CSV files that :func:`read_extract` reads back; only empty text becomes null.
 
@@ -70,7 +69,7 @@ def export_csv(
         else column(f.name)
         for f in rows.schema
     ]
-    writer = rows.select(*values).write.options(**WRITE_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE)
+    writer = rows.select(*values).write.options(**{**WRITE_OPTIONS, **options})
     writer.mode("append" if append else "errorifexists").partitionBy(*partition_by).csv(folder)
 
 
@@ -80,7 +79,7 @@ class Deliveries:
 
     ``stamped`` files end in two more columns, each record's delivery order and load time.
     Records of other files are numbered as they are read and take the time of the load.
-    ``options`` are passed to the reader, for example another ``encoding``.
+    ``options`` are those of the file format, for example an ``encoding`` or ``compression``.
     """
 
     spark: SparkSession
@@ -115,9 +114,9 @@ class Deliveries:
         """Add staged or history rows as deliveries, for example to feed another environment."""
         rows = rows.select(*map(column, self.file_schema.names))
         if self.file_format == "csv":
-            export_csv(rows, self.folder, [RUN_ID], append=True)
+            export_csv(rows, self.folder, [RUN_ID], append=True, **self.options)
         else:
-            rows.write.partitionBy(RUN_ID).save(self.folder, self.file_format, mode="append")
+            rows.write.save(self.folder, self.file_format, "append", [RUN_ID], **self.options)
 
     def archive(self, run_ids: Sequence[int], archive_folder: str) -> None:
         """Copy the runs' files to the archive. The inbound folder is left as it is."""

@@ -61,7 +61,7 @@ def ingest_new_files(
     # A file in parts is read whole as soon as any part of it is listed.
     whole_file = F.regexp_replace("path", r"(/file_name=[^/]+)/[^/]+\z", "$1").alias("path")
 
-    def handle(portion: DataFrame, _: int) -> None:
+    def handle(portion: DataFrame, _: str) -> None:
         if paths := distinct_values(portion, "path"):
             Intake(store).receive(route_files(read_records(store.spark, paths), registry))
             load.load_received(specs)

@@ -14,26 +14,37 @@ from pyspark.sql.types import StructType
 
 from instep.sources.extracts import READ_OPTIONS
 
+# By default Spark ignores a file that is a week older than the newest, as a restored one may be.
+ANY_FILE_AGE = "36500d"
+
 
 def read_stream(
     spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", **options
 ) -> DataFrame:
     """The rows of the files that appear in a folder, read with a declared schema."""
-    defaults = READ_OPTIONS if file_format == "csv" else {}
+    defaults = {"maxFileAge": ANY_FILE_AGE, **(READ_OPTIONS if file_format == "csv" else {})}
     return spark.readStream.load(folder, file_format, schema, **{**defaults, **options})
 
 
 def follow(
     stream: DataFrame,
     checkpoint: str,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, str], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` with each new portion and its number, carrying on from the checkpoint.
+    """Call ``handle`` with each new portion and its name, carrying on from the checkpoint.
+
+    A portion keeps its name when it is delivered again. A new checkpoint gives new names, so its
+    portions are not mistaken for retries of those already stored.
 
     With an ``interval`` such as ``"5 minutes"`` the query runs until it is stopped. Without, it
     handles what has arrived and then ends.
     """
+
+    def handle_named(portion: DataFrame, number: int) -> None:
+        stream_id = portion.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(portion, f"{stream_id}-{number}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-    return writer.foreachBatch(handle).start()
+    return writer.foreachBatch(handle_named).start()

@@ -26,13 +26,12 @@ from instep.streaming.portions import follow
 
 
 def load_portion(
-    store: Store, spec: TableSpec, portion: DataFrame, number: int, keep_history: bool = True
+    store: Store, spec: TableSpec, portion: DataFrame, load_id: str, keep_history: bool = True
 ) -> DataFrame:
     """Store one portion and merge it into the current table; return its stored rows.
 
     The portion is read once, into history. Only if that is not kept does it need the stage.
     """
-    load_id = f"portion-{number}"
     rows = portion.withColumn(LOAD_ID, F.lit(load_id))
     table = store.layer(spec, Layer.HISTORY if keep_history else Layer.STAGE)
     if keep_history:
@@ -54,8 +53,8 @@ def sync_current(
 ) -> StreamingQuery:
     """Append a stream of changed rows to history and upsert it into the current table."""
 
-    def handle(portion: DataFrame, number: int) -> None:
-        load_portion(store, spec, portion, number)
+    def handle(portion: DataFrame, load_id: str) -> None:
+        load_portion(store, spec, portion, load_id)
 
     return follow(changes, _checkpoint(store, spec), handle, interval)
 
@@ -74,8 +73,8 @@ def feed_warehouse(
     Rows go by way of the current table, so a version that arrives late cannot displace a newer.
     """
 
-    def handle(portion: DataFrame, number: int) -> None:
-        staged = load_portion(store, spec, portion, number, keep_history)
+    def handle(portion: DataFrame, load_id: str) -> None:
+        staged = load_portion(store, spec, portion, load_id, keep_history)
         touched = KeySet(staged, spec.keys).matching(store.layer(spec, Layer.CURRENT).read())
         write_warehouse(warehouse, touched, mapping, F.col(RUN_ID), F.col(UPDATE_TIME))
 
@@ -103,8 +102,8 @@ def sync_with_deletes(
         keys.withColumn("_is_snapshot", F.lit(True)), allowMissingColumns=True
     )
 
-    def handle(portion: DataFrame, number: int) -> None:
-        loaded = load_portion(store, spec, portion.where(~is_snapshot), number, keep_history)
+    def handle(portion: DataFrame, load_id: str) -> None:
+        loaded = load_portion(store, spec, portion.where(~is_snapshot), load_id, keep_history)
         renewed = _keep_newest_snapshot(key_stage, spec, portion.where(is_snapshot))
         taken_at = _staged_snapshot_time(key_stage)
         if renewed or not loaded.where(F.col(INSERT_TIME) <= F.lit(taken_at)).isEmpty():

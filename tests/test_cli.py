@@ -12,6 +12,7 @@ from instep.operators.registry import table_specs
 from instep.operators.runs import run_ledger
 from instep.sources.ledger import BatchBusy
 from tests.support import (
+    CATALOG_SCHEMA,
     CONTROL_SCHEMA,
     DICTIONARY_SCHEMA,
     SOURCE_COLUMNS_SCHEMA,
@@ -27,10 +28,6 @@ from tests.support import (
 
 KEY = b"0123456789abcdef"
 
-CATALOG_SCHEMA = """
-    environment string, owner_name string, table_name string, column_name string,
-    data_type string, data_length int"""
-
 
 @pytest.fixture
 def run(spark, store, tmp_path, monkeypatch, capsys):

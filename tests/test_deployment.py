@@ -10,6 +10,7 @@ from instep.operators.registry import table_specs
 from instep.plans.deployment import deploy_bulk_schemas, deploy_report_schemas, migrate_table
 from instep.plans.module_load import ModuleLoad
 from tests.support import (
+    CATALOG_SCHEMA,
     DICTIONARY_SCHEMA,
     SOURCE_COLUMNS_SCHEMA,
     frame,
@@ -21,10 +22,6 @@ from tests.support import (
     values_of,
 )
 
-CATALOG_SCHEMA = """
-    environment string, owner_name string, table_name string, column_name string,
-    data_type string, ordinal int, data_length int, nullable_flag string"""
-
 
 def bulk_columns(spark, **tables):
     """Source columns from ``table="Id NUMERIC, Note VARCHAR"``; each first column is the key."""

@@ -5,7 +5,8 @@ import pytest
 from instep.operators.durations import DurationModel
 from tests.support import frame, rows_of
 
-SCHEMA = "name string, row_count long, files_size long, files_count int, total_duration_in_sec int"
+SCHEMA = """
+    name string, row_count long, files_size long, files_count long, total_duration_in_sec long"""
 
 
 def extract(name, rows):

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from instep import Layer, Store
 from instep.model import DATA, DELETED, FILE_NAME, RUN_ID
@@ -135,6 +136,21 @@ def test_a_failed_table_catches_up_from_the_archive_under_a_new_id(spark, store,
     assert layer_values(store, loose, Layer.HISTORY) == ["b"]
 
 
+def test_history_catches_up_without_undoing_delete_flags(spark, store):
+    registry = registry_of(spark, KEYED)
+    files = {(1, "KEYED.csv"): ["h", "1,a,1", "2,b,1"], (2, "PK_KEYED.csv"): ["h", "2,,"]}
+    ModuleLoad(store, registry, layers=[Layer.CURRENT]).run(landed(spark, files))
+    reconcile_tables(store, registry, landed(spark, files))
+
+    narrower = registry_of(spark, registry_row("A_BIP_001", "KEYED", "ID NUMERIC", key="ID"))
+    with pytest.raises(PySparkException, match="KEYED.csv does not have 1 columns"):
+        ModuleLoad(store, narrower).run(landed(spark, files))
+    ModuleLoad(store, registry).run(landed(spark, files))
+    [spec] = table_specs(registry)
+    assert layer_values(store, spec, Layer.HISTORY) == ["a", "b"]
+    assert rows_of(store.layer(spec, Layer.CURRENT).read(), "ID", DELETED) == [(1, "Y"), (2, "N")]
+
+
 def test_a_file_that_came_before_its_schema_loads_afterwards(spark, store):
     records = landed(spark, {(1, "KEYED.csv"): ["h", '1.50," NULL ",']})
     for row in (KEYED | {"stage_schema": None}, KEYED):

@@ -1,28 +1,23 @@
 """Every ready-made query against its statement in SQL, or against the bounds it promises."""
 
 import importlib
-import inspect
 import math
-import pkgutil
 import statistics
 from collections import Counter
 
 import duckdb
 import pytest
 
-from instep import queries
 from instep.queries import files, files_sql, history, history_sql, warehouse, warehouse_sql
+from instep.queries.__main__ import find_queries, main
 from tests.support import bag, rows_of
 
 
 def queries_with_sql():
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if module.name.endswith("_sql"):
-            statements = vars(importlib.import_module(module.name))
-            code = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(code, inspect.isfunction):
-                if name.upper() in statements and query.__module__ == code.__name__:
-                    yield pytest.param(query, statements[name.upper()], id=name)
+    for name, query in find_queries().items():
+        statements = vars(importlib.import_module(f"{query.__module__}_sql"))
+        if name.upper() in statements:
+            yield pytest.param(query, statements[name.upper()], id=name)
 
 
 def assert_same(result, duck, sql):
@@ -39,6 +34,13 @@ def test_query_matches_its_sql(spark, dataset, duck, query, sql):
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "EvalPython"))
 
 
+def test_a_query_runs_from_the_command_line(spark, dataset, tmp_path, monkeypatch):
+    monkeypatch.setattr("instep.queries.__main__.build_session", lambda: spark)
+    main(["merge_statistics", dataset, "--output", str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert rows_of(written) == rows_of(history.merge_statistics(spark, dataset))
+
+
 def test_transform_status_reports_each_run(spark, dataset, duck):
     result = warehouse.transform_status(spark, dataset)
     assert_same(result.drop("job_id", "job_message"), duck, warehouse_sql.RATE_CONVERSION_OUTCOMES)

@@ -1,5 +1,7 @@
 """Streams across stops, repeats and any order of arrival. Damaged records are made up here."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
@@ -13,7 +15,7 @@ from instep.sources.extracts import export_csv
 from instep.streaming import tables
 from instep.streaming.ingest import ingest_new_files
 from instep.streaming.monitor import RunMonitor
-from instep.streaming.portions import read_stream
+from instep.streaming.portions import follow, read_stream
 from tests.support import (
     ITEMS,
     at,
@@ -57,6 +59,24 @@ def test_a_portion_that_is_delivered_again_is_written_once(spark, store, arrive,
     assert values_of(current.read(), "value") == ["newer", "other"]
 
 
+def test_a_new_checkpoint_names_portions_anew_and_no_file_is_too_old(spark, tmp_path, arrive):
+    seen = []
+
+    def catch_up(stream, checkpoint):
+        def note(portion, name):
+            seen.append((name, values_of(portion, "id")))
+
+        follow(stream, str(tmp_path / checkpoint), note).awaitTermination()
+
+    catch_up(arrive(spark.range(1)), "first")
+    stream = arrive(spark.range(1, 2))
+    for path in tmp_path.glob("changes/*.csv"):
+        os.utime(path, (1e9, 1e9))
+    catch_up(stream, "first")
+    catch_up(stream, "second")
+    assert list(dict(seen).values()) == [[0], [1], [0, 1]]
+
+
 def test_a_late_version_does_not_reach_the_warehouse(spark, store, arrive):
     warehouse = store.table("test", "dw", warehouse_schema(StructType().add("value", "string")))
     mapping = WarehouseMapping(ITEMS.keys, {"value": "value"})
