@@ -56,6 +56,7 @@ REPLICATION_GATE = "REPLICATION"
 WAREHOUSE_GATE = "WAREHOUSE"
 FETCH_GATE = "FETCH"
 AUDIT_GATE = "AUDIT"
+ALL_GATES = (REPLICATION_GATE, WAREHOUSE_GATE, FETCH_GATE, AUDIT_GATE)
 
 Job = Callable[[Store, argparse.Namespace], None]
 Parser = argparse.ArgumentParser
@@ -219,6 +220,13 @@ def sizes(store: Store, options: argparse.Namespace) -> None:
     _show(audit.table_sizes(store.spark, store.tables(options.dataset)), F.desc("row_count"))
 
 
+def superseded(store: Store, options: argparse.Namespace) -> None:
+    """List the folders that a dataset's recent versions do not use, for a retention job."""
+    for table in store.tables(options.dataset).values():
+        for folder in table.superseded_folders(options.keep_versions):
+            print(folder)
+
+
 def waves(store: Store, options: argparse.Namespace) -> None:
     """Show the order in which the scripts among the support files can load their tables."""
     _show(load_order(_documents(store, "script"), options.schemas), "load_wave", "table_name")
@@ -280,6 +288,9 @@ def build_parser() -> Parser:
 
     command("audit", check_deliveries, gates=[AUDIT_GATE])
     command("sizes", sizes, "dataset")
+    # A write under way is in no version yet, so none may be while unused folders are listed.
+    listing = command("superseded", superseded, "dataset", gates=ALL_GATES)
+    listing.add_argument("--keep-versions", type=int, default=100)
     command("waves", waves).add_argument("schemas", nargs="+")
     command("status", status, "batch").add_argument("--tasks", action="store_true")
     return parser

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ ISO_TIME_PATTERN = (
 )
 
 
+def time_literal(moment: datetime) -> Column:
+    """A moment as a constant. ``lit`` would shift one from before the Gregorian calendar."""
+    return F.lit(moment.astimezone(timezone.utc).isoformat()).cast("timestamp")
+
+
 def utc_day_number(moment: Column | str) -> Column:
     """Days from 1970-01-01 to the UTC date of a timestamp."""
     return F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int")

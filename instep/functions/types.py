@@ -149,7 +149,11 @@ def try_convert(value: Column, old: DataType, new: DataType) -> Column:
         return utc_date(value)
     if isinstance(old, DateType) and isinstance(new, TimestampType):
         return utc_midnight(value)
-    return value.try_cast(new)
+    converted = value.try_cast(new)
+    if isinstance(old, DecimalType):
+        # A cast to fewer decimals rounds without complaint.
+        return F.when(converted.try_cast(old) == value, converted)
+    return converted
 
 
 def cast_if_changed(value: Column, old: DataType, new: DataType) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from instep.functions.flags import SUCCESS, is_true
 from instep.functions.keys import key_columns
-from instep.functions.times import minus_minutes, utc_date
+from instep.functions.times import minus_minutes, time_literal, utc_date
 from instep.model import INSERT_TIME, RECORD_ID, DeltaWindow, TableSpec, run_id_at
 from instep.operators.lookups import join_lookup
 from instep.operators.runs import RUN, run_states, successful_runs
@@ -44,13 +44,13 @@ def filter_delta(
     Name the ``day_column`` that the table is partitioned by, and other days are not even opened.
     """
     if window.start is not None:
-        rows = rows.where(F.col(time_column) > F.lit(window.start))
+        rows = rows.where(F.col(time_column) > time_literal(window.start))
         if day_column:
-            rows = rows.where(F.col(day_column) >= utc_date(F.lit(window.start)))
+            rows = rows.where(F.col(day_column) >= utc_date(time_literal(window.start)))
     if window.end is not None:
-        rows = rows.where(F.col(time_column) <= F.lit(window.end))
+        rows = rows.where(F.col(time_column) <= time_literal(window.end))
         if day_column:
-            rows = rows.where(F.col(day_column) <= utc_date(F.lit(window.end)))
+            rows = rows.where(F.col(day_column) <= utc_date(time_literal(window.end)))
     return rows
 
 

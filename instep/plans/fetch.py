@@ -43,7 +43,7 @@ NOT_DECRYPTED = "NOT_DECRYPTED"
 NOT_UNPACKED = "NOT_UNPACKED"
 NAME_TAKEN = "NAME_TAKEN"
 
-_PACKAGE_PATH = r"/([^/]+)/(-?\d{1,18})/([^/]+)\z"
+_PACKAGE_PATH = r"/([^/]+)/(-?\d+)/([^/]+)\z"
 
 ship_with_tasks(__name__)
 

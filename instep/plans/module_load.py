@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from instep.plans.intake import Intake
 from instep.plans.writes import append_history, merge_current
 from instep.runtime import collect_bounded, distinct_values, in_parallel, local_frame
 from instep.sources.store import Store
+from instep.sources.table import Table
 
 _LOAD_PREFIX = "receipt-"
 _MARKS_SCHEMA = "feed string, loaded_receipt int"
@@ -43,7 +45,7 @@ class ModuleLoad:
     """A load of registered tables into one store, logged under ``batch_name``.
 
     ``layers`` are the tables to feed. The stage is replaced by each load, unless ``empty_stage``
-    is set: then it is appended to, and emptied after the merge.
+    is set: then it is appended to, and emptied after the merge. Without a merge it is not used.
 
     Each layer table notes the last receipt it holds along with its rows. A table whose load
     failed therefore catches up from the archive next time, while the others have moved on.
@@ -122,33 +124,39 @@ class ModuleLoad:
         own = records.where((F.col("feed") == spec.feed) & F.col("receipt").isin(receipts))
         # Not the time of landing: a file that had to wait would fall into a window already closed.
         now = F.lit(datetime.now(timezone.utc))
-        typed = typed_rows(own, spec.columns).withColumn(INSERT_TIME, now)
-        rows = stamp_audit(typed, spec, Layer.STAGE)
+        rows = typed_rows(own, spec.columns).withColumn(INSERT_TIME, now)
+        layers = self._fed_layers(spec)
+        if Layer.CURRENT not in layers:
+            self._feed_layer(spec, rows, receipts, Layer.HISTORY)
+            return
 
-        def loads_after(loaded: int) -> list[str]:
-            return [f"{_LOAD_PREFIX}{receipt}" for receipt in receipts if receipt > loaded]
-
-        stage = self.store.layer(spec, Layer.STAGE)
+        stage, rows = self.store.layer(spec, Layer.STAGE), stamp_audit(rows, spec, Layer.STAGE)
         if self.empty_stage:
-            stage.replace_where(F.col(LOAD_ID).isin(loads_after(0)), rows, loads_after(0))
+            stage.replace_where(F.col(LOAD_ID).isin(_load_ids(receipts)), rows, _load_ids(receipts))
         else:
             stage.replace(rows)
-        staged = stage.read()
-
-        def feed(layer: Layer) -> None:
-            table = self.store.layer(spec, layer)
-            if not (load_ids := loads_after(_loaded_receipt(table))):
-                return
-            lacking = staged.where(F.col(LOAD_ID).isin(load_ids))
-            if layer is Layer.HISTORY:
-                append_history(table, lacking, spec, load_ids, receipt=receipts[-1])
-            else:
-                merge_current(table, lacking, spec, receipt=receipts[-1])
-
-        in_parallel(self.store.spark, feed, self._fed_layers(spec))
+        feed = partial(self._feed_layer, spec, stage.read(), receipts)
+        in_parallel(self.store.spark, feed, layers)
         if self.empty_stage:
             stage.truncate()
 
+    def _feed_layer(
+        self, spec: TableSpec, rows: DataFrame, receipts: list[int], layer: Layer
+    ) -> None:
+        """Give one layer the rows of those receipts that it lacks."""
+        table = self.store.layer(spec, layer)
+        if not (load_ids := _load_ids(receipts, after=_loaded_receipt(table))):
+            return
+        lacking = rows.where(F.col(LOAD_ID).isin(load_ids))
+        if layer is Layer.HISTORY:
+            append_history(table, lacking, spec, load_ids, receipt=receipts[-1])
+        else:
+            merge_current(table, lacking, spec, receipt=receipts[-1])
+
+
+def _load_ids(receipts: Sequence[int], after: int = 0) -> list[str]:
+    return [f"{_LOAD_PREFIX}{receipt}" for receipt in receipts if receipt > after]
+
 
 def _loaded_receipt(table: Table) -> int:
     return table.version().properties.get("receipt", 0)

@@ -90,12 +90,12 @@ FROM (SELECT *, make_timestamp(epoch_us(loaded_at))::DATE AS day FROM invoice_ch
 GROUP BY day, currency_code
 """
 
-_ANCESTORS = f"""{TYPED_RECORDS},
+_ANCESTORS = """
 branches AS (
     SELECT DISTINCT value_of['LINKCHILDID']::DECIMAL(38, 9) AS child,
                     value_of['LINKPARENTID']::DECIMAL(38, 9) AS parent
-    FROM current_records
-    WHERE table_id = 'MD_001' AND value_of['LINKCODE'] = 'BRANCH_OF'
+    FROM links
+    WHERE value_of['LINKCODE'] = 'BRANCH_OF'
       AND value_of['LINKENDDATE'] = '4712-12-31' AND child <> parent),
 ancestors(org_id, ancestor_id, distance) USING KEY (org_id, ancestor_id) AS (
     SELECT child, parent, 1 FROM branches
@@ -105,10 +105,21 @@ ancestors(org_id, ancestor_id, distance) USING KEY (org_id, ancestor_id) AS (
     ANTI JOIN recurring.ancestors seen ON seen.org_id = a.org_id AND seen.ancestor_id = parent
     WHERE parent <> a.org_id)"""
 
-FLATTEN_ORG_HIERARCHY = f"WITH RECURSIVE {_ANCESTORS} FROM ancestors"
+FLATTEN_ORG_HIERARCHY = f"""
+WITH RECURSIVE {TYPED_RECORDS},
+links AS (
+    FROM typed WHERE table_id = 'MD_001' AND kind = 'DATA'
+    QUALIFY row_number() OVER (
+        PARTITION BY coalesce(value_of['LINKID'], '0')
+        ORDER BY run_id DESC, value_of['LINKLASTUPDATEDATE'] DESC NULLS LAST, record_id DESC) = 1),
+{_ANCESTORS}
+FROM ancestors
+"""
 
 MASTER_DATA_TRANSFORM_JOB = f"""
-WITH RECURSIVE {_ANCESTORS},
+WITH RECURSIVE {TYPED_RECORDS},
+links AS (FROM current_records WHERE table_id = 'MD_001'),
+{_ANCESTORS},
 units AS (
     SELECT org_id, coalesce(top, org_id) AS top, coalesce(depth, 0) AS depth,
            coalesce(below, 0) AS below
@@ -126,7 +137,7 @@ built(table_name, integration_id, texts) AS (
     SELECT 'DW_MD_ORG_LINKS', key[1],
            [value_of['LINK' || name] FOR name IN
                ['ID', 'CODE', 'CHILDID', 'PARENTID', 'SHARE', 'STARTDATE', 'ENDDATE']]
-    FROM current_records WHERE table_id = 'MD_001'
+    FROM links
     UNION ALL
     SELECT 'DW_MD_UNITS', rtrim(rtrim(org_id::TEXT, '0'), '.') AS id,
            [id, rtrim(rtrim(top::TEXT, '0'), '.'), depth::TEXT, below::TEXT]
@@ -137,9 +148,7 @@ built(table_name, integration_id, texts) AS (
     FROM (SELECT value_of['LINKPARENTID'] AS org, value_of['LINKCHILDID'] AS contact,
                  min(value_of['LINKSTARTDATE']) AS since,
                  count(*) FILTER (value_of['LINKENDDATE'] = '4712-12-31') > 0 AS active
-          FROM current_records
-          WHERE table_id = 'MD_001' AND value_of['LINKCODE'] = 'CONTACT_OF'
-            AND org || contact IS NOT NULL
+          FROM links WHERE value_of['LINKCODE'] = 'CONTACT_OF' AND org || contact IS NOT NULL
           GROUP BY ALL)
     LEFT JOIN units ON org_id = org::DECIMAL(38, 9)
     UNION ALL

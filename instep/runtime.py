@@ -20,7 +20,9 @@ Result = TypeVar("Result")
 
 # Control data (registry rows, run ids, task lists) steers jobs and so has to be collected.
 MAX_CONTROL_ROWS = 200_000
-CONCURRENT_JOBS = 8
+
+# The setting that says how many tables or tasks are worked on at a time, and its default.
+CONCURRENT_JOBS = ("spark.instep.concurrentJobs", "8")
 
 # Adaptive execution merges shuffle partitions that are too small, but never adds any.
 CLUSTER_SHUFFLE_PARTITIONS = 8192
@@ -118,7 +120,7 @@ def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit one Spark job chain per item side by side, so small tables share the cluster."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(*CONCURRENT_JOBS))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
 

@@ -3,16 +3,16 @@
 A file of run R lies at ``<folder>/run_id=R/<name>``. A very large one may instead be a folder
 ``<folder>/run_id=R/file_name=<name>/`` of parts that continue one another in name order.
 
-A line break ends a record unless an odd number of quotes precedes it in the file. A file that
-fits one task is split by that rule on the spot. Larger files are read block by block, and each
-block learns from the counts of those before it whether it begins inside quotes.
+The first line is the header; a stray quote in it must not swallow the data. After it, a line break
+ends a record unless an odd number of quotes precedes it. A file that fits one task is split by
+that rule on the spot. Larger files are read block by block, and each block learns from the counts
+of those before it whether it begins inside quotes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +35,10 @@ MAX_RECORD_LINES = 10_000
 # The end of a landed path: its run, then either a folder of parts or a plain file.
 LANDED_PATH = r"/run_id=(-?\d+)/(?:file_name=([^/]+)/[^/]+|([^/]+))\z"
 
-_RECORD = r'(?!\z)((?:[^"\n]++|"[^"]*+"?+)*+)\n?'
+# What Spark writes for an empty value in the name of a partition folder.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+
+_RECORD = r'(?!\z)(\A[^\n]*+|(?:[^"\n]++|"[^"]*+"?+)*+)\n?'
 _POSITION_BITS = 31
 
 
@@ -55,19 +58,16 @@ def read_records(
     ``record_id`` gives the delivery order: the second a file landed, then the place in it.
     """
     landed = files.read_files(spark, paths)
-    folders = Counter(uri.rpartition("/")[0] for uri in landed.inputFiles())
-    in_parts = [
-        unquote("/".join(folder.split("/")[-2:]))
-        for folder, parts in folders.items()
-        if parts > 1 and folder.rpartition("/")[2].startswith("file_name=")
-    ]
-    own_folder = F.regexp_extract("path", r"([^/]+/[^/]+)/[^/]+\z", 1)
-    by_blocks = own_folder.isin(in_parts) | (F.col("length") > whole_file_bytes)
+    first_parts = _first_parts(landed.inputFiles())
+    tail = F.substring_index("_metadata.file_path", "/", -3)
+    in_parts = F.substring_index(tail, "/", 2).isin(list(first_parts))
+    by_blocks = in_parts | (F.col("length") > whole_file_bytes)
 
     records = _split_whole_files(landed.where(~by_blocks))
     if large := distinct_values(landed.where(by_blocks), "path"):
-        lines = spark.read.text([files.literal_path(path) for path in large], lineSep="\n")
-        records = records.unionByName(_join_lines(lines, max_record_lines))
+        texts = spark.read.text([files.literal_path(path) for path in large], lineSep="\n")
+        has_header = ~in_parts | tail.isin(list(first_parts.values()))
+        records = records.unionByName(_join_lines(texts, has_header, max_record_lines))
     landing_second = F.shiftleft(F.unix_seconds("landed_at"), _POSITION_BITS)
     return records.withColumns(
         {
@@ -90,8 +90,11 @@ def write_records(
 
     A file that has no header gets an empty one, so that its first record stays a data record.
     """
-    header = F.min_by("record_text", F.when(~is_data_record(), F.col("record_id")))
-    headers = records.groupBy(*FILE).agg(F.coalesce(header, F.lit("")).alias("record_text"))
+    # Grouping by the header's own columns reduces all data records of a file to one row early.
+    if_header = [F.when(~is_data_record(), F.col(n)).alias(n) for n in ("record_id", "record_text")]
+    header = F.translate(F.coalesce(F.min_by("record_text", "record_id"), F.lit("")), "\n", " ")
+    candidates = records.select(*FILE, *if_header).distinct()
+    headers = candidates.groupBy(*FILE).agg(header.alias("record_text"))
     in_order = [*FILE, "record_no", "record_id"]
     part = F.floor(F.greatest("record_no", F.lit(0)) / records_per_part)
     tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -106,13 +109,23 @@ def write_records(
     lines.write.mode("append").partitionBy(*FILE).text(folder, lineSep="\r\n")
 
 
+def _first_parts(uris: Sequence[str]) -> dict[str, str]:
+    """For each ``<run>/<folder>`` of several parts, the ``<run>/<folder>/<part>`` of the first."""
+    folders = defaultdict(list)
+    for *_, run, folder, part in (uri.split("/") for uri in uris):
+        if folder.startswith("file_name="):
+            folders[f"{run}/{folder}"].append(part)
+    return {path: f"{path}/{min(parts)}" for path, parts in folders.items() if len(parts) > 1}
+
+
 def _file_of(uri: Column) -> list[Column]:
     """The run and name of the landed file at a URI. Spark escapes a folder's name once more."""
     run_id, folder, name = (F.regexp_extract(uri, LANDED_PATH, group) for group in (1, 2, 3))
     misplaced = F.raise_error(F.concat(F.lit("not directly in a folder run_id=<number>: "), uri))
+    escaped = F.when(name != "", name).when(folder == _NO_NAME, "").otherwise(decode_uri(folder))
     return [
         F.coalesce(run_id.try_cast("long"), misplaced).alias("run_id"),
-        decode_uri(F.when(name != "", name).otherwise(decode_uri(folder))).alias("file_name"),
+        decode_uri(escaped).alias("file_name"),
     ]
 
 
@@ -127,7 +140,7 @@ def _split_whole_files(contents: DataFrame) -> DataFrame:
     return landed.select(*FILE, "landed_at", numbered)
 
 
-def _join_lines(texts: DataFrame, max_record_lines: int) -> DataFrame:
+def _join_lines(texts: DataFrame, has_header: Column, max_record_lines: int) -> DataFrame:
     """Put the lines of files that many tasks have read back together into records."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     lines = texts.select(
@@ -135,16 +148,16 @@ def _join_lines(texts: DataFrame, max_record_lines: int) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.monotonically_increasing_id().alias("read_order"),
-        (quotes % 2).alias("odd"),
+        has_header.alias("has_header"),
         "value",
     )
     # Only the order within a block is used, which is the same whenever the block is read again.
     in_block = Window.partitionBy("uri", "block").orderBy("read_order")
-    lines = lines.withColumns(
-        {
-            "line": F.row_number().over(in_block),
-            "parity": (F.sum("odd").over(in_block) - F.col("odd")) % 2,
-        }
+    is_header = F.col("has_header") & (F.col("block") == 0) & (F.col("line") == 1)
+    lines = (
+        lines.withColumn("line", F.row_number().over(in_block))
+        .withColumn("odd", F.when(is_header, 0).otherwise(quotes % 2))
+        .withColumn("parity", (F.sum("odd").over(in_block) - F.col("odd")) % 2)
     )
 
     starts = F.col("parity") == F.col("open_quote")

@@ -64,6 +64,7 @@ def test_a_requested_table_goes_from_metadata_alone_to_a_loaded_view(spark, stor
         "support/kind=bulk_request/list.csv": "DATASTORE_NAME,MODULE\nErp.Order,OM\n",
         "support/kind=manifest/run_id=1/offer.csv": "FILE_NAME,DOWNLOAD_REQUIRED\nlost.csv,Y\n",
         "support/kind=status/run_id=1/status.json": json.dumps({"statuses": [status]}),
+        "support/kind=script/b.sql": "INSERT INTO dm.b SELECT * FROM dm.a",
         "landing/run_id=1/file_erp_order-batch1.csv": "ORDERID,SHIPTO\n1,a\n2,b\n",
         "landing/run_id=1/file_erp_order-batch1.pecsv": "ORDERID\n2\n",
     }
@@ -83,6 +84,8 @@ def test_a_requested_table_goes_from_metadata_alone_to_a_loaded_view(spark, stor
     findings = run("audit")
     assert all(verdict in findings for verdict in ("NOT_LANDED", "NOT_LISTED", "DELIVERY_DIFFERS"))
     assert "|OM_ORDERS |2 " in run("sizes OM_CURRENT")
+    assert len(run("superseded OM_CURRENT --keep-versions 1").split()) == 1
+    assert "|DM.B      |1 " in run("waves DM")
 
     registry = store.table("control", "table_registry").read()
     second = Store(spark, str(tmp_path / "second"))

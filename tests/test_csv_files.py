@@ -96,7 +96,7 @@ def test_records_are_the_same_read_whole_or_in_blocks(
     spark, tmp_path, setting, whole_file_bytes, line_end
 ):
     setting("spark.sql.files.maxPartitionBytes", "150")
-    records = ["A,B", "", *awkward_records(25)]
+    records = ['A,"B', "", *awkward_records(25)]
     write(tmp_path / "run_id=7" / "a b+%[1].csv", "\ufeff" + line_end.join(records) + line_end)
     read = landing.read_records(spark, str(tmp_path), whole_file_bytes)
     found = rows_of(read, "record_id", "run_id", "file_name", "record_no", "record_text")
@@ -113,8 +113,9 @@ def test_an_unclosed_quote_is_handed_on_in_bounded_pieces(spark, tmp_path, setti
 
 
 def test_written_files_read_back_also_in_parts(spark, tmp_path):
-    big = ["H", "ends in\r", *awkward_records(40)]
+    big = ['"H', "ends in\r", *awkward_records(40)]
     files = {(1, "big: 100%.csv"): big, (2, "a/b.csv"): [None, "1"], (2, "_empty.csv"): ["H"]}
+    files[3, ""] = ["H", "no name"]
     landing.write_records(landed(spark, files), str(tmp_path), records_per_part=10)
     assert len(list(tmp_path.glob("run_id=1/*/part-*"))) > 1
 

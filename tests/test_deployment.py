@@ -52,6 +52,23 @@ def test_a_refused_migration_lists_the_values_and_keeps_the_table(spark, store):
     assert rows_of(table.read()) == rows_of(rows)
 
 
+def test_a_migration_does_not_round(spark, store):
+    rows = frame(spark, "a decimal(38, 18)", [(Decimal("0.5"),), (Decimal("0.0000000001"),)])
+    with pytest.raises(MigrationRefused) as refusal:
+        migrate_table(stored(store, "t", rows), StructType.fromDDL("a decimal(38, 9)"))
+    assert values_of(refusal.value.values, "value") == ["0.0000000001"]
+
+
+def test_a_table_with_too_many_columns_is_skipped_but_listed_whole(spark, store, monkeypatch):
+    monkeypatch.setattr("instep.plans.deployment.MAX_COLUMNS", 2)
+    metadata = frame(spark, SOURCE_COLUMNS_SCHEMA, [("R", "BIP", n, f"C{n}") for n in range(3)])
+    waiting = registry_of(spark, registry_row("A_BIP_001", "R", run_ddl_flag=True))
+    registry, no_catalog = stored(store, "registry", waiting), frame(spark, CATALOG_SCHEMA, [])
+    deployment = deploy_report_schemas(store, registry, metadata, no_catalog)
+    assert deployment.skipped == {"A_BIP_001": "the metadata lists more than 2 columns"}
+    assert deployment.columns.count() == 3 * len(Layer)
+
+
 def test_deployment_creates_migrates_and_skips_table_by_table(spark, store):
     old = {"columns": "ID NUMERIC, OLD STRING, RATE STRING", "key": "ID", "run_ddl_flag": True}
     before = registry_of(

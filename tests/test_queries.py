@@ -4,6 +4,7 @@ import importlib
 import math
 import statistics
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -26,9 +27,19 @@ def assert_same(result, duck, sql):
     assert bag(found) == bag(expected)
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, dataset):
+    """The selected queries, a few at a time: on small tables one alone leaves most cores idle."""
+    tests = [item for item in request.session.items if "started" in item.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(query, spark, dataset) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, dataset, duck, query, sql):
-    result = query(spark, dataset)
+def test_query_matches_its_sql(started, duck, query, sql):
+    result = started[query].result()
     assert_same(result, duck, sql)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "EvalPython"))

@@ -1,13 +1,18 @@
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from instep import Layer, Store
 from instep.operators.layers import SchemaMismatch
+from instep.plans import fetch
 from instep.runtime import collect_bounded, in_parallel, scratch_folder
+from instep.sources import files
 from tests.support import ITEMS, frame, rows_of, stored, values_of
 
 SCHEMA = "id long, part string"
@@ -151,3 +156,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(spark, "label")
+
+
+def test_tasks_run_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps([files._copy_listed, fetch._unpack_all])
+    worker = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'instep' not in sys.modules"
+    subprocess.run([sys.executable, "-c", worker], input=shipped, cwd=tmp_path, check=True)
