@@ -170,6 +170,14 @@ class DeltaWindow:
         return datetime.now(timezone.utc) if self.adhoc or self.end is None else self.end
 
 
+class SyncMode(Enum):
+    """How a table is copied downstream."""
+
+    INCREMENTAL = "merge the rows changed in the window"
+    FULL = "replace the target"
+    SNAPSHOT = "keep a whole copy per date"
+
+
 def run_id_at(start: datetime) -> int:
     """The id of a run: its start in UTC as ``yyyyMMddHHmmss00``."""
     return int(f"{start.astimezone(timezone.utc):%Y%m%d%H%M%S}00")

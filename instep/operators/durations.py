@@ -1,4 +1,4 @@
-"""How long an extract should take, learned from the source's past status records."""
+"""What the source's status records say about its extracts, and how long one should take."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.flags import SUCCESS
+from instep.functions.flags import SUCCESS, is_true
 from instep.functions.times import parse_iso_time
 from instep.runtime import materialize
 
@@ -36,6 +36,23 @@ def measured_extracts(statuses: DataFrame) -> DataFrame:
     return statuses.withColumn("ran_at", parse_iso_time(F.col("run_date"))).where(usable)
 
 
+def extract_summary(statuses: DataFrame) -> DataFrame:
+    """Per datastore: how often its extract ran and failed, and what the successful ones moved."""
+    succeeded = is_true(F.col("status") == SUCCESS)
+
+    def total(figure: str) -> Column:
+        return F.coalesce(F.sum(F.when(succeeded, F.col(figure))), F.lit(0))
+
+    return statuses.groupBy(F.col("name").alias("datastore_name")).agg(
+        F.count("*").alias("extracts"),
+        F.count_if(~succeeded).alias("unsuccessful"),
+        total("row_count").alias("reported_rows"),
+        total("files_size").alias("reported_bytes"),
+        total("total_duration_in_sec").alias("total_seconds"),
+        F.max(F.when(succeeded, F.col("run_id"))).alias("last_good_run_id"),
+    )
+
+
 def _features() -> dict[str, Column]:
     return {
         f"_{figure}_{at}": F.log1p(F.col(figure) / knee)

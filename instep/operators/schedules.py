@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from instep.functions.flags import is_true
 from instep.functions.times import lookback_date, parse_run_time, run_time_text
+from instep.model import SyncMode
 from instep.operators.merge import update_where
 from instep.operators.runs import latest_run
 
@@ -56,6 +57,30 @@ def stamp_schedules(
     return update_where(marked, F.col("was_stamped"), stamps).drop("batch_run_id")
 
 
+def due_sync_tasks(control: DataFrame) -> DataFrame:
+    """The downstream copies that are not skipped, with their flags resolved to a mode and window.
+
+    ``task_no`` is a task's place in its batch's list. A null bound is open, and a null
+    ``column_list`` stands for all columns.
+    """
+    listed = control.select("batch_name", F.posexplode("sync_tasks").alias("at", "task"))
+    tasks = listed.select("batch_name", (F.col("at") + 1).alias("task_no"), "task.*")
+    mode = (
+        F.when(F.col("snapshot_flag") == "Y", SyncMode.SNAPSHOT.name)
+        .when(F.col("full_load_flag") == "Y", SyncMode.FULL.name)
+        .otherwise(SyncMode.INCREMENTAL.name)
+    )
+    forced_start = F.when(F.col("force_custom_flag") == "Y", F.col("custom_extract_dt"))
+    return tasks.where(F.col("skip_task") == "N").select(
+        *("batch_name", "task_no", "task_name", "source_table"),
+        mode.alias("mode"),
+        forced_start.otherwise(F.col("previous_extract_dt")).alias("window_from"),
+        F.col("current_extract_dt").alias("window_to"),
+        "custom_filter",
+        F.lower(F.regexp_replace("column_list", r"\s", "")).alias("column_list"),
+    )
+
+
 def update_entries(
     control: DataFrame,
     batch_name: str,

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
-from instep.model import RUN_ID, UPDATE_TIME, DeltaWindow, Layer, TableSpec
+from instep.model import RUN_ID, UPDATE_TIME, DeltaWindow, Layer, SyncMode, TableSpec
 from instep.operators.warehouse import WRITTEN_BY_RUN, WarehouseMapping
-from instep.plans.downstream import SyncMode, SyncTask, sync_downstream
+from instep.plans.downstream import SyncTask, sync_downstream
 from instep.plans.table_load import TableLoad
 from instep.plans.warehouse import write_warehouse
 from instep.sources.extracts import Deliveries

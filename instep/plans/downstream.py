@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
-from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from instep.functions.flags import FAILED, LOGGED_IN_PROGRESS, LOGGED_SUCCESS
 from instep.functions.names import quoted
-from instep.model import DeltaWindow
+from instep.model import DeltaWindow, SyncMode
 from instep.operators.merge import upsert
-from instep.operators.schedules import update_entries
+from instep.operators.schedules import due_sync_tasks, update_entries
 from instep.operators.warehouse import INTEGRATION_ID, SOURCE_ID, UPDATED_AT
 from instep.operators.windows import filter_custom, filter_delta
 from instep.plans.transforms import StepStatus, run_step
@@ -27,12 +26,6 @@ from instep.sources.table import Table
 SNAPSHOT_DATE = "snapshot_date"
 
 
-class SyncMode(Enum):
-    INCREMENTAL = "merge the rows changed in the window"
-    FULL = "replace the target"
-    SNAPSHOT = "keep a whole copy per date"
-
-
 @dataclass(frozen=True)
 class SyncTask:
     """One copy. ``condition`` is SQL, and ``columns`` are those to send besides the keys."""
@@ -124,13 +117,8 @@ def run_sync_batch(
     else up to its listed current extract date. Only tasks that succeed have their dates advanced,
     so the next run of a failed one covers the gap.
     """
-    listed = (
-        control.read()
-        .where(F.col("batch_name") == batch_name)
-        .select(F.posexplode("sync_tasks").alias("at", "task"))
-        .select((F.col("at") + 1).alias("task_no"), "task.*")
-        .where((F.col("skip_task") == "N") & F.col("source_table").isin(list(sources)))
-    )
+    due = due_sync_tasks(control.read().where(F.col("batch_name") == batch_name))
+    listed = due.where(F.col("source_table").isin(list(sources)))
     ledger = downstream.ledger(batch_name)
 
     def run(entry: Row) -> SyncResult:
@@ -160,18 +148,12 @@ def run_sync_batch(
 
 
 def _task_of(entry: Row) -> SyncTask:
-    if entry.snapshot_flag == "Y":
-        mode = SyncMode.SNAPSHOT
-    else:
-        mode = SyncMode.FULL if entry.full_load_flag == "Y" else SyncMode.INCREMENTAL
-    listed = entry.column_list
-    columns = None if listed is None else frozenset("".join(listed.split()).split(","))
+    columns = None if entry.column_list is None else frozenset(entry.column_list.split(","))
     # Task names may repeat within a list, so the position tells the targets apart.
     target_name = f"{entry.task_name or entry.source_table}_{entry.task_no}"
-    return SyncTask(target_name, mode, entry.custom_filter, columns)
+    return SyncTask(target_name, SyncMode[entry.mode], entry.custom_filter, columns)
 
 
 def _window_of(entry: Row, run_id: int, until: datetime | None) -> DeltaWindow:
-    start = entry.custom_extract_dt if entry.force_custom_flag == "Y" else entry.previous_extract_dt
-    bounds = (start, until or entry.current_extract_dt)
+    bounds = (entry.window_from, until or entry.window_to)
     return DeltaWindow(run_id, *(time and time.astimezone(timezone.utc) for time in bounds))

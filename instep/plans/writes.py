@@ -13,10 +13,13 @@ from instep.operators.layers import stamp_audit
 from instep.operators.merge import KeySet, changed_rows, merge_update, upsert_current
 from instep.operators.migration import schema_changes
 from instep.runtime import materialize
+from instep.sources import files
 from instep.sources.table import Change, Table
 
 # The key values that a merge may broadcast: this many keys of one column, half as many of two.
 MAX_BROADCAST_KEY_VALUES = 5_000_000
+# A source of this size fills enough files to be worth a further shuffle that puts them in order.
+BULK_LOAD_BYTES = 2 << 30
 
 # The property of a derived table that names the version of its source which it reflects.
 SOURCE_VERSION = "source_version"
@@ -42,19 +45,25 @@ def merge_into(
 
     In a large table a scan of the key columns finds the files that hold a source key, and only
     those are rewritten. If the keys can be broadcast, only the matching rows in them are shuffled.
-    If not, all their rows go through ``combine`` and are then regrouped by partition, because
-    every task would otherwise write a sliver of every partition.
+
+    A result that fills many files is stored in key order. Changes come in neighbouring keys, such
+    as the lines of recent journals, so later merges then touch a few files instead of nearly all.
     """
+    order = [quoted(name) for name in (*table.version().partition_by, *keys)]
+
+    def combine_in_order(rows: DataFrame) -> DataFrame:
+        return combine(rows).repartitionByRange(*order).sortWithinPartitions(*order)
+
+    combined = combine_in_order if files.reads_more_than(source, BULK_LOAD_BYTES) else combine
     if table.is_small():
-        table.rewrite(combine, **properties)
+        table.rewrite(combined, **properties)
         return
     changed = KeySet(source, keys, broadcast_up_to=MAX_BROADCAST_KEY_VALUES // len(keys))
 
     def merged(rows: DataFrame) -> DataFrame:
-        if changed.is_broadcast:
-            return changed.others(rows).unionByName(combine(changed.matching(rows)))
-        partition_by = table.version().partition_by
-        return combine(rows).hint("rebalance", *partition_by) if partition_by else combine(rows)
+        if not changed.is_broadcast:
+            return combine_in_order(rows)
+        return changed.others(rows).unionByName(combined(changed.matching(rows)))
 
     table.rewrite(merged, affected=changed.matching, **properties)
 

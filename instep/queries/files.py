@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.model import Layer
-from instep.operators import reconciliation, records, routing
-from instep.operators.durations import DurationModel, measured_extracts
+from instep.operators import durations, reconciliation, records, routing
 from instep.operators.ranking import sorted_listing
 from instep.operators.registry import table_specs
 from instep.plans import audit
@@ -136,11 +135,16 @@ def table_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return sorted_listing(named, [F.desc("row_count"), F.asc("table_id")], len(tables), "size_rank")
 
 
+def extract_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per datastore: the extracts, failures, rows, bytes and seconds that the source reported."""
+    return durations.extract_summary(flatten_status_json(documents_of(spark, folder, "status")))
+
+
 def extract_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn extract durations from February's status records and predict the later ones."""
     statuses = flatten_status_json(documents_of(spark, folder, "status"))
-    extracts = materialize(measured_extracts(statuses), "extracts")
+    extracts = materialize(durations.measured_extracts(statuses), "extracts")
     past = F.col("ran_at") < F.lit(TRAINING_ENDS)
-    predicted = DurationModel.fit(extracts.where(past)).predict(extracts.where(~past))
+    predicted = durations.DurationModel.fit(extracts.where(past)).predict(extracts.where(~past))
     actual = F.col("total_duration_in_sec").alias("actual_seconds")
     return predicted.select("file_path", "entry_no", actual, "predicted_seconds")

@@ -111,6 +111,19 @@ FROM (SELECT run_id, file_name, list_sort(list(record_no || ':' || record_text))
 QUALIFY run_id > first_run_id
 """
 
+EXTRACT_SUMMARY = f"""
+WITH {STATUS_ENTRIES}
+SELECT entry ->> 'name' AS datastore_name, count(*) AS extracts,
+       count(*) FILTER (NOT good) AS unsuccessful,
+       coalesce(sum((entry ->> 'rowCount')::BIGINT) FILTER (good), 0)::BIGINT AS reported_rows,
+       coalesce(sum((entry ->> 'filesSize')::BIGINT) FILTER (good), 0)::BIGINT AS reported_bytes,
+       coalesce(sum((entry ->> 'totalDurationInSec')::BIGINT) FILTER (good), 0)::BIGINT
+           AS total_seconds,
+       max(run_id) FILTER (good) AS last_good_run_id
+FROM (SELECT *, (entry ->> 'status') IS NOT DISTINCT FROM 'SUCCESS' AS good FROM entries)
+GROUP BY ALL
+"""
+
 EXTRACT_ROW_RECONCILIATION = f"""
 WITH {FILES}, {STATUS_ENTRIES},
 reported AS (

@@ -60,6 +60,11 @@ def extract_start_points(spark: SparkSession, folder: str) -> DataFrame:
     return schedules.extract_start_points(control, log)
 
 
+def due_sync_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """What each batch's next downstream sync will copy: mode, window, filter and columns."""
+    return schedules.due_sync_tasks(read_input(spark, folder, "batch_control"))
+
+
 def stamp_active_schedules(spark: SparkSession, folder: str) -> DataFrame:
     """Put each batch's latest run id on its active schedules, in a stored schedule table."""
     log, control = _log_and_control(spark, folder)

@@ -126,6 +126,19 @@ FROM batch_control FULL JOIN (SELECT DISTINCT batch_name FROM run_log) USING (ba
 LEFT JOIN chosen USING (batch_name)
 """
 
+DUE_SYNC_TASKS = r"""
+SELECT batch_name, task_no, task_name, source_table,
+       CASE 'Y' WHEN snapshot_flag THEN 'SNAPSHOT' WHEN full_load_flag THEN 'FULL'
+                ELSE 'INCREMENTAL' END AS mode,
+       if(force_custom_flag = 'Y', custom_extract_dt, previous_extract_dt) AS window_from,
+       current_extract_dt AS window_to, custom_filter,
+       lower(regexp_replace(column_list, '\s', '', 'g')) AS column_list
+FROM (SELECT batch_name, generate_subscripts(sync_tasks, 1)::INT AS task_no,
+             unnest(sync_tasks, recursive := true)
+      FROM batch_control)
+WHERE skip_task = 'N'
+"""
+
 STAMP_ACTIVE_SCHEDULES = f"""
 WITH {_LATEST_RUNS}, {_SCHEDULES}
 SELECT batch_name, schedule_no, schedule_id, is_active, last_run_time,

@@ -36,6 +36,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # INT96 timestamps carry no statistics, so delta windows could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A merge rewrites whole files, so none should grow with the size of a shuffle partition.
+    "spark.sql.files.maxRecordsPerFile": "5000000",
     # Every table compiles its own code, so a module load overflows the default of 100 entries.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

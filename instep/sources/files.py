@@ -7,7 +7,9 @@ import re
 import shutil
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import BinaryIO
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -62,6 +64,12 @@ def bytes_and_files(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getLength(), summary.getFileCount()
 
 
+def reads_more_than(rows: DataFrame, limit_bytes: int) -> bool:
+    """Whether the files behind a DataFrame exceed a size. Weighing stops as soon as they do."""
+    sizes = (bytes_and_files(rows.sparkSession, unquote(uri))[0] for uri in rows.inputFiles())
+    return any(total > limit_bytes for total in accumulate(sizes))
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     system, resolved = _resolve(spark, path)
     stream = system.open(resolved)

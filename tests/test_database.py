@@ -7,7 +7,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from instep import DeltaWindow
-from instep.plans.downstream import SyncMode, SyncTask, sync_downstream
+from instep.model import SyncMode
+from instep.plans.downstream import SyncTask, sync_downstream
 from instep.sources.database import Database
 from tests.support import at, frame, rows_of, values_of
 

@@ -1,5 +1,6 @@
 """The properties of physical plans on which behaviour at large scale depends."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from instep import DeltaWindow, Layer
@@ -20,6 +21,7 @@ from tests.support import (
     physical_plan,
     registry_of,
     registry_row,
+    rows_of,
     stored,
 )
 
@@ -42,6 +44,24 @@ def test_few_changed_keys_leave_the_table_unshuffled_and_many_are_not_broadcast(
     assert "Broadcast" not in physical_plan(changed.matching(table))
 
 
+@pytest.mark.parametrize(("bulk_load_bytes", "files_rewritten"), [(0, 1), (1 << 30, 8)])
+def test_after_a_bulk_load_neighbouring_keys_share_a_file(
+    spark, store, setting, large_tables, monkeypatch, bulk_load_bytes, files_rewritten
+):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr("instep.plans.writes.BULK_LOAD_BYTES", bulk_load_bytes)
+    table = store.layer(ITEMS, Layer.CURRENT)
+    bulk = item_changes(spark, *((1, key, "a", 1) for key in range(2000)))
+    merge_current(table, stored(store, "stage", bulk).read(), ITEMS)
+    before = set(table.read().inputFiles())
+
+    recent = item_changes(spark, *((2, key, "b", 1) for key in range(1950, 2010)))
+    merge_current(table, recent, ITEMS)
+    assert len(before) == 8
+    assert len(before - set(table.read().inputFiles())) == files_rewritten
+    assert rows_of(table.read().groupBy("value").count()) == [("a", 1950), ("b", 60)]
+
+
 def test_a_hot_group_is_split_when_its_lookup_is_too_large_to_broadcast(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
