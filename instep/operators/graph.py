@@ -27,6 +27,31 @@ MAX_STRIDE_OVERHEAD = 4
 _ENDLESS = 1 << 40
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that edges of either direction join to a lower one, with the lowest as ``root``.
+
+    A node's lowest neighbour is its parent. In each pass a node moves up to its parent's parent and
+    hands its other edges to its parent, until only stars are left. No task gathers a hub's edges.
+    """
+    ends = F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root")
+    links = materialize(edges.where(F.col("src") != F.col("dst")).select(*ends), "components")
+    while True:
+        parents = links.groupBy("node").agg(F.min("root").alias("parent"))
+        upper = F.coalesce("grandparent", "root")
+        lower = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
+        moved = (F.col("root") != F.col("parent")) | F.col("grandparent").isNotNull()
+        passed = (
+            links.join(parents, "node")
+            .join(parents.toDF("root", "grandparent"), "root", "left")
+            .groupBy(F.greatest(lower, upper).alias("node"), F.least(lower, upper).alias("root"))
+            .agg(F.max(moved).alias("moved"))
+        )
+        passed = materialize(passed, "components")
+        links = passed.where(F.col("node") != F.col("root")).drop("moved")
+        if passed.where("moved").isEmpty():
+            return links
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes that a path joins, with the fewest steps as ``distance``.
 

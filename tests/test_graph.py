@@ -95,3 +95,11 @@ def test_scripts_write_the_first_table_after_each_into(spark):
     [(_, writes, reads)] = rows_of(lineage.script_tables(documents(spark, {"s": script}), ["dm"]))
     assert writes == ["DM.OUT_1", "DM.OUT2"]
     assert reads == ["DM.IN_COMMENT", "DM.IN1", "DM.OUT_1"]
+
+
+def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(spark):
+    chain = [number * 37 % 101 for number in range(101)]
+    pairs = [*zip(chain, chain[1:]), *((300, n) for n in range(200, 250)), (401, 402), (402, 401)]
+    edges = frame(spark, "src long, dst long", [*pairs, (500, 500), (None, 7)])
+    expected = [*((n, 0) for n in range(1, 101)), *((n, 200) for n in (*range(201, 250), 300))]
+    assert rows_of(graph.connected_components(edges)) == [*expected, (402, 401)]
