@@ -4,14 +4,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from instep.llm import mixing, neighbours
+from instep.llm.context_mixing import fit_context_mixing, score_texts
 from instep.llm.decontamination import find_contamination
+from instep.llm.language import fit_language_model, identify_language
+from instep.llm.near_duplicates import group_near_duplicates
+from instep.llm.repeats import find_repeats, remaining_bytes
 from instep.llm.tokens import count_prefix_tokens
+from instep.llm.toxicity import fit_toxicity, score_toxicity
+from instep.llm.unigrams import fit_unigrams, score_unigrams
 
+TOXIC_FROM = 0.7
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+SOURCE_WEIGHTS = (5, 2, 1)
+QUERY_EVERY = 100
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +32,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.repartition(cores) if idle else rows
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that a model does not learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, with the labelled examples that say so."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out(3, 1))))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(3, 1), "score", predicted, "evidence")
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a model's context."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -30,7 +53,69 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources by weight takes from each document."""
+    sized = mixing.measure(read_table(spark, folder, "documents"))
+    targets = mixing.source_targets(sized, mixing.repeating_weights(sized, SOURCE_WEIGHTS))
+    taken = mixing.draw_mix(sized, targets).groupBy("key")
+    taken = taken.agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
+    )
+    targets = targets.withColumnRenamed("source", "name")
+    return (
+        sized.join(targets, F.col("source").eqNullSafe(F.col("name")))
+        .join(taken, "key", "left")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("key.doc_id", "size", "source_size", "target", "taken", "source", "shards")
+        .fillna(0, "taken")
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier documents, and a digest of what does not."""
+    found = find_repeats(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    nothing = F.lit(0).cast("long")
+    removed = F.aggregate("repeats", nothing, lambda total, span: total + span.end - span.start)
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), nothing).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(remaining_bytes(), 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark passage, and if so which, where and how closely."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).select("doc_id", "contaminated", "matches")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all other vectors, for every hundredth vector."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return group_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeliest language, and how likely that is."""
+    docs = read_table(spark, folder, "documents")
+    identified = identify_language(docs, fit_language_model(docs.where(~held_out(3, 1))))
+    return identified.select("doc_id", held_out(3, 1), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability by context mixing, and by word counts as a baseline."""
+    docs = read_table(spark, folder, "documents").select("doc_id", held_out(7, 2), "text")
+    training = docs.where(~F.col("held_out"))
+    unigrams = fit_unigrams(training)
+    scored = score_unigrams(score_texts(docs, fit_context_mixing(training)), unigrams)
+    train_tokens = F.lit(unigrams.tokens).cast("long").alias("train_tokens")
+    counts = "n_tokens", "n_known", train_tokens
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
