@@ -4,7 +4,8 @@ A text is its words, with A to Z in lower case, joined by spaces and ended by a
 is predicted from the bits before it in its byte together with the last 1, 2, ... bytes:
 
 1. Each of these contexts has counts of zeros and ones in a hash table, which give its log odds.
-2. A mixer adds them up, with weights that a gate picks by how often the longest contexts were seen.
+2. A mixer adds them up, with weights that a gate picks by how often the longest contexts were seen
+   and by how many contexts have only ever had one of the two bits.
 3. An adaptive map, one for each beginning of a byte, refines the sum.
 
 Mixer and map learn online: they predict, and are then corrected. A gram, which is a byte with its
@@ -44,6 +45,8 @@ _LEAST_UPDATES = 48
 _LEARNING_RATE = 0.08
 _PRIOR_COUNT = 0.3
 _CONFIDENCE_LEVELS = 6
+# The last set of weights is added to all the others, so that rare gates share what is learned.
+_GATES = (LONGEST_CONTEXT + 1) * _CONFIDENCE_LEVELS**2 + 1
 _KNOTS, _MAX_LOGIT = 25, 11.99
 _PART_CELLS = 1 << 15
 
@@ -69,7 +72,7 @@ def fit_context_mixing(docs: DataFrame, table_bits: int = 23) -> MixingModel:
     of the input into tasks gives slightly different weights.
     """
     texts = docs.select(clean_text())
-    weights = np.full((LONGEST_CONTEXT, _CONFIDENCE_LEVELS**2), 1 / LONGEST_CONTEXT, np.float32)
+    weights = np.full((LONGEST_CONTEXT, _GATES), 0.5 / LONGEST_CONTEXT, np.float32)
     start = MixingModel(_count_bits(texts, 1 << table_bits), weights, np.zeros(256 * _KNOTS, np.float32))
     shared = share(docs.sparkSession, start)
 
@@ -192,16 +195,20 @@ class _Prediction:
     """The log odds, ``logits``, that the model gives the eight bits of each of some sorted grams."""
 
     def __init__(self, model: MixingModel, grams: np.ndarray, left_out: int = 0) -> None:
-        self.inputs, levels = [], []
-        for firsts, cells in _cells(grams, len(model.counts)):
+        self.inputs, gates = [], 0
+        for length, (firsts, cells) in enumerate(_cells(grams, len(model.counts)), 1):
             same, other = np.maximum(model.counts[cells] - left_out, 0), model.counts[cells ^ 1]
             odds = np.log((same + _PRIOR_COUNT) / (other + _PRIOR_COUNT))
-            level = np.minimum(np.frexp(same + other)[1] + 1 >> 1, _CONFIDENCE_LEVELS - 1)
             runs = np.diff(firsts, append=len(grams))
             self.inputs.append(np.repeat(odds, runs, axis=0).ravel())
-            levels.append(np.repeat(level, runs, axis=0).ravel())
-        self.gates = (levels[-1] * _CONFIDENCE_LEVELS + levels[-2]).astype(np.int64)
-        self.mixed = sum(w[self.gates] * odds for w, odds in zip(model.weights, self.inputs))
+            gate = ((same == 0) != (other == 0)) * np.int32(_CONFIDENCE_LEVELS**2)
+            if (shorter_by := LONGEST_CONTEXT - length) < 2:
+                level = np.minimum(np.frexp(same + other)[1] + 1 >> 1, _CONFIDENCE_LEVELS - 1)
+                gate += level * _CONFIDENCE_LEVELS**shorter_by
+            gates += np.repeat(gate, runs, axis=0).ravel()
+        self.gates = gates.astype(np.int64)
+        weights = model.weights + model.weights[:, -1:]
+        self.mixed = sum(row[self.gates] * odds for row, odds in zip(weights, self.inputs))
 
         # The map works on the odds of a one, since it must not know which bit occurred.
         byte = (grams >> np.uint64(8 * LONGEST_CONTEXT)).view(np.int64)
@@ -218,12 +225,16 @@ class _Prediction:
 
 
 class _Learner:
-    """Online gradient descent on the cost of coding, with a falling rate for each parameter."""
+    """Online gradient descent on the cost of coding.
+
+    Each parameter's step is scaled by its recent gradients. Earlier ones fade, more slowly as time
+    goes on, or the large errors of the first few updates would hold back all later learning.
+    """
 
     def __init__(self, start: MixingModel) -> None:
         self.parameters = np.append(start.weights, start.refinement)
         self._model = _with_parameters(start, self.parameters)
-        self._squares = np.ones(len(self.parameters))
+        self._squares, self._updates = np.zeros(len(self.parameters)), 0
 
     def learn(self, grams: np.ndarray, times: np.ndarray) -> None:
         updates = min(len(grams), max(_LEAST_UPDATES, len(grams) // _GRAMS_AT_ONCE))
@@ -231,13 +242,15 @@ class _Learner:
             self._update(grams[first::updates], np.repeat(times[first::updates], 8))
 
     def _update(self, grams: np.ndarray, times: np.ndarray) -> None:
-        _, weights, refinement = self._model
+        refinement = self._model.refinement
         made = _Prediction(self._model, grams, left_out=1)
         missed = times * (1 - np.tanh(made.mixed / 2)) / 2
-        slopes = [np.bincount(made.gates, missed * odds, weights.shape[1]) for odds in made.inputs]
+        slopes = [np.bincount(made.gates, missed * odds, _GATES - 1) for odds in made.inputs]
+        slopes = [np.append(by_gate, by_gate.sum()) for by_gate in slopes]
         missed = times * made.signs * (1 - np.tanh(made.logits / 2)) / 2
         upper = np.bincount(made.knots, missed * made.beyond, len(refinement))
         slopes.append(np.bincount(made.knots, missed, len(refinement)) - upper + np.roll(upper, 1))
         gradient = np.concatenate(slopes)
-        self._squares += gradient**2
-        self.parameters += _LEARNING_RATE * gradient / np.sqrt(self._squares)
+        self._updates += 1
+        self._squares = self._squares * (1 - 1 / self._updates) ** 2 + gradient**2
+        self.parameters += _LEARNING_RATE * gradient / np.sqrt(self._squares + 1)

@@ -91,7 +91,7 @@ def source_targets(
 def draw_mix(sized: DataFrame, targets: DataFrame, sharding: Sharding = Sharding()) -> DataFrame:
     """A row for each time that the mix takes a document: ``key``, ``epoch``, ``words``, ``shard``.
 
-    A source gives its target, rounded to a word, so its last document may not be ``whole``. Repeated
+    A source gives its target, rounded half up, so its last document may not be ``whole``. Repeated
     rows can leave it short by fewer words than there are copies. Reruns agree.
     """
     total = targets.agg(F.sum("target")).first()[0] or 0

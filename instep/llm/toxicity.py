@@ -36,8 +36,11 @@ from instep.runtime import materialize
 STEM_LENGTHS = (3, 4, 5)
 # The weight of the term that all words count towards, in place of its IDF.
 _ANY_WORD_WEIGHT = 0.3
-# A term's share of toxic examples must be high even when lowered by so many standard errors.
+# A term's share of toxic uses must be high even when lowered by so many standard errors.
 _STANDARD_ERRORS = 3.0
+# One example counts for so many uses of a term at most, and a term needs so many toxic examples.
+_MOST_USES = 3
+_LEAST_EXAMPLES = 3
 # Added to each distance, so that an identical example has a finite vote.
 _NEAREST_DISTANCE = 0.05
 _COPY_HASHES = 4
@@ -207,7 +210,7 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFr
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """The sorted hashes of the terms whose examples are far more often toxic than others.
+    """The sorted hashes of the terms whose uses are far more often toxic than examples are.
 
     The lower end of the Wilson interval of their toxic share must reach the square root of the
     share among all examples, which is halfway to certainty on a logarithmic scale.
@@ -219,18 +222,21 @@ def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
             docs, hashes = map(np.concatenate, zip(*_term_hashes(fold, chunk["text"])))
             terms, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
             held = SparseRows.counted(docs * len(terms) + numbers, len(chunk), len(terms))
-            toxic = np.bincount(held.terms, np.repeat(chunk["toxic"].to_numpy(), held.lengths()))
-            sizes = np.bincount(held.terms)
-            yield pa.record_batch({"term": terms, "size": sizes, "toxic": toxic.astype(np.int64)})
+            toxic = np.repeat(chunk["toxic"].to_numpy(), held.lengths())
+            uses = np.minimum(held.weights, _MOST_USES)
+            sums = [np.bincount(held.terms, weights) for weights in (uses, uses * toxic, toxic)]
+            sums = [column.astype(np.int64) for column in sums]
+            yield pa.record_batch([terms, *sums], names=["term", "size", "toxic", "examples"])
 
     overall = examples.agg(F.avg("toxic")).first()[0] or 0.0
     size, toxic, z = F.sum("size"), F.sum("toxic"), _STANDARD_ERRORS
     margin = z * F.sqrt(toxic * (size - toxic) / size + z * z / 4)
+    lower_end = (toxic + z * z / 2 - margin) / (size + z * z)
     telling = (
         examples.select("toxic", clean_text())
-        .mapInArrow(holders, "term long, size long, toxic long")
+        .mapInArrow(holders, "term long, size long, toxic long, examples long")
         .groupBy("term")
-        .agg(((toxic + z * z / 2 - margin) / (size + z * z)).alias("share"))
+        .agg(F.when(F.sum("examples") >= _LEAST_EXAMPLES, lower_end).alias("share"))
         .where(F.col("share") > max(overall**0.5, 1e-9))
         .orderBy(F.desc("share"), "term")
         .limit(limit)
