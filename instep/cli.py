@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -21,18 +22,21 @@ from instep.model import DATA, KEYS, DeltaWindow, Layer, run_id_at
 from instep.operators.catalogs import of_environment
 from instep.operators.lineage import load_order
 from instep.operators.reconciliation import extract_row_counts, manifest_check
+from instep.operators.registry import table_specs
 from instep.operators.runs import run_ledger, task_ledger
 from instep.plans import audit
+from instep.plans.batches import Batches, stamp_schedules
 from instep.plans.deletes import reconcile_tables
 from instep.plans.deployment import deploy_bulk_schemas, deploy_report_schemas
 from instep.plans.downstream import run_sync_batch
 from instep.plans.fetch import fetch_extracts
-from instep.plans.intake import Intake
+from instep.plans.intake import Intake, Records
 from instep.plans.marts import Mart
-from instep.plans.module_load import ModuleLoad, Outcome, replay_archive
+from instep.plans.module_load import Outcome, refresh_and_load, replay_archive
 from instep.plans.module_warehouse import WAREHOUSE_DATASET, feed_warehouse_tables
 from instep.plans.onboarding import register_tables
-from instep.plans.transforms import StepStatus, next_window, raise_first_failure, run_transform
+from instep.plans.publishing import publish_tables
+from instep.plans.transforms import StepStatus, raise_first_failure
 from instep.runtime import build_session
 from instep.sources.database import Database
 from instep.sources.documents import flatten_status_json, read_header_names, read_support_files
@@ -47,6 +51,7 @@ CONTROL_TABLES = (
     "data_dictionary",
     "catalog_columns",
     "support_files",
+    "run_log",
 )
 SHOWN_ROWS = 200
 
@@ -78,7 +83,7 @@ def _chosen(options: argparse.Namespace) -> dict[str, list[str]]:
     return {"modules": options.module, "table_ids": options.table}
 
 
-def _new_records(store: Store, options: argparse.Namespace, file_kind: str) -> DataFrame:
+def _new_records(store: Store, options: argparse.Namespace, file_kind: str) -> Records:
     folders = [f"{options.landing}/run_id={run_id}" for run_id in options.run] or options.landing
     return Intake(store).new_records(folders, _registry(store), file_kind, **_chosen(options))
 
@@ -88,8 +93,12 @@ def _utc_time(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-def _show(rows: DataFrame, *order_by) -> None:
-    rows.orderBy(*order_by).show(SHOWN_ROWS, truncate=False)
+def _show(store: Store, name: str, rows: DataFrame, *order_by) -> None:
+    """Store a result in full as the table ``reports.<name>``, and print its first rows."""
+    report = store.table("reports", name)
+    report.replace(rows)
+    report.read().orderBy(*order_by).show(SHOWN_ROWS, truncate=False)
+    print(f"All {report.read().count()} rows are in {report.path}/{report.version().paths[0]}")
 
 
 def _report_outcomes(outcomes: Mapping[str, Outcome]) -> None:
@@ -122,8 +131,9 @@ def register(store: Store, options: argparse.Namespace) -> None:
         _control(store, "data_dictionary").read(),
         _control(store, "source_columns").read(),
     )
-    _show(registration.outcomes, "file_path")
-    _show(registration.clashes, "file_path")
+    registration.report_to(store)
+    _show(store, "request_outcomes", registration.outcomes, "file_path")
+    _show(store, "name_clashes", registration.clashes, "file_path")
 
 
 def deploy(store: Store, options: argparse.Namespace) -> None:
@@ -142,14 +152,19 @@ def fetch(store: Store, options: argparse.Namespace) -> None:
     """Download, decrypt and unpack the active schedules' new packages."""
     control, key = _control(store, "batch_control").read(), options.key_file.read_bytes()
     log = fetch_extracts(store, control, options.remote, options.landing, key)
-    _show(log.read().groupBy("run_id", "outcome").count(), F.desc("run_id"), "outcome")
+    counts = log.read().groupBy("run_id", "outcome").count()
+    _show(store, "fetched_files", counts, F.desc("run_id"), "outcome")
 
 
 def load(store: Store, options: argparse.Namespace) -> None:
-    """Load new data files into history and current tables."""
+    """Refresh the schemas that await it, and load new data files into history and current."""
+    if options.batch:
+        stamp_schedules(store, options.batch, options.now)
     layers = [Layer.CURRENT] if options.no_history else [Layer.HISTORY, Layer.CURRENT]
-    job = ModuleLoad(store, _registry(store), layers=layers)
-    _report_outcomes(job.run(_new_records(store, options, DATA), **_chosen(options)))
+    registry, records = _control(store, "table_registry"), _new_records(store, options, DATA)
+    refresh = partial(deploy, store, options)
+    outcomes = refresh_and_load(store, registry, refresh, records, layers, **_chosen(options))
+    _report_outcomes(outcomes)
 
 
 def deletes(store: Store, options: argparse.Namespace) -> None:
@@ -160,7 +175,9 @@ def deletes(store: Store, options: argparse.Namespace) -> None:
 
 
 def stream(store: Store, options: argparse.Namespace) -> None:
-    """Load data files and apply key files as they land."""
+    """Refresh the schemas that await it, then load data and apply key files as they land."""
+    if table_specs(_registry(store), pending=True):
+        deploy(store, options)
     layers = [Layer.HISTORY, Layer.CURRENT]
     ingest_new_files(
         store, _registry(store), options.landing, layers, options.interval, flag_deletes=True
@@ -170,7 +187,15 @@ def stream(store: Store, options: argparse.Namespace) -> None:
 def replay(store: Store, options: argparse.Namespace) -> None:
     """Rebuild this store's tables from another store's archive."""
     archive = Intake(Store(store.spark, options.source)).archived_records()
-    _show(replay_archive(archive, _registry(store), store), "table_id")
+    _show(store, "replayed_tables", replay_archive(archive, _registry(store), store), "table_id")
+
+
+def publish(store: Store, options: argparse.Namespace) -> None:
+    """Put history, current tables and their views in Spark's catalog, for others to query."""
+    metadata = (_control(store, name).read() for name in ("source_columns", "data_dictionary"))
+    tables = publish_tables(store, _registry(store), *metadata, options.prefix, **_chosen(options))
+    for published in tables:
+        print(f"{published.spec.table_id}: {published.name}")
 
 
 def warehouse(store: Store, options: argparse.Namespace) -> None:
@@ -179,18 +204,23 @@ def warehouse(store: Store, options: argparse.Namespace) -> None:
 
 
 def transform(store: Store, options: argparse.Namespace) -> None:
-    """Run SQL files in order for the batch's next window, each into the table of its name."""
+    """Run SQL files in order for the batch's pending requests and then for its next window."""
     store.attach_views()
-    mart, ledger = Mart(store, WAREHOUSE_DATASET), store.ledger(options.batch)
+    mart = Mart(store, WAREHOUSE_DATASET)
     steps = {}
     for file, keys in options.step:
         name = Path(file).stem
         steps[name] = mart.sql_step(name, Path(file).read_text(), keys.split(","))
+    batches = Batches(store, {options.batch: steps})
     if options.replay:
         window = DeltaWindow(run_id_at(options.now), *options.replay, adhoc=True)
-    else:
-        window = next_window(ledger, options.now, options.lag_minutes)
-    _report_steps(run_transform(ledger, steps, [window]))
+        _report_steps(batches.replay(options.batch, window).statuses)
+        return
+    while True:
+        done = batches.run(options.batch, datetime.now(timezone.utc))
+        _report_steps(done.statuses)
+        if not done.window.adhoc:
+            return
 
 
 def sync(store: Store, options: argparse.Namespace) -> None:
@@ -211,13 +241,14 @@ def check_deliveries(store: Store, options: argparse.Namespace) -> None:
     audit.load_extract_status(store, statuses)
     files = manifest_check(manifests.read(), received.select("run_id", "file_name", "record_count"))
     rows = extract_row_counts(flatten_status_json(statuses), received, _registry(store))
-    for findings in (files, rows):
-        _show(findings.where(F.col("verdict") != "OK"), F.desc("run_id"))
+    for name, findings in (("manifest_findings", files), ("row_count_findings", rows)):
+        _show(store, name, findings.where(F.col("verdict") != "OK"), F.desc("run_id"))
 
 
 def sizes(store: Store, options: argparse.Namespace) -> None:
     """Show the rows and bytes of a dataset's tables, largest first."""
-    _show(audit.table_sizes(store.spark, store.tables(options.dataset)), F.desc("row_count"))
+    measured = audit.table_sizes(store.spark, store.tables(options.dataset))
+    _show(store, f"sizes_{options.dataset}", measured, F.desc("row_count"))
 
 
 def superseded(store: Store, options: argparse.Namespace) -> None:
@@ -229,13 +260,15 @@ def superseded(store: Store, options: argparse.Namespace) -> None:
 
 def waves(store: Store, options: argparse.Namespace) -> None:
     """Show the order in which the scripts among the support files can load their tables."""
-    _show(load_order(_documents(store, "script"), options.schemas), "load_wave", "table_name")
+    order = load_order(_documents(store, "script"), options.schemas)
+    _show(store, "load_waves", order, "load_wave", "table_name")
 
 
 def status(store: Store, options: argparse.Namespace) -> None:
     """Show a batch's most recent runs, or their tasks."""
     report = task_ledger if options.tasks else run_ledger
-    _show(report(store.ledger(options.batch).read()), F.desc("started_at"))
+    entries = report(store.ledger(options.batch).read())
+    _show(store, f"status_{options.batch}", entries, F.desc("started_at"))
 
 
 def build_parser() -> Parser:
@@ -268,10 +301,14 @@ def build_parser() -> Parser:
     command("gather", gather, "folder")
     command("register", register, gates=[REPLICATION_GATE])
     command("deploy", deploy, gates=[REPLICATION_GATE])
+    publishing = on_tables(command("publish", publish, gates=[REPLICATION_GATE]))
+    publishing.add_argument("--prefix", default="", help="put before each namespace's name")
 
     fetching = command("fetch", fetch, "remote", "landing", gates=[FETCH_GATE])
     fetching.add_argument("--key-file", type=Path, required=True, help="holds the AES key's bytes")
-    on_landed_files("load", load).add_argument("--no-history", action="store_true")
+    loading = on_landed_files("load", load)
+    loading.add_argument("--no-history", action="store_true")
+    loading.add_argument("--batch", help="the batch whose active schedules are stamped")
     on_landed_files("deletes", deletes).add_argument("--spare-later-runs", action="store_true")
     streaming = command("stream", stream, "landing", gates=[REPLICATION_GATE])
     streaming.add_argument("--interval", help='such as "5 minutes"; default: catch up and stop')
@@ -280,7 +317,6 @@ def build_parser() -> Parser:
     on_tables(command("warehouse", warehouse, gates=[WAREHOUSE_GATE]))
     running = command("transform", transform, "batch", gates=[REPLICATION_GATE, WAREHOUSE_GATE])
     running.add_argument("--step", nargs=2, action="append", required=True, metavar=("SQL", "KEYS"))
-    running.add_argument("--lag-minutes", type=int, default=0)
     running.add_argument("--replay", nargs=2, type=_utc_time, metavar=("FROM", "TO"))
     syncing = command("sync", sync, "batch", "downstream", gates=[WAREHOUSE_GATE])
     syncing.add_argument("--dataset", default=WAREHOUSE_DATASET)

@@ -22,9 +22,11 @@ ISO_TIME_PATTERN = (
 )
 
 
-def time_literal(moment: datetime) -> Column:
+def time_literal(moment: datetime | None) -> Column:
     """A moment as a constant. ``lit`` would shift one from before the Gregorian calendar."""
-    return F.lit(moment.astimezone(timezone.utc).isoformat()).cast("timestamp")
+    if moment is None:
+        return F.lit(None).cast("timestamp")
+    return F.expr(f"TIMESTAMP_LTZ '{moment.astimezone(timezone.utc).isoformat()}'")
 
 
 def utc_day_number(moment: Column | str) -> Column:

@@ -6,7 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, StringType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    StringType,
+    StructField,
+    TimestampType,
+)
 
 from instep.functions.times import utc_date, utc_midnight, utc_text
 
@@ -22,6 +29,11 @@ STORED_TYPES: Mapping[str, DataType] = {
     "TIMESTAMP": TimestampType(),
 }
 
+# A number with up to 38 digits on each side of the point. No Spark type holds it, so it is stored as
+# text in its shortest plain form, in which equal numbers are equal. Field metadata marks the column.
+WIDE_NUMBER = "WIDENUMERIC"
+WIDE_NUMBER_PATTERN = r"-?\d{1,38}(?:\.\d{1,38})?"
+
 # Source types of bulk datastores and the types that store them.
 BULK_TYPES = {
     "VARCHAR": "STRING",
@@ -69,6 +81,12 @@ def stored_type(name: str | None) -> DataType:
     return STORED_TYPES.get(name, StringType())
 
 
+def stored_field(name: str, type_name: str | None) -> StructField:
+    """A column of a deployed schema."""
+    marks = {WIDE_NUMBER: True} if type_name == WIDE_NUMBER else {}
+    return StructField(name, stored_type(type_name), metadata=marks)
+
+
 def _look_up(table: Mapping[str, str], key: Column) -> Column:
     entries = F.create_map(*(F.lit(text) for pair in table.items() for text in pair))
     return F.try_element_at(entries, key)
@@ -97,6 +115,23 @@ def read_text(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
+def read_field(text: Column, field: StructField) -> Column:
+    """Like :func:`read_text` for a column, which may hold wide numbers."""
+    return shortest_number(text) if WIDE_NUMBER in field.metadata else read_text(text, field.dataType)
+
+
+def shortest_number(text: Column) -> Column:
+    """A plain number without leading or trailing zeros, and zero without a sign."""
+    trimmed = F.when(text.contains("."), F.regexp_replace(text, r"\.?0+\z", "")).otherwise(text)
+    trimmed = F.regexp_replace(trimmed, r"\A(-?)0+(?=\d)", "$1")
+    return F.regexp_replace(trimmed, r"\A-0\z", "0")
+
+
+def named_pattern(type_name: str | None) -> str | None:
+    """Like :func:`text_pattern` for a type name of a deployed schema."""
+    return WIDE_NUMBER_PATTERN if type_name == WIDE_NUMBER else text_pattern(stored_type(type_name))
+
+
 def text_pattern(data_type: DataType) -> str | None:
     """The pattern of how a decimal, date or timestamp is written; ``None`` for other types."""
     if isinstance(data_type, DecimalType):
@@ -119,9 +154,13 @@ def fits(text: Column, data_type: DataType) -> Column:
     return text.rlike(rf"\A{pattern}\z") if pattern else read_text(text, data_type).isNotNull()
 
 
+def is_wide_number(text: Column) -> Column:
+    return text.rlike(rf"\A{WIDE_NUMBER_PATTERN}\z")
+
+
 def fits_named_type(text: Column, type_name: Column) -> Column:
     """Like :func:`fits`, with the stored type's name given per row."""
-    verdict = F.lit(True)
+    verdict = F.when(type_name == WIDE_NUMBER, is_wide_number(text)).otherwise(True)
     for name, data_type in STORED_TYPES.items():
         verdict = F.when(type_name == name, fits(text, data_type)).otherwise(verdict)
     return verdict
@@ -168,6 +207,14 @@ def cast_if_changed(value: Column, old: DataType, new: DataType) -> Column:
 
 
 def exact_difference(minuend: Column, subtrahend: Column) -> Column:
-    """Subtract two NUMERIC amounts. At full width Spark would lose their last decimal."""
-    narrower = DecimalType(NUMERIC.precision - 1, NUMERIC.scale)
-    return minuend.cast(narrower) - subtrahend.cast(narrower)
+    """Subtract two NUMERIC amounts of any size.
+
+    At full width Spark would lose their last decimal, so they are counted in that decimal's units.
+    """
+
+    def in_units(amount: Column) -> Column:
+        digits = F.replace(amount.cast(NUMERIC).try_cast("string"), F.lit("."))
+        return digits.cast(DecimalType(NUMERIC.precision, 0))
+
+    units = (in_units(minuend) - in_units(subtrahend)).cast("string")
+    return F.concat(units, F.lit(f"E-{NUMERIC.scale}")).cast(NUMERIC)

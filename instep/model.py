@@ -36,6 +36,7 @@ UPDATE_TIME = "_metadata_update_time"
 INSERT_DAY = "_metadata_insert_day"
 UPDATE_DAY = "_metadata_update_day"
 DELETED = "_metadata_deleted"
+REASON = "_metadata_reason"
 
 # Key of the field metadata that holds a column's default as an SQL expression.
 DEFAULT = "default"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from instep.functions.flags import delete_flag
 from instep.functions.keys import integration_id
 from instep.functions.names import quoted
+from instep.functions.times import time_literal
 from instep.model import DELETED, RUN_ID, UPDATE_TIME, TableSpec
 from instep.operators.layers import project_keys
 from instep.operators.merge import distinct_keys, same_key, update_where
@@ -38,8 +39,10 @@ def soft_delete(
     No row is added or removed and no time changes. Given ``as_of``, the snapshot's time or run id,
     rows loaded after it are left as they are, because it cannot know about them.
     """
-    loaded = F.col(RUN_ID if isinstance(as_of, int) else UPDATE_TIME)
-    judged = F.lit(True) if as_of is None else loaded <= F.lit(as_of)
+    if isinstance(as_of, datetime):
+        judged = F.col(UPDATE_TIME) <= time_literal(as_of)
+    else:
+        judged = F.lit(True) if as_of is None else F.col(RUN_ID) <= as_of
     marked = _mark_absent(current, snapshot, keys)
     return update_where(marked, judged, {DELETED: delete_flag(F.col("_absent"))}).drop("_absent")
 
@@ -54,7 +57,7 @@ def soft_delete_scoped(
     absent = F.col("_absent")
     changes = {
         DELETE_FLAG: delete_flag(absent),
-        FLAGGED_AT: F.when(absent, F.lit(at)).otherwise(F.col(FLAGGED_AT)),
+        FLAGGED_AT: F.when(absent, time_literal(at)).otherwise(F.col(FLAGGED_AT)),
     }
     marked = _mark_absent(target, key_table, [INTEGRATION_ID])
     return update_where(marked, F.col(SOURCE_ID) == source_id, changes).drop("_absent")
@@ -66,7 +69,7 @@ def refresh_key_table(snapshot: DataFrame, spec: TableSpec, at: datetime | None)
     return surviving.withColumns(
         {
             INTEGRATION_ID: integration_id(surviving.schema, spec.keys),
-            "createdate": F.lit(at).cast("timestamp"),
+            "createdate": time_literal(at),
         }
     )
 

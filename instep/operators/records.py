@@ -21,7 +21,7 @@ from instep.functions.csv_text import (
     without_byte_order_mark,
 )
 from instep.functions.keys import KEY_SEPARATOR, normalize_key
-from instep.functions.types import STORED_TYPES, fits_named_type, plain_text, read_text
+from instep.functions.types import STORED_TYPES, fits_named_type, plain_text, read_field, read_text
 from instep.model import DATA, FILE_NAME, INSERT_TIME, LOAD_ID, RECORD_ID, RUN_ID
 from instep.operators.lookups import join_lookup
 from instep.operators.routing import FILE, is_data_record
@@ -34,6 +34,11 @@ FIELD_COUNT = "FIELD_COUNT"
 TYPE = "TYPE"
 # Why a file cannot be loaded whatever it holds.
 NO_SCHEMA = "NO_SCHEMA"
+# A part is missing, or stray quotes have joined records into one that may look sound.
+RECORD_COUNT = "RECORD_COUNT"
+
+# An optional column of records: how many data records their file was said to have.
+PROMISED_COUNT = "promised_count"
 
 
 def check_records(routed: DataFrame) -> DataFrame:
@@ -78,12 +83,17 @@ def bad_records(checked: DataFrame) -> DataFrame:
     return damaged.select(*RECORD_COLUMNS, "table_id", "reason", "column_name")
 
 
-def file_outcomes(checked: DataFrame) -> DataFrame:
-    """One row per file. It is sound if its ``reason``, those of its bad records joined, is null."""
-    reasons = F.array_join(F.sort_array(F.collect_set("reason")), ",")
-    return checked.groupBy(*FILE, "table_id", "feed", "file_kind").agg(
-        F.count_if(is_data_record()).alias("record_count"),
-        F.nullif(reasons, F.lit("")).alias("reason"),
+def file_outcomes(checked: DataFrame, *details: str) -> DataFrame:
+    """One row per file, with any ``details`` that all its records share.
+
+    It is sound if its ``reason``, those of its bad records and of a wrong count joined, is null.
+    """
+    count, reasons = F.count_if(is_data_record()), [F.sort_array(F.collect_set("reason"))]
+    if PROMISED_COUNT in checked.columns:
+        reasons.append(F.when(F.max(PROMISED_COUNT) != count, RECORD_COUNT))
+    return checked.groupBy(*FILE, "table_id", "feed", "file_kind", *details).agg(
+        count.alias("record_count"),
+        F.nullif(F.concat_ws(",", *reasons), F.lit("")).alias("reason"),
     )
 
 
@@ -105,7 +115,7 @@ def typed_rows(records: DataFrame, columns: StructType) -> DataFrame:
     split = records.withColumn("_fields", split_fields(F.col("record_text")))
     return split.withColumn("_fields", counted).select(
         *(
-            read_text(field_at(fields, position), field.dataType).alias(field.name)
+            read_field(field_at(fields, position), field).alias(field.name)
             for position, field in enumerate(columns, start=1)
         ),
         F.col("record_id").alias(RECORD_ID),

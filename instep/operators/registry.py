@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from instep.functions.flags import is_true
 from instep.functions.names import feed_name, file_pattern, format_table_id, table_number
-from instep.functions.types import stored_type
+from instep.functions.types import stored_field
 from instep.model import DATA, KEYS, LAYER_NAME_COLUMNS, TableSpec
 from instep.operators.ranking import number_rows
-from instep.runtime import collect_bounded
-
-# Jobs run per table, so they collect the registry; a larger one has to be split by module.
-MAX_TABLES = 20_000
 
 ID_SEQUENCE = ("module_code", "source_type")
 
@@ -72,7 +68,7 @@ def select_tables(registry: DataFrame, **criteria) -> DataFrame:
 
 def stored_columns(deployed: Sequence[Sequence[str]] | None) -> StructType:
     """The Spark schema of a registry row's (name, type name) pairs."""
-    return StructType([StructField(name, stored_type(kind)) for name, kind in deployed or ()])
+    return StructType([stored_field(name, kind) for name, kind in deployed or ()])
 
 
 def table_specs(registry: DataFrame, **criteria) -> list[TableSpec]:
@@ -115,8 +111,13 @@ def table_specs(registry: DataFrame, **criteria) -> list[TableSpec]:
         )
 
     # Tables that are not chosen claim their names too, so a name never depends on the choice.
-    rows = sorted(collect_bounded(marked, "tables", MAX_TABLES), key=lambda row: row.table_id)
-    return [spec for row, spec in zip(rows, map(describe, rows)) if row.chosen]
+    described = ((row, describe(row)) for row in in_order_of_ids(marked))
+    return [spec for row, spec in described if row.chosen]
+
+
+def in_order_of_ids(tables: DataFrame) -> Iterator[Row]:
+    """Rows of the registry one by one. Jobs run per table, so they need each table's description."""
+    return tables.coalesce(1).sortWithinPartitions("table_id").toLocalIterator()
 
 
 def table_tasks(registry: DataFrame) -> DataFrame:

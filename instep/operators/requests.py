@@ -6,15 +6,21 @@ reports, ``source_table_name``. A candidate is a request resolved to one source
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.names import layer_table_name
 from instep.model import BULK, LAYER_NAME_COLUMNS, REPORT
 from instep.operators.columns import key_lists
+from instep.operators.graph import connected_components
 from instep.operators.lookups import join_lookup
 from instep.operators.registry import assign_table_ids
-from instep.runtime import materialize
+from instep.runtime import materialize, ship_with_tasks
 
 ACCEPTED = "ACCEPTED"
 ALREADY_REGISTERED = "ALREADY_REGISTERED"
@@ -23,6 +29,8 @@ UNKNOWN_MODULE = "UNKNOWN_MODULE"
 PAIR = ["source_table_name", "datastore_name"]
 CLAIM = ["source_type", "name_kind", "name"]
 
+ship_with_tasks(__name__)
+
 
 def unknown_modules(requests: DataFrame, registry: DataFrame) -> DataFrame:
     """The requests whose module is missing or not one that the registry knows."""
@@ -124,17 +132,31 @@ def _claims(rows: DataFrame) -> DataFrame:
 def _first_come_first_served(claims: DataFrame) -> DataFrame:
     """The claims of the lists that get all their names when lists are served in order.
 
-    A list that is the earliest claimant of each of its names wins whatever the others do. Each
-    pass accepts all such lists at once and drops their rivals, so the number of passes depends on
-    the longest chain of overlapping lists and not on how many there are.
+    A list that is the earliest claimant of each of its names wins whatever the others do, and its
+    rivals lose; that settles most lists, however many want one name. The others fall into groups
+    that share no name with each other, and each group is decided in one ordered pass.
     """
-    undecided = materialize(claims, "claims")
-    won = undecided.limit(0)
-    while not undecided.isEmpty():
-        firsts = undecided.groupBy(*CLAIM).agg(F.min("file_path")).drop(*CLAIM)
-        waiting = undecided.select("file_path").exceptAll(firsts)
-        winners = materialize(undecided.join(waiting, "file_path", "left_anti"), "claims")
-        decided = undecided.join(winners, CLAIM, "left_semi").select("file_path").distinct()
-        undecided = materialize(undecided.join(decided, "file_path", "left_anti"), "claims")
-        won = won.unionByName(winners)
-    return won
+    claims = materialize(claims, "claims")
+    firsts = claims.groupBy(*CLAIM).agg(F.min("file_path")).drop(*CLAIM)
+    waiting = claims.select("file_path").exceptAll(firsts)
+    won = materialize(claims.join(waiting, "file_path", "left_anti"), "claims")
+    decided = claims.join(won, CLAIM, "left_semi").select("file_path").distinct()
+    undecided = materialize(claims.join(decided, "file_path", "left_anti"), "claims")
+    if undecided.isEmpty():
+        return won
+
+    rivals = undecided.join(undecided.groupBy(*CLAIM).agg(F.min("file_path").alias("dst")), CLAIM)
+    groups = connected_components(rivals.withColumnRenamed("file_path", "src"))
+    grouped = undecided.join(groups.toDF("file_path", "group"), "file_path", "left")
+    in_order = grouped.repartition(F.coalesce("group", "file_path")).sortWithinPartitions("file_path")
+    served = in_order.select("file_path", *CLAIM).mapInArrow(_serve_in_order, claims.schema)
+    return won.unionByName(served)
+
+
+def _serve_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    claims, taken = (claim for batch in batches for claim in batch.to_pylist()), set()
+    for _, of_one_list in groupby(claims, key=itemgetter("file_path")):
+        wanted = {itemgetter(*CLAIM)(claim): claim for claim in of_one_list}
+        if taken.isdisjoint(wanted):
+            taken.update(wanted)
+            yield pa.RecordBatch.from_pylist(list(wanted.values()))

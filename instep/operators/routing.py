@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from instep.functions.csv_text import record_pattern
 from instep.functions.names import feed_name, file_ending, file_prefix
-from instep.functions.types import stored_type, text_pattern
+from instep.functions.types import named_pattern
 from instep.model import BULK, DATA, KEYS, REPORT
-from instep.operators.registry import MAX_TABLES, file_name_parts, is_keyed, key_names
-from instep.runtime import collect_bounded, distinct_values, local_frame
+from instep.operators.registry import file_name_parts, in_order_of_ids, is_keyed, key_names
+from instep.runtime import distinct_values, local_frame
 
 # A name that is sent again in another run is another file.
 FILE = ("run_id", "file_name")
@@ -105,9 +105,8 @@ def files_of(
 
 def _claims(registry: DataFrame) -> dict[Route, dict]:
     """For each route, the layout of the table with the lowest id that has it."""
-    offered = collect_bounded(file_layouts(registry), "file patterns", 2 * MAX_TABLES)
     claims = {}
-    for layout in sorted(offered, key=lambda layout: layout.table_id):
+    for layout in in_order_of_ids(file_layouts(registry)):
         claims.setdefault((layout.ending, layout.prefix), layout.asDict())
     return claims
 
@@ -145,7 +144,7 @@ def _any_of(conditions: Iterable[Column]) -> Column:
 
 
 def _sound_record(type_names: Sequence[str]) -> str:
-    return record_pattern([text_pattern(stored_type(name)) for name in type_names])
+    return record_pattern([named_pattern(name) for name in type_names])
 
 
 def _longest_of(texts: Sequence[str]) -> str:

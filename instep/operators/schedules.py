@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.flags import is_true
-from instep.functions.times import lookback_date, parse_run_time, run_time_text
-from instep.model import SyncMode
+from instep.functions.times import lookback_date, parse_run_time, run_time_text, time_literal
+from instep.model import SyncMode, run_id_at
 from instep.operators.merge import update_where
 from instep.operators.runs import latest_run
 
+# Optional texts of a sync task: its target, its comma-joined keys, the column that its window filters
+# on, and the column that picks one of several rows of a key. A sync notes the target it last wrote.
+TASK_SETTINGS = ("target_table", "key_list", "date_column", "order_column", "synced_to")
+
 
 def list_schedules(control: DataFrame) -> DataFrame:
     """One row per extract schedule, with its ``schedule_no`` in its batch's list."""
@@ -52,16 +56,40 @@ def stamp_schedules(
     due = is_true(F.col("is_active")) & F.col("batch_run_id").isNotNull()
     stamps = {"dag_run_id": F.col("batch_run_id").cast("string")}
     if ran_at is not None:
-        stamps["last_run_time"] = run_time_text(F.lit(ran_at))
+        stamps["last_run_time"] = run_time_text(time_literal(ran_at))
     marked = schedules.join(latest, "batch_name", "left").withColumn("was_stamped", due)
     return update_where(marked, F.col("was_stamped"), stamps).drop("batch_run_id")
 
 
-def due_sync_tasks(control: DataFrame) -> DataFrame:
+def stamp_run(control: DataFrame, batch_name: str, start: datetime) -> DataFrame:
+    """The control table with a run's id and start on the active schedules of its batch."""
+
+    def stamp(schedule: Column) -> Column:
+        stamped = schedule.withField("dag_run_id", F.lit(str(run_id_at(start))))
+        stamped = stamped.withField("last_run_time", run_time_text(time_literal(start)))
+        return F.when(schedule["is_active"], stamped).otherwise(schedule)
+
+    own = F.col("batch_name") == batch_name
+    return update_where(control, own, {"schedules": F.transform("schedules", stamp)})
+
+
+def with_task_settings(control: DataFrame) -> DataFrame:
+    """The control table with all :data:`TASK_SETTINGS` in its sync tasks, null where it had none."""
+    present = control.schema["sync_tasks"].dataType.elementType.names
+
+    def completed(task: Column) -> Column:
+        for name in (name for name in TASK_SETTINGS if name not in present):
+            task = task.withField(name, F.lit(None).cast("string"))
+        return task
+
+    return control.withColumn("sync_tasks", F.transform("sync_tasks", completed))
+
+
+def due_sync_tasks(control: DataFrame, *settings: str) -> DataFrame:
     """The downstream copies that are not skipped, with their flags resolved to a mode and window.
 
     ``task_no`` is a task's place in its batch's list. A null bound is open, and a null
-    ``column_list`` stands for all columns.
+    ``column_list`` stands for all columns. The named ``settings`` are passed on as they are.
     """
     listed = control.select("batch_name", F.posexplode("sync_tasks").alias("at", "task"))
     tasks = listed.select("batch_name", (F.col("at") + 1).alias("task_no"), "task.*")
@@ -78,6 +106,7 @@ def due_sync_tasks(control: DataFrame) -> DataFrame:
         F.col("current_extract_dt").alias("window_to"),
         "custom_filter",
         F.lower(F.regexp_replace("column_list", r"\s", "")).alias("column_list"),
+        *settings,
     )
 
 
@@ -86,11 +115,15 @@ def update_entries(
     batch_name: str,
     list_column: str,
     numbers: Sequence[int],
-    change: Callable[[Column], Column],
+    change: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Change the entries at some positions, counted from 1, of one batch's list."""
-    changed = F.transform(
-        list_column,
-        lambda entry, at: F.when((at + 1).isin(list(numbers)), change(entry)).otherwise(entry),
-    )
+    """Change the entries at some positions, counted from 1, of one batch's list.
+
+    ``change`` is given an entry and its position.
+    """
+
+    def updated(entry: Column, at: Column) -> Column:
+        return F.when((at + 1).isin(list(numbers)), change(entry, at + 1)).otherwise(entry)
+
+    changed = F.transform(list_column, updated)
     return update_where(control, F.col("batch_name") == batch_name, {list_column: changed})

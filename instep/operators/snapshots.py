@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from instep.functions.flags import delete_flag
 from instep.functions.keys import integration_id, key_columns, normalize_key
 from instep.functions.names import column, quoted
+from instep.functions.times import time_literal
 from instep.model import DELETED, INSERT_TIME, TableSpec
 from instep.operators.deletes import soft_delete
 from instep.operators.merge import current_rows
@@ -36,15 +37,15 @@ def latest_snapshot_time(snapshots: DataFrame) -> datetime | None:
 
 def snapshot_at(snapshots: DataFrame, taken_at: datetime | None) -> DataFrame:
     """The rows of one snapshot; none if ``taken_at`` is ``None``."""
-    return snapshots.where(F.col(TAKEN_AT) == F.lit(taken_at))
+    return snapshots.where(F.col(TAKEN_AT) == time_literal(taken_at))
 
 
 def current_as_of(
     history: DataFrame, snapshots: DataFrame, spec: TableSpec, moment: datetime
 ) -> DataFrame:
     """The current table, delete flags included, as it stood just before a past moment."""
-    current = current_rows(history.where(F.col(INSERT_TIME) < F.lit(moment)), spec)
-    taken_at = latest_snapshot_time(snapshots.where(F.col(TAKEN_AT) < F.lit(moment)))
+    current = current_rows(history.where(F.col(INSERT_TIME) < time_literal(moment)), spec)
+    taken_at = latest_snapshot_time(snapshots.where(F.col(TAKEN_AT) < time_literal(moment)))
     if taken_at is None:
         return current
     return soft_delete(current, snapshot_at(snapshots, taken_at), spec.keys, as_of=taken_at)
@@ -79,7 +80,7 @@ def key_churn(snapshots: DataFrame, table_column: str, keys: Sequence[str]) -> D
 
 def unloaded_keys(snapshots: DataFrame, delivered: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys of the latest snapshot that no load had delivered by the time it was taken."""
-    latest = F.lit(latest_snapshot_time(snapshots))
+    latest = time_literal(latest_snapshot_time(snapshots))
     events = _by_key(snapshots, spec, TAKEN_AT).unionByName(
         _by_key(delivered, spec, INSERT_TIME), allowMissingColumns=True
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, time, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -212,6 +212,6 @@ def replay_windows(log: DataFrame, control: DataFrame, next_start: datetime) ->
     return join_lookup(tasks.join(requests, task, "left"), regular, ["batch_name"], "left").select(
         *task,
         F.coalesce("asked.from_dt", regular_from).alias("window_from"),
-        F.coalesce("asked.to_dt", F.lit(next_start)).alias("window_to"),
+        F.coalesce("asked.to_dt", time_literal(next_start)).alias("window_to"),
         F.col("asked").isNotNull().alias("adhoc_flag"),
     )

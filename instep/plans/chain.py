@@ -4,17 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.model import RUN_ID, UPDATE_TIME, DeltaWindow, Layer, SyncMode, TableSpec
+from instep.functions.times import utc_date
+from instep.model import (
+    INSERT_TIME,
+    RUN_ID,
+    UPDATE_DAY,
+    UPDATE_TIME,
+    DeltaWindow,
+    Layer,
+    SyncMode,
+    TableSpec,
+)
 from instep.operators.warehouse import WRITTEN_BY_RUN, WarehouseMapping
 from instep.plans.downstream import SyncTask, sync_downstream
 from instep.plans.table_load import TableLoad
 from instep.plans.warehouse import write_warehouse
+from instep.runtime import distinct_values
 from instep.sources.extracts import Deliveries
 from instep.sources.store import Store
 from instep.sources.table import Table
 
+# The property of a warehouse table that names the runs last written, and the version before that.
+_LAST_WRITE = "last_chain_write"
+
 
 def run_chain(
     store: Store,
@@ -34,13 +49,27 @@ def run_chain(
     if task.mode is not SyncMode.INCREMENTAL:
         raise ValueError("a chain sends only changed rows, so its task must be incremental")
 
+    load = TableLoad(store, spec, inbound.read)
+
     def to_warehouse(runs: Sequence[int]) -> None:
-        changed = store.layer(spec, Layer.CURRENT).read().where(F.col(RUN_ID).isin(list(runs)))
-        write_warehouse(warehouse, changed, mapping, F.col(RUN_ID), F.col(UPDATE_TIME))
+        changed = rows_loaded_by(store.layer(spec, Layer.CURRENT), load.staged(runs), runs)
+        mark = {_LAST_WRITE: {"runs": list(runs), "after": warehouse.version().number}}
+        write_warehouse(warehouse, changed, mapping, F.col(RUN_ID), F.col(UPDATE_TIME), **mark)
 
     def to_downstream(runs: Sequence[int]) -> None:
-        changed = warehouse.read().where(F.col(WRITTEN_BY_RUN).isin(list(runs)))
+        now = warehouse.version()
+        mark = now.properties.get(_LAST_WRITE, {"runs": ()})
+        since = mark["after"] if set(runs) <= set(mark["runs"]) else 0
+        written = warehouse.changes_between(since, now.number)[0]
+        changed = written.where(F.col(WRITTEN_BY_RUN).isin(list(runs)))
         sync_downstream(changed, downstream, task, DeltaWindow(runs[-1]))
 
     further = {"warehouse": to_warehouse, "downstream": to_downstream}
-    return TableLoad(store, spec, inbound.read).run(inbound.run_ids(), runs_per_load, then=further)
+    return load.run(inbound.run_ids(), runs_per_load, then=further)
+
+
+def rows_loaded_by(current: Table, staged: DataFrame, runs: Sequence[int]) -> DataFrame:
+    """The current rows that some runs brought. Only the days of their staged rows are opened."""
+    days = distinct_values(staged.select(utc_date(INSERT_TIME).cast("string").alias("day")), "day")
+    on_days = F.col(UPDATE_DAY).isin([F.lit(day).cast("date") for day in days])
+    return current.read().where(on_days & F.col(RUN_ID).isin(list(runs)))

@@ -14,8 +14,7 @@ from instep.operators.deletes import require_keys, soft_delete
 from instep.operators.layers import stamp_audit
 from instep.operators.records import typed_rows
 from instep.operators.registry import table_specs
-from instep.operators.routing import files_of
-from instep.plans.intake import Intake
+from instep.plans.intake import Intake, Records
 from instep.plans.module_load import Outcome
 from instep.plans.writes import update_columns
 from instep.runtime import collect_bounded, in_parallel
@@ -42,7 +41,7 @@ def flag_deleted(
     def flag(rows: DataFrame) -> DataFrame:
         return soft_delete(rows, snapshot, spec.keys, as_of)
 
-    update_columns(current, spec.keys, [DELETED, UPDATE_TIME, RUN_ID], flag, **properties)
+    update_columns(current, spec.keys, [DELETED], flag, [UPDATE_TIME, RUN_ID], **properties)
 
 
 def reconcile_table(
@@ -58,7 +57,7 @@ def reconcile_table(
     Older snapshots that are still waiting are archived with it. If the newest has been applied
     already, nothing is done. Give the snapshot's time ``as_of`` to spare rows loaded after it.
     """
-    ledger = store.ledger(f"{spec.name}_DELETES")
+    ledger = store.ledger(f"{spec.module}.{spec.name}_DELETES")
     delivered = key_files.run_ids()
     finished = ledger.finished(delivered)
     waiting = [run_id for run_id in delivered if (run_id, None) not in finished]
@@ -77,7 +76,7 @@ def reconcile_table(
 def reconcile_tables(
     store: Store,
     registry: DataFrame,
-    records: DataFrame,
+    records: Records,
     batch_name: str = DELETES_BATCH,
     spare_later_runs: bool = False,
     **criteria,
@@ -87,7 +86,7 @@ def reconcile_tables(
     Then flag their deleted rows as :func:`reconcile_received` does.
     """
     specs = table_specs(registry, keyed=True, **criteria)
-    Intake(store).receive(files_of(records, registry, KEYS, {spec.table_id for spec in specs}))
+    Intake(store).take_in(records, registry, KEYS, {spec.table_id for spec in specs})
     return reconcile_received(store, specs, batch_name, spare_later_runs)
 
 

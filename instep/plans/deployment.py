@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from instep.functions.flags import is_true
+from instep.functions.types import WIDE_NUMBER
 from instep.model import BULK, LAYER_NAME_COLUMNS, REPORT, Layer, TableSpec
 from instep.operators.columns import (
     COLUMN,
@@ -25,19 +27,21 @@ from instep.operators.columns import (
 from instep.operators.merge import merge_update, update_where
 from instep.operators.migration import MigrationRefused, migrate_schema, schema_changes
 from instep.operators.registry import select_tables, stored_columns, table_specs
-from instep.runtime import collect_bounded, in_parallel, materialize
+from instep.plans.module_load import loaded_receipt
+from instep.plans.writes import merge_current
+from instep.runtime import in_parallel, local_frame, materialize
 from instep.sources.store import Store
 from instep.sources.table import Table
 
 VIEW_SUFFIX = "_V"
 
-# A schema has to be collected to create its tables, so a wider one is reported and skipped.
-MAX_COLUMNS = 10_000
+_SKIPPED_SCHEMA = "table_id string, reason string, reported_at timestamp"
 
 
 @dataclass(frozen=True)
 class Deployment:
-    """The source ``columns`` of every layer table, and why each ``skipped`` table was left out."""
+    """The source ``columns`` planned for every layer table, and why each ``skipped`` one was not
+    deployed. The reasons are also added to the store's table ``audit.skipped_tables``."""
 
     columns: DataFrame
     skipped: Mapping[str, str]
@@ -107,7 +111,7 @@ def deploy_bulk_schemas(
         F.col("is_primary_key").alias("in_key_stage"),
         "view_name",
     )
-    return _deploy(store, registry, BULK, planned, key_lists(columns))
+    return deploy_schemas(store, registry, planned, key_lists(columns), source_type=BULK)
 
 
 def deploy_report_schemas(
@@ -127,28 +131,43 @@ def deploy_report_schemas(
         F.col("column_type").alias("type"),
         F.lit(True).alias("in_key_stage"),
     )
-    return _deploy(store, registry, REPORT, planned, None)
+    return deploy_schemas(store, registry, planned, source_type=REPORT)
 
 
-def _deploy(
-    store: Store, registry: Table, source_type: str, planned: DataFrame, keys: DataFrame | None
+def skipped_tables(store: Store) -> Table:
+    """The report of all refreshes that were refused."""
+    return store.table("audit", "skipped_tables", StructType.fromDDL(_SKIPPED_SCHEMA))
+
+
+def deploy_schemas(
+    store: Store, registry: Table, planned: DataFrame, keys: DataFrame | None = None, **criteria
 ) -> Deployment:
+    """Bring the waiting tables to planned columns, and note that in the registry.
+
+    A planned column has a ``table_id``, ``column_no``, ``name`` and ``type``, says whether it is
+    ``in_key_stage``, and may have a ``view_name``. A number that the registry has as wide stays so.
+    ``keys`` fill in empty key lists. A table that has gained a key gets its current rows from history.
+    """
     before = registry.read()
-    specs = table_specs(before, source_type=source_type, pending=True)
+    specs = table_specs(before, pending=True, **criteria)
+    planned = _keep_wide_numbers(planned, before)
     in_order = F.sort_array(F.collect_list(F.struct(*planned.columns[1:]))).alias("planned")
     schemas = materialize(planned.groupBy("table_id").agg(in_order), "schemas")
-    if_narrow = F.when(F.array_size("planned") <= MAX_COLUMNS, F.col("planned"))
-    planned_for = dict(collect_bounded(schemas.select("table_id", if_narrow), "tables"))
 
     def deploy(spec: TableSpec) -> str | None:
-        return _deploy_table(store, spec, planned_for.get(spec.table_id, []))
+        own = schemas.where(F.col("table_id") == spec.table_id).first()
+        return _deploy_table(store, spec, own.planned if own else [])
 
     reasons = zip(specs, in_parallel(store.spark, deploy, specs))
     skipped = {spec.table_id: reason for spec, reason in reasons if reason}
+    now = datetime.now(timezone.utc)
+    report = [{"table_id": key, "reason": why, "reported_at": now} for key, why in skipped.items()]
+    skipped_tables(store).append(local_frame(store.spark, report, _SKIPPED_SCHEMA))
 
     supported = schemas.where(F.forall("planned.type", lambda name: name.isNotNull()))
     supported = supported.withColumn("new_schema", F.arrays_zip("planned.name", "planned.type"))
-    deployed = F.col("table_id").isin([s.table_id for s in specs if s.table_id not in skipped])
+    table_ids = [spec.table_id for spec in specs if spec.table_id not in skipped]
+    deployed = F.col("table_id").isin(table_ids)
 
     def record_deployment(rows: DataFrame) -> DataFrame:
         rows = merge_update(rows, supported, ["table_id"], {"stage_schema": "new_schema"}, deployed)
@@ -158,14 +177,29 @@ def _deploy(
             rows = merge_update(rows, keys, ["datastore_name"], lists, keyless)
         return update_where(rows, deployed, {"run_ddl_flag": F.lit(False)})
 
-    registry.rewrite(record_deployment)
+    after = materialize(record_deployment(before), "registry")
+    keyed = table_specs(after, table_ids=table_ids, keyed=True) if table_ids else []
+    in_parallel(store.spark, partial(_catch_up_with_history, store), keyed)
+    registry.replace(after)
     return Deployment(_layer_columns(before.join(supported, "table_id")), skipped)
 
 
-def _deploy_table(store: Store, spec: TableSpec, planned: Sequence[Row] | None) -> str | None:
+def _keep_wide_numbers(planned: DataFrame, registry: DataFrame) -> DataFrame:
+    deployed = registry.select("table_id", F.inline("stage_schema")).toDF("table_id", "name", "wide")
+    marked = planned.join(deployed.where(F.col("wide") == WIDE_NUMBER), ["table_id", "name"], "left")
+    kept = F.coalesce(F.when(F.col("type").endswith("NUMERIC"), F.col("wide")), "type")
+    return marked.withColumn("type", kept).select(*planned.columns)
+
+
+def _catch_up_with_history(store: Store, spec: TableSpec) -> None:
+    """The archived files that the current table lacks may no longer fit, but history was migrated."""
+    history, current = (store.layer(spec, layer) for layer in (Layer.HISTORY, Layer.CURRENT))
+    if (receipt := loaded_receipt(history)) > loaded_receipt(current):
+        merge_current(current, history.read(), spec, receipt=receipt)
+
+
+def _deploy_table(store: Store, spec: TableSpec, planned: Sequence[Row]) -> str | None:
     """Bring one table's layers to the planned columns, or return why that cannot be done."""
-    if planned is None:
-        return f"the metadata lists more than {MAX_COLUMNS} columns"
     if not planned:
         return "the metadata lists no columns"
     if unsupported := [entry.name for entry in planned if entry.type is None]:
@@ -181,14 +215,19 @@ def _deploy_table(store: Store, spec: TableSpec, planned: Sequence[Row] | None)
         create_layer_tables(store, spec)
     except MigrationRefused as refusal:
         return str(refusal)
-    if spec.source_type == BULK:
-        ambiguous = _repeated([entry.view_name for entry in planned])
-        names = {c.name: c.view_name for c in planned if c.view_name.upper() not in ambiguous}
+    if spec.source_type == BULK and "view_name" in planned[0]:
+        names = unambiguous_names({entry.name: entry.view_name for entry in planned})
         view = spec.layer_name(Layer.CURRENT) + VIEW_SUFFIX
         store.layer(spec, Layer.CURRENT).publish_view(view, names)
     return None
 
 
+def unambiguous_names(view_names: Mapping[str, str]) -> dict[str, str]:
+    """Columns that would share a name in a view keep their stored names instead."""
+    ambiguous = _repeated(list(view_names.values()))
+    return {name: shown for name, shown in view_names.items() if shown.upper() not in ambiguous}
+
+
 def _repeated(names: Sequence[str]) -> set[str]:
     return {name for name, uses in Counter(map(str.upper, names)).items() if uses > 1}
 

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from instep.functions.flags import FAILED, LOGGED_IN_PROGRESS, LOGGED_SUCCESS
 from instep.functions.names import quoted
+from instep.functions.times import time_literal
 from instep.model import DeltaWindow, SyncMode
-from instep.operators.merge import upsert
-from instep.operators.schedules import due_sync_tasks, update_entries
+from instep.operators.merge import latest_per_key, upsert
+from instep.operators.schedules import (
+    TASK_SETTINGS,
+    due_sync_tasks,
+    update_entries,
+    with_task_settings,
+)
 from instep.operators.warehouse import INTEGRATION_ID, SOURCE_ID, UPDATED_AT
 from instep.operators.windows import filter_custom, filter_delta
 from instep.plans.transforms import StepStatus, run_step
@@ -28,7 +35,10 @@ SNAPSHOT_DATE = "snapshot_date"
 
 @dataclass(frozen=True)
 class SyncTask:
-    """One copy. ``condition`` is SQL, and ``columns`` are those to send besides the keys."""
+    """One copy. ``condition`` is SQL, and ``columns`` are those to send besides the keys.
+
+    If a key can have several source rows, the one that is greatest in ``order_by`` is sent.
+    """
 
     target_name: str
     mode: SyncMode = SyncMode.INCREMENTAL
@@ -36,6 +46,7 @@ class SyncTask:
     columns: frozenset[str] | None = None
     keys: tuple[str, ...] = (INTEGRATION_ID, SOURCE_ID)
     time_column: str = UPDATED_AT
+    order_by: str | None = None
 
     def target(self, downstream: Store) -> Table:
         partition_by = [SNAPSHOT_DATE] if self.mode is SyncMode.SNAPSHOT else []
@@ -67,6 +78,8 @@ def sync_downstream(
     rows = filter_custom(source, task.condition)
     if task.mode is SyncMode.INCREMENTAL:
         rows = filter_delta(rows, task.time_column, window)
+    if task.order_by:
+        rows = latest_per_key(rows, task.keys, [task.order_by])
     if task.columns is not None:
         wanted = {name.lower() for name in (*task.keys, *task.columns)}
         rows = rows.select(*(quoted(name) for name in rows.columns if name.lower() in wanted))
@@ -116,42 +129,71 @@ def run_sync_batch(
     Tasks run side by side, and one that fails affects no other. Each copies up to ``until``, or
     else up to its listed current extract date. Only tasks that succeed have their dates advanced,
     so the next run of a failed one covers the gap.
+
+    A task writes to its ``target_table``, or else to a table named after it, whatever its place in
+    the list. If it has been synced before but that target is gone or now another, it sends all rows.
     """
-    due = due_sync_tasks(control.read().where(F.col("batch_name") == batch_name))
-    listed = due.where(F.col("source_table").isin(list(sources)))
-    ledger = downstream.ledger(batch_name)
+    settled = with_task_settings(control.read())
+    due = due_sync_tasks(settled.where(F.col("batch_name") == batch_name), *TASK_SETTINGS)
+    entries = collect_bounded(due, "sync tasks")
+    targets, ledger, by_target = _target_names(entries), downstream.ledger(batch_name), {}
+    for entry in (entry for entry in entries if entry.source_table in sources):
+        by_target.setdefault(targets[entry.task_no], []).append(entry)
 
     def run(entry: Row) -> SyncResult:
-        task = _task_of(entry)
+        task = _task_of(entry, targets[entry.task_no])
 
         def step(window: DeltaWindow) -> None:
+            name = task.target_name
+            present = database.has_table(name) if database else task.target(downstream).exists()
+            if entry.synced_to and not (present and entry.synced_to == name):
+                window = replace(window, start=None)
             sync_downstream(sources[entry.source_table], downstream, task, window, database)
 
         status = run_step(ledger, task.target_name, step, _window_of(entry, run_id, until))
         return SyncResult(entry.task_no, entry.task_name, task, status)
 
-    def advanced(entry: Column) -> Column:
-        reached = entry["current_extract_dt"] if until is None else F.lit(until)
-        covered = F.coalesce(reached, entry["previous_extract_dt"])
+    def advanced(entry: Column, number: Column) -> Column:
+        reached = entry["current_extract_dt"] if until is None else time_literal(until)
+        names = F.create_map(*(F.lit(value) for pair in targets.items() for value in pair))
         return (
-            entry.withField("previous_extract_dt", covered)
+            entry.withField("previous_extract_dt", F.coalesce(reached, entry["previous_extract_dt"]))
             .withField("current_extract_dt", reached)
             .withField("force_custom_flag", F.lit("N"))
+            .withField("synced_to", names.cast("map<int, string>")[number])
         )
 
     ledger.record([run_id], LOGGED_IN_PROGRESS)
-    results = in_parallel(downstream.spark, run, collect_bounded(listed, "sync tasks"))
+    groups = in_parallel(downstream.spark, lambda group: [*map(run, group)], by_target.values())
+    results = sorted(chain(*groups), key=lambda result: result.task_no)
     done = [result.task_no for result in results if not result.status.error]
-    control.rewrite(lambda rows: update_entries(rows, batch_name, "sync_tasks", done, advanced))
+    latest = with_task_settings(control.read())
+    control.replace(update_entries(latest, batch_name, "sync_tasks", done, advanced))
     ledger.record([run_id], LOGGED_SUCCESS if len(done) == len(results) else FAILED)
     return results
 
 
-def _task_of(entry: Row) -> SyncTask:
+def _target_names(entries: Sequence[Row]) -> dict[int, str]:
+    """Task names may repeat, so a new task whose name another has taken gets a number after it."""
+    targets = {entry.task_no: entry.target_table or entry.synced_to for entry in entries}
+    for entry in (entry for entry in entries if not targets[entry.task_no]):
+        name = entry.task_name or entry.source_table
+        offers = chain([name], (f"{name}_{number}" for number in count(2)))
+        targets[entry.task_no] = next(offer for offer in offers if offer not in targets.values())
+    return targets
+
+
+def _task_of(entry: Row, target_name: str) -> SyncTask:
     columns = None if entry.column_list is None else frozenset(entry.column_list.split(","))
-    # Task names may repeat within a list, so the position tells the targets apart.
-    target_name = f"{entry.task_name or entry.source_table}_{entry.task_no}"
-    return SyncTask(target_name, SyncMode[entry.mode], entry.custom_filter, columns)
+    return SyncTask(
+        target_name,
+        SyncMode[entry.mode],
+        entry.custom_filter,
+        columns,
+        keys=tuple(map(str.strip, entry.key_list.split(","))) if entry.key_list else SyncTask.keys,
+        time_column=entry.date_column or SyncTask.time_column,
+        order_by=entry.order_column,
+    )
 
 
 def _window_of(entry: Row, run_id: int, until: datetime | None) -> DeltaWindow:

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from instep.operators.schedules import list_schedules
-from instep.runtime import distinct_values, ship_with_tasks
+from instep.runtime import in_portions, ship_with_tasks
 from instep.sources import files
 from instep.sources.files import save_in_task
 from instep.sources.store import Store
@@ -67,7 +67,7 @@ def fetch_extracts(
         .join(active, "schedule_id", "left_semi")
         .join(fetched, PACKAGE, "left_anti")
     )
-    if paths := distinct_values(due, "path"):
+    for paths in in_portions(due, "path"):
         packages = _identified(files.read_files(spark, paths))
         opened = packages.select(*PACKAGE, F.try_aes_decrypt("content", F.lit(key)).alias("zipped"))
         unpack = partial(_unpack_all, files.qualified(spark, landing))
@@ -107,7 +107,6 @@ def _unpack(zipped: bytes | None, folder: str) -> list[dict]:
         name = posixpath.basename(member.filename.replace("\\", "/"))
         if name.strip("."):
             with archive.open(member) as content:
-                size = save_in_task(content, f"{folder}/{name}")
-            outcome = LANDED if size == member.file_size else NAME_TAKEN
+                outcome = LANDED if save_in_task(content, f"{folder}/{name}") else NAME_TAKEN
             entries.append({"file_name": name, "size_bytes": member.file_size, "outcome": outcome})
     return entries

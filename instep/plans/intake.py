@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from instep.operators.layers import conform_columns
 from instep.operators.lookups import broadcast_if_few, join_lookup
 from instep.operators.merge import latest_per_key
-from instep.operators.records import NO_SCHEMA, RECORD_COLUMNS, check_records, file_outcomes
-from instep.operators.registry import select_tables
+from instep.operators.records import PROMISED_COUNT, RECORD_COLUMNS, check_records, file_outcomes
+from instep.operators.registry import table_specs
 from instep.operators.routing import FILE, files_of, is_data_record
-from instep.runtime import distinct_values
+from instep.runtime import distinct_values, in_portions
 from instep.sources.landing import list_files, read_records
 from instep.sources.store import Store
 
 # Every load reads the whole file log, so it is consolidated after this many small writes.
 MAX_LOG_WRITES = 30
 
+# Raw records, all at once or in portions of whole files.
+Records = DataFrame | Iterable[DataFrame]
+
 ARCHIVE_SCHEMA = (
     StructType()
     .add("record_id", "long")
@@ -28,6 +32,8 @@ ARCHIVE_SCHEMA = (
     .add("file_name", "string")
     .add("record_no", "integer")
     .add("record_text", "string")
+    .add(PROMISED_COUNT, "long")
+    .add("layout", "long")
     .add("reason", "string")
     .add("column_name", "string")
     .add("table_id", "string")
@@ -42,6 +48,7 @@ FILE_LOG_SCHEMA = (
     .add("table_id", "string")
     .add("feed", "string")
     .add("file_kind", "string")
+    .add("layout", "long")
     .add("record_count", "long")
     .add("reason", "string")
     .add("receipt", "integer")
@@ -54,7 +61,8 @@ class Intake:
     ``archive`` keeps every record as it was sent. It is partitioned by ``feed``, which names a
     table's files and outlasts a change of its id, so that each load reads only its own.
     ``file_log`` has one row per file, and a file counts as received once it is there.
-    ``quarantine`` holds the unsound files whole, their bad records with a reason.
+    ``quarantine`` holds the unsound files whole, their bad records with a reason. The log
+    notes the ``layout`` that each file was judged by, so it can be judged again when that changes.
 
     Each call of :meth:`receive` has a ``receipt`` number, by which loads know what is new.
     """
@@ -70,33 +78,43 @@ class Intake:
 
     def new_records(
         self, landing: str | Sequence[str], registry: DataFrame, file_kind: str, **criteria
-    ) -> DataFrame:
+    ) -> Iterator[DataFrame]:
         """The raw records of the chosen tables' landed files that have not been received yet.
 
-        Files are picked by their names, so those that linger in the folder are never opened again.
+        They come in portions of whole files, until the listing is empty. Files are picked by their
+        names, so those that linger in the folder are never opened again.
         """
         spark = registry.sparkSession
-        table_ids = set(distinct_values(select_tables(registry, **criteria), "table_id"))
+        table_ids = {spec.table_id for spec in table_specs(registry, **criteria)}
         listed = files_of(list_files(spark, landing), registry, file_kind, table_ids)
-        return read_records(spark, distinct_values(self._unseen(listed), "path"))
+        return (read_records(spark, paths) for paths in in_portions(self._unseen(listed), "path"))
 
     def receive(self, routed: DataFrame) -> None:
-        """Take in the routed records of the files not seen before, in one scan for all tables.
+        """Take in the routed records of the files not seen before, in one scan for all tables."""
+        self._judge(self._unseen(routed))
 
-        A file that came before its table was registered and deployed is taken in once more after.
-        """
-        receipt = self.last_receipt() + 1
-        checked = check_records(self._unseen(routed)).withColumn("receipt", F.lit(receipt))
-        self.archive.replace_where(
-            F.col("receipt") == receipt, checked.select(*ARCHIVE_SCHEMA.names), [str(receipt)]
-        )
-        outcomes = file_outcomes(self._archived([receipt]))
-        self.file_log.append(outcomes.withColumn("receipt", F.lit(receipt)), receipt=receipt)
-        if len(self.file_log.version().paths) > MAX_LOG_WRITES:
-            self.file_log.rewrite(lambda entries: entries.hint("rebalance"))
+    def take_in(
+        self, records: Records, registry: DataFrame, file_kind: str, table_ids: Collection[str]
+    ) -> None:
+        """Reconsider some tables' rejected files of one kind, and receive their new ones."""
+        self.reconsider(lambda rows: files_of(rows, registry, file_kind, table_ids))
+        for portion in [records] if isinstance(records, DataFrame) else records:
+            self.receive(files_of(portion, registry, file_kind, table_ids))
 
-        due = range(self.quarantine.version().properties.get("receipt", 0) + 1, receipt + 1)
-        self.quarantine.append(self._join_rejected(due, "left_semi"), receipt=receipt)
+    def reconsider(self, route: Callable[[DataFrame], DataFrame]) -> None:
+        """Judge again, from the archive, the rejected files to which ``route`` gives a new layout.
+
+        So a file that came ahead of its table's registration or schema refresh is not lost.
+        """
+        if not self.file_log.exists():
+            return
+        set_aside = F.col("reason").isNotNull() | F.col("feed").isNull()
+        routed = route(self.received_files().where(set_aside).select(*FILE, "receipt", "layout"))
+        due = routed.where(F.col("column_types").isNotNull() & (F.col("layout") != _layout()))
+        if receipts := distinct_values(due, "receipt"):
+            entry = [*FILE, "receipt"]
+            records = join_lookup(self._archived(receipts), due.select(*entry), entry, "left_semi")
+            self._judge(route(records.select(*RECORD_COLUMNS, PROMISED_COUNT)))
 
     def sound_records(self, receipts: Collection[int]) -> DataFrame:
         """The data records of the sound files of some receipts."""
@@ -110,15 +128,26 @@ class Intake:
         """Every file received, once, as raw records that another store can load."""
         latest = self.received_files().select(*FILE, "receipt")
         once = join_lookup(self.archive.read(), latest, [*FILE, "receipt"], "left_semi")
-        return once.select(*RECORD_COLUMNS)
+        return once.select(*RECORD_COLUMNS, PROMISED_COUNT)
+
+    def _judge(self, routed: DataFrame) -> None:
+        receipt = self.last_receipt() + 1
+        checked = check_records(routed).withColumns({"layout": _layout(), "receipt": F.lit(receipt)})
+        self.archive.replace_where(
+            F.col("receipt") == receipt, conform_columns(checked, ARCHIVE_SCHEMA), [str(receipt)]
+        )
+        outcomes = file_outcomes(self._archived([receipt]), "layout")
+        self.file_log.append(outcomes.withColumn("receipt", F.lit(receipt)), receipt=receipt)
+        if len(self.file_log.version().paths) > MAX_LOG_WRITES:
+            self.file_log.rewrite(lambda entries: entries.hint("rebalance"))
+
+        due = range(self.quarantine.version().properties.get("receipt", 0) + 1, receipt + 1)
+        self.quarantine.append(self._join_rejected(due, "left_semi"), receipt=receipt)
 
     def _unseen(self, routed: DataFrame) -> DataFrame:
         if not self.file_log.exists():
             return routed
-        had_layout = F.col("feed").isNotNull() & ~F.col("reason").eqNullSafe(NO_SCHEMA)
-        seen = self._logged(F.lit(True), had_layout.alias("has_layout"))
-        marked = routed.withColumn("has_layout", F.col("column_types").isNotNull())
-        return marked.join(seen, [*FILE, "has_layout"], "left_anti")
+        return routed.join(self._logged(F.lit(True)), [*FILE], "left_anti")
 
     def _archived(self, receipts: Collection[int]) -> DataFrame:
         records = self.archive.read_labelled([str(receipt) for receipt in receipts])
@@ -129,7 +158,12 @@ class Intake:
         rejected = self._logged(unsound, "receipt")
         return self._archived(receipts).join(rejected, [*FILE, "receipt"], how)
 
-    def _logged(self, condition: Column, detail: Column | str) -> DataFrame:
+    def _logged(self, condition: Column, *details: str) -> DataFrame:
         """Some logged files, ready to be joined to records without shuffling those."""
-        files = self.file_log.read().where(condition).select(*FILE, detail)
+        files = self.file_log.read().where(condition).select(*FILE, *details)
         return files if self.file_log.is_small() else broadcast_if_few(files)
+
+
+def _layout() -> Column:
+    """Tells apart the lists of column types by which routed files are judged."""
+    return F.xxhash64("column_types", F.array_size("column_types"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.keys import integration_id
+from instep.functions.times import time_literal
 from instep.model import (
     DELETED,
     INSERT_DAY,
@@ -66,13 +67,16 @@ class Mart:
 
     def touched_since(self, name: str, moment: datetime) -> DataFrame:
         """A table's rows that have been written or flagged after a moment."""
-        written, flagged = (F.col(stamp) > F.lit(moment) for stamp in (UPDATED_AT, FLAGGED_AT))
+        written, flagged = (F.col(stamp) > time_literal(moment) for stamp in (UPDATED_AT, FLAGGED_AT))
         return self.store.table(self.dataset, name).read().where(written | flagged)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], window: DeltaWindow) -> None:
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], window: DeltaWindow, **properties
+    ) -> None:
         """Merge some changed rows into a table, which the first call creates."""
         table, mapping = self._target(name, rows, keys)
-        write_warehouse(table, rows, mapping, F.lit(window.run_id), F.lit(window.stamp))
+        stamps = F.lit(window.run_id), time_literal(window.stamp)
+        write_warehouse(table, rows, mapping, *stamps, **properties)
 
     def follow(
         self,
@@ -92,7 +96,7 @@ class Mart:
             changed.select(*columns, DELETED),
             replace(mapping, delete_flag_from=DELETED),
             F.lit(window.run_id),
-            F.lit(window.stamp),
+            time_literal(window.stamp),
             **{SOURCE_VERSION: version},
         )
 
@@ -103,6 +107,7 @@ class Mart:
         keys: Sequence[str],
         window: DeltaWindow,
         scope: KeySet | None = None,
+        **properties,
     ) -> None:
         """Make a table's live rows equal ``rows``: all of them, or only those within a ``scope``.
 
@@ -110,14 +115,14 @@ class Mart:
         """
         table, mapping = self._target(name, rows, keys)
         if not table.exists():
-            self.upsert(name, rows, keys, window)
+            self.upsert(name, rows, keys, window, **properties)
             return
         rows, at, run_id = materialize(rows, "mirror"), window.stamp, F.lit(window.run_id)
         surviving = rows.select(integration_id(rows.schema, keys).alias(INTEGRATION_ID))
 
         def mirrored(stored: DataFrame) -> DataFrame:
             changed = rows.subtract(_live(stored))
-            projected = project_warehouse(changed, mapping, stored.schema, run_id, F.lit(at))
+            projected = project_warehouse(changed, mapping, stored.schema, run_id, time_literal(at))
             merged = upsert_warehouse(stored, projected, mapping)
             return soft_delete_scoped(merged, surviving, ERP_SOURCE_ID, at)
 
@@ -125,9 +130,9 @@ class Mart:
             return scope.others(stored).unionByName(mirrored(scope.matching(stored)))
 
         if scope:
-            table.rewrite(mirrored_in_scope, affected=scope.matching)
+            table.rewrite(mirrored_in_scope, affected=scope.matching, **properties)
         else:
-            table.rewrite(mirrored)
+            table.rewrite(mirrored, **properties)
 
     def sql_step(self, name: str, text: str, keys: Sequence[str]) -> Step:
         """A step that merges the result of some SQL into a table and publishes that as a view.

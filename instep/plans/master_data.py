@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.model import RECORD_ID, RUN_ID, DeltaWindow, Layer, TableSpec
-from instep.operators.graph import shortest_paths
+from instep.operators.graph import connected_components, shortest_paths
 from instep.operators.merge import KeySet, latest_per_key
+from instep.operators.warehouse import DELETE_FLAG
 from instep.plans.marts import Mart, inserted_in
 from instep.plans.transforms import Step
+from instep.plans.writes import SOURCE_VERSION, source_version
 from instep.sources.store import Store
+from instep.sources.table import Table
 
 ORG_LINKS = "DW_MD_ORG_LINKS"
 UNITS = "DW_MD_UNITS"
@@ -51,11 +54,27 @@ def org_links(current: DataFrame) -> DataFrame:
 
 def org_ancestors(links: DataFrame) -> DataFrame:
     """Each organisation with every other above it along open branch links, and how far above."""
-    open_branches = links.where((F.col("link_code") == BRANCH_LINK) & (F.col("end_date") == NO_END))
-    paths = shortest_paths(open_branches.select("child_id", "parent_id").toDF("src", "dst"))
+    paths = shortest_paths(_open_branches(links))
     return paths.withColumnsRenamed({"src": "org_id", "dst": "ancestor_id"})
 
 
+def _open_branches(links: DataFrame) -> DataFrame:
+    branches = links.where((F.col("link_code") == BRANCH_LINK) & (F.col("end_date") == NO_END))
+    return branches.select("child_id", "parent_id").toDF("src", "dst").dropna()
+
+
+def _changed_hierarchies(links: Table, since: int) -> KeySet:
+    """The units at either end of a branch that came or went, and all now joined to one of them."""
+    versions = (links.read(), *links.changes_between(since, links.version().number))
+    live, added, dropped = (_open_branches(rows.where(rows[DELETE_FLAG] == "N")) for rows in versions)
+    moved = added.subtract(dropped).union(dropped.subtract(added))
+    ends = moved.select(F.explode(F.array("src", "dst")).alias("node"))
+    members = connected_components(live)
+    roots = ends.join(members, "node", "left").select(F.coalesce("root", "node").alias("root"))
+    below = members.join(roots.distinct(), "root").select("node")
+    return KeySet(roots.union(below).toDF("org_id"), ["org_id"])
+
+
 @dataclass(frozen=True)
 class MasterData:
     """Two load steps, each followed by the post-load steps that build on it."""
@@ -84,8 +103,16 @@ class MasterData:
         self.mart.follow(ORG_LINKS, self.links, shape, ["link_id"], window)
 
     def place_units(self, window: DeltaWindow) -> None:
-        """Per unit: the farthest unit above it, how far that is, and how many lie below it."""
-        pairs = org_ancestors(self.mart.live_rows(ORG_LINKS))
+        """Per unit: the farthest unit above it, how far that is, and how many lie below it.
+
+        After the first time, only the hierarchies whose links have changed are worked out again.
+        """
+        stored, units = (self.store.table(self.mart.dataset, name) for name in (ORG_LINKS, UNITS))
+        links, scope = self.mart.live_rows(ORG_LINKS), None
+        if since := source_version(units):
+            scope = _changed_hierarchies(stored, since)
+            links = scope.matching(links.withColumn("org_id", F.col("child_id")))
+        pairs = org_ancestors(links)
         upward = pairs.select("org_id", F.struct("distance", "ancestor_id").alias("above"))
         downward = pairs.select("ancestor_id", "org_id").toDF("org_id", "below")
         rows = (
@@ -97,7 +124,8 @@ class MasterData:
                 F.count("below").alias("branch_count"),
             )
         )
-        self.mart.mirror(UNITS, rows, ["org_id"], window)
+        followed = {SOURCE_VERSION: stored.version().number}
+        self.mart.mirror(UNITS, rows, ["org_id"], window, scope, **followed)
 
     def list_contacts(self, window: DeltaWindow) -> None:
         """Per organisation and contact: since when, whether still, and under which top unit."""

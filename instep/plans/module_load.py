@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from enum import Enum
 from functools import partial
@@ -15,8 +15,7 @@ from instep.model import DATA, INSERT_TIME, LOAD_ID, Layer, TableSpec
 from instep.operators.layers import stamp_audit
 from instep.operators.records import typed_rows
 from instep.operators.registry import table_specs
-from instep.operators.routing import files_of
-from instep.plans.intake import Intake
+from instep.plans.intake import Intake, Records
 from instep.plans.writes import append_history, merge_current
 from instep.runtime import collect_bounded, distinct_values, in_parallel, local_frame
 from instep.sources.store import Store
@@ -33,6 +32,7 @@ class Outcome(Enum):
     """What a job did for one table. A table that fails is logged, and its error raised."""
 
     LOADED = "loaded"
+    REJECTED = "all new files rejected"
     NO_FILES = "no new files"
     NO_KEY = "not merged for lack of a key"
     NOT_DEPLOYED = "not loaded for lack of a schema"
@@ -57,11 +57,13 @@ class ModuleLoad:
     layers: Sequence[Layer] = (Layer.HISTORY, Layer.CURRENT)
     empty_stage: bool = False
 
-    def run(self, records: DataFrame, **criteria) -> dict[str, Outcome]:
-        """Load the new data files of the tables chosen by ``modules``, ``table_ids`` and so on."""
+    def run(self, records: Records, **criteria) -> dict[str, Outcome]:
+        """Load the new data files of the tables chosen by ``modules``, ``table_ids`` and so on.
+
+        Files that were rejected under an earlier schema of their table are judged again.
+        """
         specs = table_specs(self.registry, **criteria)
-        table_ids = {spec.table_id for spec in specs}
-        Intake(self.store).receive(files_of(records, self.registry, DATA, table_ids))
+        Intake(self.store).take_in(records, self.registry, DATA, {spec.table_id for spec in specs})
         return self.load_received(specs)
 
     def load_received(self, specs: Sequence[TableSpec]) -> dict[str, Outcome]:
@@ -77,7 +79,7 @@ class ModuleLoad:
 
         def load(due: Row) -> tuple[str, Outcome]:
             spec = by_feed[due.feed]
-            outcome = self._outcome(spec)
+            outcome = self._outcome(spec, due.sound)
             message = f"{outcome.value}: {due.sound} sound files, {due.rejected} quarantined"
             with ledger.track(sorted(due.runs), spec.table_id, message):
                 if outcome is not Outcome.NOT_DEPLOYED:
@@ -88,9 +90,11 @@ class ModuleLoad:
             outcomes = dict(in_parallel(self.store.spark, load, backlog))
         return {spec.table_id: outcomes.get(spec.table_id, Outcome.NO_FILES) for spec in specs}
 
-    def _outcome(self, spec: TableSpec) -> Outcome:
+    def _outcome(self, spec: TableSpec, sound_files: int) -> Outcome:
         if not spec.columns.names:
             return Outcome.NOT_DEPLOYED
+        if not sound_files:
+            return Outcome.REJECTED
         return Outcome.NO_KEY if Layer.CURRENT in self.layers and not spec.keys else Outcome.LOADED
 
     def _fed_layers(self, spec: TableSpec) -> list[Layer]:
@@ -103,7 +107,7 @@ class ModuleLoad:
 
         def mark(spec: TableSpec) -> dict:
             tables = [self.store.layer(spec, layer) for layer in self._fed_layers(spec)]
-            return {"feed": spec.feed, "loaded_receipt": min(map(_loaded_receipt, tables))}
+            return {"feed": spec.feed, "loaded_receipt": min(map(loaded_receipt, tables))}
 
         files = intake.file_log.read().where(F.col("file_kind") == DATA)
         marks = [mark(specs[feed]) for feed in distinct_values(files, "feed") if feed in specs]
@@ -145,7 +149,7 @@ class ModuleLoad:
     ) -> None:
         """Give one layer the rows of those receipts that it lacks."""
         table = self.store.layer(spec, layer)
-        if not (load_ids := _load_ids(receipts, after=_loaded_receipt(table))):
+        if not (load_ids := _load_ids(receipts, after=loaded_receipt(table))):
             return
         lacking = rows.where(F.col(LOAD_ID).isin(load_ids))
         if layer is Layer.HISTORY:
@@ -154,11 +158,31 @@ class ModuleLoad:
             merge_current(table, lacking, spec, receipt=receipts[-1])
 
 
+def refresh_and_load(
+    store: Store,
+    registry: Table,
+    refresh: Callable[[], object],
+    records: Records,
+    layers: Sequence[Layer] = (Layer.HISTORY, Layer.CURRENT),
+    **criteria,
+) -> dict[str, Outcome]:
+    """Load tables by a stored registry, calling ``refresh`` first if any of them awaits that.
+
+    Files that were accepted under the old schemas are loaded before these change. A table whose
+    refresh is refused goes on loading by the schema it has.
+    """
+    load = ModuleLoad(store, registry.read(), layers=layers)
+    if waiting := table_specs(load.registry, pending=True, **criteria):
+        load.load_received(waiting)
+        refresh()
+    return replace(load, registry=registry.read()).run(records, **criteria)
+
+
 def _load_ids(receipts: Sequence[int], after: int = 0) -> list[str]:
     return [f"{_LOAD_PREFIX}{receipt}" for receipt in receipts if receipt > after]
 
 
-def _loaded_receipt(table: Table) -> int:
+def loaded_receipt(table: Table) -> int:
     return table.version().properties.get("receipt", 0)
 
 

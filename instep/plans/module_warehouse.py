@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.flags import FAILED, LOGGED_IN_PROGRESS, LOGGED_SUCCESS
+from instep.functions.times import time_literal
 from instep.model import DELETED, DeltaWindow, Layer, TableSpec, run_id_at
 from instep.operators.merge import KeySet
 from instep.operators.registry import table_specs
@@ -78,5 +79,5 @@ def _feed_table(store: Store, spec: TableSpec, run: DeltaWindow) -> None:
 
     same_names = {name: name for name in spec.columns.names}
     mapping = WarehouseMapping(spec.keys, same_names, delete_flag_from=DELETED)
-    stamps = F.lit(run.run_id), F.lit(run.end)
+    stamps = F.lit(run.run_id), time_literal(run.end)
     write_warehouse(target, rows, mapping, *stamps, **{SOURCE_VERSION: version})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from instep.operators.requests import (
 from instep.runtime import materialize
 from instep.sources.documents import BULK_REQUEST_LIST, REPORT_REQUEST_LIST, read_lookup
 from instep.sources.extracts import export_csv
+from instep.sources.store import Store
 from instep.sources.table import Table
 
 
@@ -63,6 +65,12 @@ class Registration:
     outcomes: DataFrame
     clashes: DataFrame
 
+    def report_to(self, store: Store) -> None:
+        """Add both to the store's tables ``audit.request_outcomes`` and ``audit.name_clashes``."""
+        now = F.lit(datetime.now(timezone.utc))
+        for name, rows in (("request_outcomes", self.outcomes), ("name_clashes", self.clashes)):
+            store.table("audit", name).append(rows.withColumn("reported_at", now))
+
 
 def register_tables(
     registry: Table,

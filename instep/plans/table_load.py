@@ -9,12 +9,17 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.model import RUN_ID, Layer, TableSpec
+from instep.functions.flags import FAILED
+from instep.functions.names import column
+from instep.functions.types import WIDE_NUMBER, is_wide_number, shortest_number
+from instep.model import REASON, RUN_ID, Layer, TableSpec
 from instep.operators.layers import stamp_audit
 from instep.plans.writes import append_history, merge_current
+from instep.runtime import collect_bounded
 from instep.sources.extracts import Deliveries
 from instep.sources.ledger import Ledger
 from instep.sources.store import Store
+from instep.sources.table import Table
 
 # A step does its part for some runs, and may be repeated for them without harm.
 Steps = Mapping[str, Callable[[Sequence[int]], None]]
@@ -52,6 +57,9 @@ class TableLoad:
 
     ``check`` sees the staged rows after they are safe in history and before they are merged. If
     it raises, the load stops there and the next one resumes with it.
+
+    A run with an unfit value in a column of wide numbers goes to :attr:`quarantine` whole, and is
+    judged again by each later load. The other runs load.
     """
 
     store: Store
@@ -63,7 +71,7 @@ class TableLoad:
 
     @property
     def ledger(self) -> Ledger:
-        return self.store.ledger(f"{self.spec.name}_LOAD")
+        return self.store.ledger(f"{self.spec.module}.{self.spec.name}_LOAD")
 
     def run(
         self, run_ids: Iterable[int], runs_per_load: int | None = None, then: Steps | None = None
@@ -75,6 +83,8 @@ class TableLoad:
         if self.check:
             steps["check"] = lambda runs: self.check(self.staged(runs))
         steps["merge"] = self._merge
+        if self._wide_columns:
+            run_ids = self._without_unfit(sorted(run_ids))
         return run_steps(self.ledger, run_ids, {**steps, **(then or {})}, runs_per_load)
 
     def staged(self, runs: Sequence[int]) -> DataFrame:
@@ -84,8 +94,35 @@ class TableLoad:
             self._stage(runs)
         return stage.read().where(F.col(RUN_ID).isin(list(runs)))
 
+    @property
+    def quarantine(self) -> Table:
+        return self.store.table(f"{self.spec.module}_QUARANTINE", self.spec.name)
+
+    @property
+    def _wide_columns(self) -> list[str]:
+        return [field.name for field in self.spec.columns if WIDE_NUMBER in field.metadata]
+
+    def _without_unfit(self, run_ids: list[int]) -> list[int]:
+        """Quarantine and log the waiting runs in which a wide number is malformed or too wide."""
+        finished = self.ledger.finished(run_ids)
+        if not (waiting := [run_id for run_id in run_ids if (run_id, None) not in finished]):
+            return []
+        complaints = [
+            F.when(~is_wide_number(column(name)), F.concat(F.lit(f"{name} is "), column(name)))
+            for name in self._wide_columns
+        ]
+        checked = self.read_runs(waiting).withColumn(REASON, F.coalesce(*complaints))
+        reasons = checked.where(F.col(REASON).isNotNull()).groupBy(RUN_ID).agg(F.min(REASON))
+        if unfit := dict(collect_bounded(reasons, "runs")):
+            rejected = F.col(RUN_ID).isin(list(unfit))
+            self.quarantine.replace_where(rejected, checked.where(rejected), [*map(str, unfit)])
+        for run_id, reason in unfit.items():
+            self.ledger.record([run_id], FAILED, message=f"quarantined: {reason}")
+        return [run_id for run_id in waiting if run_id not in unfit]
+
     def _stage(self, runs: Sequence[int]) -> None:
-        rows = stamp_audit(self.read_runs(runs), self.spec, Layer.STAGE)
+        shortest = {name: shortest_number(column(name)) for name in self._wide_columns}
+        rows = stamp_audit(self.read_runs(runs).withColumns(shortest), self.spec, Layer.STAGE)
         self.store.layer(self.spec, Layer.STAGE).replace(rows, runs=list(runs))
 
     def _append_history(self, runs: Sequence[int]) -> None:

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from instep.functions.types import NUMERIC, exact_difference
 from instep.plans.writes import SOURCE_VERSION, merge_into, source_version
 from instep.runtime import materialize
 from instep.sources.table import Table
@@ -35,12 +36,14 @@ def refresh_totals(
     figures = [count_column, *sums]
 
     def signed(rows: DataFrame, positive: bool) -> DataFrame:
-        amounts = {count_column: F.lit(1).cast("long")}
+        amounts = [F.lit(1 if positive else -1).cast("long").alias(count_column)]
         for name, origin in sums.items():
-            amounts[name] = F.coalesce(origin, F.lit(0).cast(rows.schema[origin].dataType))
-        return rows.select(
-            *groups, *((value if positive else -value).alias(n) for n, value in amounts.items())
-        )
+            zero = F.lit(0).cast(kind := rows.schema[origin].dataType)
+            value = F.coalesce(origin, zero)
+            # Spark's unary minus rounds a decimal to 34 digits.
+            negated = exact_difference(zero, value) if kind == NUMERIC else -value
+            amounts.append((value if positive else negated).alias(name))
+        return rows.select(*groups, *amounts)
 
     def added_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in figures))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.functions.flags import FAILED, LOGGED_IN_PROGRESS, LOGGED_SUCCESS, SUCCESS
+from instep.functions.times import time_literal
 from instep.model import DeltaWindow, run_id_at
 from instep.runtime import in_parallel
 from instep.sources.ledger import Ledger, error_text
@@ -37,10 +38,16 @@ class StepStatus:
         return error_text(self.error) if self.error else ""
 
 
-def next_window(ledger: Ledger, start: datetime, lag_minutes: int = 0) -> DeltaWindow:
-    """The window of a run that starts now, from where the last successful run's window ended."""
+def next_window(
+    ledger: Ledger, start: datetime, lag_minutes: int = 0, reached_before: datetime | None = None
+) -> DeltaWindow:
+    """The window of a run that starts now, from where the last successful run's window ended.
+
+    ``reached_before`` is where the batch stood before this ledger was kept.
+    """
     succeeded = F.col("task_name").isNull() & (F.col("status") == LOGGED_SUCCESS)
-    [reached] = ledger.read().where(succeeded).agg(F.max("started_at")).first()
+    ends = (part.where(succeeded).agg(F.max("started_at")).first()[0] for part in ledger.newest_first())
+    reached = next(filter(None, ends), reached_before)
     since = reached and reached.astimezone(timezone.utc) - timedelta(minutes=lag_minutes)
     return DeltaWindow(run_id_at(start), since, start)
 
@@ -113,8 +120,8 @@ def sql_rows(spark: SparkSession, text: str, window: DeltaWindow, **tables: Data
     """
     parameters = {
         "run_id": window.run_id,
-        "window_from": window.start,
-        "window_to": window.end,
+        "window_from": window.start and time_literal(window.start),
+        "window_to": window.end and time_literal(window.end),
         "adhoc": window.adhoc,
     }
     return spark.sql(text, {name: F.lit(value) for name, value in parameters.items()}, **tables)

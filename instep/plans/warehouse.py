@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from instep.functions.times import time_literal
 from instep.model import UPDATE_DAY, UPDATE_TIME, DeltaWindow, TableSpec
 from instep.operators.deletes import refresh_key_table, require_keys, soft_delete_scoped
 from instep.operators.schedules import update_entries
@@ -22,7 +23,7 @@ from instep.operators.warehouse import (
 )
 from instep.operators.windows import EXECUTED, assign_windows, filter_delta, pending_replays
 from instep.plans.writes import merge_into, update_columns
-from instep.runtime import collect_bounded
+from instep.runtime import collect_bounded, materialize
 from instep.sources.ledger import Ledger
 from instep.sources.table import Table
 
@@ -39,6 +40,9 @@ def write_warehouse(
 ) -> None:
     """Map source rows, at most one per key, and upsert them into a stored warehouse table."""
     projected = project_warehouse(rows, mapping, target.version().schema, run_id, at)
+    if not target.is_small():
+        # Merging into a large table reads the source twice, and it may be costly to compute.
+        projected = materialize(projected, "changes")
 
     def combine(stored: DataFrame) -> DataFrame:
         return upsert_warehouse(stored, projected, mapping)
@@ -64,7 +68,7 @@ def load_warehouse(
     the ``backlog``. Each row is then stamped just as if they had been loaded one by one.
     """
     changed = filter_delta(current, UPDATE_TIME, window, UPDATE_DAY)
-    stamps = F.lit(window.run_id), F.lit(window.stamp)
+    stamps = F.lit(window.run_id), time_literal(window.stamp)
     if backlog is not None:
         changed = assign_windows(changed, UPDATE_TIME, backlog)
         stamps = F.col("window_id"), F.col("window_to")
@@ -101,21 +105,18 @@ def serve_replays(
         reloaded = filter_delta(current, UPDATE_TIME, window, UPDATE_DAY)
         served.append(Replay(request.request_no, reloaded, target.read()))
         load_warehouse(target, current, mapping, window, ledger, f"replay_{request.request_no}")
-
-    def mark_executed(rows: DataFrame) -> DataFrame:
-        return update_entries(
-            rows,
-            ledger.batch_name,
-            "replay_requests",
-            [replay.request_no for replay in served],
-            lambda request: request.withField("status", F.lit(EXECUTED)),
-        )
-
-    if served:
-        control.rewrite(mark_executed)
+        mark_executed(control, ledger.batch_name, request.request_no)
     return served
 
 
+def mark_executed(control: Table, batch_name: str, request_no: int) -> None:
+    def executed(request: Column, _: Column) -> Column:
+        return request.withField("status", F.lit(EXECUTED))
+
+    requests = batch_name, "replay_requests", [request_no]
+    control.rewrite(lambda rows: update_entries(rows, *requests, executed))
+
+
 def reconcile_warehouse(
     target: Table,
     key_table: Table,
@@ -134,4 +135,4 @@ def reconcile_warehouse(
     def flag(rows: DataFrame) -> DataFrame:
         return soft_delete_scoped(rows, surviving, source_id, taken_at)
 
-    update_columns(target, [INTEGRATION_ID], [SOURCE_ID, DELETE_FLAG, FLAGGED_AT], flag)
+    update_columns(target, [INTEGRATION_ID, SOURCE_ID], [DELETE_FLAG, FLAGGED_AT], flag)

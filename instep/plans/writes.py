@@ -44,27 +44,27 @@ def merge_into(
     """Store ``combine`` of the table's rows, which must leave alone all keys the source lacks.
 
     In a large table a scan of the key columns finds the files that hold a source key, and only
-    those are rewritten. If the keys can be broadcast, only the matching rows in them are shuffled.
+    those are rewritten. Their rows are shuffled once at most, and if the keys can be broadcast,
+    only the matching ones are.
 
-    A result that fills many files is stored in key order. Changes come in neighbouring keys, such
-    as the lines of recent journals, so later merges then touch a few files instead of nearly all.
+    The bulk load that makes a table large stores it in key order. Changes come in neighbouring
+    keys, such as the lines of recent journals, so later merges then touch fewer files.
     """
-    order = [quoted(name) for name in (*table.version().partition_by, *keys)]
+    if table.is_small():
+        order = [quoted(name) for name in (*table.version().partition_by, *keys)]
 
-    def combine_in_order(rows: DataFrame) -> DataFrame:
-        return combine(rows).repartitionByRange(*order).sortWithinPartitions(*order)
+        def combine_in_order(rows: DataFrame) -> DataFrame:
+            return combine(rows).repartitionByRange(*order).sortWithinPartitions(*order)
 
-    combined = combine_in_order if files.reads_more_than(source, BULK_LOAD_BYTES) else combine
-    if table.is_small():
-        table.rewrite(combined, **properties)
+        is_bulk = files.reads_more_than(source, BULK_LOAD_BYTES)
+        table.rewrite(combine_in_order if is_bulk else combine, **properties)
         return
     changed = KeySet(source, keys, broadcast_up_to=MAX_BROADCAST_KEY_VALUES // len(keys))
 
-    def merged(rows: DataFrame) -> DataFrame:
-        if not changed.is_broadcast:
-            return combine_in_order(rows)
-        return changed.others(rows).unionByName(combined(changed.matching(rows)))
+    def combine_matching(rows: DataFrame) -> DataFrame:
+        return changed.others(rows).unionByName(combine(changed.matching(rows)))
 
+    merged = combine_matching if changed.is_broadcast else combine
     table.rewrite(merged, affected=changed.matching, **properties)
 
 
@@ -95,18 +95,24 @@ def source_version(follower: Table) -> int:
 
 
 def update_columns(
-    table: Table, keys: Sequence[str], columns: Sequence[str], update: Change, **properties
+    table: Table,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    update: Change,
+    also_reads: Sequence[str] = (),
+    **properties,
 ) -> None:
-    """Store an ``update`` that looks at every row but reads and sets only keys and ``columns``.
+    """Store an ``update`` that looks at every row but sets only ``columns``.
 
-    In a large table it runs on those few columns alone, and only the rows that it really changes
-    are merged back. Flagging deletes thus never shuffles the table's wide rows.
+    In a large table it runs on those, the ``keys`` and ``also_reads`` alone, and only the rows that
+    it really changes are merged back, so no two rows may share all ``keys``. Flagging deletes thus
+    never shuffles the table's wide rows.
     """
     if table.is_small():
         table.rewrite(update, **properties)
         return
     values = F.struct(*map(quoted, columns))
-    narrow = table.read().select(*map(quoted, dict.fromkeys([*keys, *columns])))
+    narrow = table.read().select(*map(quoted, dict.fromkeys([*keys, *columns, *also_reads])))
     updated = update(narrow.withColumn("_before", values))
     changed = materialize(updated.where(values != F.col("_before")).drop("_before"), "updates")
 

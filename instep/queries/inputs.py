@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from instep.functions.keys import integration_id, row_text
-from instep.functions.types import BIGNUMERIC, NUMERIC
+from instep.functions.types import BIGNUMERIC, NUMERIC, WIDE_NUMBER, stored_field
 from instep.model import DATA, INSERT_TIME, RECORD_ID, RUN_ID, Layer, TableSpec
 from instep.operators.catalogs import of_environment
 from instep.operators.layers import union_with_defaults
@@ -60,6 +60,21 @@ INVOICES = TableSpec(
     .add("last_update_date", "timestamp"),
 )
 
+EXCHANGE_RATES = TableSpec(
+    name="EXCHANGE_RATES",
+    module="GL",
+    keys=("rate_id",),
+    order_by="last_update_date",
+    columns=StructType()
+    .add("rate_id", "long")
+    .add("from_currency", "string")
+    .add("to_currency", "string")
+    .add("rate_type", "string")
+    .add("rate_date", "date")
+    .add(stored_field("conversion_rate", WIDE_NUMBER))
+    .add("last_update_date", "timestamp"),
+)
+
 INVOICE_BATCH = "AR_INVOICE_LOAD"
 INVOICE_WAREHOUSE_TABLE = "DW_AR_INVOICES"
 INVOICE_MAPPING = WarehouseMapping(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 
 from instep.functions.flags import LOGGED_IN_PROGRESS
 from instep.functions.keys import key_columns, row_text
-from instep.functions.types import NUMERIC
+from instep.functions.names import column
+from instep.functions.types import NUMERIC, plain_text
 from instep.model import (
     BULK,
     DAG_RUN_ID,
     DELETED,
-    FILE_NAME,
     FIRST_RUN_ID,
     INSERT_TIME,
     RECORD_ID,
@@ -31,13 +32,15 @@ from instep.operators.merge import same_key
 from instep.operators.ranking import number_rows
 from instep.operators.registry import table_specs
 from instep.operators.routing import FILE, is_data_record
-from instep.plans.module_load import ModuleLoad, replay_archive, stored_layers
+from instep.plans.intake import Intake
+from instep.plans.module_load import ModuleLoad, Outcome, replay_archive, stored_layers
+from instep.plans.publishing import Published, publish_tables
 from instep.plans.table_load import TableLoad, load_table
 from instep.queries import inputs
 from instep.queries.inputs import INVOICES, JOURNAL_LINES, ORG_LINKS, loader_columns, read_input
 from instep.runtime import distinct_values, empty_frame
 from instep.sources.extracts import Deliveries
-from instep.sources.landing import place_in_file, read_records, write_records
+from instep.sources.landing import read_records, write_records
 from instep.sources.store import Store
 
 _LOADED_ROWS = "table_id string, record_id long, run_id long, row_text string, history_rows long"
@@ -120,9 +123,10 @@ def conversion_load_job(spark: SparkSession, folder: str) -> DataFrame:
     places = number_rows(originals, FILE, ["record_no", "record_id"], "place")
     names = [name.lower() for name in ORG_LINKS.columns.names]
     typed = stamp_audit(store.layer(spec, Layer.HISTORY).read(), ORG_LINKS, Layer.HISTORY)
-    place = place_in_file(F.col(RECORD_ID))
-    typed = typed.select(RUN_ID, FILE_NAME, place, *ORG_LINKS.columns.names)
-    converted = typed.toDF(*FILE, "place", *names).join(places, [*FILE, "place"])
+    typed = typed.select(RUN_ID, RECORD_ID, *ORG_LINKS.columns.names).toDF("run_id", "read_as", *names)
+    read = Intake(store).archive.read().select(*FILE, "record_id", "record_no")
+    read = read.toDF(*FILE, "read_as", "place").join(places, [*FILE, "place"])
+    converted = typed.join(read, ["run_id", "read_as"])
     return converted.select("record_id", "file_name", *names)
 
 
@@ -186,3 +190,64 @@ def archive_replay_job(spark: SparkSession, folder: str) -> DataFrame:
         "current_rows",
         "last_run_id",
     )
+
+
+def wide_number_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load exchange rates of up to 76 digits from CSV deliveries, and return them unrounded."""
+    store, spec = Store.scratch(spark, "wide-numbers"), inputs.EXCHANGE_RATES
+    changes = read_input(spark, folder, "exchange_rate_changes")
+    inbound = Deliveries(spark, store.folder("inbound"), spec.columns, stamped=True)
+    inbound.deliver(changes.withColumnsRenamed(inputs.LOADER_COLUMNS))
+    load_table(store, spec, inbound, store.folder("archive"))
+
+    layers = (store.layer(spec, layer).read() for layer in (Layer.HISTORY, Layer.CURRENT))
+    history, current = (rows.fillna(0, "rate_id") for rows in layers)
+    versions = history.groupBy("rate_id").agg(
+        F.count("*").alias("history_rows"),
+        F.count_distinct("conversion_rate").alias("distinct_rates"),
+    )
+    shown = current.select("rate_id", *loader_columns("record_id", "run_id"), "conversion_rate")
+    return shown.join(versions, "rate_id")
+
+
+def publish_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load and publish every table, and profile each column as a new session finds it by name."""
+    store = Store.scratch(spark, "published")
+    registry, records, columns, dictionary = (
+        read_input(spark, folder, name)
+        for name in ("table_registry", "extract_records", "source_columns", "data_dictionary")
+    )
+    outcomes = ModuleLoad(store, registry).run(records)
+    loaded = [key for key, outcome in outcomes.items() if outcome in (Outcome.LOADED, Outcome.NO_KEY)]
+    prefix, reader = f"env_{uuid.uuid4().hex[:8]}_", spark.newSession()
+    values = [empty_frame(reader, "table_id string, layer string, column_no int, value string")]
+    for published in publish_tables(store, registry, columns, dictionary, prefix, table_ids=loaded):
+        if published.spec.table_id in loaded:
+            values.append(_values(reader.table(published.name), published))
+
+    place = ["table_id", "layer", "column_no"]
+    counts = union_with_defaults(values).groupBy(*place).agg(
+        (F.count("*") - 1).alias("row_count"),
+        F.count("value").alias("filled_count"),
+        F.count_distinct("value").alias("distinct_count"),
+    )
+    name = F.when(F.col("layer") == Layer.HISTORY.name, F.col("hist_table_name"))
+    return counts.join(read_input(reader, folder, "table_registry"), "table_id").select(
+        *place,
+        name.otherwise(F.col("raw_table_name")).alias("object_name"),
+        F.element_at("stage_schema.name", F.col("column_no")).alias("stored_name"),
+        *counts.columns[len(place) :],
+    )
+
+
+def _values(rows: DataFrame, published: Published) -> DataFrame:
+    """Each value of the source columns as text, and one null each so that an empty table shows."""
+    fields = rows.schema.fields[: len(published.spec.columns)]
+    texts = rows.select(F.array(*(plain_text(column(f.name), f.dataType) for f in fields)))
+    nulls = rows.sparkSession.range(1, numPartitions=1).select(F.array_repeat(F.lit(None), len(fields)))
+    return texts.union(nulls).toDF("texts").select(F.posexplode("texts")).select(
+        F.lit(published.spec.table_id).alias("table_id"),
+        F.lit(published.layer).alias("layer"),
+        (F.col("pos") + 1).alias("column_no"),
+        F.col("col").alias("value"),
+    )

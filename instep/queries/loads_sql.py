@@ -75,3 +75,40 @@ LEFT JOIN (SELECT table_id, count(*) AS keys FROM current_records GROUP BY ALL)
 WHERE kind = 'DATA'
 GROUP BY ALL
 """
+
+WIDE_NUMBER_LOAD_JOB = r"""
+WITH loaded AS (
+    SELECT *, coalesce(rate_id, 0) AS id,
+           coalesce(nullif(ltrim(split_part(conversion_rate, '.', 1), '-0'), ''), '0') AS whole,
+           rtrim(rtrim('.' || split_part(conversion_rate, '.', 2), '0'), '.') AS fraction,
+           if(conversion_rate LIKE '-%' AND whole || fraction <> '0', '-', '') AS sign,
+           if(conversion_rate <> '', sign || whole || fraction, NULL) AS rate
+    FROM exchange_rate_changes
+    QUALIFY bool_and(regexp_full_match(coalesce(conversion_rate, ''), '(-?\d{1,38}(\.\d{1,38})?)?'))
+        OVER (PARTITION BY run_id))
+SELECT id AS rate_id, record_id, run_id, rate AS conversion_rate,
+       count(*) OVER (PARTITION BY id) AS history_rows,
+       count(DISTINCT rate) OVER (PARTITION BY id) AS distinct_rates
+FROM loaded
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY run_id DESC, last_update_date DESC NULLS LAST, record_id DESC) = 1
+"""
+
+PUBLISH_CATALOG_JOB = f"""
+WITH {TYPED_RECORDS},
+objects AS (
+    SELECT table_id, layer, generate_subscripts(stage_schema, 1)::INT AS column_no,
+           if(layer = 'HISTORY', hist_table_name, raw_table_name) AS object_name,
+           unnest(stage_schema).name AS stored_name
+    FROM tables, (VALUES ('HISTORY'), ('CURRENT'), ('VIEW')) layers(layer)
+    WHERE table_id IN (SELECT table_id FROM judged_files WHERE sound AND kind = 'DATA')
+      AND (layer = 'HISTORY' OR keyed AND (layer = 'CURRENT' OR source_type = 'BICC'))),
+held AS (
+    SELECT table_id, 'HISTORY' AS layer, record_id, value_of FROM typed WHERE kind = 'DATA'
+    UNION ALL
+    SELECT table_id, unnest(['CURRENT', 'VIEW']), record_id, value_of FROM current_records)
+SELECT objects.*, count(record_id) AS row_count, count(value_of[stored_name]) AS filled_count,
+       count(DISTINCT value_of[stored_name]) AS distinct_count
+FROM objects LEFT JOIN held USING (table_id, layer)
+GROUP BY ALL
+"""

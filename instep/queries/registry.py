@@ -43,12 +43,15 @@ def onboard_report_tables_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     """Admit the request lists to a stored registry one after another, and return the outcomes."""
-    return onboarding.register_tables(
-        stored_copy(Store.scratch(spark, "registration"), folder, "table_registry"),
+    store = Store.scratch(spark, "registration")
+    registration = onboarding.register_tables(
+        stored_copy(store, folder, "table_registry"),
         documents_of(spark, folder, "bulk_request"),
         documents_of(spark, folder, "report_request"),
         read_input(spark, folder, "data_dictionary"),
-    ).outcomes
+    )
+    registration.report_to(store)
+    return registration.outcomes
 
 
 def unknown_modules(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from instep.functions.keys import row_text
+from instep.functions.times import time_literal
 from instep.functions.types import NUMERIC, exact_difference
 from instep.model import INSERT_TIME, RUN_ID, DeltaWindow, Layer, run_id_at
 from instep.operators.layers import union_with_defaults
@@ -100,7 +101,8 @@ def warehouse_load_job(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = inputs.stored_warehouse(store, folder)
     windows = successful_windows(read_input(spark, folder, "run_log"), INVOICE_BATCH)
     if span := spanning_window(windows):
-        loaded = inputs.invoice_changes(spark, folder).where(F.col(INSERT_TIME) <= span.end)
+        changes = inputs.invoice_changes(spark, folder)
+        loaded = changes.where(F.col(INSERT_TIME) <= time_literal(span.end))
         current = current_rows(loaded, INVOICES.narrowed(*INVOICE_MAPPING.columns.values()))
         ledger = store.ledger(INVOICE_BATCH)
         load_warehouse(warehouse, current, INVOICE_MAPPING, span, ledger, backlog=windows)

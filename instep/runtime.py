@@ -5,8 +5,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +22,9 @@ Result = TypeVar("Result")
 # Control data (registry rows, run ids, task lists) steers jobs and so has to be collected.
 MAX_CONTROL_ROWS = 200_000
 
+# How many files of a listing are worked on at a time.
+PORTION_SIZE = 20_000
+
 # The setting that says how many tables or tasks are worked on at a time, and its default.
 CONCURRENT_JOBS = ("spark.instep.concurrentJobs", "8")
 
@@ -101,6 +105,16 @@ def distinct_values(rows: DataFrame, name: str) -> list:
     return sorted(row[0] for row in found)
 
 
+def in_portions(rows: DataFrame, name: str) -> Iterator[list]:
+    """The sorted distinct values of a column, such as file paths, however many there are.
+
+    They come in lists of at most :data:`PORTION_SIZE`, fetched one partition at a time.
+    """
+    values = (row[0] for row in rows.select(name).distinct().orderBy(name).toLocalIterator())
+    while portion := list(islice(values, PORTION_SIZE)):
+        yield portion
+
+
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

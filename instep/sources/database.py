@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -35,6 +36,11 @@ class Database:
     def read(self, table: str) -> DataFrame:
         return self._query(self._quoted(table))
 
+    def has_table(self, table: str) -> bool:
+        with closing(self._connect()) as connection:
+            found = connection.getMetaData().getTables(None, None, table, None)
+            return any(found.getString("TABLE_NAME") == table for _ in iter(found.next, False))
+
     def replace(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put rows in place of all that the table holds."""
         self._apply(table, rows, keys, "1 = 1")
@@ -86,11 +92,14 @@ class Database:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(name)
 
-    def _transact(self, *statements: str) -> None:
+    def _connect(self):
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.properties))
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        return java.sql.DriverManager.getConnection(self.url, properties)
+
+    def _transact(self, *statements: str) -> None:
+        connection = self._connect()
         try:
             connection.setAutoCommit(False)
             for statement in statements:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import shutil
@@ -108,21 +109,30 @@ def _in_task(path: str) -> tuple[arrow_fs.FileSystem, str]:
     return system, root.rstrip("/") + rest
 
 
-def save_in_task(content: BinaryIO, path: str) -> int:
-    """Stream content to a new file from inside a task, and return the size of that file.
+def save_in_task(content: BinaryIO, path: str) -> bool:
+    """Stream content to a new file from inside a task; say whether the file now holds it.
 
-    The file appears whole or not at all and an existing one is left alone, so a task that is
-    retried or run twice does no harm.
+    The file appears whole or not at all. An existing one is left alone and compared by checksum,
+    so a task that is retried or run twice does no harm.
     """
     system, target = _in_task(path)
-    if system.get_file_info(target).type == arrow_fs.FileType.NotFound:
-        folder = posixpath.dirname(target)
-        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        system.create_dir(folder)
-        with system.open_output_stream(draft, compression=None) as sink:
-            shutil.copyfileobj(content, sink, COPY_BUFFER_BYTES)
-        system.move(draft, target)
-    return system.get_file_info(target).size
+    if system.get_file_info(target).type != arrow_fs.FileType.NotFound:
+        with system.open_input_stream(target, compression=None) as existing:
+            return _checksum(existing) == _checksum(content)
+    folder = posixpath.dirname(target)
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with system.open_output_stream(draft, compression=None) as sink:
+        shutil.copyfileobj(content, sink, COPY_BUFFER_BYTES)
+    system.move(draft, target)
+    return True
+
+
+def _checksum(content: BinaryIO) -> bytes:
+    digest = hashlib.sha256()
+    while part := content.read(COPY_BUFFER_BYTES):
+        digest.update(part)
+    return digest.digest()
 
 
 def _copy_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +140,7 @@ def _copy_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in batch.to_pylist():
             system, source = _in_task(file["path"])
             with system.open_input_stream(source, compression=None) as content:
-                if save_in_task(content, file["target"]) != file["length"]:
+                if not save_in_task(content, file["target"]):
                     raise FileExistsError(f"{file['target']} differs from {file['path']}")
         yield batch.select(["length"])
 

@@ -1,126 +1,152 @@
 """The landing folder, read as one row per raw CSV record.
 
 A file of run R lies at ``<folder>/run_id=R/<name>``. A very large one may instead be a folder
-``<folder>/run_id=R/file_name=<name>/`` of parts that continue one another in name order.
+``<folder>/run_id=R/file_name=<name>/`` of parts that continue one another in name order. Such a
+file has landed once its folder also holds the marker ``records=<number of data records>``.
 
 The first line is the header; a stray quote in it must not swallow the data. After it, a line break
 ends a record unless an odd number of quotes precedes it. A file that fits one task is split by
-that rule on the spot. Larger files are read block by block, and each block learns from the counts
-of those before it whether it begins inside quotes.
+that rule on the spot, and larger ones by :mod:`instep.sources.blocks`, with the same result.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from instep.functions.csv_text import without_byte_order_mark
+from instep.functions.csv_text import has_valid_quoting, split_fields, without_byte_order_mark
 from instep.functions.names import decode_uri
-from instep.operators.records import RECORD_COLUMNS
+from instep.operators.lookups import broadcast_if_few
+from instep.operators.records import PROMISED_COUNT, RECORD_COLUMNS
 from instep.operators.routing import FILE, is_data_record
-from instep.runtime import distinct_values
+from instep.runtime import materialize
 from instep.sources import files
+from instep.sources.blocks import read_in_blocks
 
 WHOLE_FILE_BYTES = 32 << 20
 # A file is written in parts only if it has more records than this.
 RECORDS_PER_PART = 20_000
 
-# An unclosed quote makes the rest of a file one record. Such a record is handed on in pieces of
-# this many lines, so that nothing is lost and no task has to hold it whole.
-MAX_RECORD_LINES = 10_000
-
-# The end of a landed path: its run, then either a folder of parts or a plain file.
-LANDED_PATH = r"/run_id=(-?\d+)/(?:file_name=([^/]+)/[^/]+|([^/]+))\z"
+# The end of a landed path: its run, then either a folder with a part or marker, or a plain file.
+LANDED_PATH = r"/run_id=(-?\d+)/(?:file_name=([^/]+)/(?:records=(\d+)(?:/[^/]+)?|[^/]+)|([^/]+))\z"
 
 # What Spark writes for an empty value in the name of a partition folder.
 _NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 _RECORD = r'(?!\z)(\A[^\n]*+|(?:[^"\n]++|"[^"]*+"?+)*+)\n?'
-_POSITION_BITS = 31
+_BARE_LINE_BREAK = r'\A(?:[^"\n]++|"[^"]*+")*+\n'
+_IDS_PER_MICROSECOND = 1024
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The ``run_id``, ``file_name`` and ``path`` of every landed file or part. None is opened."""
-    return files.read_files(spark, paths).select(*_file_of(F.col("_metadata.file_path")), "path")
+    """The ``run_id``, ``file_name`` and ``path`` of every file that has landed. None is opened."""
+    listed = files.read_files(spark, paths)
+    return listed.select(*_file_of(F.col("_metadata.file_path")), landed_path()).dropna(subset="path")
+
+
+def landed_path() -> Column:
+    """What a listed ``path`` shows to have landed: itself, a marker's folder, or null for a part."""
+    folder = F.regexp_extract("path", r"(?s)\A(.*/file_name=[^/]+)/records=\d+(?:/[^/]+)?\z", 1)
+    is_part = F.col("path").rlike(r"/file_name=[^/]+/[^/]+\z")
+    return F.when(folder != "", folder).when(~is_part, F.col("path")).alias("path")
 
 
 def read_records(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    max_record_lines: int = MAX_RECORD_LINES,
+    spark: SparkSession, paths: str | Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """Read the landing folder, or some of its runs or files, as raw records.
 
-    ``record_id`` gives the delivery order: the second a file landed, then the place in it.
+    ``record_id`` gives the delivery order within a run: by time of landing, file name and place.
+    ``promised_count`` is the number in the marker of a file that has one.
     """
     landed = files.read_files(spark, paths)
-    first_parts = _first_parts(landed.inputFiles())
-    tail = F.substring_index("_metadata.file_path", "/", -3)
-    in_parts = F.substring_index(tail, "/", 2).isin(list(first_parts))
-    by_blocks = in_parts | (F.col("length") > whole_file_bytes)
-
-    records = _split_whole_files(landed.where(~by_blocks))
-    if large := distinct_values(landed.where(by_blocks), "path"):
-        texts = spark.read.text([files.literal_path(path) for path in large], lineSep="\n")
-        has_header = ~in_parts | tail.isin(list(first_parts.values()))
-        records = records.unionByName(_join_lines(texts, has_header, max_record_lines))
-    landing_second = F.shiftleft(F.unix_seconds("landed_at"), _POSITION_BITS)
-    return records.withColumns(
-        {
-            "record_id": landing_second + F.col("record_no"),
-            "record_no": F.col("record_no").cast("int"),
-            "record_text": F.regexp_replace("record_text", r"\r\z", ""),
-        }
-    ).select(*RECORD_COLUMNS)
-
-
-def place_in_file(record_id: Column) -> Column:
-    """The ``record_no`` of a record to which :func:`read_records` gave this id."""
-    return record_id.bitwiseAND((1 << _POSITION_BITS) - 1)
+    described = materialize(_describe_files(landed), "listing")
+    by_blocks = (F.array_size("parts") > 1) | (F.col("length") > whole_file_bytes)
+    parts = described.where(by_blocks).select(*FILE, F.explode("parts").alias("uri"))
+    parts = parts.withColumn("part", F.xxhash64("uri"))
+    # These paths are among those that Spark has just listed and holds itself.
+    large = [[*of] for _, of in groupby(sorted(parts.collect()), key=lambda row: row[: len(FILE)])]
+
+    uri = F.col("_metadata.file_path")
+    in_blocks = F.xxhash64(uri).isin([row.part for of in large for row in of])
+    is_marker = F.regexp_extract(uri, LANDED_PATH, 3) != ""
+    records = _split_whole_files(landed.where(~in_blocks & ~is_marker))
+    if large:
+        split = read_in_blocks(spark, [{row.part: row.uri for row in of} for of in large])
+        text = F.col("record_text")
+        text = F.when(is_data_record(), text).otherwise(without_byte_order_mark(text))
+        split = split.join(broadcast_if_few(parts), "part").withColumn("record_text", text)
+        records = records.union(split.select(*records.columns))
+    return (
+        records.join(broadcast_if_few(described.drop("parts")), [*FILE])
+        .withColumn("record_id", F.col("first_id") + F.col("record_no"))
+        .withColumn("record_no", F.col("record_no").cast("int"))
+        .withColumn("record_text", F.regexp_replace("record_text", r"\r\z", ""))
+        .select(*RECORD_COLUMNS, PROMISED_COUNT)
+    )
 
 
 def write_records(
     records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART
 ) -> None:
-    """Add records to a landing folder as the CSV files they came from, large ones in parts.
+    """Add records to a landing folder as the CSV files they came from, in parts and with markers.
 
-    A file that has no header gets an empty one, so that its first record stays a data record.
+    A file that has no header gets an empty one, so that its first record stays a data record, and
+    a record with a line break outside quotes has its fields quoted, so that it stays one record.
     """
-    # Grouping by the header's own columns reduces all data records of a file to one row early.
-    if_header = [F.when(~is_data_record(), F.col(n)).alias(n) for n in ("record_id", "record_text")]
-    header = F.translate(F.coalesce(F.min_by("record_text", "record_id"), F.lit("")), "\n", " ")
-    candidates = records.select(*FILE, *if_header).distinct()
-    headers = candidates.groupBy(*FILE).agg(header.alias("record_text"))
+    if_header = F.when(~is_data_record(), F.struct("record_id", "record_text")).alias("header")
+    header = F.translate(F.coalesce(F.min("header")["record_text"], F.lit("")), "\n", " ")
+    # Grouping by the header itself reduces all data records of a file to one row early.
+    summary = records.groupBy(*FILE, if_header).count().groupBy(*FILE)
+    count = F.sum(F.when(F.col("header").isNull(), F.col("count")).otherwise(0))
+    summary = materialize(summary.agg(header.alias("record_text"), count.alias("records")), "files")
+
+    text, quote = F.col("record_text"), F.lit('"')
+    quoted = F.concat(quote, F.array_join(split_fields(text), '","'), quote)
+    would_split = text.contains("\n") & text.rlike(_BARE_LINE_BREAK) & has_valid_quoting(text)
     in_order = [*FILE, "record_no", "record_id"]
     part = F.floor(F.greatest("record_no", F.lit(0)) / records_per_part)
     tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lines = (
         records.where(is_data_record())
-        .select(*in_order, "record_text")
-        .unionByName(headers, allowMissingColumns=True)
+        .select(*in_order, F.when(would_split, quoted).otherwise(text).alias("record_text"))
+        .unionByName(summary.drop("records"), allowMissingColumns=True)
         .repartitionByRange(tasks, *FILE, part)
         .sortWithinPartitions(*in_order)
         .select(*FILE, "record_text")
     )
     lines.write.mode("append").partitionBy(*FILE).text(folder, lineSep="\r\n")
+    markers = summary.select(*FILE, "records", F.lit("")).repartition(tasks, *FILE)
+    markers.write.mode("append").partitionBy(*FILE, "records").text(folder)
+
 
+def _describe_files(landed: DataFrame) -> DataFrame:
+    """Per file that has landed: its ``parts``, ``length``, ``landed_at`` and ``first_id``.
 
-def _first_parts(uris: Sequence[str]) -> dict[str, str]:
-    """For each ``<run>/<folder>`` of several parts, the ``<run>/<folder>/<part>`` of the first."""
-    folders = defaultdict(list)
-    for *_, run, folder, part in (uri.split("/") for uri in uris):
-        if folder.startswith("file_name="):
-            folders[f"{run}/{folder}"].append(part)
-    return {path: f"{path}/{min(parts)}" for path, parts in folders.items() if len(parts) > 1}
+    Ids count time. A file takes one per byte, and those of a later file start after them.
+    """
+    uri = F.col("_metadata.file_path")
+    folder, promised = (F.regexp_extract(uri, LANDED_PATH, group) for group in (2, 3))
+    described = landed.groupBy(*_file_of(uri)).agg(
+        F.collect_list(F.when(promised == "", uri)).alias("parts"),
+        F.sum("length").alias("length"),
+        F.max("modificationTime").alias("landed_at"),
+        F.max(promised.try_cast("long")).alias(PROMISED_COUNT),
+        F.max((folder == "") | (promised != "")).alias("is_complete"),
+    )
+    in_order = Window.partitionBy("run_id").orderBy("landed_at", "file_name")
+    taken = F.sum(F.col("length") + 1).over(in_order) - F.col("length") - 1
+    timely = F.unix_micros("landed_at") * _IDS_PER_MICROSECOND - F.col("taken")
+    numbered = described.where("is_complete").withColumn("taken", taken)
+    return numbered.withColumn("first_id", F.col("taken") + F.max(timely).over(in_order))
 
 
 def _file_of(uri: Column) -> list[Column]:
     """The run and name of the landed file at a URI. Spark escapes a folder's name once more."""
-    run_id, folder, name = (F.regexp_extract(uri, LANDED_PATH, group) for group in (1, 2, 3))
+    run_id, folder, name = (F.regexp_extract(uri, LANDED_PATH, group) for group in (1, 2, 4))
     misplaced = F.raise_error(F.concat(F.lit("not directly in a folder run_id=<number>: "), uri))
     escaped = F.when(name != "", name).when(folder == _NO_NAME, "").otherwise(decode_uri(folder))
     return [
@@ -130,83 +156,6 @@ def _file_of(uri: Column) -> list[Column]:
 
 
 def _split_whole_files(contents: DataFrame) -> DataFrame:
-    landed = contents.select(
-        *_file_of(F.col("_metadata.file_path")),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("value"),
-    )
-    records = F.regexp_extract_all(without_byte_order_mark(F.col("value")), F.lit(_RECORD), 1)
-    numbered = F.posexplode(records).alias("record_no", "record_text")
-    return landed.select(*FILE, "landed_at", numbered)
-
-
-def _join_lines(texts: DataFrame, has_header: Column, max_record_lines: int) -> DataFrame:
-    """Put the lines of files that many tasks have read back together into records."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = texts.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.monotonically_increasing_id().alias("read_order"),
-        has_header.alias("has_header"),
-        "value",
-    )
-    # Only the order within a block is used, which is the same whenever the block is read again.
-    in_block = Window.partitionBy("uri", "block").orderBy("read_order")
-    is_header = F.col("has_header") & (F.col("block") == 0) & (F.col("line") == 1)
-    lines = (
-        lines.withColumn("line", F.row_number().over(in_block))
-        .withColumn("odd", F.when(is_header, 0).otherwise(quotes % 2))
-        .withColumn("parity", (F.sum("odd").over(in_block) - F.col("odd")) % 2)
-    )
-
-    starts = F.col("parity") == F.col("open_quote")
-    line = F.col("lines_before") + F.col("line")
-    first_line = F.coalesce(F.max(F.when(starts, line)).over(in_block), "last_start_before")
-    placed = lines.join(_block_offsets(lines), ["uri", "block"]).select(
-        *FILE,
-        "landed_at",
-        (F.col("records_before") + F.count_if(starts).over(in_block) - 1).alias("record_no"),
-        F.floor((line - first_line) / max_record_lines).alias("piece"),
-        F.struct(line.alias("line"), "value").alias("text"),
-    )
-    joined = F.array_join(F.sort_array(F.collect_list("text"))["value"], "\n")
-    records = placed.groupBy(*FILE, "landed_at", "record_no", "piece")
-    return records.agg(joined.alias("record_text")).drop("piece")
-
-
-def _block_offsets(lines: DataFrame) -> DataFrame:
-    """Per block: whether it begins inside quotes, and the lines and records that precede it.
-
-    Which of a block's lines start a record depends on how it begins, so both cases are counted.
-    """
-    cases = [F.col("parity") == parity for parity in (0, 1)]
-    blocks = lines.groupBy("uri", "block").agg(
-        F.max("modified_at").alias("modified_at"),
-        F.count("*").alias("lines"),
-        F.sum("odd").alias("odd_lines"),
-        F.array(*(F.count_if(case) for case in cases)).alias("starts"),
-        F.array(*(F.max(F.when(case, F.col("line"))) for case in cases)).alias("last_start"),
-    )
-    whole_file = Window.partitionBy(*FILE)
-    earlier = whole_file.orderBy("uri", "block").rowsBetween(Window.unboundedPreceding, -1)
-
-    def total_before(value: Column | str) -> Column:
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
-    last_start = F.col("lines_before") + F.get("last_start", "open_quote")
-    return (
-        blocks.select("*", *_file_of(F.col("uri")))
-        .withColumn("open_quote", (total_before("odd_lines") % 2).cast("int"))
-        .withColumn("lines_before", total_before("lines"))
-        .select(
-            "uri",
-            "block",
-            *FILE,
-            F.max("modified_at").over(whole_file).alias("landed_at"),
-            "open_quote",
-            "lines_before",
-            total_before(F.get("starts", "open_quote")).alias("records_before"),
-            F.max(last_start).over(earlier).alias("last_start_before"),
-        )
-    )
+    landed = contents.select(*_file_of(F.col("_metadata.file_path")), F.col("content").cast("string"))
+    records = F.regexp_extract_all(without_byte_order_mark(F.col("content")), F.lit(_RECORD), 1)
+    return landed.select(*FILE, F.posexplode(records).alias("record_no", "record_text"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,9 @@ RUN_LOG_SCHEMA = (
     .add("message", "string")
 )
 
+# Run ids are start times, and this many of them span ten days.
+_IDS_PER_PERIOD = 10**9
+
 
 class BatchBusy(RuntimeError):
     """The batch's last run has not ended. It is still under way, or it was killed."""
@@ -46,7 +51,9 @@ class Ledger:
     """The run log of one batch, in the shape that :mod:`instep.operators.runs` reports on.
 
     Entries without a task name describe a whole run. They are written as small JSON files
-    without a Spark job, so a failure can be recorded even when the cluster runs no tasks.
+    without a Spark job, so a failure can be recorded even when the cluster runs no tasks. Each
+    file is named for its runs and lies in a folder for their period, so that the cost of a load
+    does not grow with the log.
     """
 
     def __init__(self, spark: SparkSession, folder: str, batch_name: str):
@@ -55,9 +62,12 @@ class Ledger:
         self.batch_name = batch_name
 
     def read(self) -> DataFrame:
-        if not files.exists(self.spark, self.folder):
-            return empty_frame(self.spark, RUN_LOG_SCHEMA)
-        return self.spark.read.schema(RUN_LOG_SCHEMA).json(files.literal_path(self.folder))
+        return self._read([self.folder] if files.exists(self.spark, self.folder) else [])
+
+    def newest_first(self) -> Iterator[DataFrame]:
+        """The entries in portions of neighbouring runs, from the highest run ids down."""
+        for period in sorted(files.child_names(self.spark, self.folder), key=int, reverse=True):
+            yield self._read([f"{self.folder}/{period}"])
 
     def record(
         self,
@@ -77,12 +87,10 @@ class Ledger:
             "logged_at": datetime.now(timezone.utc).isoformat(),
             "message": message,
         }
-        lines = [
-            json.dumps({"log_id": log_id, "batch_run_id": run_id, **event})
-            for log_id, run_id in enumerate(run_ids, start=time.time_ns())
-        ]
-        if lines:
-            path = f"{self.folder}/{uuid.uuid4().hex}.json"
+        log_ids = count(time.time_ns())
+        for period, runs in _by_period(run_ids):
+            lines = (json.dumps({"log_id": next(log_ids), "batch_run_id": r, **event}) for r in runs)
+            path = f"{self.folder}/{period}/{runs[0]}_{runs[-1]}_{uuid.uuid4().hex}.json"
             files.create_small_file(self.spark, path, "\n".join(lines))
 
     @contextmanager
@@ -109,7 +117,7 @@ class Ledger:
 
         A run that was killed cannot log its end; ``force`` logs it as failed and goes ahead.
         """
-        last = latest_run(self.read()).first()
+        last = next(filter(None, (latest_run(part).first() for part in self.newest_first())), None)
         if last and last.status == IN_PROGRESS:
             if not force:
                 raise BatchBusy(f"run {last.batch_run_id} of {self.batch_name} has not ended")
@@ -119,10 +127,10 @@ class Ledger:
 
     def finished(self, run_ids: Sequence[int]) -> set[tuple[int, str | None]]:
         """The (run, task) pairs whose last entry is a success. Task ``None`` is the whole run."""
-        if not run_ids or not files.exists(self.spark, self.folder):
+        if not (paths := self.files_of(run_ids)):
             return set()
         succeeded = (
-            self.read()
+            self._read(paths)
             .where(F.col("batch_run_id").isin(list(run_ids)))
             .groupBy("batch_run_id", "task_name")
             .agg(last_entry().alias("last"))
@@ -130,3 +138,24 @@ class Ledger:
             .drop("last")
         )
         return {tuple(row) for row in collect_bounded(succeeded, "finished steps")}
+
+    def files_of(self, run_ids: Iterable[int]) -> list[str]:
+        """The files that can hold entries of the runs. No other period's folder is listed."""
+        paths = []
+        for period, runs in _by_period(run_ids):
+            for name in files.child_names(self.spark, f"{self.folder}/{period}", "*.json"):
+                first, last = map(int, name.split("_")[:2])
+                if bisect_left(runs, first) < bisect_right(runs, last):
+                    paths.append(f"{self.folder}/{period}/{name}")
+        return paths
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, RUN_LOG_SCHEMA)
+        reader = self.spark.read.schema(RUN_LOG_SCHEMA).option("recursiveFileLookup", True)
+        return reader.json([files.literal_path(path) for path in paths])
+
+
+def _by_period(run_ids: Iterable[int]) -> list[tuple[int, list[int]]]:
+    periods = groupby(sorted(run_ids), key=lambda run_id: run_id // _IDS_PER_PERIOD)
+    return [(period, list(runs)) for period, runs in periods]

@@ -23,7 +23,7 @@ from instep.functions.flags import is_true
 from instep.functions.names import quoted
 from instep.operators.layers import conform_columns, friendly_view
 from instep.runtime import collect_bounded, empty_frame
-from instep.sources import files
+from instep.sources import catalog, files
 
 # Within these limits, finding the files that a change touches costs more than rewriting them all.
 SMALL_TABLE_BYTES = 32 << 20
@@ -186,6 +186,17 @@ class Table:
         views = {**self.version().properties.get("views", {}), name: dict(column_names)}
         self._switch(lambda version: version, {"views": views})
 
+    def publish_in_catalog(self, name: str, column_names: Mapping[str, str] | None = None) -> None:
+        """Like :meth:`publish_view`, under a name in Spark's catalog that other sessions can query.
+
+        The view names the table's live files and holds no rows. Each write defines it anew.
+        """
+        published = self.version().properties.get("catalog_views", {})
+        if published == (wanted := {**published, name: dict(column_names or {})}):
+            self._define_catalog_views(self.version())
+        else:
+            self._switch(lambda version: version, {"catalog_views": wanted})
+
     def attach_views(self) -> None:
         """Make the table's published views known to this session."""
         for name, column_names in self.version().properties.get("views", {}).items():
@@ -203,11 +214,19 @@ class Table:
         return f"{self.path}/_versions/{number:010d}.json"
 
     def _latest(self) -> Version:
-        seen = self._last_seen
-        if seen is None or files.exists(self.spark, self._version_file(seen.number + 1)):
+        """Search onward from the last version seen in doubling steps, without listing them all."""
+        known = number = self._last_seen.number if self._last_seen else 0
+        step = 1
+        while step:
+            found = files.exists(self.spark, self._version_file(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if number == 0 and self._last_seen is None:
+            # The first versions may have been expired.
             last = files.last_child_name(self.spark, f"{self.path}/_versions", "*.json")
-            seen = self._last_seen = self.version(int(last.removesuffix(".json")) if last else 0)
-        return seen
+            number = int(last.removesuffix(".json")) if last else 0
+        if self._last_seen is None or number > known:
+            self._last_seen = self.version(number)
+        return self._last_seen
 
     def _swap(
         self,
@@ -241,9 +260,14 @@ class Table:
             record = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
             files.create_small_file(self.spark, self._version_file(version.number), record)
             self._last_seen = version
+            self._define_catalog_views(version)
         if "views" in version.properties:
             self.attach_views()
 
+    def _define_catalog_views(self, version: Version) -> None:
+        for name, shown in version.properties.get("catalog_views", {}).items():
+            catalog.define_view(self.spark, name, self.path, version.paths, version.schema, shown)
+
     def _write(self, rows: DataFrame, schema: StructType, partition_by: Sequence[str]) -> str:
         folder = f"{WRITE_ID}=w{uuid.uuid4().hex[:16]}"
         conformed = conform_columns(rows, schema, strict=True)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -15,8 +14,8 @@ from instep.operators.routing import route_files
 from instep.plans.deletes import reconcile_received
 from instep.plans.intake import Intake
 from instep.plans.module_load import ModuleLoad
-from instep.runtime import distinct_values
-from instep.sources.landing import read_records
+from instep.runtime import in_portions
+from instep.sources.landing import landed_path, read_records
 from instep.sources.store import Store
 from instep.streaming.portions import follow, read_stream
 
@@ -44,9 +43,10 @@ def ingest_new_files(
 
     Only the folder's listing is streamed. Each portion's files are then read by the batch
     reader, which lets many tasks share a large file. The store's file log says what has been
-    received, so a portion that is delivered again adds nothing.
+    received, so a portion that is delivered again adds nothing. A file in parts waits for its marker.
 
-    Key files are only archived, unless ``flag_deletes`` is set. The registry is read at the start.
+    Key files are only archived, unless ``flag_deletes`` is set. The registry is read at the start,
+    and files that were rejected under another schema are then judged again.
     """
     load, specs = ModuleLoad(store, registry, "STREAM_INGEST", layers), table_specs(registry)
     keyed = [spec for spec in specs if spec.keys]
@@ -58,14 +58,21 @@ def ingest_new_files(
         recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_portion,
     )
-    # A file in parts is read whole as soon as any part of it is listed.
-    whole_file = F.regexp_replace("path", r"(/file_name=[^/]+)/[^/]+\z", "$1").alias("path")
+
+    def load_received() -> None:
+        load.load_received(specs)
+        if flag_deletes:
+            reconcile_received(store, keyed, spare_later_runs=True)
 
     def handle(portion: DataFrame, _: str) -> None:
-        if paths := distinct_values(portion, "path"):
+        for paths in in_portions(portion.dropna(), "path"):
             Intake(store).receive(route_files(read_records(store.spark, paths), registry))
-            load.load_received(specs)
-            if flag_deletes:
-                reconcile_received(store, keyed, spare_later_runs=True)
+        load_received()
 
-    return follow(listing.select(whole_file), store.stream_checkpoint("landing"), handle, interval)
+    intake = Intake(store)
+    receipt = intake.last_receipt()
+    intake.reconsider(lambda rows: route_files(rows, registry))
+    if intake.last_receipt() > receipt:
+        load_received()
+    checkpoint = store.stream_checkpoint("landing")
+    return follow(listing.select(landed_path()), checkpoint, handle, interval)

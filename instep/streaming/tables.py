@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from instep.functions.times import time_literal
 from instep.model import INSERT_TIME, LOAD_ID, RUN_ID, UPDATE_TIME, Layer, TableSpec
 from instep.operators.layers import project_keys, stamp_audit
 from instep.operators.merge import KeySet
@@ -106,7 +107,7 @@ def sync_with_deletes(
         loaded = load_portion(store, spec, portion.where(~is_snapshot), load_id, keep_history)
         renewed = _keep_newest_snapshot(key_stage, spec, portion.where(is_snapshot))
         taken_at = _staged_snapshot_time(key_stage)
-        if renewed or not loaded.where(F.col(INSERT_TIME) <= F.lit(taken_at)).isEmpty():
+        if renewed or not loaded.where(F.col(INSERT_TIME) <= time_literal(taken_at)).isEmpty():
             flag_deleted(current, key_stage.read(), spec, as_of=taken_at)
 
     return follow(both, _checkpoint(store, spec), handle, interval)

@@ -1,12 +1,12 @@
 import os
 from pathlib import Path
 
-import duckdb
 import pytest
 
 from instep import Store, build_session
 from instep.plans import writes
 from instep.sources import table
+from tests.support import views_of
 
 
 def pytest_addoption(parser):
@@ -24,11 +24,12 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session far from UTC, so that any dependence on its time zone shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         # The tables are tiny, so small pages and a small young generation save touching memory.
         "spark.buffer.pageSize": "1m",
@@ -48,12 +49,7 @@ def dataset(request):
 
 @pytest.fixture(scope="session")
 def duck(dataset):
-    """DuckDB with each table of the dataset as a view."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for path in Path(dataset).glob("*.parquet"):
-        connection.read_parquet(str(path)).create_view(path.stem)
-    return connection
+    return views_of(dataset)
 
 
 @pytest.fixture

@@ -4,7 +4,9 @@ import io
 import zipfile
 from collections import Counter
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
+import duckdb
 from pyspark.sql.types import StructType
 
 from instep import TableSpec
@@ -63,6 +65,15 @@ def frame(spark, schema, rows):
     return local_frame(spark, named, schema)
 
 
+def views_of(folder):
+    """DuckDB with each Parquet table of a folder as a view."""
+    connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
+    return connection
+
+
 def bag(arrow_table):
     return Counter(zip(*(column.to_pylist() for column in arrow_table.columns)))
 

@@ -81,6 +81,9 @@ def test_a_requested_table_goes_from_metadata_alone_to_a_loaded_view(spark, stor
     view = spark.table("OM_ORDERS_V")
     assert rows_of(view, "HEADER_ID", "SHIP_TO", DELETED) == [(1, "a", "Y"), (2, "b", "N")]
 
+    assert "`cli_OM_VIEW`.`OM_ORDERS`" in run("publish --module OM --prefix cli_")
+    assert values_of(spark.newSession().table("cli_OM_VIEW.OM_ORDERS"), "HEADER_ID") == [1, 2]
+
     findings = run("audit")
     assert all(verdict in findings for verdict in ("NOT_LANDED", "NOT_LISTED", "DELIVERY_DIFFERS"))
     assert "|OM_ORDERS |2 " in run("sizes OM_CURRENT")
@@ -111,8 +114,8 @@ def test_a_package_goes_from_the_source_to_a_downstream_copy(spark, store, tmp_p
     assert "LANDED" in run("fetch ~/remote ~/landing --key-file ~/key")
     run("stream ~/landing")
     assert "A_BIP_001: SUCCESS" in run("warehouse")
-    assert "copy_1: SUCCESS" in run("sync B ~/down")
-    copy = Store(spark, str(tmp_path / "down")).table("mart", "copy_1").read()
+    assert "copy: SUCCESS" in run("sync B ~/down")
+    copy = Store(spark, str(tmp_path / "down")).table("mart", "copy").read()
     assert rows_of(copy, "VALUE", "delete_flag") == [("gone", "Y"), ("kept", "N"), ("later", "N")]
 
 
@@ -146,3 +149,19 @@ def test_a_command_waits_for_a_run_that_has_not_ended(spark, store, run):
     run("warehouse --force")
     runs = rows_of(run_ledger(gate.read()), "batch_run_id", "run_status")
     assert [status for _, status in runs] == ["FAILED", "SUCCESS"]
+
+
+def test_a_report_is_stored_in_full_and_a_load_stamps_its_schedules(
+    spark, store, tmp_path, run, monkeypatch
+):
+    monkeypatch.setattr(cli, "SHOWN_ROWS", 1)
+    store.ledger("B").record([1, 2, 3], "COMPLETED")
+    assert spark.read.parquet(run("status B").split()[-1]).count() == 3
+
+    batch = {"batch_name": "B", "schedules": [{"is_active": True}, {"is_active": False}]}
+    control = frame(spark, CONTROL_SCHEMA, [batch])
+    set_control(store, table_registry=registry_of(spark), batch_control=control)
+    (tmp_path / "landing").mkdir()
+    run("load ~/landing --batch B")
+    [stamps] = values_of(store.table("control", "batch_control").read(), "schedules.dag_run_id")
+    assert stamps[0].isdigit() and stamps[1] is None

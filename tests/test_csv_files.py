@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 from datetime import date, timedelta
 from decimal import Decimal
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from instep.functions.csv_text import field_text, has_valid_quoting, split_fields
 from instep.sources import extracts, landing
-from tests.support import ITEMS, at, evaluate, frame, landed, rows_of, values_of
+from tests.support import ITEMS, at, evaluate, frame, landed, physical_plan, rows_of, values_of
 
 AWKWARD = ["a,b", '"', '""', " x ", "\\", '\\"', "a\nb", "a\r\nb", "\r", "NULL", "\0", "#", "ü😀"]
 
@@ -103,13 +104,45 @@ def test_records_are_the_same_read_whole_or_in_blocks(
     assert [row[1:] for row in found] == [(7, "a b+%[1].csv", *pair) for pair in enumerate(records)]
 
 
-def test_an_unclosed_quote_is_handed_on_in_bounded_pieces(spark, tmp_path, setting):
+def test_an_unclosed_quote_is_handed_on_in_pieces_of_one_block(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "40")
     lines = ['00,"open', *(f"{n:02d},x" for n in range(1, 25))]
     write(tmp_path / "run_id=1" / "a.csv", "\n".join(["A,B", *lines]))
-    read = landing.read_records(spark, str(tmp_path), whole_file_bytes=0, max_record_lines=10)
+    read = landing.read_records(spark, str(tmp_path), whole_file_bytes=0)
     pieces = values_of(read.where("record_no = 1"), "record_text")
-    assert pieces == ["\n".join(lines[start : start + 10]) for start in (0, 10, 20)]
+    assert "\n".join(pieces) == "\n".join(lines) and max(map(len, pieces)) < 50
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, landing.WHOLE_FILE_BYTES])
+def test_a_closed_record_of_any_length_stays_whole(spark, tmp_path, setting, whole_file_bytes):
+    setting("spark.sql.files.maxPartitionBytes", "25000")
+    records = ["A,B", "0,first", as_record([1, "x\n" * 30_001]), "2,last"]
+    write(tmp_path / "run_id=1" / "a.csv", "\n".join(records))
+    read = landing.read_records(spark, str(tmp_path), whole_file_bytes)
+    assert rows_of(read, "record_no", "record_text") == list(enumerate(records))
+
+
+def test_a_large_file_is_read_without_shuffling_its_text(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "16m")
+    body = "".join(as_record([n, *(["wide " * 20 + "\n"] * (n % 5))]) + "\n" for n in range(1000))
+    write(tmp_path / "run_id=1" / "a.csv", "A,B\n" + body * (100_000_000 // len(body)))
+
+    def digest(whole_file_bytes):
+        read = landing.read_records(spark, str(tmp_path), whole_file_bytes)
+        return read.agg(F.count("*"), F.bit_xor(F.xxhash64("record_id", "record_text")))
+
+    in_blocks = digest(landing.WHOLE_FILE_BYTES)
+    shuffled = physical_plan(in_blocks).split("Exchange hashpartitioning")[1:]
+    assert len(shuffled) == 1 and "AND is_piece" in shuffled[0] and "NOT is_piece" not in shuffled[0]
+    assert rows_of(in_blocks) == rows_of(digest(1 << 30))
+
+
+def test_ids_follow_landing_time_then_name_then_place(spark, tmp_path):
+    for name, nanoseconds in [("z.csv", 1_000_000), ("a.csv", 2_000_000), ("b.csv", 2_000_000)]:
+        write(path := tmp_path / "run_id=1" / name, "h\n1\n2\n")
+        os.utime(path, ns=(0, 1_700_000_000 * 10**9 + nanoseconds))
+    read = rows_of(landing.read_records(spark, str(tmp_path)), "record_id", "file_name", "record_no")
+    assert [row[1:] for row in read] == [(f"{name}.csv", n) for name in "zab" for n in range(3)]
 
 
 def test_written_files_read_back_also_in_parts(spark, tmp_path):

@@ -7,8 +7,13 @@ from instep import Layer
 from instep.operators import catalogs, columns
 from instep.operators.migration import MigrationRefused, schema_changes
 from instep.operators.registry import table_specs
-from instep.plans.deployment import deploy_bulk_schemas, deploy_report_schemas, migrate_table
-from instep.plans.module_load import ModuleLoad
+from instep.plans.deployment import (
+    deploy_bulk_schemas,
+    deploy_report_schemas,
+    migrate_table,
+    skipped_tables,
+)
+from instep.plans.module_load import ModuleLoad, Outcome, refresh_and_load
 from tests.support import (
     CATALOG_SCHEMA,
     DICTIONARY_SCHEMA,
@@ -59,14 +64,34 @@ def test_a_migration_does_not_round(spark, store):
     assert values_of(refusal.value.values, "value") == ["0.0000000001"]
 
 
-def test_a_table_with_too_many_columns_is_skipped_but_listed_whole(spark, store, monkeypatch):
-    monkeypatch.setattr("instep.plans.deployment.MAX_COLUMNS", 2)
-    metadata = frame(spark, SOURCE_COLUMNS_SCHEMA, [("R", "BIP", n, f"C{n}") for n in range(3)])
+def test_a_table_of_any_width_is_deployed(spark, store):
+    names = [("R", "BIP", number, f"C{number}") for number in range(10_001)]
     waiting = registry_of(spark, registry_row("A_BIP_001", "R", run_ddl_flag=True))
     registry, no_catalog = stored(store, "registry", waiting), frame(spark, CATALOG_SCHEMA, [])
-    deployment = deploy_report_schemas(store, registry, metadata, no_catalog)
-    assert deployment.skipped == {"A_BIP_001": "the metadata lists more than 2 columns"}
-    assert deployment.columns.count() == 3 * len(Layer)
+    deploy_report_schemas(store, registry, frame(spark, SOURCE_COLUMNS_SCHEMA, names), no_catalog)
+    assert len(store.table("A_HISTORY", "DL_R").version().schema) > 10_001
+    assert values_of(registry.read(), "run_ddl_flag") == [False]
+
+
+def test_files_that_came_ahead_of_a_refresh_are_loaded_once_after_it(spark, store):
+    def refresh():
+        metadata = frame(spark, SOURCE_COLUMNS_SCHEMA, [("R", "BIP", 1, "ID"), ("R", "BIP", 2, "NEW")])
+        deploy_report_schemas(store, registry, metadata, frame(spark, CATALOG_SCHEMA, []))
+
+    def load(files):
+        return refresh_and_load(store, registry, refresh, landed(spark, files))["A_BIP_001"]
+
+    table = registry_row("A_BIP_001", "R", "ID STRING")
+    registry = stored(store, "registry", registry_of(spark, table))
+    assert load({(1, "R.csv"): ["h", "a", "b"]}) is Outcome.NO_KEY
+    assert load({(2, "R.csv"): ["h", "b,early"]}) is Outcome.REJECTED
+    registry.replace(registry_of(spark, table | {"run_ddl_flag": True, "primary_key": "ID"}))
+    assert [load({}) for _ in range(2)] == [Outcome.LOADED, Outcome.NO_FILES]
+
+    [spec] = table_specs(registry.read())
+    history, current = (store.layer(spec, layer).read() for layer in (Layer.HISTORY, Layer.CURRENT))
+    assert rows_of(history, "ID", "NEW") == [("a", None), ("b", None), ("b", "early")]
+    assert rows_of(current, "ID", "NEW") == [("a", None), ("b", "early")]
 
 
 def test_deployment_creates_migrates_and_skips_table_by_table(spark, store):
@@ -98,6 +123,7 @@ def test_deployment_creates_migrates_and_skips_table_by_table(spark, store):
         "A_004": "unsupported source type in ID",
         "A_005": "the metadata lists no columns",
     }
+    assert dict(rows_of(skipped_tables(store).read(), "table_id", "reason")) == skipped
     assert values_of(registry.read().where("run_ddl_flag"), "table_id") == sorted(skipped)
     changed, stuck, new, odd, _ = table_specs(registry.read())
     view = spark.table("Changed_V")

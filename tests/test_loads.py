@@ -1,12 +1,15 @@
 """Loads of one table and of modules. All damaged records here are made up for the tests."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql.types import StructType
 
 from instep import Layer, Store
-from instep.model import DATA, DELETED, FILE_NAME, RUN_ID
+from instep.functions.types import WIDE_NUMBER, stored_field
+from instep.model import DATA, DELETED, FILE_NAME, REASON, RUN_ID
 from instep.operators.registry import table_specs
 from instep.operators.routing import route_files
 from instep.operators.runs import run_ledger, task_ledger
@@ -16,6 +19,7 @@ from instep.plans.intake import Intake
 from instep.plans.module_load import ModuleLoad, Outcome, replay_archive
 from instep.plans.table_load import TableLoad, load_table
 from instep.sources.extracts import Deliveries
+from instep.sources.landing import read_records, write_records
 from tests.support import (
     ITEMS,
     item_changes,
@@ -170,9 +174,9 @@ def test_only_new_files_of_the_chosen_tables_are_opened(spark, store, tmp_path,
     for run in (1, 2):
         names = [f"run_id={run}/{name}.csv" for name in ("KEYED", "PK_KEYED", "LOOSE", "unclaimed")]
         write_files(landing, dict.fromkeys(names, "h\n1,a,1\n"))
-        new = Intake(store).new_records(str(landing), registry, DATA, table_ids=["A_BIP_001"])
+        [new] = Intake(store).new_records(str(landing), registry, DATA, table_ids=["A_BIP_001"])
         assert set(rows_of(new, "run_id", "file_name")) == {(run, "KEYED.csv")}
-        assert len(new.inputFiles()) == 1
+        assert sum(path.endswith(".csv") for path in new.inputFiles()) == 1
         Intake(store).receive(route_files(new, registry))
 
     file_log = Intake(store).file_log
@@ -206,3 +210,59 @@ def test_the_newest_usable_snapshot_flags_each_table(spark, store):
         (4, "snapshot refused: FIELD_COUNT"),
         (5, "snapshot refused: EMPTY"),
     ]
+
+
+def test_a_listing_longer_than_a_portion_loads_completely(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("instep.runtime.PORTION_SIZE", 2)
+    write_files(tmp_path, {f"in/run_id=1/LOOSE_{n}.csv": f"h\n1,{n},1\n" for n in range(3)})
+    registry = registry_of(spark, LOOSE)
+    ModuleLoad(store, registry).run(Intake(store).new_records(str(tmp_path / "in"), registry, DATA))
+    assert layer_values(store, table_specs(registry)[0], Layer.HISTORY) == ["0", "1", "2"]
+    assert Intake(store).last_receipt() == 2
+
+
+def test_landed_files_are_as_sound_as_the_records_they_were_written_from(spark, store, tmp_path):
+    files = {
+        (1, "LOOSE_fused.csv"): ["h", '1,"abc', 'def",2', "3,c,1"],
+        (1, "LOOSE_split.csv"): ["h", "4,two\nlines,1"],
+    }
+    write_records(landed(spark, files), str(tmp_path / "in"))
+    registry = registry_of(spark, LOOSE)
+    ModuleLoad(store, registry).run(read_records(spark, str(tmp_path / "in")))
+    assert values_of(Intake(store).file_log.read(), "reason") == [None, "RECORD_COUNT"]
+    assert layer_values(store, table_specs(registry)[0], Layer.HISTORY) == ["two\nlines"]
+
+
+def test_tables_of_one_name_in_two_modules_keep_their_own_ledgers(spark, store):
+    for module in ("AR", "AP"):
+        spec = replace(ITEMS, module=module)
+        TableLoad(store, spec, lambda _: item_changes(spark, (1, 1, "a", 1))).run([1])
+        assert layer_values(store, spec, Layer.CURRENT) == ["a"]
+
+
+def test_a_load_reads_only_the_ledger_files_of_its_own_runs(store):
+    ledger, runs = store.ledger("B"), [2024010100000000, 2024010200000000, 2024060100000000]
+    for run_ids in (runs[:1], runs[1:]):
+        ledger.record(run_ids, "COMPLETED")
+    assert [len(ledger.files_of([run_id])) for run_id in (*runs, 5)] == [1, 1, 1, 0]
+    assert ledger.finished(runs) == {(run_id, None) for run_id in runs}
+
+
+def test_wide_numbers_load_exactly_and_merge_by_their_value(spark, store):
+    wide, tiny = "9" * 38, "0." + "0" * 37
+    registry = registry_of(spark, registry_row("A_BIP_001", "T", "ID WIDENUMERIC", key="ID"))
+    numbers = [f"-{wide}.{wide}", f"{tiny}1", f"{tiny}2", "00.50", "0.5", "-0.0", "100", "100.00"]
+    files = {(1, "T_1.csv"): ["h", *numbers], (1, "T_2.csv"): ["h", "7", f"1{wide}"]}
+    ModuleLoad(store, registry, layers=[Layer.CURRENT]).run(landed(spark, files))
+    current = store.layer(table_specs(registry)[0], Layer.CURRENT).read()
+    assert values_of(current, "ID") == sorted([*numbers[:3], "0.5", "0", "100"])
+
+
+def test_a_delivery_with_an_unfit_wide_number_is_quarantined_alone(spark, store):
+    columns = [stored_field(f.name, WIDE_NUMBER) if f.name == "value" else f for f in ITEMS.columns]
+    spec = replace(ITEMS, columns=StructType(columns))
+    changes = item_changes(spark, (1, 1, "01.10", 1), (2, 1, "2", 1), (2, 2, "1e3", 1))
+    load = TableLoad(store, spec, lambda runs: changes[changes[RUN_ID].isin(runs)])
+    assert [load.run([1, 2]) for _ in range(2)] == [[1], []]
+    assert layer_values(store, spec, Layer.CURRENT) == ["1.1"]
+    assert values_of(load.quarantine.read(), REASON) == [None, "value is 1e3"]

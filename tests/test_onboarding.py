@@ -1,8 +1,10 @@
 import random
+from unittest.mock import Mock
 
 import pytest
 
 from instep import Layer
+from instep.operators import graph
 from instep.operators.ranking import number_rows
 from instep.operators.registry import table_specs
 from instep.plans import onboarding
@@ -89,12 +91,25 @@ def test_lists_are_admitted_as_if_one_after_another(spark, store, dictionary):
         ("y", "BICC", 2, 0, "ACCEPTED"),
         ("z", "BICC", 0, 0, "ACCEPTED"),
     ]
-    assert set(values_of(result.clashes, "file_path")) == {row[0] for row in expected if row[3]}
+    result.report_to(store)
+    reported = store.table("audit", "name_clashes").read()
+    assert set(values_of(reported, "file_path")) == {row[0] for row in expected if row[3]}
     after = registry.read()
     assert values_of(after, "source_table_name") == sorted([*admitted, "LINES", "OM_ORDERS"])
     assert after.select("table_id").distinct().count() == after.where("run_ddl_flag").count() + 1
 
 
+def test_a_long_chain_of_overlapping_lists_takes_few_passes(spark, store, dictionary, monkeypatch):
+    passes = Mock(wraps=graph.materialize)
+    monkeypatch.setattr(graph, "materialize", passes)
+    chained = {f"{n:03d}": f"{REPORT_HEADER}T{n},,OM\nT{n + 1},,OM\n" for n in range(200)}
+    registry = stored(store, "registry", registry_of(spark))
+    lists = documents(spark, {}), documents(spark, chained)
+    outcomes = onboarding.register_tables(registry, *lists, dictionary).outcomes
+    assert values_of(outcomes.where("outcome = 'ACCEPTED'"), "file_path") == list(chained)[::2]
+    assert passes.call_count <= 10
+
+
 def test_renumbering_changes_nothing_but_the_ids(spark, store):
     ids = ["AP_999", "AP_1000", "AP_001x", "AP_BIP_007"]
     before = registry_of(spark, *(registry_row(table_id, f"T_{table_id}") for table_id in ids))

@@ -10,6 +10,7 @@ from instep.operators.merge import KeySet, current_rows, upsert_current
 from instep.operators.records import check_records
 from instep.operators.routing import route_files
 from instep.operators.windows import filter_delta
+from instep.plans.chain import rows_loaded_by
 from instep.plans.writes import merge_current
 from instep.sources.documents import flatten_status_json
 from tests.support import (
@@ -36,6 +37,25 @@ def test_a_merge_is_one_shuffle_of_rows_already_reduced(spark, store):
     assert plan.index("partial_max") > plan.index(SHUFFLE)
 
 
+def test_a_large_change_to_a_large_table_shuffles_its_rows_once(
+    spark, store, large_tables, monkeypatch
+):
+    table, plans = store.layer(ITEMS, Layer.CURRENT), []
+    merge_current(table, item_changes(spark, (1, 1, "a", 1)), ITEMS)
+    monkeypatch.setattr("instep.plans.writes.MAX_BROADCAST_KEY_VALUES", 0)
+    monkeypatch.setattr(table, "_swap", lambda *swapped: plans.append(physical_plan(swapped[3])))
+    merge_current(table, item_changes(spark, (2, 1, "b", 1)), ITEMS)
+    assert plans[0].count("Exchange") == 1
+
+
+def test_the_chain_opens_only_the_days_of_its_runs(spark, store):
+    table, staged = store.layer(ITEMS, Layer.CURRENT), item_changes(spark, (9, 2, "b", 1))
+    merge_current(table, staged.union(item_changes(spark, (1, 1, "a", 1))), ITEMS)
+    rows = rows_loaded_by(table, staged, [9])
+    assert UPDATE_DAY in physical_plan(rows).partition("PartitionFilters: [")[2].partition("]")[0]
+    assert rows_of(rows, "id") == [(2,)]
+
+
 def test_few_changed_keys_leave_the_table_unshuffled_and_many_are_not_broadcast(spark, setting):
     table = spark.range(3_000_000)
     changed = KeySet(spark.range(10), ["id"])

@@ -5,13 +5,14 @@ import math
 import statistics
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from instep.queries import files, files_sql, history, history_sql, warehouse, warehouse_sql
 from instep.queries.__main__ import find_queries, main
-from tests.support import bag, rows_of
+from tests.support import bag, rows_of, views_of
 
 
 def queries_with_sql():
@@ -45,6 +46,47 @@ def test_query_matches_its_sql(started, duck, query, sql):
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "EvalPython"))
 
 
+def assert_all_same(spark, folder, names):
+    def compare(name):
+        assert_same(find_queries()[name](spark, str(folder)), views_of(folder), statements[name])
+
+    statements = {each.id: each.values[1] for each in queries_with_sql()}
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(compare, names.split()))
+
+
+@pytest.mark.parametrize(
+    ("any_table_size", "names"),
+    [
+        ("large table", "upsert_current_delivery warehouse_delete_job registry_warehouse_job"),
+        ("large table", "ingest_transform_sync_job stream_warehouse_upsert wide_number_load_job"),
+        ("large table and change", "warehouse_load_job warehouse_delete_job stream_load_and_delete"),
+    ],
+    indirect=["any_table_size"],
+)
+def test_jobs_on_odd_rows_match_their_sql_at_any_size(spark, dataset, any_table_size, names):
+    if not (folder := Path(dataset).with_name("odd")).exists():
+        pytest.skip("there is no copy of the tables with nulls and repeats")
+    assert_all_same(spark, folder, names)
+
+
+def test_times_before_the_gregorian_calendar_and_totals_of_38_digits(spark, duck, tmp_path):
+    back, wide = "- to_days(191400)", f"{'9' * 28}.123456789::DECIMAL(38, 9)"
+    altered = {
+        "key_snapshots": f"taken_at {back} AS taken_at",
+        "invoice_changes": f"loaded_at {back} AS loaded_at",
+        "warehouse_invoices": f"tgt_update_dt {back} AS tgt_update_dt",
+        "journal_line_changes": f"""loaded_at {back} AS loaded_at,
+            if(record_id % 400 = 0, {wide}, entered_dr) AS entered_dr""",
+    }
+    for table, columns in altered.items():
+        rows = duck.sql(f"SELECT * REPLACE ({columns}) FROM {table}")
+        rows.write_parquet(str(tmp_path / f"{table}.parquet"))
+    names = """post_load_balances_job stream_load_and_delete refresh_key_table sql_transform_job
+        delete_reconciliation_job warehouse_delete_job unloaded_source_keys rebuild_current_as_of"""
+    assert_all_same(spark, tmp_path, names)
+
+
 def test_a_query_runs_from_the_command_line(spark, dataset, tmp_path, monkeypatch):
     monkeypatch.setattr("instep.queries.__main__.build_session", lambda: spark)
     main(["merge_statistics", dataset, "--output", str(tmp_path / "out")])

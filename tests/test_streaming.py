@@ -136,3 +136,11 @@ def test_the_monitor_pieces_runs_together_in_any_order(spark, store):
         ("B", 3, "IN_PROGRESS", 3, 1, 1, 1),
         ("C", 1, None, 1, 0, 0, 0),
     ]
+
+
+def test_a_file_in_parts_waits_for_its_marker(spark, store, tmp_path):
+    registry = registry_of(spark, registry_row("A_BIP_001", "T", "ID NUMERIC"))
+    for parts in ({"part-0": "ID\n1\n"}, {"part-1": "2\n3\n", "records=3": "done"}):
+        write_files(tmp_path / "in" / "run_id=1" / "file_name=T.csv", parts)
+        ingest_new_files(store, registry, str(tmp_path / "in")).awaitTermination()
+    assert values_of(store.layer(table_specs(registry)[0], Layer.HISTORY).read(), "ID") == [1, 2, 3]

@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from instep import DeltaWindow, Layer, Store
+from instep.functions.types import exact_difference
 from instep.operators.merge import current_rows
 from instep.operators.warehouse import WarehouseMapping, warehouse_schema
 from instep.operators.windows import (
@@ -17,11 +19,12 @@ from instep.operators.windows import (
     window_frame,
 )
 from instep.plans import chain
+from instep.plans.batches import Batches
 from instep.plans.downstream import SyncTask, run_sync_batch
 from instep.plans.marts import Mart
 from instep.plans.totals import refresh_totals
 from instep.plans.transforms import append_per_run, run_transform, sql_rows
-from instep.plans.warehouse import load_warehouse, serve_replays
+from instep.plans.warehouse import load_warehouse, reconcile_warehouse, serve_replays
 from instep.plans.writes import merge_current
 from instep.sources.extracts import Deliveries
 from tests.support import (
@@ -31,6 +34,7 @@ from tests.support import (
     frame,
     item_changes,
     rows_of,
+    run_log,
     stored,
     values_of,
 )
@@ -220,3 +224,49 @@ def test_the_chain_resumes_at_the_failed_step(spark, store, warehouse, tmp_path,
     assert run() == [2]
     assert values_of(downstream.table("stage", "items").read(), "label") == ["c"]
     assert values_of(task.target(downstream).read(), "label") == ["a", "c"]
+
+
+def test_a_delete_leaves_another_systems_row_with_the_same_id_alone(spark, store, any_table_size):
+    rows = [{"integration_id": "1", "data_source_num_id": n, "delete_flag": "N"} for n in (34, 7)]
+    target, keys = stored(store, "shared", frame(spark, SCHEMA, rows)), store.table("test", "keys")
+    reconcile_warehouse(target, keys, frame(spark, "id long", [(2,)]), ITEMS, 34, at(1))
+    assert rows_of(target.read(), "data_source_num_id", "delete_flag") == [(7, "N"), (34, "Y")]
+
+
+def test_amounts_of_38_digits_are_subtracted_exactly(spark):
+    widest, least = Decimal("9" * 29 + ".123456789"), Decimal("0.000000001")
+    rows = frame(spark, "a decimal(38, 9), b decimal(38, 9)", [(widest, least), (0, widest), (least, 0)])
+    found = values_of(rows, exact_difference(F.col("a"), F.col("b")))
+    assert found == [widest.copy_negate(), least, Decimal("9" * 29 + ".123456788")]
+
+
+def test_a_task_keeps_one_complete_target_when_its_list_is_edited(spark, store, warehouse):
+    def sync(hour, edit):
+        control.rewrite(lambda rows: rows.withColumn("sync_tasks", edit(F.col("sync_tasks"))))
+        run_sync_batch(control, {"DW": source}, store, "B", hour, until=at(hour))
+        return {name: values_of(t.read(), "label") for name, t in store.tables("mart").items()}
+
+    rows = [{"integration_id": n, "label": n, "tgt_update_dt": at(int(n))} for n in "123"]
+    source = frame(spark, SCHEMA, rows)
+    tasks = [{"task_name": name, "source_table": "DW", "skip_task": "N"} for name in ("OLD", "INV")]
+    batch = frame(spark, CONTROL_SCHEMA, [{"batch_name": "B", "sync_tasks": tasks}])
+    control = stored(store, "control", batch)
+    sync(1, lambda listed: listed)
+    assert sync(2, lambda listed: F.slice(listed, 2, 1)) == {"OLD": ["1"], "INV": ["1", "2"]}
+    moved = sync(3, lambda listed: F.array(listed[0].withField("target_table", F.lit("NEW"))))
+    assert moved["NEW"] == ["1", "2", "3"]
+
+
+def test_a_batch_serves_its_requests_before_its_lagged_window(spark, store):
+    asked = {"is_enabled": True, "status": "NOT EXECUTED", "to_dt": at(9)}
+    requests = [asked | {"from_dt": at(1)}, asked | {"from_dt": at(2), "created_at": at(3)}]
+    batch = {"batch_name": "B", "lag_minutes": 60, "replay_requests": requests}
+    store.table("control", "batch_control").replace(frame(spark, CONTROL_SCHEMA, [batch]))
+    store.table("control", "run_log").replace(run_log(spark, ("B", 1, None, "COMPLETED", 10)))
+
+    assert Batches(store, {"B": {"load": fail}}).run("B", at(19)).statuses[0].error
+    seen = []
+    for hour in (20, 21, 22, 23):
+        Batches(store, {"B": {"load": seen.append}}).run("B", at(hour))
+    expected = [(2, 9, True), (1, 9, True), (9, 22, False), (21, 23, False)]
+    assert [(w.start, w.end, w.adhoc) for w in seen] == [(at(a), at(b), c) for a, b, c in expected]
