@@ -6,6 +6,9 @@ is worth checking, and the full shingle sets decide. A large group never yields
 1. Documents with equal sets are reduced to one.
 2. Each member of a bucket is checked against the bucket's most central member.
 3. Only members that are still in different groups are then compared, tile by tile.
+
+Nor do pairs travel to be checked. Documents that are likely to resemble each other share a *block*.
+A pair only calls its two documents to the *meeting* of their blocks, where one task links them all.
 """
 
 from __future__ import annotations
@@ -26,7 +29,10 @@ from instep.llm.arrays import (
     as_structs,
     from_binaries,
     offsets_of,
+    owners,
+    portions,
     ranges,
+    run_starts,
     scramble,
     sum_rows,
 )
@@ -39,13 +45,17 @@ from instep.llm.shingles import (
 )
 from instep.llm.texts import annotate, clean_text, in_chunks
 from instep.operators.graph import connected_components
+from instep.operators.lookups import broadcast_if_few, join_lookup
 from instep.runtime import materialize
 
 # One task compares the signatures of about so many documents with as many others.
 TILE_ROWS = 512
-# One task holds the texts of two blocks of about so many shingles each.
+# A block has about so many shingles, of which each document counts for some more than its own.
 BLOCK_SHINGLES = 500_000
 
+_SHINGLES_PER_ROW = 250
+_PAIRS_AT_ONCE = 1 << 13
+_TILE = ("bucket", "low", "high")
 _SKETCH = "n_shingles long, digest binary, signature binary, buckets array<long>"
 
 
@@ -92,13 +102,11 @@ def group_near_duplicates(docs: DataFrame, rule: MinHashRule = MinHashRule()) ->
     distinct = linkable.join(firsts, ["doc_id", "digest"], "left_semi")
 
     members, signed = _shared_buckets(distinct)
-    blocks = 1 + (signed.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES
-    pairs = _pairs_with_centres(members, signed, rule)
-    groups = connected_components(_confirm(pairs, texts, blocks, rule))
-    pairs = _pairs_across_groups(members, signed, groups, rule)
-    links = groups.toDF("src", "dst").union(copies.select("src", "doc_id"))
-    if not pairs.isEmpty():
-        links = links.union(_confirm(pairs, texts, blocks, rule))
+    texts = texts.join(broadcast_if_few(signed.select("doc_id")), "doc_id", "left_semi")
+    texts = materialize(texts, "candidates")
+    groups = connected_components(_confirm(_meet_centres(signed, rule), signed, texts, rule))
+    missed = _confirm(_meet_other_groups(members, signed, groups, rule), signed, texts, rule)
+    links = missed.union(groups).union(copies.select("src", "doc_id"))
 
     components = connected_components(links).toDF("doc_id", "component_id")
     grouped = sketches.select("doc_id", "n_shingles").join(components, "doc_id", "left")
@@ -131,16 +139,28 @@ def _sketch(column: pa.Array, rule: MinHashRule) -> pa.StructArray:
 
 
 def _shared_buckets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members of buckets that have several, and these documents' signatures.
+    """The members of buckets that have several, and each such document with its buckets' centres.
 
-    A document's ``company`` is the sum of the sizes of its buckets. It is greatest for the text
-    that the others of its group were derived from.
+    A bucket's centre is the member whose buckets are largest in sum, as those are of the text that
+    the others were derived from. Documents with the same greatest centre are dealt into blocks.
     """
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
-    members = materialize(entries.join(sizes, "bucket"), "members")
+    members = materialize(entries.join(broadcast_if_few(sizes), "bucket"), "members")
     company = members.groupBy("doc_id").agg(F.sum("count").alias("company"))
-    signed = sketches.select("doc_id", "n_shingles", "signature").join(company, "doc_id")
+    centre = F.max(F.struct("company", "doc_id")).alias("centre")
+    centres = members.join(company, "doc_id").groupBy("bucket").agg(centre)
+    placed = join_lookup(members, centres, ["bucket"]).groupBy("doc_id")
+    placed = placed.agg(F.max("centre"), F.collect_set("centre.doc_id"))
+    placed = placed.toDF("doc_id", "hub", "centres")
+    weight = (F.col("n_shingles") + _SHINGLES_PER_ROW).alias("weight")
+    signed = sketches.select("doc_id", "signature", weight).join(placed, "doc_id")
+    signed = materialize(signed, "hubs")
+
+    blocks = signed.groupBy("hub").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks"))
+    # Blocks are short enough to add up, and a meeting is known by the sum of its two.
+    block = F.shiftright(F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))), 1)
+    signed = signed.join(blocks, "hub").withColumn("block", block).drop("hub", "blocks")
     return members.drop("count"), materialize(signed, "signatures")
 
 
@@ -148,46 +168,58 @@ def _signatures(column: pa.Array | pa.ChunkedArray, rule: MinHashRule) -> np.nda
     return from_binaries(column, np.uint64)[0].reshape(-1, rule.bits, rule.minima // 64)
 
 
-def _pairs_with_centres(members: DataFrame, signed: DataFrame, rule: MinHashRule) -> DataFrame:
-    """Each document with the centres of its buckets that it seems to resemble, as ``partners``."""
+def _meet_centres(signed: DataFrame, rule: MinHashRule) -> DataFrame:
+    """Call each document, and each of its centres that it seems to resemble, to their meeting."""
 
     def estimate(first: pa.Array, second: pa.Array) -> pa.Array:
         return pa.array(estimate_similarity(_signatures(first, rule), _signatures(second, rule)))
 
-    centre = F.max_by("doc_id", F.struct("company", "doc_id")).alias("centre")
-    centres = members.join(signed.select("doc_id", "company"), "doc_id").groupBy("bucket").agg(centre)
-    signatures = signed.select("doc_id", "signature")
-    pairs = (
-        members.join(materialize(centres, "centres"), "bucket")
-        .where(F.col("doc_id") != F.col("centre"))
-        .select("doc_id", "centre")
-        .distinct()
-        .join(signatures, "doc_id")
-        .join(signatures.toDF("centre", "other"), "centre")
+    centres = signed.select("doc_id", "signature", "block").toDF("centre", "other", "other_block")
+    meeting = (F.col("block") + F.col("other_block")).alias("meeting")
+    return (
+        signed.withColumn("centre", F.explode(F.array_remove("centres", F.col("doc_id"))))
+        .join(centres, "centre")
         .where(F.arrow_udf(estimate, "double")("signature", "other") >= rule.least_estimate())
+        .select(F.explode(F.array("doc_id", "centre")).alias("doc_id"), meeting)
+        .distinct()
     )
-    return materialize(pairs.select("doc_id", F.array("centre").alias("partners")), "pairs")
 
 
-def _pairs_across_groups(
+def _meet_other_groups(
     members: DataFrame, signed: DataFrame, groups: DataFrame, rule: MinHashRule
 ) -> DataFrame:
-    """Each document with the members of its buckets, in other groups, that it seems to resemble.
+    """Call to their meeting the members of a bucket that seem alike but are in different groups.
 
     A bucket is cut into strips: first those of its outsiders, then those of its largest group.
-    A tile is a strip of outsiders together with itself or a later strip.
+    A tile is a strip of outsiders together with itself or a later strip. Most are tiny, so they
+    reach Python in bundles.
     """
 
-    def compare(tile: pa.Table) -> pa.Table:
-        ids, group, strip = (tile[name].to_numpy() for name in ("doc_id", "group", "strip"))
-        low, high = (np.flatnonzero(strip == tile[side][0].as_py()) for side in ("low", "high"))
-        signatures = _signatures(tile["signature"], rule)
-        close = estimate_similarity(signatures[low, None], signatures[high]) >= rule.least_estimate()
-        close &= group[low, None] != group[high]
-        close &= (strip[low, None] < strip[high]) | (ids[low, None] < ids[high])
-        found = close.any(axis=1)
-        partners = as_lists(ids[high][close.nonzero()[1]], offsets_of(close.sum(axis=1)[found]))
-        return pa.table({"doc_id": ids[low][found], "partners": partners})
+    def compare(bundle: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by([(name, "ascending") for name in (*_TILE, "strip", "doc_id")])
+        ids, group, strip = (bundle[name].to_numpy() for name in ("doc_id", "group", "strip"))
+        tile = [bundle[name].to_numpy() for name in _TILE]
+        bounds = np.append(run_starts(*tile), len(ids))
+        ends = np.repeat(bounds[1:], np.diff(bounds))
+        in_high = np.repeat(sum_rows(strip == tile[2], bounds, np.int64), np.diff(bounds))
+        # A row of the low strip meets the rows of the high strip that come after it.
+        firsts = np.maximum(ends - in_high, np.arange(len(ids)) + 1)
+        counts = (ends - firsts) * (strip == tile[1])
+        signatures = _signatures(bundle["signature"], rule)
+        found = []
+        for part in portions(counts, _PAIRS_AT_ONCE):
+            rows = owners(counts[part]) + part.start
+            pairs = np.stack([rows, ranges(firsts[part], counts[part])])
+            pairs = pairs[:, group[pairs[0]] != group[pairs[1]]]
+            estimates = estimate_similarity(*signatures.take(pairs, axis=0))
+            found.append(pairs[:, estimates >= rule.least_estimate()])
+        pairs, block = np.hstack(found), bundle["block"].to_numpy()
+        called, meetings = ids[pairs].ravel(), np.tile(block[pairs].sum(axis=0), 2)
+        order = np.lexsort((meetings, called))
+        order = order[run_starts(called[order], meetings[order])]
+        firsts = run_starts(called[order])
+        meetings = as_lists(meetings[order], np.append(firsts, len(order)))
+        return pa.table({"doc_id": called[order[firsts]], "meetings": meetings})
 
     def strips(rows: Column) -> Column:
         return F.ceil(rows / TILE_ROWS)
@@ -199,62 +231,60 @@ def _pairs_across_groups(
         F.max_by("group", F.struct("count", "group")).alias("largest"),
         strips(F.max("count")).alias("inner"),
         strips(F.sum("count") - F.max("count")).alias("outer"),
-    ).where(F.col("outer") > 0)
+        F.sum("count").alias("members"),
+    )
+    divided = materialize(divided.where(F.col("outer") > 0), "divided")
+    rows = divided.agg(F.sum(F.col("members") * F.col("outer"))).first()[0] or 0
     inside, draw = F.col("group") == F.col("largest"), F.xxhash64("doc_id")
     inner, outer = F.col("inner"), F.col("outer")
     strip = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    met = F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1))
+    last_met = F.when(inside, outer).otherwise(outer + inner) - 1
+    met = F.explode(F.sequence(F.lit(0), last_met)).alias("met")
     tiles = (
-        grouped.join(materialize(divided, "divided"), "bucket")
-        .join(signed.select("doc_id", "signature"), "doc_id")
-        .select("bucket", "doc_id", "group", "signature", strip.alias("strip"), met.alias("met"))
+        grouped.join(divided, "bucket")
+        .join(signed, "doc_id")
+        .select("bucket", "doc_id", "group", "signature", "block", strip.alias("strip"), met)
         .withColumns({"low": F.least("strip", "met"), "high": F.greatest("strip", "met")})
     )
-    schema = "doc_id long, partners array<long>"
-    return materialize(tiles.groupBy("bucket", "low", "high").applyInArrow(compare, schema), "pairs")
+    bundles = tiles.groupBy(F.pmod(F.xxhash64(*_TILE), F.lit(1 + rows // TILE_ROWS)))
+    calls = bundles.applyInArrow(compare, "doc_id long, meetings array<long>").groupBy("doc_id")
+    meetings = F.array_distinct(F.flatten(F.collect_list("meetings")))
+    return calls.agg(F.explode(meetings).alias("meeting"))
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, blocks: int, rule: MinHashRule) -> DataFrame:
-    """Links that connect all pairs whose full sets are similar enough.
+def _confirm(calls: DataFrame, signed: DataFrame, texts: DataFrame, rule: MinHashRule) -> DataFrame:
+    """Links that connect those at each meeting whose full sets are similar enough.
 
-    Documents are hashed into blocks, and one task checks all pairs between two blocks. A text thus
-    travels once per block that it has partners in, however many these are.
+    Small meetings are held together, so that each task has about a block's worth of text.
     """
 
-    def check(wanted: pa.Table, given: pa.Table) -> pa.Table:
-        given = given.sort_by("doc_id")
-        ids, chunks = given["doc_id"].to_numpy(), in_chunks(given.to_batches())
+    def link(present: pa.Table) -> pa.Table:
+        chunks = in_chunks(present.to_batches())
         sets = [shingle_sets(chunk["text"], rule.shingle_words) for chunk in chunks]
+        minima = np.vstack([min_hashes(*chunk, rule.minima) for chunk in sets])
+        signatures = pack_low_bits(minima, rule.bits)
         sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
         distinct, shingles = np.unique(np.concatenate([s for s, _ in sets]), return_inverse=True)
-        offsets, marked, group = offsets_of(sizes), np.zeros(len(distinct), bool), ids.copy()
-        for row, partners in zip(np.searchsorted(ids, wanted["doc_id"]), wanted["partners"]):
-            others = np.searchsorted(ids, partners.values)
-            others = others[group[others] != group[row]]
-            own = shingles[offsets[row] : offsets[row + 1]]
+        offsets, marked = offsets_of(sizes), np.zeros(len(distinct), bool)
+        group = present["doc_id"].to_numpy().copy()
+        for row, signature in enumerate(signatures):
+            alike = estimate_similarity(signatures[:row], signature) >= rule.least_estimate()
+            others = np.flatnonzero(alike)
+            own, tried = shingles[offsets[row] : offsets[row + 1]], 0
             marked[own] = True
-            theirs = shingles[ranges(offsets[others], sizes[others])]
-            shared = sum_rows(marked[theirs], offsets_of(sizes[others]), np.int64)
+            # One link to a group is enough, so its members are tried in growing numbers.
+            while len(others := others[group[others] != group[row]]):
+                some, others = np.split(others, [tried := 2 * tried + 2])
+                theirs = shingles[ranges(offsets[some], sizes[some])]
+                shared = sum_rows(marked[theirs], offsets_of(sizes[some]), np.int64)
+                linked = some[100 * shared >= rule.percent * (sizes[row] + sizes[some] - shared)]
+                joined = np.unique(group[[row, *linked]])
+                group[np.isin(group, joined[1:])] = joined[0]
             marked[own] = False
-            linked = others[100 * shared >= rule.percent * (sizes[row] + sizes[others] - shared)]
-            for merged in np.unique(group[linked]):
-                group[group == merged] = group[row]
-        lowest = ids.copy()
-        np.minimum.at(lowest, np.searchsorted(ids, group), ids)
-        return pa.table({"src": ids, "dst": lowest[np.searchsorted(ids, group)]})
-
-    def block(doc_id: Column) -> Column:
-        return F.pmod(F.xxhash64(doc_id), F.lit(blocks))
-
-    own, other = block(F.col("doc_id")), F.col("other")
-    partners = F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")
-    wanted = (
-        pairs.withColumn("other", F.explode(F.array_distinct(F.transform("partners", block))))
-        .withColumn("partners", F.filter("partners", lambda partner: block(partner) == other))
-        .groupBy((F.least(own, other) * blocks + F.greatest(own, other)).alias("tile"), "doc_id")
-        .agg(partners)
-    )
-    everyone = F.explode(F.array_append("partners", F.col("doc_id"))).alias("doc_id")
-    given = wanted.select(F.col("tile").alias("needed_in"), everyone).distinct().join(texts, "doc_id")
-    tiles = wanted.groupBy("tile").cogroup(given.groupBy("needed_in"))
-    return tiles.applyInArrow(check, "src long, dst long")
+        return pa.table({"src": present["doc_id"], "dst": group})
+
+    calls = materialize(calls.join(signed.select("doc_id", "weight"), "doc_id"), "meetings")
+    rooms = 1 + (calls.agg(F.sum("weight")).first()[0] or 0) // BLOCK_SHINGLES
+    room = F.pmod(F.xxhash64("meeting"), F.lit(rooms)).alias("room")
+    present = texts.join(broadcast_if_few(calls.select("doc_id", room)), "doc_id")
+    return present.groupBy("room").applyInArrow(link, "src long, dst long")
