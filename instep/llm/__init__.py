@@ -1,6 +1,6 @@
 """Operators that prepare a corpus for training language models.
 
-Documents are rows with ``doc_id`` and ``text``. Nothing else in the library depends on this package.
+Documents are rows with ``doc_id`` and ``text``. Nothing else in the library imports this package.
 """
 
 from instep.runtime import ship_with_tasks

@@ -29,7 +29,7 @@ class BlockMaxIndex(NamedTuple):
 
     @classmethod
     def of(cls, vectors: SparseRows, width: int) -> BlockMaxIndex:
-        """Index rows of weights that are not negative. Bounds are tight if like rows are adjacent."""
+        """Index rows without negative weights. Bounds are tight if like rows are adjacent."""
         rows = owners(vectors.lengths())
         blocks = len(vectors.offsets) // BLOCK_ROWS + 1
         cells = vectors.terms * blocks + rows // BLOCK_ROWS

@@ -1,7 +1,7 @@
 """Formatting the best branches of reply trees as conversations, with built-in functions only.
 
-A turn reads ``<turn>ROLE<text>TEXT</turn>`` and a line feed. Within roles and texts, ``&`` and ``<``
-are written as in XML. No text can therefore forge a marker, and every text can be restored.
+A turn reads ``<turn>ROLE<text>TEXT</turn>`` and a line feed. Within roles and texts, ``&`` and
+``<`` are written as in XML. No text can therefore forge a marker, and every text can be restored.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ _BRANCH = ["conv_id", "leaf_id"]
 
 
 def thread_turns(turns: DataFrame) -> DataFrame:
-    """Messages from rows of ``conv_id``, ``turn``, ``role`` and ``text``; each answers the one before.
+    """Chain rows of ``conv_id``, ``turn``, ``role`` and ``text``: each answers the one before.
 
     Null turns come last and ties go by role and text. A repeated row is a turn of its own.
     """
@@ -44,7 +44,7 @@ def format_reply_trees(
 
     Null roles and texts are empty. A message whose parent is null or missing is a root. Messages
     without ids, or in or below a cycle, are on no branch. Of those that share ids the lowest by
-    parent, role, text and score counts. Only a branch, which becomes one value, is held by one task.
+    parent, role, text and score counts. No task has to hold more than the branch it formats.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     score = F.col("score").cast("double").alias("score")

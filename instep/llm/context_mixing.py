@@ -73,7 +73,8 @@ def fit_context_mixing(docs: DataFrame, table_bits: int = 23) -> MixingModel:
     """
     texts = docs.select(clean_text())
     weights = np.full((LONGEST_CONTEXT, _GATES), 0.5 / LONGEST_CONTEXT, np.float32)
-    start = MixingModel(_count_bits(texts, 1 << table_bits), weights, np.zeros(256 * _KNOTS, np.float32))
+    refinement = np.zeros(256 * _KNOTS, np.float32)
+    start = MixingModel(_count_bits(texts, 1 << table_bits), weights, refinement)
     shared = share(docs.sparkSession, start)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +193,7 @@ def _with_parameters(model: MixingModel, parameters: np.ndarray) -> MixingModel:
 
 
 class _Prediction:
-    """The log odds, ``logits``, that the model gives the eight bits of each of some sorted grams."""
+    """The log odds, ``logits``, that the model gives the eight bits of each sorted gram."""
 
     def __init__(self, model: MixingModel, grams: np.ndarray, left_out: int = 0) -> None:
         self.inputs, gates = [], 0

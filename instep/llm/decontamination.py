@@ -96,7 +96,9 @@ def find_contamination(
     return found
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
+) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns as they were."""
     whole = docs.select(F.struct("*").alias("row"), "text")
     return find_contamination(whole, benchmark, rule).where(~F.col("contaminated")).select("row.*")
@@ -203,9 +205,10 @@ class _Matcher:
             band = owners(passages[part]) + part.start
             place = np.minimum(ranges(0, passages[part]) * stride, last_start[band])
             doc, item = docs[band], items[band]
-            length, low, high = self._passage_chars[item], texts.offsets[doc], texts.offsets[doc + 1]
+            low, high = texts.offsets[doc], texts.offsets[doc + 1]
+            passage, length = index.starts[item] + place, self._passage_chars[item]
             corner = diagonals[band] + place - self._width
-            edits, shift = self._align(texts.data, corner, low, high, index.starts[item] + place, length)
+            edits, shift = self._align(texts.data, corner, low, high, passage, length)
             start = np.clip(corner + shift, low, high - 1)
             end = np.clip(corner + shift + length, start + 1, high)
             yield np.stack([doc, item, edits, start, end])[:, edits <= self._rule.edits(length)]

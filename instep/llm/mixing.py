@@ -57,7 +57,8 @@ def measure(docs: DataFrame) -> DataFrame:
 def repeating_weights(sized: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: the pattern, repeated over sources by name, null last."""
     sources = sized.select("source", F.col("source").isNull().alias("unnamed")).distinct()
-    numbered = number_rows(sources.withColumn("all", F.lit(0)), ["all"], ["unnamed", "source"], "no")
+    sources = sources.withColumn("all", F.lit(0))
+    numbered = number_rows(sources, ["all"], ["unnamed", "source"], "no")
     weight = F.lit([float(weight) for weight in pattern])[(F.col("no") - 1) % len(pattern)]
     return numbered.select("source", weight.alias("weight"))
 
@@ -105,7 +106,8 @@ def draw_mix(sized: DataFrame, targets: DataFrame, sharding: Sharding = Sharding
         F.ceil(F.sqrt("documents")).alias("slices"),
         "source_size",
     ).where(F.col("quota") > 0)
-    leaves = _split_among_shards(sources, max(1, math.ceil(total / sharding.shard_words)), sharding.seed)
+    shards = max(1, math.ceil(total / sharding.shard_words))
+    leaves = _split_among_shards(sources, shards, sharding.seed)
     slot = F.explode(F.sequence("start", F.col("start") + F.col("count") - 1)).alias("slot")
     turned = F.col("slot") * _STRIDE + F.hash("source_no", F.lit(sharding.seed))
     blocks = (
@@ -114,7 +116,8 @@ def draw_mix(sized: DataFrame, targets: DataFrame, sharding: Sharding = Sharding
         .select("shard", "source_no", F.pmod(turned, F.col("blocks")).alias("block"))
     )
 
-    documents = sized.where(F.col("size") > 0).join(sources, F.col("source").eqNullSafe(F.col("name")))
+    same_source = F.col("source").eqNullSafe(F.col("name"))
+    documents = sized.where(F.col("size") > 0).join(sources, same_source)
     documents = _with_offsets(documents, sharding.seed).where(F.col("offset") < F.col("quota"))
     epochs = F.sequence(F.lit(0), F.expr("(quota - offset - 1) div source_size"))
     taken = documents.withColumn("epoch", F.explode(epochs)).selectExpr(
@@ -159,7 +162,7 @@ def _with_offsets(documents: DataFrame, seed: int) -> DataFrame:
 
 
 def _split_among_shards(sources: DataFrame, shards: int, seed: int) -> DataFrame:
-    """For each ``shard`` and source, the ``start`` and ``count`` of its part of the source's blocks."""
+    """For each ``shard`` and source, the ``start`` and ``count`` of the blocks that it gets."""
 
     def descend(
         shard: int, shards: int, parts: np.ndarray, levels: int

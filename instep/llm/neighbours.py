@@ -88,7 +88,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, margin: float =
     queries = _usable(queries).where(F.size("embedding") == length)
     queries = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     blocks = 1 + queries.count() * length // TILE_NUMBERS
-    shards = max(1 + index.size * length // TILE_NUMBERS, spark.sparkContext.defaultParallelism // blocks)
+    cores = spark.sparkContext.defaultParallelism
+    shards = max(1 + index.size * length // TILE_NUMBERS, cores // blocks)
     quantizer = share(spark, index.quantizer)
 
     def tiled(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
@@ -100,7 +101,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, margin: float =
 
     asked = tiled(queries, "block", blocks, "shard", shards).groupBy("block", "shard")
     stored = tiled(index.rows, "shard", shards, "block", blocks).groupBy("block", "shard")
-    found = asked.cogroup(stored).applyInArrow(search_tile, "query_id long, vec_id long, score double")
+    schema = "query_id long, vec_id long, score double"
+    found = asked.cogroup(stored).applyInArrow(search_tile, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -173,7 +175,8 @@ class _Shard:
         scores: np.ndarray,
     ) -> None:
         """Merge the exact distances of the pairs (query, row) into each query's best."""
-        parts = np.array_split(np.arange(len(row)), 1 + len(row) * queries.shape[1] // _NUMBERS_AT_ONCE)
+        numbers = len(row) * queries.shape[1]
+        parts = np.array_split(np.arange(len(row)), 1 + numbers // _NUMBERS_AT_ONCE)
         exact = [np.linalg.norm(queries[query[p]] - self._vectors[row[p]], axis=1) for p in parts]
         count, k = rows.shape
         query, row = np.append(np.arange(count).repeat(k), query), np.append(rows, row)

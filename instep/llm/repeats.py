@@ -104,9 +104,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """
     whole = find_repeats(docs.select(F.struct("*").dropFields("text"), "doc_id", "text"), min_bytes)
     whole = whole.toDF("row", "doc_id", "text", "repeats")
-    parts = F.transform(_remaining_parts(), lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�")))
-    untouched = F.size("repeats") == 0
-    cut = whole.withColumn("text", F.when(untouched, F.col("text")).otherwise(F.array_join(parts, "")))
+    broken, untouched = F.lit("\N{REPLACEMENT CHARACTER}"), F.size("repeats") == 0
+    parts = F.transform(_remaining_parts(), lambda part: F.btrim(F.make_valid_utf8(part), broken))
+    text = F.when(untouched, F.col("text")).otherwise(F.array_join(parts, ""))
+    cut = whole.withColumn("text", text)
     cut = cut.where(untouched | F.col("text").rlike(r"\S")).select("row.*", "text")
     return cut.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
 
@@ -135,7 +136,7 @@ def _each(
 
 @dataclass(frozen=True)
 class _Steps:
-    """What tasks do with one block or one bucket. An anchor's *key* is its bucket and a 32-bit tag."""
+    """What tasks do with a block or a bucket. An anchor's *key* is its bucket and a 32-bit tag."""
 
     window: int
     buckets: int
@@ -155,7 +156,8 @@ class _Steps:
         shared = np.flatnonzero(totals > 1)
         totals = np.minimum(totals[shared], self.hot_fragments + 1).astype(np.uint16)
         offsets = np.searchsorted(shared, offsets)
-        columns = [*bucket.columns[:2], as_binaries(tags[shared], offsets), as_binaries(totals, offsets)]
+        answers = [as_binaries(column, offsets) for column in (tags[shared], totals)]
+        columns = [bucket["block"], bucket["bucket"], *answers]
         return pa.table(columns, names=bucket.column_names).filter(np.diff(offsets) > 0)
 
     def send(self, block: pa.Table, shared: pa.Table) -> pa.Table:
@@ -194,14 +196,16 @@ class _Steps:
         packed = list(map(zstandard.ZstdCompressor(level=1).compress, parts))
         echoes = np.concatenate([echoes, single_echoes]).astype(np.uint32).ravel()
         echoes = as_binaries(echoes, np.minimum(np.arange(len(sent) + 1), 1) * len(echoes))
-        return sent.append_column("content", pa.array(packed, pa.binary())).append_column("echoes", echoes)
+        sent = sent.append_column("content", pa.array(packed, pa.binary()))
+        return sent.append_column("echoes", echoes)
 
     def judge(self, bucket: pa.Table) -> pa.Table:
         """For each fragment with repeated windows: its start, and a bit for each such window."""
         doc_ids, offsets = from_binaries(bucket["doc_ids"], np.int64)
         windows = from_binaries(bucket["windows"])[0].astype(np.int64)
         unpacked = map(zstandard.ZstdDecompressor().decompress, bucket["content"].to_pylist())
-        content, places = np.frombuffer(b"".join(unpacked), np.uint8), offsets_of(windows + self.window - 1)
+        content = np.frombuffer(b"".join(unpacked), np.uint8)
+        places = offsets_of(windows + self.window - 1)
 
         # Equal fragments have equal suffixes, which are sorted once, under their earliest document.
         firsts, numbers = _number_distinct(content, places)
@@ -215,9 +219,11 @@ class _Steps:
         masks = np.where(doc_ids > earliest[numbers], (1 << windows) - 1, masks).astype(np.uint32)
 
         found = np.flatnonzero(masks)
-        offsets, starts = np.searchsorted(found, offsets), from_binaries(bucket["starts"], np.uint32)[0]
-        found = [as_binaries(column[found], offsets) for column in (starts, masks)]
-        return pa.table([bucket["block"], *found, bucket["echoes"]], ["block", "starts", "masks", "echoes"])
+        starts = from_binaries(bucket["starts"], np.uint32)[0]
+        offsets = np.searchsorted(found, offsets)
+        starts, masks = (as_binaries(column[found], offsets) for column in (starts, masks))
+        verdicts = {"block": bucket["block"], "starts": starts, "masks": masks}
+        return pa.table({**verdicts, "echoes": bucket["echoes"]})
 
     def mark(self, block: pa.Table, verdicts: pa.Table) -> pa.Table:
         block, texts = _in_order(block)
@@ -267,14 +273,16 @@ class _Steps:
         pieces = -(-windows // _FRAGMENT_WINDOWS)
         run, skipped = owners(pieces), ranges(0, pieces) * _FRAGMENT_WINDOWS
         keys = self._keys(scramble(np.concatenate(anchors)))
-        return starts[run] + skipped, np.minimum(windows[run] - skipped, _FRAGMENT_WINDOWS), keys[run]
+        windows = np.minimum(windows[run] - skipped, _FRAGMENT_WINDOWS)
+        return starts[run] + skipped, windows, keys[run]
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
         length = max(1, (self.window - 1) // 2)
         lanes, hashes = eight_bytes(data).copy(), np.zeros(len(data) - length + 1, np.uint64)
         for start in range(0, length, 8):
             hashes ^= hashes >> np.uint64(32)
-            hashes += lanes[start : start + len(hashes)] << np.uint64(8 * max(start + 8 - length, 0))
+            surplus_bits = np.uint64(8 * max(start + 8 - length, 0))
+            hashes += lanes[start : start + len(hashes)] << surplus_bits
             hashes *= GOLDEN
         covered, parts = 1, self.window - length + 1
         while covered < parts:

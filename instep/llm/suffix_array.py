@@ -9,14 +9,17 @@ from instep.llm.arrays import eight_bytes
 _BYTE_LIMITS = np.array([1 << 8 * count for count in range(8)], np.uint64)
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The order of the suffixes at ``starts`` by their first ``depth`` bytes, and its LCP array.
 
     That array says how many bytes each suffix shares with the one before it. Each round sorts only
     the suffixes that are still tied, by their tie and as many further bytes as fit in 64 bits.
     """
     lanes, order = eight_bytes(data, ">"), np.arange(len(starts))
-    shared, tied, tie = np.zeros(len(order), np.int32), order.copy(), np.zeros(len(order), np.uint64)
+    shared = np.zeros(len(order), np.int32)
+    tied, tie = order.copy(), np.zeros(len(order), np.uint64)
     done = 0
     while len(tied) and done < depth:
         step = min(depth - done, (64 - int(tie[-1]).bit_length()) // 8)

@@ -234,7 +234,8 @@ class _PrefixCounter:
         halfway = np.array(unfinished, np.int64)
         recount(halfway, 1 - steps[halfway])
         gap_starts = runs[np.searchsorted(runs, long_gaps) - 1]
-        inside, gaps = ranges(gap_starts, long_gaps - gap_starts), offsets_of(long_gaps - gap_starts)
+        lengths = long_gaps - gap_starts
+        inside, gaps = ranges(gap_starts, lengths), offsets_of(lengths)
         unsplit = self._piece_steps(data[inside], gaps)
         recount(long_gaps - 1, sum_rows(unsplit - steps[inside], gaps, np.int32))
         return steps

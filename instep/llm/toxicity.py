@@ -44,13 +44,12 @@ _LEAST_EXAMPLES = 3
 # Added to each distance, so that an identical example has a finite vote.
 _NEAREST_DISTANCE = 0.05
 _COPY_HASHES = 4
-_SCORES = (
-    "score double, evidence array<struct<example_id: long, similarity: double, toxic_share: double>>"
-)
+_EVIDENCE = "array<struct<example_id: long, similarity: double, toxic_share: double>>"
+_SCORES = f"score double, evidence {_EVIDENCE}"
 
 
 class Voters(NamedTuple):
-    """Per row of the index: the first of the examples with that vector, and their number and labels."""
+    """Per row of the index: the first example with that vector, and all and the toxic ones."""
 
     example_ids: np.ndarray
     sizes: np.ndarray
@@ -91,7 +90,7 @@ def fit_toxicity(
 
     The examples are a fixed sample of at most ``max_examples`` of them, less near copies; document
     frequencies cover all documents. Rows with a null id or label are no examples, and of several
-    labels for one id the highest holds. Scores are calibrated on each example's vote without itself.
+    labels for one id the highest holds. Scores are calibrated on the others' votes on each example.
     """
     examples = _distinct_examples(docs, labels, max_examples)
     vocabulary = _telling_terms(examples, max_terms)
@@ -184,7 +183,7 @@ def _term_hashes(fold: LetterFolding, column: pa.Array) -> Iterator[tuple[np.nda
 
 
 def _distinct_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """A sample of labelled texts, without those that share a label and a MinHash with an earlier one.
+    """A sample of labelled texts, less those with the label and a MinHash of an earlier one.
 
     Many copies of one toxic text would make all its rare words look toxic.
     """
@@ -194,7 +193,8 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFr
         return as_structs(sketch=as_binaries(minima, np.arange(len(texts) + 1) * _COPY_HASHES))
 
     doc_id, toxic = F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("int")
-    known = labels.select(doc_id, toxic).dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.select(doc_id, toxic).dropna()
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     sample = docs.select(doc_id, "text").join(chosen, "doc_id")
     sample = sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))

@@ -46,7 +46,8 @@ def fit_unigrams(docs: DataFrame) -> UnigramModel:
 
     counts = docs.select(clean_text()).mapInArrow(count, "word long, count long")
     counts = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")), "words")
-    bands = counts.groupBy(F.length(F.bin("count"))).agg(F.max("count"), F.count("*"), F.sum("count"))
+    bands = counts.groupBy(F.length(F.bin("count")))
+    bands = bands.agg(F.max("count"), F.count("*"), F.sum("count"))
     ends = docs.count()
     tokens, distinct, least_frequent = ends, 0, 1
     for _, highest, words, occurrences in sorted(collect_bounded(bands, "bands"), reverse=True):

@@ -28,3 +28,17 @@ def words_of(text):
 
 def by_id(rows, key="doc_id"):
     return {row[key]: row for row in rows.toArrow().to_pylist()}
+
+
+def expected_repeats(texts, size):
+    """Per text: its number, the starts and ends of its repeats, and the bytes that remain."""
+    seen = set()
+    for number, text in enumerate(texts):
+        data = (text or "").encode()
+        windows = [data[start : start + size] for start in range(len(data) - size + 1)]
+        known = [start for start, window in enumerate(windows) if window in seen]
+        covered = {n for start in known for n in range(start, start + size)}
+        seen.update(windows)
+        starts = sorted(n for n in covered if n - 1 not in covered)
+        ends = sorted(n + 1 for n in covered if n + 1 not in covered)
+        yield number, starts, ends, bytes(byte for n, byte in enumerate(data) if n not in covered)

@@ -27,7 +27,8 @@ def learned():
 
 def test_branches_are_ranked_by_mean_score(spark):
     messages = frame(spark, SCHEMA, TREE)
-    assert rows_of(format_reply_trees(messages, None), "rank", "branch_score", turns_read().text) == [
+    branches = format_reply_trees(messages, None)
+    assert rows_of(branches, "rank", "branch_score", turns_read().text) == [
         (1, 4.5, ["q", "good", "more", "best"]),
         (2, 4.5, ["q", "good", "more", "tied"]),
         (3, 1.0, ["q", "weak"]),
@@ -44,7 +45,8 @@ def test_control_strings_and_long_threads_come_back_as_given(spark):
     roles = ["<text>", *(["assistant", "user"] * 21)][: len(texts)]
     rows = [(9, 10 * n, role, text) for n, (role, text) in enumerate(zip(roles, texts))]
     turns = frame(spark, "conv_id long, turn long, role string, text string", rows[::-1])
-    found = rows_of(format_reply_trees(thread_turns(turns)), turns_read().role, turns_read().text, learned())
+    formatted = format_reply_trees(thread_turns(turns))
+    found = rows_of(formatted, turns_read().role, turns_read().text, learned())
     assert found == [(roles, texts, texts[1::2])]
 
 
@@ -53,7 +55,8 @@ def test_null_tied_and_repeated_turns(spark):
     rows += [(2, 0, None, None), (None, 0, "user", "lost")]
     turns = frame(spark, "conv_id long, turn long, role string, text string", rows)
     found = format_reply_trees(thread_turns(turns.withColumn("message_id", F.lit(0))))
-    assert rows_of(found, "conv_id", turns_read().text, learned()) == [(1, list("aabz"), []), (2, [""], [])]
+    expected = [(1, list("aabz"), []), (2, [""], [])]
+    assert rows_of(found, "conv_id", turns_read().text, learned()) == expected
 
 
 def test_cycles_missing_parents_repeats_and_no_rows(spark):

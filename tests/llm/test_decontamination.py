@@ -89,6 +89,6 @@ def test_odd_rows_on_both_sides(spark):
 
 
 def test_documents_are_read_once_and_not_shuffled(spark):
-    docs = spark.range(3).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    docs = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
     plan = physical_plan(decontaminate(docs, benchmark_of(spark, [(1, prose(1, 30))])))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1

@@ -51,7 +51,8 @@ def test_odd_rows_and_the_whole_of_a_long_text(spark, model):
     found = by_id(identify_language(docs, model))
     assert [found[n]["lang_pred"] for n in range(5)] == ["und", "und", "und", "zh", "el"]
     assert [found[n]["score"] for n in range(3)] == [0, 0, 0]
-    assert rows_of(keep_identified(docs, model), "doc_id", "score") == [(n, "old") for n in (3, 4, 4)]
+    kept = keep_identified(docs, model)
+    assert rows_of(kept, "doc_id", "score") == [(n, "old") for n in (3, 4, 4)]
     assert identify_language(corpus(spark, []), model).count() == 0
 
 

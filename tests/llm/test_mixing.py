@@ -54,7 +54,8 @@ def test_each_source_gives_its_target_and_reruns_agree(spark):
 
 def test_shards_get_equal_numbers_of_disjoint_blocks_as_by_one_shuffle(spark):
     quotas = frame(spark, "source_no long, blocks long", [(1, 30_000), (2, 69_999), (3, 1)])
-    leaves = rows_of(mixing._split_among_shards(quotas, 1000, 0), "source_no", "start", "count", "shard")
+    leaves = mixing._split_among_shards(quotas, 1000, 0)
+    leaves = rows_of(leaves, "source_no", "start", "count", "shard")
     source, start, count, shard = np.array(leaves).T
     assert set(np.bincount(shard, count)) == {100}
     assert np.bincount(source, count).tolist() == [0, 30_000, 69_999, 1]

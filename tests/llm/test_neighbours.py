@@ -56,7 +56,7 @@ def test_ties_go_to_smaller_ids_and_unusable_vectors_take_no_part(spark):
     assert rows_of(found) == [(12, 1, 11, 0.0), (12, 2, 13, 0.0), (12, 3, 14, 0.0)]
 
 
-@pytest.mark.parametrize("count, expected", [(0, []), (1, []), (2, [(0, 1, 1, 5.0), (1, 1, 0, 5.0)])])
+@pytest.mark.parametrize("count, expected", [(0, []), (1, []), (2, [(0, 1, 1, 5), (1, 1, 0, 5)])])
 def test_fewer_vectors_than_wanted(spark, count, expected):
     vectors = vectors_of(spark, [(0, [1.0, 1.0]), (1, [4.0, 5.0])][:count])
     assert rows_of(search(build_index(vectors), vectors)) == expected

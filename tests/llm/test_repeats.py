@@ -11,22 +11,10 @@ from pyspark.sql import functions as F
 from instep.llm import repeats
 from instep.llm.repeats import find_repeats, remaining_bytes, remove_repeats
 from instep.llm.suffix_array import longest_previous_factors, sort_suffixes
-from tests.llm.support import ODD_TEXTS, corpus, prose
+from tests.llm.support import ODD_TEXTS, corpus, expected_repeats, prose
 from tests.support import physical_plan, rows_of
 
 
-def expected_repeats(texts, size):
-    seen = set()
-    for number, text in enumerate(texts):
-        data = (text or "").encode()
-        windows = [data[start : start + size] for start in range(len(data) - size + 1)]
-        covered = {n for start, w in enumerate(windows) if w in seen for n in range(start, start + size)}
-        seen.update(windows)
-        starts = sorted(n for n in covered if n - 1 not in covered)
-        ends = sorted(n + 1 for n in covered if n + 1 not in covered)
-        yield number, starts, ends, bytes(byte for n, byte in enumerate(data) if n not in covered)
-
-
 @settings(deadline=None)
 @given(st.text("ab\0", min_size=20, max_size=80), st.integers(1, 20), st.integers(1, 5))
 def test_longest_previous_factors_equal_those_by_definition(text, depth, least):
@@ -43,7 +31,7 @@ def test_longest_previous_factors_equal_those_by_definition(text, depth, least):
 @pytest.mark.parametrize(
     "size, block_bytes, hot", [(50, 1 << 22, 8192), (50, 4000, 8192), (50, 4000, 3), (7, 9000, 5)]
 )
-def test_repeats_equal_those_of_remembering_every_window(spark, monkeypatch, size, block_bytes, hot):
+def test_repeats_equal_those_of_remembering_all_windows(spark, monkeypatch, size, block_bytes, hot):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(repeats, "HOT_FRAGMENTS", hot)
     chance, source = random.Random(5), prose(1, 500, "abcdéü東")
