@@ -27,7 +27,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what an earlier document already has, and drop the documents that this empties."""
     cut = remove_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in cut.columns else cut
+    recounted = cut.withColumn("n_chars", F.length("text").cast("long"))
+    return recounted if "n_chars" in cut.columns else cut
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
