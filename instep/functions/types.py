@@ -29,8 +29,8 @@ STORED_TYPES: Mapping[str, DataType] = {
     "TIMESTAMP": TimestampType(),
 }
 
-# A number with up to 38 digits on each side of the point. No Spark type holds it, so it is stored as
-# text in its shortest plain form, in which equal numbers are equal. Field metadata marks the column.
+# A number with up to 38 digits on each side of the point. No Spark type holds it, so it is stored
+# as text in its shortest plain form, where equal numbers are equal. Metadata marks the column.
 WIDE_NUMBER = "WIDENUMERIC"
 WIDE_NUMBER_PATTERN = r"-?\d{1,38}(?:\.\d{1,38})?"
 
@@ -117,7 +117,9 @@ def read_text(text: Column, data_type: DataType) -> Column:
 
 def read_field(text: Column, field: StructField) -> Column:
     """Like :func:`read_text` for a column, which may hold wide numbers."""
-    return shortest_number(text) if WIDE_NUMBER in field.metadata else read_text(text, field.dataType)
+    if WIDE_NUMBER in field.metadata:
+        return shortest_number(text)
+    return read_text(text, field.dataType)
 
 
 def shortest_number(text: Column) -> Column:

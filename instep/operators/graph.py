@@ -28,7 +28,7 @@ _ENDLESS = 1 << 40
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that edges of either direction join to a lower one, with the lowest as ``root``.
+    """Each ``node`` that edges of any direction join to lower ones, with the lowest as ``root``.
 
     A node's lowest neighbour is its parent. In each pass a node moves up to its parent's parent and
     hands its other edges to its parent, until only stars are left. No task gathers a hub's edges.

@@ -116,7 +116,7 @@ def table_specs(registry: DataFrame, **criteria) -> list[TableSpec]:
 
 
 def in_order_of_ids(tables: DataFrame) -> Iterator[Row]:
-    """Rows of the registry one by one. Jobs run per table, so they need each table's description."""
+    """Rows of the registry one by one. Jobs run per table, so they need to know each."""
     return tables.coalesce(1).sortWithinPartitions("table_id").toLocalIterator()
 
 

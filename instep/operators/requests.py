@@ -148,7 +148,8 @@ def _first_come_first_served(claims: DataFrame) -> DataFrame:
     rivals = undecided.join(undecided.groupBy(*CLAIM).agg(F.min("file_path").alias("dst")), CLAIM)
     groups = connected_components(rivals.withColumnRenamed("file_path", "src"))
     grouped = undecided.join(groups.toDF("file_path", "group"), "file_path", "left")
-    in_order = grouped.repartition(F.coalesce("group", "file_path")).sortWithinPartitions("file_path")
+    by_group = grouped.repartition(F.coalesce("group", "file_path"))
+    in_order = by_group.sortWithinPartitions("file_path")
     served = in_order.select("file_path", *CLAIM).mapInArrow(_serve_in_order, claims.schema)
     return won.unionByName(served)
 

@@ -14,8 +14,8 @@ from instep.model import SyncMode, run_id_at
 from instep.operators.merge import update_where
 from instep.operators.runs import latest_run
 
-# Optional texts of a sync task: its target, its comma-joined keys, the column that its window filters
-# on, and the column that picks one of several rows of a key. A sync notes the target it last wrote.
+# Optional texts of a sync task: its target, its comma-joined keys, the column that its window
+# filters on, the column that picks one of a key's rows, and the target that a sync last wrote.
 TASK_SETTINGS = ("target_table", "key_list", "date_column", "order_column", "synced_to")
 
 
@@ -74,7 +74,7 @@ def stamp_run(control: DataFrame, batch_name: str, start: datetime) -> DataFrame
 
 
 def with_task_settings(control: DataFrame) -> DataFrame:
-    """The control table with all :data:`TASK_SETTINGS` in its sync tasks, null where it had none."""
+    """The control table with all :data:`TASK_SETTINGS` in its sync tasks; new ones are null."""
     present = control.schema["sync_tasks"].dataType.elementType.names
 
     def completed(task: Column) -> Column:

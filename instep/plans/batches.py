@@ -38,7 +38,7 @@ class Batches:
     steps: Mapping[str, Mapping[str, Step]]
 
     def run(self, batch_name: str, start: datetime) -> BatchRun:
-        """Stamp the batch's schedules, and serve its oldest pending request or else its next window.
+        """Stamp the batch's schedules, and serve its oldest request or else its next window.
 
         A request is marked executed once all steps have succeeded. Such runs are logged under
         ``<batch>_ADHOC``, so they leave the regular position where it is.

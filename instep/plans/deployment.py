@@ -146,7 +146,7 @@ def deploy_schemas(
 
     A planned column has a ``table_id``, ``column_no``, ``name`` and ``type``, says whether it is
     ``in_key_stage``, and may have a ``view_name``. A number that the registry has as wide stays so.
-    ``keys`` fill in empty key lists. A table that has gained a key gets its current rows from history.
+    ``keys`` fill in empty key lists. A table that gains a key gets its current rows from history.
     """
     before = registry.read()
     specs = table_specs(before, pending=True, **criteria)
@@ -185,14 +185,15 @@ def deploy_schemas(
 
 
 def _keep_wide_numbers(planned: DataFrame, registry: DataFrame) -> DataFrame:
-    deployed = registry.select("table_id", F.inline("stage_schema")).toDF("table_id", "name", "wide")
-    marked = planned.join(deployed.where(F.col("wide") == WIDE_NUMBER), ["table_id", "name"], "left")
+    deployed = registry.select("table_id", F.inline("stage_schema"))
+    wide = deployed.where(F.col("type") == WIDE_NUMBER).withColumnRenamed("type", "wide")
+    marked = planned.join(wide, ["table_id", "name"], "left")
     kept = F.coalesce(F.when(F.col("type").endswith("NUMERIC"), F.col("wide")), "type")
     return marked.withColumn("type", kept).select(*planned.columns)
 
 
 def _catch_up_with_history(store: Store, spec: TableSpec) -> None:
-    """The archived files that the current table lacks may no longer fit, but history was migrated."""
+    """The archived files that the current table lacks may no longer fit, but history does."""
     history, current = (store.layer(spec, layer) for layer in (Layer.HISTORY, Layer.CURRENT))
     if (receipt := loaded_receipt(history)) > loaded_receipt(current):
         merge_current(current, history.read(), spec, receipt=receipt)

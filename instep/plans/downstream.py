@@ -131,7 +131,7 @@ def run_sync_batch(
     so the next run of a failed one covers the gap.
 
     A task writes to its ``target_table``, or else to a table named after it, whatever its place in
-    the list. If it has been synced before but that target is gone or now another, it sends all rows.
+    the list. If it was synced before but that target is gone or now another, it sends all rows.
     """
     settled = with_task_settings(control.read())
     due = due_sync_tasks(settled.where(F.col("batch_name") == batch_name), *TASK_SETTINGS)
@@ -156,8 +156,9 @@ def run_sync_batch(
     def advanced(entry: Column, number: Column) -> Column:
         reached = entry["current_extract_dt"] if until is None else time_literal(until)
         names = F.create_map(*(F.lit(value) for pair in targets.items() for value in pair))
+        covered = F.coalesce(reached, entry["previous_extract_dt"])
         return (
-            entry.withField("previous_extract_dt", F.coalesce(reached, entry["previous_extract_dt"]))
+            entry.withField("previous_extract_dt", covered)
             .withField("current_extract_dt", reached)
             .withField("force_custom_flag", F.lit("N"))
             .withField("synced_to", names.cast("map<int, string>")[number])

@@ -132,7 +132,8 @@ class Intake:
 
     def _judge(self, routed: DataFrame) -> None:
         receipt = self.last_receipt() + 1
-        checked = check_records(routed).withColumns({"layout": _layout(), "receipt": F.lit(receipt)})
+        marks = {"layout": _layout(), "receipt": F.lit(receipt)}
+        checked = check_records(routed).withColumns(marks)
         self.archive.replace_where(
             F.col("receipt") == receipt, conform_columns(checked, ARCHIVE_SCHEMA), [str(receipt)]
         )

@@ -67,7 +67,7 @@ class Mart:
 
     def touched_since(self, name: str, moment: datetime) -> DataFrame:
         """A table's rows that have been written or flagged after a moment."""
-        written, flagged = (F.col(stamp) > time_literal(moment) for stamp in (UPDATED_AT, FLAGGED_AT))
+        written, flagged = (F.col(name) > time_literal(moment) for name in (UPDATED_AT, FLAGGED_AT))
         return self.store.table(self.dataset, name).read().where(written | flagged)
 
     def upsert(

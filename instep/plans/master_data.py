@@ -66,7 +66,8 @@ def _open_branches(links: DataFrame) -> DataFrame:
 def _changed_hierarchies(links: Table, since: int) -> KeySet:
     """The units at either end of a branch that came or went, and all now joined to one of them."""
     versions = (links.read(), *links.changes_between(since, links.version().number))
-    live, added, dropped = (_open_branches(rows.where(rows[DELETE_FLAG] == "N")) for rows in versions)
+    is_live = F.col(DELETE_FLAG) == "N"
+    live, added, dropped = (_open_branches(rows.where(is_live)) for rows in versions)
     moved = added.subtract(dropped).union(dropped.subtract(added))
     ends = moved.select(F.explode(F.array("src", "dst")).alias("node"))
     members = connected_components(live)

@@ -45,10 +45,11 @@ def publish_tables(
     """
     # Tables that are not chosen claim their names too, so a name never depends on the choice.
     objects = _name_objects(table_specs(registry), prefix)
-    bulk = select_tables(registry, **criteria).select("table_id", F.col("datastore_name").alias("of"))
-    columns = columns.join(bulk, F.col("object_name") == F.col("of"), "left_semi")
-    entries = dictionary.join(bulk, F.col("view_object") == F.col("of"), "left_semi")
-    friendly = resolve_friendly_names(columns, entries).join(bulk, F.col("object_name") == F.col("of"))
+    bulk = select_tables(registry, **criteria).select("table_id", "datastore_name")
+    described = F.col("object_name") == F.col("datastore_name")
+    columns = columns.join(bulk, described, "left_semi")
+    entries = dictionary.join(bulk, F.col("view_object") == F.col("datastore_name"), "left_semi")
+    friendly = resolve_friendly_names(columns, entries).join(bulk, described)
     friendly = materialize(friendly.select("table_id", "stored_name", "view_name"), "names")
 
     def publish(wanted: Published) -> Published | None:
@@ -77,7 +78,8 @@ def _name_objects(specs: Sequence[TableSpec], prefix: str) -> list[Published]:
     """The catalog ignores case, so of two names that differ only in that, the later gets its id."""
     objects: dict[str, Published] = {}
     for spec in specs:
-        layers = {"HISTORY": True, "CURRENT": spec.keys, VIEW: spec.keys and spec.source_type == BULK}
+        has_view = spec.keys and spec.source_type == BULK
+        layers = {Layer.HISTORY.name: True, Layer.CURRENT.name: spec.keys, VIEW: has_view}
         for layer in filter(layers.get, layers):
             namespace, own = f"{prefix}{spec.module}_{layer}", spec.layer_name(_stored_layer(layer))
             if (name := catalog_name(namespace, own)).lower() in objects:

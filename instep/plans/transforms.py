@@ -46,7 +46,8 @@ def next_window(
     ``reached_before`` is where the batch stood before this ledger was kept.
     """
     succeeded = F.col("task_name").isNull() & (F.col("status") == LOGGED_SUCCESS)
-    ends = (part.where(succeeded).agg(F.max("started_at")).first()[0] for part in ledger.newest_first())
+    successes = (part.where(succeeded) for part in ledger.newest_first())
+    ends = (part.agg(F.max("started_at")).first()[0] for part in successes)
     reached = next(filter(None, ends), reached_before)
     since = reached and reached.astimezone(timezone.utc) - timedelta(minutes=lag_minutes)
     return DeltaWindow(run_id_at(start), since, start)

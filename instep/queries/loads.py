@@ -123,7 +123,8 @@ def conversion_load_job(spark: SparkSession, folder: str) -> DataFrame:
     places = number_rows(originals, FILE, ["record_no", "record_id"], "place")
     names = [name.lower() for name in ORG_LINKS.columns.names]
     typed = stamp_audit(store.layer(spec, Layer.HISTORY).read(), ORG_LINKS, Layer.HISTORY)
-    typed = typed.select(RUN_ID, RECORD_ID, *ORG_LINKS.columns.names).toDF("run_id", "read_as", *names)
+    typed = typed.select(RUN_ID, RECORD_ID, *ORG_LINKS.columns.names)
+    typed = typed.toDF("run_id", "read_as", *names)
     read = Intake(store).archive.read().select(*FILE, "record_id", "record_no")
     read = read.toDF(*FILE, "read_as", "place").join(places, [*FILE, "place"])
     converted = typed.join(read, ["run_id", "read_as"])
@@ -218,7 +219,7 @@ def publish_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
         for name in ("table_registry", "extract_records", "source_columns", "data_dictionary")
     )
     outcomes = ModuleLoad(store, registry).run(records)
-    loaded = [key for key, outcome in outcomes.items() if outcome in (Outcome.LOADED, Outcome.NO_KEY)]
+    loaded = [key for key in outcomes if outcomes[key] in (Outcome.LOADED, Outcome.NO_KEY)]
     prefix, reader = f"env_{uuid.uuid4().hex[:8]}_", spark.newSession()
     values = [empty_frame(reader, "table_id string, layer string, column_no int, value string")]
     for published in publish_tables(store, registry, columns, dictionary, prefix, table_ids=loaded):
@@ -244,7 +245,8 @@ def _values(rows: DataFrame, published: Published) -> DataFrame:
     """Each value of the source columns as text, and one null each so that an empty table shows."""
     fields = rows.schema.fields[: len(published.spec.columns)]
     texts = rows.select(F.array(*(plain_text(column(f.name), f.dataType) for f in fields)))
-    nulls = rows.sparkSession.range(1, numPartitions=1).select(F.array_repeat(F.lit(None), len(fields)))
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    nulls = one_row.select(F.array_repeat(F.lit(None), len(fields)))
     return texts.union(nulls).toDF("texts").select(F.posexplode("texts")).select(
         F.lit(published.spec.table_id).alias("table_id"),
         F.lit(published.layer).alias("layer"),

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from instep.runtime import ship_with_tasks
+from instep.runtime import local_frame, ship_with_tasks
 from instep.sources import files
 
 _COUNTS = "part long, block long, odd_lines long, starts_if_closed long, starts_if_open long"
@@ -38,9 +38,9 @@ class _Beginning(NamedTuple):
 def read_in_blocks(spark: SparkSession, parts_by_file: Sequence[Mapping[int, str]]) -> DataFrame:
     """The ``record_no`` and ``record_text`` of files, each with a ``part`` that its file has.
 
-    A file is given as its parts in order, from ``xxhash64`` of a part's URI to that URI. A record of
-    any length is read whole. Only a quote that never closes, which makes the rest of the file one
-    record, is handed on in one piece per block so that no task has to hold it.
+    A file is given as its parts in order, from ``xxhash64`` of a part's URI to that URI. A record
+    of any length is read whole. Only a quote that never closes, which makes the rest of the file
+    one record, is handed on in one piece per block so that no task has to hold it.
     """
     uris = {part: uri for parts in parts_by_file for part, uri in parts.items()}
     with_header = {next(iter(parts)) for parts in parts_by_file}
@@ -78,9 +78,13 @@ def read_in_blocks(spark: SparkSession, parts_by_file: Sequence[Mapping[int, str
     if not crossed:
         return whole
 
-    places = [(p, next(iter(of)), at) for of in parts_by_file for at, p in enumerate(of) if p in crossed]
-    places = spark.createDataFrame(pa.table([*map(list, zip(*places))], ["part", "file", "place"]))
-    pieces = _lines(spark, crossed).mapInArrow(build, _PIECES).where("is_piece").join(places, "part")
+    places = [
+        {"part": part, "file": next(iter(parts)), "place": place}
+        for parts in parts_by_file
+        for place, part in enumerate(parts)
+    ]
+    pieces = _lines(spark, crossed).mapInArrow(build, _PIECES).where("is_piece")
+    pieces = pieces.join(local_frame(spark, places, "part long, file long, place long"), "part")
     in_order = F.sort_array(F.collect_list(F.struct("place", "block", text)))["record_text"]
     return whole.union(pieces.groupBy("file", "record_no").agg(F.array_join(in_order, "\n")))
 

@@ -17,7 +17,7 @@ from instep.sources import files
 
 
 def catalog_name(*parts: str) -> str:
-    """A namespace and a name, joined. A part that the catalog would refuse is cleaned and tagged."""
+    """A namespace and a name, joined. A part that the catalog would refuse is mended and tagged."""
 
     def allowed(part: str) -> str:
         plain = re.sub(r"\W", "_", part, flags=re.ASCII)
@@ -46,4 +46,5 @@ def define_view(
     base_path = re.sub(r"(['\\])", r"\\\1", root)
     source = f"FROM parquet.{quoted(located)} WITH (basePath = '{base_path}')"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rpartition('.')[0]}")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} {source if filled else 'LIMIT 0'}")
+    query = f"SELECT {columns} {source if filled else 'LIMIT 0'}"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

@@ -44,11 +44,12 @@ _IDS_PER_MICROSECOND = 1024
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The ``run_id``, ``file_name`` and ``path`` of every file that has landed. None is opened."""
     listed = files.read_files(spark, paths)
-    return listed.select(*_file_of(F.col("_metadata.file_path")), landed_path()).dropna(subset="path")
+    named = listed.select(*_file_of(F.col("_metadata.file_path")), landed_path())
+    return named.dropna(subset="path")
 
 
 def landed_path() -> Column:
-    """What a listed ``path`` shows to have landed: itself, a marker's folder, or null for a part."""
+    """What a ``path`` shows to have landed: itself, a marker's folder, or, if a part, null."""
     folder = F.regexp_extract("path", r"(?s)\A(.*/file_name=[^/]+)/records=\d+(?:/[^/]+)?\z", 1)
     is_part = F.col("path").rlike(r"/file_name=[^/]+/[^/]+\z")
     return F.when(folder != "", folder).when(~is_part, F.col("path")).alias("path")
@@ -156,6 +157,7 @@ def _file_of(uri: Column) -> list[Column]:
 
 
 def _split_whole_files(contents: DataFrame) -> DataFrame:
-    landed = contents.select(*_file_of(F.col("_metadata.file_path")), F.col("content").cast("string"))
+    content = F.col("content").cast("string")
+    landed = contents.select(*_file_of(F.col("_metadata.file_path")), content)
     records = F.regexp_extract_all(without_byte_order_mark(F.col("content")), F.lit(_RECORD), 1)
     return landed.select(*FILE, F.posexplode(records).alias("record_no", "record_text"))

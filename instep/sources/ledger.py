@@ -89,7 +89,8 @@ class Ledger:
         }
         log_ids = count(time.time_ns())
         for period, runs in _by_period(run_ids):
-            lines = (json.dumps({"log_id": next(log_ids), "batch_run_id": r, **event}) for r in runs)
+            entries = ({"log_id": next(log_ids), "batch_run_id": run, **event} for run in runs)
+            lines = map(json.dumps, entries)
             path = f"{self.folder}/{period}/{runs[0]}_{runs[-1]}_{uuid.uuid4().hex}.json"
             files.create_small_file(self.spark, path, "\n".join(lines))
 

@@ -43,7 +43,7 @@ def ingest_new_files(
 
     Only the folder's listing is streamed. Each portion's files are then read by the batch
     reader, which lets many tasks share a large file. The store's file log says what has been
-    received, so a portion that is delivered again adds nothing. A file in parts waits for its marker.
+    received, so a portion that comes again adds nothing. A file in parts waits for its marker.
 
     Key files are only archived, unless ``flag_deletes`` is set. The registry is read at the start,
     and files that were rejected under another schema are then judged again.

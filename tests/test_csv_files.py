@@ -133,7 +133,8 @@ def test_a_large_file_is_read_without_shuffling_its_text(spark, tmp_path, settin
 
     in_blocks = digest(landing.WHOLE_FILE_BYTES)
     shuffled = physical_plan(in_blocks).split("Exchange hashpartitioning")[1:]
-    assert len(shuffled) == 1 and "AND is_piece" in shuffled[0] and "NOT is_piece" not in shuffled[0]
+    [pieces] = shuffled
+    assert "AND is_piece" in pieces and "NOT is_piece" not in pieces
     assert rows_of(in_blocks) == rows_of(digest(1 << 30))
 
 
@@ -141,7 +142,8 @@ def test_ids_follow_landing_time_then_name_then_place(spark, tmp_path):
     for name, nanoseconds in [("z.csv", 1_000_000), ("a.csv", 2_000_000), ("b.csv", 2_000_000)]:
         write(path := tmp_path / "run_id=1" / name, "h\n1\n2\n")
         os.utime(path, ns=(0, 1_700_000_000 * 10**9 + nanoseconds))
-    read = rows_of(landing.read_records(spark, str(tmp_path)), "record_id", "file_name", "record_no")
+    records = landing.read_records(spark, str(tmp_path))
+    read = rows_of(records, "record_id", "file_name", "record_no")
     assert [row[1:] for row in read] == [(f"{name}.csv", n) for name in "zab" for n in range(3)]
 
 

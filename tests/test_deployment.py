@@ -75,7 +75,8 @@ def test_a_table_of_any_width_is_deployed(spark, store):
 
 def test_files_that_came_ahead_of_a_refresh_are_loaded_once_after_it(spark, store):
     def refresh():
-        metadata = frame(spark, SOURCE_COLUMNS_SCHEMA, [("R", "BIP", 1, "ID"), ("R", "BIP", 2, "NEW")])
+        wanted = [("R", "BIP", 1, "ID"), ("R", "BIP", 2, "NEW")]
+        metadata = frame(spark, SOURCE_COLUMNS_SCHEMA, wanted)
         deploy_report_schemas(store, registry, metadata, frame(spark, CATALOG_SCHEMA, []))
 
     def load(files):

@@ -43,6 +43,7 @@ def test_a_file_whose_name_is_taken_by_other_content_has_not_landed(spark, store
     package = zipped({"a/x.csv": "one", "b/x.csv": "two", "c/x.csv": "one"})
     [sealed] = evaluate(spark, F.aes_encrypt("x", F.lit(KEY)), "binary", [package])
     write_files(tmp_path, {"remote/on/1/p": sealed})
-    control = frame(spark, CONTROL_SCHEMA, [{"schedules": [{"schedule_id": "on", "is_active": True}]}])
+    listed = [{"schedule_id": "on", "is_active": True}]
+    control = frame(spark, CONTROL_SCHEMA, [{"schedules": listed}])
     log = fetch_extracts(store, control, str(tmp_path / "remote"), str(tmp_path / "landing"), KEY)
     assert rows_of(log.read(), "outcome") == [("LANDED",), ("LANDED",), ("NAME_TAKEN",)]

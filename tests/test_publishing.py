@@ -34,8 +34,10 @@ def test_another_session_finds_tables_by_name_and_sees_later_loads(spark, store)
     assert store.table("A_CURRENT", "T").version().number == 3
 
     for run, note in enumerate(("old", "new")):
-        files = {(run, "file_erp_t-batch.csv"): ["h", f"1,{note}"], (run, "odd. name.csv"): ["h", "7"]}
+        files = {(run, "file_erp_t-batch.csv"): ["h", f"1,{note}"]}
+        files[run, "odd. name.csv"] = ["h", "7"]
         ModuleLoad(store, registry).run(landed(spark, files))
-        assert rows_of(reader.table("dev_A_VIEW.T"), "ORDER_ID", "NOTE", DELETED) == [(1, note, "N")]
+        view = reader.table("dev_A_VIEW.T")
+        assert rows_of(view, "ORDER_ID", "NOTE", DELETED) == [(1, note, "N")]
     assert rows_of(reader.sql("SELECT note FROM dev_a_history.dl_t")) == [("new",), ("old",)]
     assert rows_of(reader.table(published[-1].name), "ID") == [(7,), (7,)]

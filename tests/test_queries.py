@@ -60,7 +60,7 @@ def assert_all_same(spark, folder, names):
     [
         ("large table", "upsert_current_delivery warehouse_delete_job registry_warehouse_job"),
         ("large table", "ingest_transform_sync_job stream_warehouse_upsert wide_number_load_job"),
-        ("large table and change", "warehouse_load_job warehouse_delete_job stream_load_and_delete"),
+        ("large table and change", "warehouse_load_job warehouse_delete_job stream_sync_current"),
     ],
     indirect=["any_table_size"],
 )

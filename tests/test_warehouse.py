@@ -235,7 +235,8 @@ def test_a_delete_leaves_another_systems_row_with_the_same_id_alone(spark, store
 
 def test_amounts_of_38_digits_are_subtracted_exactly(spark):
     widest, least = Decimal("9" * 29 + ".123456789"), Decimal("0.000000001")
-    rows = frame(spark, "a decimal(38, 9), b decimal(38, 9)", [(widest, least), (0, widest), (least, 0)])
+    pairs = [(widest, least), (0, widest), (least, 0)]
+    rows = frame(spark, "a decimal(38, 9), b decimal(38, 9)", pairs)
     found = values_of(rows, exact_difference(F.col("a"), F.col("b")))
     assert found == [widest.copy_negate(), least, Decimal("9" * 29 + ".123456788")]
 
