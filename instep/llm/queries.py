@@ -38,11 +38,12 @@ def held_out(folds: int, fold: int) -> Column:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's chance of being toxic, with the labelled examples that say so."""
+    """Each document's chance of being toxic, and the labelled example that is nearest to it."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out(3, 1))))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out(3, 1), "score", predicted, "evidence")
+    nearest = (F.get("evidence", 0)[name].alias(name) for name in ("example_id", "similarity"))
+    return scored.select("doc_id", held_out(3, 1), "score", predicted, *nearest)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,15 +59,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sized = mixing.measure(read_table(spark, folder, "documents"))
     targets = mixing.source_targets(sized, mixing.repeating_weights(sized, SOURCE_WEIGHTS))
     taken = mixing.draw_mix(sized, targets).groupBy("key")
-    taken = taken.agg(
-        F.sum("words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
-    )
+    taken = taken.agg(F.sum("words").alias("taken"), F.min("shard").alias("first_shard"))
     targets = targets.withColumnRenamed("source", "name")
     return (
         sized.join(targets, F.col("source").eqNullSafe(F.col("name")))
         .join(taken, "key", "left")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("key.doc_id", "size", "source_size", "target", "taken", "source", "shards")
+        .select("key.doc_id", "size", "source_size", "target", "taken", "source", "first_shard")
         .fillna(0, "taken")
     )
 
@@ -86,9 +85,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds a benchmark passage, and if so which, where and how closely."""
+    """Whether each document holds a benchmark passage, and of how many items."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    return find_contamination(docs, benchmark).select("doc_id", "contaminated", "matches")
+    found = find_contamination(docs, benchmark)
+    return found.select("doc_id", "contaminated", F.size("matches").alias("n_items"))
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:

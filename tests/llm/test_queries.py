@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from instep.llm import queries, queries_sql
 from instep.runtime import materialize
-from tests.llm.support import ODD_TEXTS, expected_repeats, prose, words_of
+from tests.llm.support import ODD_TEXTS, expected_repeats, prose
 from tests.support import frame, rows_of, values_of
 
 
