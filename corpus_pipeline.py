@@ -26,9 +26,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what an earlier document already has, and drop the documents that this empties."""
-    cut = remove_repeats(docs)
-    recounted = cut.withColumn("n_chars", F.length("text").cast("long"))
-    return recounted if "n_chars" in cut.columns else cut
+    return _recounted(remove_repeats(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +38,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take as many words as are left, by source weight, and deal them to shuffled shards."""
     sized = mixing.measure(docs)
     targets = mixing.source_targets(sized, mixing.repeating_weights(sized, SOURCE_WEIGHTS))
-    return mixing.mixed_documents(docs, mixing.draw_mix(sized, targets))
+    return _recounted(mixing.mixed_documents(docs, mixing.draw_mix(sized, targets)))
+
+
+def _recounted(docs: DataFrame) -> DataFrame:
+    n_chars = F.length("text").cast("long")
+    return docs.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else docs
 
 
 STAGES = [
