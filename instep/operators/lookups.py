@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from instep.functions.names import column
 from instep.runtime import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 128 << 20
 
 
 def join_lookup(
@@ -25,5 +27,12 @@ def join_lookup(
 
 
 def broadcast_if_few(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow rows for broadcast if a count shows them to be few; else they are shuffled."""
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    """Mark narrow rows for broadcast if they prove to be few; else they are shuffled."""
+    return F.broadcast(rows) if are_few(rows, limit) else rows
+
+
+def are_few(rows: DataFrame, limit: int) -> bool:
+    """Whether there are at most ``limit`` rows, and their texts are short enough to broadcast."""
+    texts = [column(name) for name, kind in rows.dtypes if kind == "string"]
+    count, *sizes = rows.agg(F.count("*"), *(F.sum(F.octet_length(text)) for text in texts)).first()
+    return count <= limit and sum(filter(None, sizes)) <= MAX_BROADCAST_TEXT_BYTES

@@ -18,6 +18,7 @@ from instep.functions.keys import integration_id, key_columns, key_parts
 from instep.functions.names import column, quoted
 from instep.model import DELETED, FIRST_RUN_ID, INSERT_TIME, RECORD_ID, RUN_ID, Layer, TableSpec
 from instep.operators.layers import stamp_audit
+from instep.operators.lookups import are_few
 from instep.runtime import materialize
 
 
@@ -73,7 +74,7 @@ class KeySet:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], broadcast_up_to: int = 0):
         members = materialize(distinct_keys(rows, keys), "keys")
-        self.is_broadcast = broadcast_up_to > 0 and members.count() <= broadcast_up_to
+        self.is_broadcast = broadcast_up_to > 0 and are_few(members, broadcast_up_to)
         self._keys = keys
         self._members = F.broadcast(members) if self.is_broadcast else members
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter, or_
@@ -89,6 +89,13 @@ def files_of(
 
     Their names are tested first in a way that reaches the scan, which can then skip the others.
     """
+    return file_router(registry, file_kind, table_ids)(rows)
+
+
+def file_router(
+    registry: DataFrame, file_kind: str, table_ids: Collection[str] | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """:func:`files_of` as a function of the rows, for which the registry is read only once."""
     claims = _claims(registry)
     wanted = {
         route: claim
@@ -100,7 +107,7 @@ def files_of(
     endings = {ending for ending, _ in wanted}
     possible = _any_of(map(name.startswith, beginnings)) & _any_of(map(name.endswith, endings))
     rivals = [(ending, prefix) for ending, prefix in claims if prefix.startswith(tuple(beginnings))]
-    return _join_claims(rows.where(possible), rivals, wanted, "inner")
+    return lambda rows: _join_claims(rows.where(possible), rivals, wanted, "inner")
 
 
 def _claims(registry: DataFrame) -> dict[Route, dict]:

@@ -13,7 +13,7 @@ from instep.operators.lookups import broadcast_if_few, join_lookup
 from instep.operators.merge import latest_per_key
 from instep.operators.records import PROMISED_COUNT, RECORD_COLUMNS, check_records, file_outcomes
 from instep.operators.registry import table_specs
-from instep.operators.routing import FILE, files_of, is_data_record
+from instep.operators.routing import FILE, file_router, files_of, is_data_record
 from instep.runtime import distinct_values, in_portions
 from instep.sources.landing import list_files, read_records
 from instep.sources.store import Store
@@ -97,9 +97,10 @@ class Intake:
         self, records: Records, registry: DataFrame, file_kind: str, table_ids: Collection[str]
     ) -> None:
         """Reconsider some tables' rejected files of one kind, and receive their new ones."""
-        self.reconsider(lambda rows: files_of(rows, registry, file_kind, table_ids))
+        route = file_router(registry, file_kind, table_ids)
+        self.reconsider(route)
         for portion in [records] if isinstance(records, DataFrame) else records:
-            self.receive(files_of(portion, registry, file_kind, table_ids))
+            self.receive(route(portion))
 
     def reconsider(self, route: Callable[[DataFrame], DataFrame]) -> None:
         """Judge again, from the archive, the rejected files to which ``route`` gives a new layout.

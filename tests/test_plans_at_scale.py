@@ -97,6 +97,12 @@ def test_rows_are_broadcast_only_after_their_count_allows_it(spark, setting):
         assert ("Broadcast" in physical_plan(joined)) == broadcast
 
 
+def test_a_few_keys_are_not_broadcast_if_they_are_long(spark, monkeypatch):
+    monkeypatch.setattr("instep.operators.lookups.MAX_BROADCAST_TEXT_BYTES", 100)
+    keys = [spark.range(1).select(F.lit("x" * length).alias("key")) for length in (100, 101)]
+    assert [KeySet(rows, ["key"], 5).is_broadcast for rows in keys] == [True, False]
+
+
 def test_a_window_prunes_days_and_reaches_the_scan(spark, store):
     table = store.layer(ITEMS, Layer.CURRENT)
     merge_current(table, item_changes(spark, (1, 1, "a", 1), (9, 2, "b", 1)), ITEMS)
