@@ -1,8 +1,8 @@
 """Toxicity scores from the votes of the nearest labelled examples.
 
 Nearness is the exact cosine of TF-IDF vectors. Over all words it would follow a text's topic, so
-the vocabulary is the words and word beginnings that the labels tie to toxicity, plus one term that
-every word counts towards. That term tells a stray word in a long text from a text full of them.
+the vocabulary is the words and word beginnings that the labels tie to toxicity. A cosine cannot tell
+a stray use of a term from many, so its repeated uses are a term of their own, and so are all words.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from instep.llm.arrays import (
     from_binaries,
     offsets_of,
     owners,
+    run_starts,
     scramble,
 )
 from instep.llm.block_max import BlockMaxIndex
@@ -94,7 +95,7 @@ def fit_toxicity(
     """
     examples = _distinct_examples(docs, labels, max_examples)
     vocabulary = _telling_terms(examples, max_terms)
-    width = len(vocabulary) + 1
+    width = _width(vocabulary)
     idf = inverse_document_frequencies(docs, lambda: TermCounter(vocabulary), width)
     idf[-1] = _ANY_WORD_WEIGHT
 
@@ -154,18 +155,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 class TermCounter:
-    """Counts the vocabulary's terms in whole texts; the term after them counts all words."""
+    """Counts in whole texts: the vocabulary's terms, their uses after the first, and all words."""
 
     def __init__(self, vocabulary: np.ndarray) -> None:
         self._vocabulary, self._fold = vocabulary, LetterFolding()
 
     def __call__(self, column: pa.Array) -> SparseRows:
-        width, keys = len(self._vocabulary) + 1, []
+        width, keys = _width(self._vocabulary), []
         for docs, hashes in _term_hashes(self._fold, column):
             found, terms = find_sorted(self._vocabulary, hashes)
             keys.append(docs[found] * width + terms)
-        keys.append(docs * width + width - 1)
-        return SparseRows.counted(np.concatenate(keys), len(column), width)
+        uses, words = np.sort(np.concatenate(keys)), docs * width + width - 1
+        reuses = np.delete(uses, run_starts(uses)) + len(self._vocabulary)
+        return SparseRows.counted(np.concatenate([uses, reuses, words]), len(column), width)
+
+
+def _width(vocabulary: np.ndarray) -> int:
+    return 2 * len(vocabulary) + 1
 
 
 def _term_hashes(fold: LetterFolding, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
