@@ -26,6 +26,7 @@ FEATURES = 1 << FEATURE_BITS
 LONGEST_GRAM = 3
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_DRAWS = 1 << 53
 _BATCH_ROWS = 16
 _SHARD_BYTES = 1 << 22
 _CALIBRATION_ONE_IN = 8
@@ -88,9 +89,11 @@ def fit_language_model(
         for label, lang in enumerate(languages)
     ]
     rates = local_frame(docs.sparkSession, rates, "lang string, label int, rate double")
-    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 53)))
-    sample = drawn.join(F.broadcast(rates), "lang").where(F.col("draw") / (1 << 53) < F.col("rate"))
-    sample = materialize(sample.select("label", "draw", "text").distinct(), "language-sample")
+    chosen = F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) < F.col("rate") * _DRAWS
+    # Examples are learned in the order of another draw, or the rarest language would come last.
+    draw = F.pmod(F.xxhash64("text", "label"), F.lit(_DRAWS)).alias("draw")
+    sample = labelled.join(F.broadcast(rates), "lang").where(chosen)
+    sample = materialize(sample.select("label", draw, "text").distinct(), "language-sample")
     rare = [label for label, lang in enumerate(languages) if sizes[lang] < _CALIBRATION_ONE_IN]
     aside = (F.col("draw") % _CALIBRATION_ONE_IN == 0) & ~F.col("label").isin(rare)
 

@@ -39,6 +39,13 @@ def test_scores_are_calibrated_where_texts_are_too_short_to_be_sure(spark, model
     assert 0.7 < right < 0.99 and abs(right - score) < 0.05
 
 
+def test_sampling_very_unequal_languages_favours_none(spark):
+    numbers = [*range(0, 24_000, 4), *range(1, 1200, 4)]
+    model = fit_language_model(labelled(spark, numbers, 40), examples_per_language=300)
+    found = identify_language(labelled(spark, range(30_000, 30_400), 40), model).where("lang < 'c'")
+    assert found.where("lang = lang_pred and score > 0.8").count() >= 196
+
+
 def test_the_penalty_makes_the_model_sparse_and_reruns_agree(training, model):
     assert len(fit_language_model(training, ftrl=Ftrl(l1=1.0)).features) < len(model.features) / 3
     assert np.array_equal(fit_language_model(training.repartition(5)).weights, model.weights)
