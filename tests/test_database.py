@@ -57,6 +57,11 @@ def test_rows_that_the_target_refuses_leave_it_as_it_was(spark, database):
     assert values_of(database.read("t"), "id") == [0, 1]
 
 
+def test_a_table_is_found_only_by_its_exact_name(spark, database):
+    database.replace("a1b", spark.range(2), ["id"])
+    assert [database.has_table(name) for name in ("a1b", "a_b")] == [True, False]
+
+
 def test_a_task_that_commits_twice_doubles_no_row(spark, database, monkeypatch):
     write, repeats = Database._write, [spark.range(1)]
 

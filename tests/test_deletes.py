@@ -74,7 +74,8 @@ def test_an_empty_snapshot_is_refused_unless_allowed(spark, store, current, tmp_
     with pytest.raises(EmptySnapshot):
         reconcile_table(store, ITEMS, key_files, str(tmp_path / "archive"))
     assert values_of(current.read(), DELETED) == ["N"] * 3
-    assert values_of(store.ledger("ITEMS_DELETES").read(), "status") == ["FAILED", "INPROGRESS"]
+    log = store.ledger("MAIN.ITEMS_DELETES").read()
+    assert values_of(log, "status") == ["FAILED", "INPROGRESS"]
 
     reconcile_table(store, ITEMS, key_files, str(tmp_path / "archive"), allow_empty=True)
     assert values_of(current.read(), DELETED) == ["Y"] * 3
