@@ -10,6 +10,8 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,7 +26,7 @@ from instep.llm.arrays import (
     scramble,
 )
 
-Model = TypeVar("Model", bound=tuple)
+Model = TypeVar("Model")
 Rows = TypeVar("Rows", pa.RecordBatch, pa.Table)
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -144,6 +146,13 @@ def annotate(
 
 
 def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
-    """Broadcast a named tuple of bounded size; tasks call the result to get it."""
-    kind, fields = type(model), spark.sparkContext.broadcast(tuple(model))
-    return lambda: kind(*fields.value)
+    """Broadcast a model of bounded size, compressed; tasks call the result to get it."""
+    packed = spark.sparkContext.broadcast(zstandard.compress(cloudpickle.dumps(model)))
+    unpacked = []
+
+    def get() -> Model:
+        if not unpacked:
+            unpacked.append(cloudpickle.loads(zstandard.decompress(packed.value)))
+        return unpacked[0]
+
+    return get
