@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from instep.functions.binding import let
+from instep.functions.names import quoted
 from instep.llm.arrays import (
     GOLDEN,
     as_binaries,
@@ -89,7 +90,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     schema = StructType([stored.schema["row"], *StructType.fromDDL(_RESULT)])
     marked = _each(steps.mark, schema, blocks, verdicts.groupBy("block"))
     marked = marked.select("row.*", F.col("text").cast("string"), "repeats")
-    return marked.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns), "repeats")
+    return marked.select(*map(quoted, docs.columns), "repeats")
 
 
 def remaining_bytes() -> Column:
@@ -109,7 +110,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     text = F.when(untouched, F.col("text")).otherwise(F.array_join(parts, ""))
     cut = whole.withColumn("text", text)
     cut = cut.where(untouched | F.col("text").rlike(r"\S")).select("row.*", "text")
-    return cut.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+    return cut.select(*map(quoted, docs.columns))
 
 
 def _remaining_parts() -> Column:

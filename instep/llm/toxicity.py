@@ -1,8 +1,8 @@
 """Toxicity scores from the votes of the nearest labelled examples.
 
 Nearness is the exact cosine of TF-IDF vectors. Over all words it would follow a text's topic, so
-the vocabulary is the words and word beginnings that the labels tie to toxicity. A cosine cannot tell
-a stray use of a term from many, so its repeated uses are a term of their own, and so are all words.
+the vocabulary is the words and word beginnings that the labels tie to toxicity. A cosine cannot
+tell one stray use of a term from many, so repeated uses are a term of their own, as are all words.
 """
 
 from __future__ import annotations
@@ -128,14 +128,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Columns of these names are replaced. Only the text is an input, and nothing is shuffled. A null
     text or one without words has no evidence and votes like an average example. Every row is kept.
     """
-    vocabulary, idf = model.vocabulary, model.idf
-    index, shared_voters = (share(docs.sparkSession, part) for part in (model.index, model.voters))
+    shared = share(docs.sparkSession, model)
 
     def start_task():
-        count_terms, voters = TermCounter(vocabulary), shared_voters()
+        vocabulary, idf, index, voters = shared()
+        count_terms = TermCounter(vocabulary)
 
         def score(texts: pa.Array) -> pa.StructArray:
-            rows, similarity = index().search(count_terms(texts).tf_idf(idf), voters.neighbours)
+            rows, similarity = index.search(count_terms(texts).tf_idf(idf), voters.neighbours)
             sizes, toxic = voters.at(rows)
             votes = voters.vote(similarity, sizes, toxic)
             seated = (sizes > 0) & (np.cumsum(sizes, axis=1) - sizes < voters.neighbours)
