@@ -9,7 +9,7 @@ is predicted from the bits before it in its byte together with the last 1, 2, ..
 3. An adaptive map, one for each beginning of a byte, refines the sum.
 
 Mixer and map learn online: they predict, and are then corrected. A gram, which is a byte with its
-longest context, is worked out once per chunk of text and weighted by how often it occurs there.
+longest context, is worked out once for many texts of a task and weighted by how often it occurs.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from instep.llm.arrays import (
     as_structs,
     eight_bytes,
     from_binaries,
+    offsets_of,
     run_starts,
     scramble,
 )
@@ -41,6 +42,7 @@ _END = ord("\n")
 _CHUNK_BYTES = 1 << 21
 _TEXT_BITS = np.uint64(64 - 8 * (LONGEST_CONTEXT + 1))
 _GRAMS_AT_ONCE = 1 << 12
+_GRAMS_HELD = 2_000_000
 _LEAST_UPDATES = 48
 _LEARNING_RATE = 0.08
 _PRIOR_COUNT = 0.3
@@ -79,8 +81,7 @@ def fit_context_mixing(docs: DataFrame, table_bits: int = 23) -> MixingModel:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner, seen = _Learner(shared()), 0
-        for chunk in in_chunks(batches, _CHUNK_BYTES):
-            grams, times, _ = _grams(chunk["text"])
+        for grams, times in _pooled_grams(batches):
             learner.learn(grams, times)
             seen += times.sum()
         if seen:
@@ -101,15 +102,50 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     not change, so a score depends on no other row. A null or blank text is just its end.
     """
     shared = share(docs.sparkSession, model)
+    schema = "score double, bits_per_byte double"
+    return annotate(docs, lambda: _Scorer(shared()), schema, _CHUNK_BYTES)
 
-    def score(column: pa.Array) -> pa.StructArray:
+
+class _Scorer:
+    """Remembers the costs of the grams that it has met, for as long as they are few enough."""
+
+    def __init__(self, model: MixingModel) -> None:
+        self._model, self._grams, self._costs = model, np.zeros(0, np.uint64), np.zeros(0)
+
+    def __call__(self, column: pa.Array) -> pa.StructArray:
+        if len(self._grams) > _GRAMS_HELD:
+            self._grams, self._costs = self._grams[:0], self._costs[:0]
         grams, times, texts = _grams(column)
-        parts = np.array_split(grams, 1 + len(grams) // _GRAMS_AT_ONCE)
-        costs = np.concatenate([_Prediction(shared(), part).nats() for part in parts])
+        places, new = _new_among(self._grams, grams)
+        parts = np.array_split(grams[new], 1 + new.sum() // _GRAMS_AT_ONCE)
+        costs = np.concatenate([_Prediction(self._model, part).nats() for part in parts])
+        self._grams = np.insert(self._grams, places[new], grams[new])
+        self._costs = np.insert(self._costs, places[new], costs)
+        costs = self._costs[places + offsets_of(new)[:-1]]
         nats, sizes = np.bincount(texts, np.repeat(costs, times)), np.bincount(texts)
         return as_structs(score=-nats / math.log(10), bits_per_byte=nats / math.log(2) / sizes)
 
-    return annotate(docs, lambda: score, "score double, bits_per_byte double", _CHUNK_BYTES)
+
+def _pooled_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sorted distinct grams of as many chunks as can be held, and how often each occurs."""
+    pool, totals = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for chunk in in_chunks(batches, _CHUNK_BYTES):
+        if len(pool) > _GRAMS_HELD:
+            yield pool, totals
+            pool, totals = pool[:0], totals[:0]
+        grams, times, _ = _grams(chunk["text"])
+        places, new = _new_among(pool, grams)
+        totals[places[~new]] += times[~new]
+        pool = np.insert(pool, places[new], grams[new])
+        totals = np.insert(totals, places[new], times[new])
+    if len(pool):
+        yield pool, totals
+
+
+def _new_among(known: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each gram belongs among sorted known ones, and whether it is missing there."""
+    places = np.searchsorted(known, grams)
+    return places, np.append(known, np.uint64(2**64 - 1))[places] != grams
 
 
 def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,11 +196,12 @@ def _count_bits(texts: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(size, np.float32)
-        for chunk in in_chunks(batches, _CHUNK_BYTES):
-            grams, times, _ = _grams(chunk["text"])
-            for firsts, cells in _cells(grams, size):
-                added = np.add.reduceat(times, firsts).astype(np.float32)
-                np.add.at(table, cells.ravel(), np.repeat(added, 8))
+        for grams, times in _pooled_grams(batches):
+            for start in range(0, len(grams), _GRAMS_AT_ONCE):
+                part = slice(start, start + _GRAMS_AT_ONCE)
+                for firsts, cells in _cells(grams[part], size):
+                    added = np.add.reduceat(times[part], firsts).astype(np.float32)
+                    np.add.at(table, cells.ravel(), np.repeat(added, 8))
         for start in range(0, size, _PART_CELLS):
             if (part := table[start : start + _PART_CELLS]).any():
                 yield row(start, part)

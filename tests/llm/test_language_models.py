@@ -51,6 +51,18 @@ def test_every_byte_and_each_end_is_predicted_from_its_own_text():
     assert Counter(zip(np.repeat(grams, times).tolist(), numbers.tolist())) == expected
 
 
+@pytest.mark.parametrize("held", [0, 10**6])
+def test_pooling_grams_over_chunks_changes_no_count_and_no_score(model, monkeypatch, held):
+    monkeypatch.setattr(context_mixing, "_GRAMS_HELD", held)
+    texts = pa.array([sentence(number % 5) for number in range(8)])
+    scorer, pooled = context_mixing._Scorer(model), Counter()
+    one_by_one = [scorer(texts[n : n + 1])[0]["score"].as_py() for n in range(8)]
+    assert one_by_one == pytest.approx(context_mixing._Scorer(model)(texts).field(0).to_pylist())
+    for grams, times in context_mixing._pooled_grams(pa.table({"text": texts}).to_batches(1)):
+        pooled.update(dict(zip(grams, times)))
+    assert pooled == dict(zip(*context_mixing._grams(texts)[:2]))
+
+
 def test_odd_rows_and_no_training(spark, model):
     long = sentence(1, 400_000)
     docs = corpus(spark, [None, " ", long, f"{long} x", (1, " ")]).withColumn("score", F.lit("old"))
