@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from instep.functions.flags import is_true
 from instep.llm.arrays import (
     GOLDEN,
     as_binaries,
@@ -97,16 +98,17 @@ def group_near_duplicates(docs: DataFrame, rule: MinHashRule = MinHashRule()) ->
     sketches = annotate(texts, lambda: lambda column: _sketch(column, rule), _SKETCH)
     sketches = materialize(sketches.drop("text"), "sketches")
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    firsts = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "sets")
-    copies = linkable.select("digest", F.col("doc_id").alias("src")).join(firsts, "digest")
-    distinct = linkable.join(firsts, ["doc_id", "digest"], "left_semi")
+    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    firsts = broadcast_if_few(materialize(firsts.where(F.col("n") > 1), "copied"))
+    linkable, is_copy = linkable.join(firsts, "digest", "left"), F.col("doc_id") > F.col("first")
+    copies, distinct = linkable.where(is_copy), linkable.where(~is_true(is_copy))
 
     members, signed = _shared_buckets(distinct)
     texts = texts.join(broadcast_if_few(signed.select("doc_id")), "doc_id", "left_semi")
     texts = materialize(texts, "candidates")
     groups = connected_components(_confirm(_meet_centres(signed, rule), signed, texts, rule))
     missed = _confirm(_meet_other_groups(members, signed, groups, rule), signed, texts, rule)
-    links = missed.union(groups).union(copies.select("src", "doc_id"))
+    links = missed.union(groups).union(copies.select("doc_id", "first"))
 
     components = connected_components(links).toDF("doc_id", "component_id")
     grouped = sketches.select("doc_id", "n_shingles").join(components, "doc_id", "left")
