@@ -8,49 +8,45 @@ is predicted from the bits before it in its byte together with the last 1, 2, ..
    and by how many contexts have only ever had one of the two bits.
 3. An adaptive map, one for each beginning of a byte, refines the sum.
 
-Mixer and map learn online: they predict, and are then corrected. A gram, which is a byte with its
-longest context, is worked out once for many texts of a task and weighted by how often it occurs.
+Mixer and map learn online: they predict, and are then corrected. A *gram*, which is a byte with its
+longest context, is worked out once for the whole corpus and weighted by how often it occurs.
+
+The counts grow with the corpus, and no task holds them all. Grams are dealt to *shards* by the last
+three bytes of their context, so a shard has every count of its longer contexts. One such ending has
+at most 2 ** 24 grams however common it is, and the shorter contexts, which are broadcast, as many.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from instep.llm.arrays import (
-    GOLDEN,
-    as_structs,
-    eight_bytes,
-    from_binaries,
-    offsets_of,
-    run_starts,
-    scramble,
-)
-from instep.llm.texts import SPACE, Texts, annotate, clean_text, in_chunks, share
+from instep.llm.arrays import GOLDEN, eight_bytes, run_starts, scramble
+from instep.llm.tallies import Occurrences, Tally, places_among, sum_over_keys, tally_keys
+from instep.llm.texts import SPACE, Texts, share
 
 LONGEST_CONTEXT = 5
+MAX_BROADCAST_GRAMS = 2_000_000
+SHARD_GRAMS = 1 << 16
 
 _END = ord("\n")
+_SHORT_CONTEXT = 2
 # A chunk's text numbers must fit in the bits that a gram leaves of 64.
-_CHUNK_BYTES = 1 << 21
 _TEXT_BITS = np.uint64(64 - 8 * (LONGEST_CONTEXT + 1))
 _GRAMS_AT_ONCE = 1 << 12
-_GRAMS_HELD = 2_000_000
-_LEAST_UPDATES = 48
+_LEAST_UPDATES = 96
 _LEARNING_RATE = 0.08
 _PRIOR_COUNT = 0.3
 _CONFIDENCE_LEVELS = 6
 # The last set of weights is added to all the others, so that rare gates share what is learned.
 _GATES = (LONGEST_CONTEXT + 1) * _CONFIDENCE_LEVELS**2 + 1
 _KNOTS, _MAX_LOGIT = 25, 11.99
-_PART_CELLS = 1 << 15
 
 # For each byte, its eight bits and what precedes each, written after a leading one.
 _BITS = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1
@@ -60,99 +56,103 @@ _LINE_CELLS = 32
 _CELLS_IN_LINE = (2 * _BEGINNINGS + _BITS)[::16, :4]
 
 
-class MixingModel(NamedTuple):
-    counts: np.ndarray
+class _Counts(NamedTuple):
+    """The sorted hashes of contexts of one length, a line of cells for each, then an empty one."""
+
+    hashes: np.ndarray
+    cells: np.ndarray
+
+
+class Mixer(NamedTuple):
+    """The counts of each length of context from 1 on, and how their predictions are combined."""
+
+    counts: tuple[_Counts, ...]
     weights: np.ndarray
     refinement: np.ndarray
 
 
-def fit_context_mixing(docs: DataFrame, table_bits: int = 23) -> MixingModel:
-    """Learn from all texts in two passes; the table has ``2 ** table_bits`` counts of four bytes.
+class MixingModel(NamedTuple):
+    """The ``mixer`` has the counts of the short contexts; the others follow from ``grams``."""
+
+    grams: Tally
+    shards: int
+    mixer: Mixer
 
-    Counts are exact sums. Each task then learns mixer and map from its own texts, with every bit
-    left out of the counts that predict it, and the tasks' results are averaged. So another division
-    of the input into tasks gives slightly different weights.
+
+def fit_context_mixing(docs: DataFrame) -> MixingModel:
+    """Learn from all texts, which are read once; with no texts, every bit is as likely as not.
+
+    Counts are exact sums. Each shard then learns mixer and map from its own grams, with every bit
+    left out of the counts that predict it, and the shards' results are averaged. The model does not
+    depend on how the input is divided.
     """
-    texts = docs.select(clean_text())
+    grams = tally_keys(docs, _grams, MAX_BROADCAST_GRAMS)
+    shards = 1 + grams.distinct // SHARD_GRAMS
+    shortened = F.col("key").bitwiseAND(-1 << 8 * (LONGEST_CONTEXT - _SHORT_CONTEXT))
+    short = grams.counts.groupBy(shortened.alias("key")).agg(F.sum("count").alias("count"))
+    counts = _count_bits(*_in_order(short.toArrow()), range(1, _SHORT_CONTEXT + 1))
     weights = np.full((LONGEST_CONTEXT, _GATES), 0.5 / LONGEST_CONTEXT, np.float32)
-    refinement = np.zeros(256 * _KNOTS, np.float32)
-    start = MixingModel(_count_bits(texts, 1 << table_bits), weights, refinement)
+    start = Mixer(counts, weights, np.zeros(256 * _KNOTS, np.float32))
     shared = share(docs.sparkSession, start)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner, seen = _Learner(shared()), 0
-        for grams, times in _pooled_grams(batches):
-            learner.learn(grams, times)
-            seen += times.sum()
-        if seen:
-            places = np.arange(len(learner.parameters))
-            columns = [places, learner.parameters, np.full_like(places, seen)]
-            yield pa.record_batch(columns, names=["place", "value", "seen"])
-
-    learned = texts.mapInArrow(learn, "place long, value float, seen long").groupBy("place")
+    def learn(shard: pa.Table) -> pa.Table:
+        keys, times = _in_order(shard)
+        learner = _Learner(_with_long_contexts(shared(), keys, times))
+        learner.learn(keys, times)
+        places = np.arange(len(learner.parameters))
+        columns = [places, learner.parameters, np.full_like(places, times.sum())]
+        return pa.table(columns, names=["place", "value", "seen"])
+
+    schema = "place long, value float, seen long"
+    learned = _by_shard(grams.counts, shards).applyInArrow(learn, schema).groupBy("place")
     mean = (F.sum(F.col("value").cast("double") * F.col("seen")) / F.sum("seen")).cast("float")
     parameters = learned.agg(mean.alias("value")).toArrow().sort_by("place")["value"].to_numpy()
-    return _with_parameters(start, parameters) if len(parameters) else start
+    mixer = _with_parameters(start, parameters) if len(parameters) else start
+    return MixingModel(grams, shards, mixer)
 
 
 def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
-    """Add each text's log10 probability as ``score``, and its ``bits_per_byte``.
+    """Replace ``text`` by its log10 probability, ``score``, and its ``bits_per_byte``.
 
-    Columns of these names are replaced, every row is kept and nothing is shuffled. The model does
+    Columns of these names are replaced, every row is kept and no text is shuffled. The model does
     not change, so a score depends on no other row. A null or blank text is just its end.
     """
-    shared = share(docs.sparkSession, model)
-    schema = "score double, bits_per_byte double"
-    return annotate(docs, lambda: _Scorer(shared()), schema, _CHUNK_BYTES)
-
-
-class _Scorer:
-    """Remembers the costs of the grams that it has met, for as long as they are few enough."""
-
-    def __init__(self, model: MixingModel) -> None:
-        self._model, self._grams, self._costs = model, np.zeros(0, np.uint64), np.zeros(0)
-
-    def __call__(self, column: pa.Array) -> pa.StructArray:
-        if len(self._grams) > _GRAMS_HELD:
-            self._grams, self._costs = self._grams[:0], self._costs[:0]
-        grams, times, texts = _grams(column)
-        places, new = _new_among(self._grams, grams)
-        parts = np.array_split(grams[new], 1 + new.sum() // _GRAMS_AT_ONCE)
-        costs = np.concatenate([_Prediction(self._model, part).nats() for part in parts])
-        self._grams = np.insert(self._grams, places[new], grams[new])
-        self._costs = np.insert(self._costs, places[new], costs)
-        costs = self._costs[places + offsets_of(new)[:-1]]
-        nats, sizes = np.bincount(texts, np.repeat(costs, times)), np.bincount(texts)
-        return as_structs(score=-nats / math.log(10), bits_per_byte=nats / math.log(2) / sizes)
-
-
-def _pooled_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The sorted distinct grams of as many chunks as can be held, and how often each occurs."""
-    pool, totals = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for chunk in in_chunks(batches, _CHUNK_BYTES):
-        if len(pool) > _GRAMS_HELD:
-            yield pool, totals
-            pool, totals = pool[:0], totals[:0]
-        grams, times, _ = _grams(chunk["text"])
-        places, new = _new_among(pool, grams)
-        totals[places[~new]] += times[~new]
-        pool = np.insert(pool, places[new], grams[new])
-        totals = np.insert(totals, places[new], times[new])
-    if len(pool):
-        yield pool, totals
-
-
-def _new_among(known: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each gram belongs among sorted known ones, and whether it is missing there."""
-    places = np.searchsorted(known, grams)
-    return places, np.append(known, np.uint64(2**64 - 1))[places] != grams
-
-
-def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct grams, how often each occurs, and the text of each occurrence.
-
-    A gram's highest byte is the predicted one; the further back a byte lies, the lower it is.
-    """
+    shared = share(docs.sparkSession, model.mixer)
+
+    def price(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        mixer = _with_long_contexts(shared(), *_in_order(shard))
+        grams = np.sort(asked["key"].to_numpy())
+        parts = np.array_split(grams.view(np.uint64), 1 + len(grams) // _GRAMS_AT_ONCE)
+        nats = np.concatenate([_Prediction(mixer, part).nats() for part in parts])
+        return pa.table({"key": grams, "value": nats})
+
+    def costs(grams: DataFrame) -> DataFrame:
+        asked, known = (_by_shard(rows, model.shards) for rows in (grams, model.grams.counts))
+        return asked.cogroup(known).applyInArrow(price, "key long, value double")
+
+    return sum_over_keys(docs.drop("score", "bits_per_byte"), model.grams, costs).select(
+        "row.*",
+        (-F.col("total") / math.log(10)).alias("score"),
+        (F.col("total") / math.log(2) / F.col("keys")).alias("bits_per_byte"),
+    )
+
+
+def _by_shard(grams: DataFrame, shards: int) -> GroupedData:
+    length = _SHORT_CONTEXT + 1
+    ending = F.shiftright("key", 8 * (LONGEST_CONTEXT - length)) % (1 << 8 * length)
+    # Fresh names keep apart the two sides of a cogroup that come from one table.
+    own = [F.col(name).alias(name) for name in grams.columns]
+    shard = F.pmod(F.xxhash64(ending), F.lit(shards)).alias("shard")
+    return grams.select(shard, *own).groupBy("shard")
+
+
+def _in_order(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    counts = counts.sort_by("key")
+    return counts["key"].to_numpy().view(np.uint64), counts["count"].to_numpy()
+
+
+def _grams(column: pa.Array) -> Occurrences:
+    """A gram's highest byte is the predicted one; the further back a byte lies, the lower it is."""
     texts = Texts.utf8(pc.ascii_lower(column))
     blanks, (starts, ends) = texts.blanks(), texts.words()
     firsts = np.searchsorted(starts, texts.offsets)
@@ -171,71 +171,63 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     numbers = keys.astype(np.uint16)
     keys >>= _TEXT_BITS
     distinct = run_starts(keys)
-    return keys[distinct], np.diff(distinct, append=len(keys)), numbers
+    return Occurrences(keys[distinct].view(np.int64), np.diff(distinct, append=len(keys)), numbers)
 
 
-def _cells(grams: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per length of context: where runs of grams that agree in it begin, and their eight counts.
+def _contexts(grams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where runs of grams begin that agree in their byte and so much context, and for each half of
+    that byte its line's hash and four cells in the line.
 
-    Each is the place of the count of the bit that occurred; that of the other bit is beside it.
+    A cell counts the bit that occurred; that of the other bit is beside it.
     """
-    lines = np.uint64(size // _LINE_CELLS - 1)
-    for length in range(1, LONGEST_CONTEXT + 1):
-        shorter = grams >> np.uint64(8 * (LONGEST_CONTEXT - length))
-        firsts = run_starts(shorter)
-        byte, context = np.divmod(shorter[firsts], np.uint64(1 << 8 * length))
-        high, low = np.divmod(byte, np.uint64(16))
-        first = scramble((context << np.uint64(8) | np.uint64(length)) * GOLDEN)
-        line = np.column_stack([first, scramble(first + high)]) & lines
-        within = _CELLS_IN_LINE[np.column_stack([high, low]).view(np.int64)]
-        yield firsts, (line.view(np.int64)[:, :, None] * _LINE_CELLS + within).reshape(-1, 8)
-
-
-def _count_bits(texts: DataFrame, size: int) -> np.ndarray:
-    """Each task fills a table of its own; the tables are then added up part by part."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(size, np.float32)
-        for grams, times in _pooled_grams(batches):
-            for start in range(0, len(grams), _GRAMS_AT_ONCE):
-                part = slice(start, start + _GRAMS_AT_ONCE)
-                for firsts, cells in _cells(grams[part], size):
-                    added = np.add.reduceat(times[part], firsts).astype(np.float32)
-                    np.add.at(table, cells.ravel(), np.repeat(added, 8))
-        for start in range(0, size, _PART_CELLS):
-            if (part := table[start : start + _PART_CELLS]).any():
-                yield row(start, part)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            parts = from_binaries(batch["counts"], np.float32)[0].reshape(len(batch), -1)
-            total = total + parts.sum(axis=0, dtype=np.float64)
-        yield row(batch["start"][0].as_py(), total.astype(np.float32))
-
-    def row(start: int, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"start": [start], "counts": [counts.tobytes()]})
-
-    schema = "start long, counts binary"
-    parts = texts.mapInArrow(count, schema).groupBy("start").applyInArrow(add, schema).toArrow()
-    table = np.zeros(size, np.float32)
-    for start, counts in zip(parts["start"].to_pylist(), parts["counts"]):
-        table[start : start + _PART_CELLS] = np.frombuffer(counts.as_buffer(), np.float32)
-    return table
-
-
-def _with_parameters(model: MixingModel, parameters: np.ndarray) -> MixingModel:
-    weights, refinement = np.split(parameters, [model.weights.size])
-    return MixingModel(model.counts, weights.reshape(model.weights.shape), refinement)
+    shorter = grams >> np.uint64(8 * (LONGEST_CONTEXT - length))
+    firsts = run_starts(shorter)
+    byte, context = np.divmod(shorter[firsts], np.uint64(1 << 8 * length))
+    high, low = np.divmod(byte, np.uint64(16))
+    first = scramble((context << np.uint64(8) | np.uint64(length)) * GOLDEN)
+    within = _CELLS_IN_LINE[np.column_stack([high, low]).view(np.int64)]
+    return firsts, np.column_stack([first, scramble(first + high)]), within
+
+
+def _cells(known: np.ndarray, hashes: np.ndarray, within: np.ndarray) -> np.ndarray:
+    lines, unseen = places_among(known, hashes)
+    lines[unseen] = len(known)
+    return (lines[:, :, None] * _LINE_CELLS + within).reshape(-1, 8)
+
+
+def _count_bits(grams: np.ndarray, times: np.ndarray, lengths: range) -> tuple[_Counts, ...]:
+    """The counts of sorted grams. Every context has a line of its own, however many there are."""
+    tables = []
+    for length in lengths:
+        firsts, hashes, within = _contexts(grams, length)
+        known = np.sort(hashes, axis=None)
+        known = known[run_starts(known)]
+        cells = np.zeros((len(known) + 1) * _LINE_CELLS, np.float32)
+        added = np.add.reduceat(times, firsts).astype(np.float32)
+        np.add.at(cells, _cells(known, hashes, within).ravel(), np.repeat(added, 8))
+        tables.append(_Counts(known, cells))
+    return tuple(tables)
+
+
+def _with_long_contexts(mixer: Mixer, grams: np.ndarray, times: np.ndarray) -> Mixer:
+    own = _count_bits(grams, times, range(_SHORT_CONTEXT + 1, LONGEST_CONTEXT + 1))
+    return mixer._replace(counts=mixer.counts + own)
+
+
+def _with_parameters(mixer: Mixer, parameters: np.ndarray) -> Mixer:
+    weights, refinement = np.split(parameters, [mixer.weights.size])
+    return Mixer(mixer.counts, weights.reshape(mixer.weights.shape), refinement)
 
 
 class _Prediction:
     """The log odds, ``logits``, that the model gives the eight bits of each sorted gram."""
 
-    def __init__(self, model: MixingModel, grams: np.ndarray, left_out: int = 0) -> None:
+    def __init__(self, model: Mixer, grams: np.ndarray, left_out: int = 0) -> None:
         self.inputs, gates = [], 0
-        for length, (firsts, cells) in enumerate(_cells(grams, len(model.counts)), 1):
-            same, other = np.maximum(model.counts[cells] - left_out, 0), model.counts[cells ^ 1]
+        for length, (known, counts) in enumerate(model.counts, 1):
+            firsts, hashes, within = _contexts(grams, length)
+            cells = _cells(known, hashes, within)
+            same, other = np.maximum(counts[cells] - left_out, 0), counts[cells ^ 1]
             odds = np.log((same + _PRIOR_COUNT) / (other + _PRIOR_COUNT))
             runs = np.diff(firsts, append=len(grams))
             self.inputs.append(np.repeat(odds, runs, axis=0).ravel())
@@ -269,7 +261,7 @@ class _Learner:
     goes on, or the large errors of the first few updates would hold back all later learning.
     """
 
-    def __init__(self, start: MixingModel) -> None:
+    def __init__(self, start: Mixer) -> None:
         self.parameters = np.append(start.weights, start.refinement)
         self._model = _with_parameters(start, self.parameters)
         self._squares, self._updates = np.zeros(len(self.parameters)), 0

@@ -115,7 +115,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", held_out(7, 2), "text")
     training = docs.where(~F.col("held_out"))
     unigrams = fit_unigrams(training)
-    scored = score_unigrams(score_texts(docs, fit_context_mixing(training)), unigrams)
+    # Ids may be null or repeated, so the two scores find each other by id and content.
+    docs = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text")))
+    mixed = score_texts(docs.select("key", "text"), fit_context_mixing(training))
+    scored = score_unigrams(docs, unigrams).join(mixed.dropDuplicates(["key"]), "key")
     train_tokens = F.lit(unigrams.tokens).cast("long").alias("train_tokens")
     counts = "n_tokens", "n_known", train_tokens
     return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")

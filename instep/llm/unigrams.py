@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,94 +11,52 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.llm.arrays import as_lists, as_structs, offsets_of, sum_rows
-from instep.llm.texts import Texts, annotate, clean_text, in_chunks, share
-from instep.runtime import collect_bounded, materialize
+from instep.llm.arrays import owners, run_starts
+from instep.llm.tallies import Occurrences, Tally, sum_over_keys, tally_keys
+from instep.llm.texts import Texts
 
 MAX_BROADCAST_WORDS = 1_000_000
 
-_CHUNK_BYTES = 1 << 21
-
 
 class UnigramModel(NamedTuple):
-    """``counts`` has every ``word`` as a 64-bit hash. Each text's end is a token too."""
+    """``words`` counts every word as a 64-bit hash. Each text's end is a token too."""
 
-    counts: DataFrame
+    words: Tally
     ends: int
     tokens: int
     distinct_tokens: int
-    least_frequent: int
-
-
-class _Frequent(NamedTuple):
-    words: np.ndarray
-    counts: np.ndarray
 
 
 def fit_unigrams(docs: DataFrame) -> UnigramModel:
     """Count the words of all texts, with A to Z as lower case and null as empty."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, _CHUNK_BYTES):
-            words, counts = np.unique(_words(chunk["text"])[0], return_counts=True)
-            yield pa.record_batch({"word": words, "count": counts})
-
-    counts = docs.select(clean_text()).mapInArrow(count, "word long, count long")
-    counts = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")), "words")
-    bands = counts.groupBy(F.length(F.bin("count")))
-    bands = bands.agg(F.max("count"), F.count("*"), F.sum("count"))
-    ends = docs.count()
-    tokens, distinct, least_frequent = ends, 0, 1
-    for _, highest, words, occurrences in sorted(collect_bounded(bands, "bands"), reverse=True):
-        tokens, distinct = tokens + occurrences, distinct + words
-        if distinct > MAX_BROADCAST_WORDS:
-            least_frequent = max(least_frequent, highest + 1)
-    return UnigramModel(counts, ends, tokens, distinct + (ends > 0), least_frequent)
+    words, ends = tally_keys(docs, _words, MAX_BROADCAST_WORDS), docs.count()
+    return UnigramModel(words, ends, words.occurrences + ends, words.distinct + (ends > 0))
 
 
 def score_unigrams(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known`` and the log10 probability, ``base_score``.
 
-    Columns of these names are replaced, and every row is kept. A null text has just its end. The
-    most frequent words are broadcast; only the others are joined, so no word is a hot key.
+    Columns of these names are replaced, and every row is kept. A null text has just its end.
     """
-    table = model.counts.where(F.col("count") >= model.least_frequent).toArrow().sort_by("word")
-    frequent = share(docs.sparkSession, _Frequent(*(np.append(c, 0) for c in table.columns)))
-    ends = model.ends
-
-    def score(column: pa.Array) -> pa.StructArray:
-        (words, offsets), known = _words(column), frequent()
-        distinct, numbers = np.unique(words, return_inverse=True)
-        places = np.searchsorted(known.words[:-1], distinct)
-        counts = (known.counts[places] * (known.words[places] == distinct))[numbers]
-        rare = sum_rows(counts == 0, offsets, np.int64)
-        return as_structs(
-            n_tokens=np.diff(offsets) + 1,
-            n_known=np.diff(offsets) - rare + (ends > 0),
-            gain=sum_rows(np.log10(counts + 1), offsets) + math.log10(ends + 1),
-            rare=as_lists(words[counts == 0], offsets_of(rare)),
-        )
-
-    whole = docs.drop("n_tokens", "n_known", "base_score")
-    whole = whole.select(F.struct("*").dropFields("text").alias("row"), "text")
-    schema = "n_tokens long, n_known long, gain double, rare array<long>"
-    partial = annotate(whole, lambda: score, schema).drop("text")
-    partial = materialize(partial.withColumn("number", F.monotonically_increasing_id()), "unigrams")
-    rare = partial.select("number", F.explode("rare").alias("word"))
-    rare = rare.join(model.counts.where(F.col("count") < model.least_frequent), "word")
-    rare = rare.groupBy("number").agg(
-        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_gain")
-    )
-    scored = partial.join(rare, "number", "left").fillna(0, ["rare_known", "rare_gain"])
-    cost = F.col("n_tokens") * math.log10(model.tokens + model.distinct_tokens + 1)
-    return scored.select(
+
+    def gains(words: DataFrame) -> DataFrame:
+        known = model.words.counts.join(words, "key", "left_semi")
+        return known.select("key", F.log10(F.col("count") + 1).alias("value"))
+
+    summed = sum_over_keys(docs.drop("n_tokens", "n_known", "base_score"), model.words, gains)
+    tokens = F.col("keys") + 1
+    cost = tokens * math.log10(model.tokens + model.distinct_tokens + 1)
+    return summed.select(
         "row.*",
-        "n_tokens",
-        (F.col("n_known") + F.col("rare_known")).alias("n_known"),
-        (F.col("gain") + F.col("rare_gain") - cost).alias("base_score"),
+        tokens.alias("n_tokens"),
+        (F.col("valued") + int(model.ends > 0)).alias("n_known"),
+        (F.col("total") + math.log10(model.ends + 1) - cost).alias("base_score"),
     )
 
 
-def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _words(column: pa.Array) -> Occurrences:
     hashes, offsets = Texts.utf8(pc.ascii_lower(column)).word_hashes()
-    return hashes.view(np.int64), offsets
+    order = np.argsort(hashes.view(np.int64))
+    words = hashes.view(np.int64)[order]
+    firsts, texts = run_starts(words), owners(np.diff(offsets))[order]
+    return Occurrences(words[firsts], np.diff(firsts, append=len(words)), texts)

@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from instep.llm import context_mixing, unigrams
-from instep.llm.context_mixing import LONGEST_CONTEXT, fit_context_mixing, score_texts
+from instep.llm import context_mixing, tallies, unigrams
+from instep.llm.context_mixing import LONGEST_CONTEXT, Mixer, fit_context_mixing, score_texts
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, words_of
 from tests.support import rows_of
 
@@ -21,7 +21,14 @@ def sentence(seed, count=100):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_context_mixing(corpus(spark, [*map(sentence, range(600)), *ODD_TEXTS]), 20)
+    return fit_context_mixing(corpus(spark, [*map(sentence, range(600)), *ODD_TEXTS]))
+
+
+@pytest.fixture(scope="module")
+def unsharded(model):
+    """The model's mixer with all counts in one place."""
+    counts = context_mixing._in_order(model.grams.counts.toArrow())
+    return context_mixing._with_long_contexts(model.mixer, *counts)
 
 
 def test_unseen_text_costs_little_more_than_its_entropy(spark, model):
@@ -30,14 +37,15 @@ def test_unseen_text_costs_little_more_than_its_entropy(spark, model):
     found = by_id(score_texts(docs, model))
     assert entropy < found[0]["bits_per_byte"] < 1.1 * entropy
     assert found[1]["bits_per_byte"] > 4
-    untrained = model._replace(weights=model.weights * 0 + 0.2, refinement=model.refinement * 0)
+    counts, weights, refinement = model.mixer
+    untrained = model._replace(mixer=Mixer(counts, weights * 0 + 0.2, refinement * 0))
     assert by_id(score_texts(docs, untrained))[0]["score"] < 1.05 * found[0]["score"]
 
 
 @pytest.mark.parametrize("context", [b"\n" * 5, sentence(1)[:5].encode(), b"\xff\x00qqq"])
-def test_the_chances_of_all_next_bytes_add_up_to_one(model, context):
+def test_the_chances_of_all_next_bytes_add_up_to_one(unsharded, context):
     grams = [int.from_bytes(context + bytes([byte]), "little") for byte in range(256)]
-    costs = context_mixing._Prediction(model, np.array(grams, np.uint64)).nats()
+    costs = context_mixing._Prediction(unsharded, np.array(grams, np.uint64)).nats()
     assert np.exp(-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -52,23 +60,43 @@ def test_every_byte_and_each_end_is_predicted_from_its_own_text():
 
 
 @pytest.mark.parametrize("held", [0, 10**6])
-def test_pooling_grams_over_chunks_changes_no_count_and_no_score(model, monkeypatch, held):
-    monkeypatch.setattr(context_mixing, "_GRAMS_HELD", held)
-    texts = pa.array([sentence(number % 5) for number in range(8)])
-    scorer, pooled = context_mixing._Scorer(model), Counter()
-    one_by_one = [scorer(texts[n : n + 1])[0]["score"].as_py() for n in range(8)]
-    assert one_by_one == pytest.approx(context_mixing._Scorer(model)(texts).field(0).to_pylist())
-    for grams, times in context_mixing._pooled_grams(pa.table({"text": texts}).to_batches(1)):
+def test_pooling_grams_over_chunks_changes_no_count(monkeypatch, held):
+    monkeypatch.setattr(tallies, "_KEYS_HELD", held)
+    texts, pooled = pa.array([sentence(number % 5) for number in range(8)]), Counter()
+    one_by_one = (context_mixing._grams(texts[n : n + 1]) for n in range(8))
+    for grams, times in tallies.pool_counts(one_by_one):
         pooled.update(dict(zip(grams, times)))
     assert pooled == dict(zip(*context_mixing._grams(texts)[:2]))
 
 
+@pytest.mark.parametrize("shards, least_frequent", [(1, 1), (7, 50), (300, 10**9)])
+def test_shards_and_broadcast_change_no_score(spark, model, unsharded, shards, least_frequent):
+    texts, expected = [*ODD_TEXTS, *map(sentence, range(595, 605)), prose(9, 50)], []
+    for text in texts:
+        grams, times, _ = context_mixing._grams(pa.array([text], pa.string()))
+        nats = context_mixing._Prediction(unsharded, grams.view(np.uint64)).nats()
+        expected.append(-nats @ times / math.log(10))
+    grams = model.grams._replace(least_frequent=least_frequent)
+    scored = score_texts(corpus(spark, texts), model._replace(grams=grams, shards=shards))
+    assert [score for _, score in rows_of(scored, "doc_id", "score")] == pytest.approx(expected)
+
+
+def test_the_counts_grow_with_the_corpus_however_it_is_divided(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "SHARD_GRAMS", 4000)
+    texts = [prose(number, 100) for number in range(40)]
+    small = fit_context_mixing(corpus(spark, texts[:10]))
+    large, divided = (fit_context_mixing(corpus(spark, texts, parts)) for parts in (1, 5))
+    assert large.grams.distinct > 3 * small.grams.distinct and large.shards > small.shards
+    assert large.grams.occurrences == sum(len(text) + 1 for text in texts)
+    assert divided.mixer.weights == pytest.approx(large.mixer.weights, abs=1e-6)
+
+
 def test_odd_rows_and_no_training(spark, model):
     long = sentence(1, 400_000)
     docs = corpus(spark, [None, " ", long, f"{long} x", (1, " ")]).withColumn("score", F.lit("old"))
     scores = [score for _, score in rows_of(score_texts(docs, model), "doc_id", "score")]
     assert 0 > scores[0] == scores[1] == scores[2] > scores[3] > scores[4]
-    ignorant = fit_context_mixing(corpus(spark, []), 16)
+    ignorant = fit_context_mixing(corpus(spark, []))
     assert score_texts(docs, ignorant).first().bits_per_byte == pytest.approx(8)
     assert score_texts(corpus(spark, []), model).count() == 0
 
