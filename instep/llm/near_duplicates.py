@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from instep.functions.flags import is_true
@@ -55,6 +55,7 @@ TILE_ROWS = 512
 BLOCK_SHINGLES = 500_000
 
 _SHINGLES_PER_ROW = 250
+_LARGE_MEETING_BLOCKS = 0.25
 _PAIRS_AT_ONCE = 1 << 13
 _TILE = ("bucket", "low", "high")
 _SKETCH = "n_shingles long, digest binary, signature binary, buckets array<long>"
@@ -255,10 +256,7 @@ def _meet_other_groups(
 
 
 def _confirm(calls: DataFrame, signed: DataFrame, texts: DataFrame, rule: MinHashRule) -> DataFrame:
-    """Links that connect those at each meeting whose full sets are similar enough.
-
-    Small meetings are held together, so that each task has about a block's worth of text.
-    """
+    """Links that connect those at each meeting whose full sets are similar enough."""
 
     def link(present: pa.Table) -> pa.Table:
         chunks = in_chunks(present.to_batches())
@@ -285,8 +283,19 @@ def _confirm(calls: DataFrame, signed: DataFrame, texts: DataFrame, rule: MinHas
             marked[own] = False
         return pa.table({"src": present["doc_id"], "dst": group})
 
-    calls = materialize(calls.join(signed.select("doc_id", "weight"), "doc_id"), "meetings")
-    rooms = 1 + (calls.agg(F.sum("weight")).first()[0] or 0) // BLOCK_SHINGLES
-    room = F.pmod(F.xxhash64("meeting"), F.lit(rooms)).alias("room")
-    present = texts.join(broadcast_if_few(calls.select("doc_id", room)), "doc_id")
+    rooms = _in_rooms(calls.join(signed.select("doc_id", "weight"), "doc_id"))
+    present = texts.join(broadcast_if_few(rooms), "doc_id")
     return present.groupBy("room").applyInArrow(link, "src long, dst long")
+
+
+def _in_rooms(calls: DataFrame) -> DataFrame:
+    """The ``room`` of each call. A large meeting, which has two blocks at most, gets its own.
+
+    Small ones are held together, so that their rooms too have about a block's worth of text.
+    """
+    size = F.sum("weight").over(Window.partitionBy("meeting"))
+    calls = calls.withColumn("small", size < _LARGE_MEETING_BLOCKS * BLOCK_SHINGLES)
+    calls = materialize(calls, "meetings")
+    rooms = 1 + (calls.where("small").agg(F.sum("weight")).first()[0] or 0) // BLOCK_SHINGLES
+    shared = F.when(F.col("small"), F.pmod(F.xxhash64("meeting"), F.lit(rooms)))
+    return calls.select("doc_id", shared.otherwise(F.col("meeting")).alias("room"))

@@ -59,6 +59,17 @@ def test_dropping_keeps_columns_and_handles_odd_ids_and_long_texts(spark):
     assert rows_of(kept, "doc_id", "kept") == [(n, False) for n in (None, -3, 2, 5, 5)]
 
 
+def test_no_room_holds_more_than_one_large_meeting(spark):
+    meeting = F.when(F.col("id") < 4000, F.col("id") % 40).otherwise(F.floor(F.col("id") / 2))
+    calls = spark.range(8000).select(
+        F.col("id").alias("doc_id"),
+        F.xxhash64(meeting).alias("meeting"),
+        F.lit(near_duplicates.BLOCK_SHINGLES // 100).alias("weight"),
+    )
+    sizes = [size for _, size in rows_of(near_duplicates._in_rooms(calls).groupBy("room").count())]
+    assert sum(sizes) == 8000 and max(sizes) < 200 and len(sizes) <= 81
+
+
 def test_no_documents(spark):
     assert group_near_duplicates(corpus(spark, [])).count() == 0
 
