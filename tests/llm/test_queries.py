@@ -15,6 +15,8 @@ from instep.runtime import materialize
 from tests.llm.support import ODD_TEXTS, expected_repeats, prose
 from tests.support import frame, rows_of, values_of
 
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+
 
 @pytest.fixture(scope="module")
 def texts(duck):
@@ -95,10 +97,11 @@ def test_language_model_scores(spark, dataset, duck, texts):
     assert sorted(row[7] for row in found if row[1])[len(found) // 14] < 3
 
 
-def test_each_stage_of_the_pipeline_removes_what_it_should(spark, tmp_path):
-    def said(seed, words=100):
-        return prose(seed, words, "abcdefgh")
+def said(seed, words=100):
+    return prose(seed, words, "abcdefgh")
 
+
+def test_each_stage_of_the_pipeline_removes_what_it_should(spark, tmp_path):
     item, passage = said("item", 30), said("passage", 60)
     planted = {
         100: "12345 --- 678",
@@ -110,7 +113,7 @@ def test_each_stage_of_the_pipeline_removes_what_it_should(spark, tmp_path):
     }
     texts = {**{n: said(n) for n in range(40)}, **planted, **dict(enumerate(ODD_TEXTS[:3], 200))}
     rows = [(n, text, "aa", "web", len(text or "")) for n, text in texts.items()]
-    docs = frame(spark, "doc_id long, text string, lang string, source string, n_chars long", rows)
+    docs = frame(spark, DOCUMENTS, rows)
     docs = docs.withColumns({name: F.lit(1) for name in ("score", "kept", "matches", "key", "row")})
     items = frame(spark, "item_id long, text string", [(1, item)])
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
@@ -125,6 +128,19 @@ def test_each_stage_of_the_pipeline_removes_what_it_should(spark, tmp_path):
     assert [row[1:] for row in shortened] == [(t, len(t)) for t in (planted[103], f"{said(104)}-")]
 
 
+def test_clean_texts_pass_the_pipeline_whole_despite_nulls_and_repeated_rows(spark, tmp_path):
+    clean = [(n, said(n), "aa") for n in (*range(10), 3)]
+    clean += [(None, said("no id"), "aa"), (10, said(10), None), (11, said(11, 60_000), "aa")]
+    docs = frame(spark, DOCUMENTS, [(*row, None, None) for row in (*clean, (None, None, None))])
+    docs.withColumn("shard", F.lit("given")).write.parquet(str(tmp_path / "documents.parquet"))
+    items = frame(spark, "item_id long, text string", [(None, None), (1, ""), (1, "")])
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    mix = corpus_pipeline.run(spark, str(tmp_path))
+    found = rows_of(mix, "doc_id", "text", "lang", "n_chars", "shard")
+    assert Counter(found) == Counter((*row, len(row[1]), 0) for row in clean)
+
+
 def test_the_pipeline_on_no_documents(spark, dataset, tmp_path):
     for name in ("documents.parquet", "benchmark.parquet"):
         spark.read.parquet(f"{dataset}/{name}").limit(0).write.parquet(str(tmp_path / name))
