@@ -1,4 +1,8 @@
-"""From raw documents to a training mix, in five stages that are each stored before the next."""
+"""From raw documents to a training mix, in five stages that are each stored before the next.
+
+Every stage reads whole texts, however long, and gives no rows for no rows. Extra columns pass
+through unchanged whatever their names, but for the four that the mix adds.
+"""
 
 from __future__ import annotations
 
@@ -15,27 +19,45 @@ from instep.runtime import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or no language that is likelier than not."""
+    """Drop the documents that have no letter, or no language that is likelier than not.
+
+    Null and empty texts thus go, and repeated rows fare alike. A row with a null ``lang`` is judged
+    but not learned from; if no row has one, no language is known and all go.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Rows without an id or without words stay. Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document already has, and drop the documents that this empties."""
+    """Cut out what an earlier document already has, and drop the documents that this empties.
+
+    Null and empty texts stay as they are. Rows that share an id do not count against each other,
+    and a null id comes last. ``n_chars`` is counted anew.
+    """
     return _recounted(remove_repeats(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark.
+
+    Each row is judged by its text alone. Null and empty texts and items match nothing.
+    """
     return decontaminate(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take as many words as are left, by source weight, and deal them to shuffled shards."""
+    """Take as many words as are left, by source weight, and deal them to shuffled shards.
+
+    Adds or replaces ``epoch``, ``words``, ``shard`` and ``position``. Texts without words are not
+    taken, a null source is a source of its own, and repeated rows are taken equally often.
+    """
     sized = mixing.measure(docs)
     targets = mixing.source_targets(sized, mixing.repeating_weights(sized, SOURCE_WEIGHTS))
     return _recounted(mixing.mixed_documents(docs, mixing.draw_mix(sized, targets)))
