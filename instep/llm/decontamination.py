@@ -25,28 +25,29 @@ from instep.runtime import materialize
 _MATCHES = "array<struct<item_id: long, edits: int, start: long, end: long>>"
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 1 << 19
+_PLACES_AT_ONCE = 1 << 18
 _ALIGNMENTS_AT_ONCE = 1 << 14
+_SHORT_GRAM = 4
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as an occurrence of a benchmark item.
 
-    Texts are compared as lower-case letters and digits with single spaces between words. An item
-    is cut into passages of ``passage_chars``, one every ``stride`` characters and one at its end;
+    Texts are compared as lower-case letters and digits with single spaces between words. Any
+    ``passage_chars`` characters in a row of an item are a passage, wherever in it they start;
     a shorter item is one passage. One that has fewer than ``min_chars`` proves nothing and never
     matches. A passage may differ in ``error_rate`` of its characters, but in fewer than one in q.
     """
 
     passage_chars: int = 80
-    stride: int = 20
     error_rate: float = 0.1
     min_chars: int = 30
     q: int = 8
 
     def __post_init__(self) -> None:
-        if not 0 < self.q <= self.min_chars <= self.passage_chars or self.stride < 1:
-            raise ValueError("expected 0 < q <= min_chars <= passage_chars and a positive stride")
+        if not 0 < self.q <= self.min_chars <= self.passage_chars:
+            raise ValueError("expected 0 < q <= min_chars <= passage_chars")
         if not 0 <= self.error_rate * self.q < 1:
             raise ValueError("with an edit in every q-gram, no q-gram would be shared")
 
@@ -54,8 +55,8 @@ class MatchRule:
         allowed = np.floor(length * self.error_rate + 1e-9).astype(np.int64)
         return np.minimum(allowed, length // self.q - 1)
 
-    def shared_grams(self, length: np.ndarray) -> np.ndarray:
-        return length - self.q + 1 - self.edits(length) * self.q
+    def shared_grams(self, length: np.ndarray, q: int) -> np.ndarray:
+        return length - q + 1 - self.edits(length) * q
 
 
 class _GramIndex(NamedTuple):
@@ -112,13 +113,17 @@ def _add_matches(docs: DataFrame, items: DataFrame, rule: MatchRule) -> DataFram
     return found.withColumn("contaminated", F.size("matches") > 0)
 
 
-def _gram_slots(data: np.ndarray, q: int, slot_count: int) -> np.ndarray:
+def _gram_hashes(data: np.ndarray, q: int) -> np.ndarray:
     count = max(len(data) - q + 1, 0)
     hashes = np.zeros(count, np.uint32)
     for place in range(q):
         hashes += data[place : place + count]
         hashes *= _MULTIPLIER
-    return (hashes >> np.uint32(33 - slot_count.bit_length())).astype(np.int64)
+    return hashes
+
+
+def _gram_slots(data: np.ndarray, q: int, slot_count: int) -> np.ndarray:
+    return (_gram_hashes(data, q) >> np.uint32(33 - slot_count.bit_length())).astype(np.int64)
 
 
 def _build_index(table: pa.Table, rule: MatchRule) -> _GramIndex:
@@ -144,7 +149,7 @@ class _Matcher:
     def __init__(self, index: _GramIndex, rule: MatchRule) -> None:
         self._index, self._rule, self._fold = index, rule, LetterFolding()
         self._passage_chars = np.minimum(index.lengths, rule.passage_chars)
-        self._needed = rule.shared_grams(self._passage_chars)
+        self._needed = rule.shared_grams(self._passage_chars, rule.q)
         self._width = max(1, int(rule.edits(rule.passage_chars)))
 
     def __call__(self, column: pa.Array) -> pa.StructArray:
@@ -194,16 +199,40 @@ class _Matcher:
             doc = np.searchsorted(ends, place * width, "right")
             yield doc, item, place * width - shifts[doc]
 
+    def _passages(
+        self, data: np.ndarray, items: np.ndarray, diagonals: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The band, and the place in its item, of every passage that can be within the edit budget.
+
+        The lemma holds for shorter grams too, and asks for most of them. A sliding count of those
+        on a band's diagonals thus rules out the passages that share only a phrase with the text.
+        """
+        index, across, q = self._index, 3 * self._width, min(self._rule.q, _SHORT_GRAM)
+        for part in portions(index.lengths[items] + across, _PLACES_AT_ONCE):
+            item = items[part]
+            spans, length = index.lengths[item] + across, self._passage_chars[item]
+            wanted = index.data.take(ranges(index.starts[item], spans), mode="clip")
+            given = data.take(ranges(diagonals[part] - self._width, spans), mode="clip")
+            wanted, given = _gram_hashes(wanted, q)[:-across], _gram_hashes(given, q)
+            shared = np.zeros(len(wanted), bool)
+            for shift in range(across):
+                shared |= wanted == given[shift : shift + len(wanted)]
+
+            before, origins = offsets_of(shared), offsets_of(spans)[:-1]
+            counts = index.lengths[item] - length + 1
+            band, first = owners(counts), ranges(origins, counts)
+            held = before[first + (length - q + 1)[band]] - before[first]
+            possible = np.flatnonzero(held >= self._rule.shared_grams(length, q)[band])
+            for start in range(0, len(possible), _ALIGNMENTS_AT_ONCE):
+                chosen = possible[start : start + _ALIGNMENTS_AT_ONCE]
+                yield band[chosen] + part.start, first[chosen] - origins[band[chosen]]
+
     def _verify(
         self, texts: Texts, docs: np.ndarray, items: np.ndarray, diagonals: np.ndarray
     ) -> Iterator[np.ndarray]:
-        """Align every passage of each band's item; rows of document, item, edits, start and end."""
-        index, stride = self._index, self._rule.stride
-        last_start = (index.lengths - self._passage_chars)[items]
-        passages = -(-last_start // stride) + 1
-        for part in portions(passages, _ALIGNMENTS_AT_ONCE):
-            band = owners(passages[part]) + part.start
-            place = np.minimum(ranges(0, passages[part]) * stride, last_start[band])
+        """Align each band's possible passages; rows of document, item, edits, start and end."""
+        index = self._index
+        for band, place in self._passages(texts.data, items, diagonals):
             doc, item = docs[band], items[band]
             low, high = texts.offsets[doc], texts.offsets[doc + 1]
             passage, length = index.starts[item] + place, self._passage_chars[item]

@@ -30,7 +30,7 @@ def expected_matches(text, items, rule):
     for item_id, item in items:
         item = folded(item).rstrip()
         size = min(len(item), rule.passage_chars)
-        starts = {*range(0, len(item) - size, rule.stride), len(item) - size}
+        starts = range(len(item) - size + 1)
         edits = min(fewest_edits(item[start : start + size], folded(text)) for start in starts)
         if size >= rule.min_chars and edits <= rule.edits(size):
             yield item_id, edits
@@ -45,7 +45,7 @@ def damaged(text, edits, chance):
 
 @pytest.mark.parametrize("index_chars", [10_000, 100])
 def test_matches_equal_those_of_full_alignment(spark, index_chars):
-    rule = MatchRule(passage_chars=30, stride=7, error_rate=0.15, min_chars=12, q=4)
+    rule = MatchRule(passage_chars=30, error_rate=0.15, min_chars=12, q=4)
     chance = random.Random(2)
     items = [(n, prose(n, words, "abcd")) for n, words in enumerate([1, 3, 5, 8, 10])]
     texts = [
@@ -62,6 +62,19 @@ def test_matches_equal_those_of_full_alignment(spark, index_chars):
     assert 30 < sum(row["contaminated"] for row in found.values()) < 140
 
 
+@pytest.mark.parametrize("edits", [0, 4, 8, 9])
+def test_a_quote_is_found_wherever_in_the_item_it_starts(spark, edits):
+    # The quotes and their corruption are made up for the test.
+    item = prose(1, 60).replace(" ", "")[:200]
+    quotes = [list(item[start : start + 80]) for start in range(121)]
+    for quote in quotes:
+        quote[7 : 8 * edits : 8] = "0" * edits
+    texts = [f"{'1' * n}{''.join(quote)}{'2' * (n % 3)}" for n, quote in enumerate(quotes)]
+    found = find_contamination(corpus(spark, texts), benchmark_of(spark, [(1, item)]))
+    expected = [edits] if edits <= 8 else []
+    assert rows_of(found, "doc_id", "matches.edits") == [(n, expected) for n in range(121)]
+
+
 def test_case_and_punctuation_hide_nothing_and_the_span_is_reported(spark):
     item = "Été " + prose(1, 30)
     shouted = item.upper().replace(" ", "!!\n")
