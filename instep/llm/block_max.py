@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from instep.llm.arrays import offsets_of, owners, portions, ranges, sum_rows
+from instep.llm.arrays import offsets_of, owners, portions, ranges, run_starts, sum_rows
 from instep.llm.sparse import SparseRows
 
 BLOCK_ROWS = 64
@@ -20,12 +20,19 @@ _DIGITS = 12
 
 
 class BlockMaxIndex(NamedTuple):
-    """Postings by term and then row; ``starts`` and ``maxima`` have an entry per term and block."""
+    """Postings by term and then row. A cell is a term's postings in one block.
+
+    Only cells with postings are stored, so the size does not grow with terms times blocks.
+    ``cells``, ``starts`` and ``maxima`` have an entry for each, and ``first_cells`` one per term.
+    """
 
     rows: np.ndarray
     weights: np.ndarray
+    cells: np.ndarray
     starts: np.ndarray
     maxima: np.ndarray
+    first_cells: np.ndarray
+    blocks: int
 
     @classmethod
     def of(cls, vectors: SparseRows, width: int) -> BlockMaxIndex:
@@ -33,11 +40,12 @@ class BlockMaxIndex(NamedTuple):
         rows = owners(vectors.lengths())
         blocks = len(vectors.offsets) // BLOCK_ROWS + 1
         cells = vectors.terms * blocks + rows // BLOCK_ROWS
-        maxima = np.zeros(width * blocks)
-        np.maximum.at(maxima, cells, vectors.weights)
         order = np.argsort(cells, kind="stable")
-        starts = offsets_of(np.bincount(cells, minlength=len(maxima))).astype(np.int32)
-        return cls(rows[order], vectors.weights[order], starts, maxima.reshape(width, blocks))
+        firsts, weights = run_starts(cells[order]), vectors.weights[order]
+        cells, maxima = cells[order][firsts], np.maximum.reduceat(weights, firsts)
+        starts = np.append(firsts, len(order))
+        first_cells = offsets_of(np.bincount(cells // blocks, minlength=width))
+        return cls(rows[order], weights, cells, starts, maxima, first_cells, blocks)
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k best rows of each query and their scores, ties to the earlier row.
@@ -46,12 +54,27 @@ class BlockMaxIndex(NamedTuple):
         """
         lengths = queries.lengths()
         rows, scores = np.full((len(lengths), k), -1), np.zeros((len(lengths), k))
-        for part in portions((lengths + 1) * self.maxima.shape[1], _BOUNDS_AT_ONCE):
+        cells = sum_rows(self._cell_counts(queries.terms), queries.offsets, np.int64)
+        for part in portions(cells + self.blocks, _BOUNDS_AT_ONCE):
             self._improve(queries.take(np.arange(part.start, part.stop)), rows[part], scores[part])
         return rows, scores
 
+    def _cell_counts(self, terms: np.ndarray) -> np.ndarray:
+        return self.first_cells[terms + 1] - self.first_cells[terms]
+
+    def _bounds(self, queries: SparseRows) -> np.ndarray:
+        """For each query and block, a score that no row of the block exceeds."""
+        lengths, sizes = queries.lengths(), self._cell_counts(queries.terms)
+        places = ranges(self.first_cells[queries.terms], sizes)
+        sums = np.bincount(
+            np.repeat((owners(lengths) - queries.terms) * self.blocks, sizes) + self.cells[places],
+            np.repeat(queries.weights, sizes) * self.maxima[places],
+            minlength=len(lengths) * self.blocks,
+        )
+        return sums.reshape(-1, self.blocks)
+
     def _improve(self, queries: SparseRows, rows: np.ndarray, scores: np.ndarray) -> None:
-        bounds = sum_rows(self.maxima[queries.terms] * queries.weights[:, None], queries.offsets)
+        bounds = self._bounds(queries)
         active = np.arange(len(bounds))
         for blocks in np.argsort(-bounds, axis=1).T:
             bound = bounds[active, blocks[active]]
@@ -68,9 +91,10 @@ class BlockMaxIndex(NamedTuple):
 
     def _score_blocks(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
         query = owners(queries.lengths())
-        cells = queries.terms * self.maxima.shape[1] + blocks[query]
-        sizes = self.starts[cells + 1] - self.starts[cells]
-        postings = ranges(self.starts[cells], sizes)
+        cells = queries.terms * self.blocks + blocks[query]
+        places = np.minimum(np.searchsorted(self.cells, cells), len(self.cells) - 1)
+        sizes = (self.starts[places + 1] - self.starts[places]) * (self.cells[places] == cells)
+        postings = ranges(self.starts[places], sizes)
         sums = np.bincount(
             np.repeat(query * BLOCK_ROWS, sizes) + self.rows[postings] % BLOCK_ROWS,
             np.repeat(queries.weights, sizes) * self.weights[postings],

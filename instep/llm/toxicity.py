@@ -85,7 +85,6 @@ def fit_toxicity(
     labels: DataFrame,
     neighbours: int = 10,
     max_examples: int = 30_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Index the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
@@ -94,7 +93,7 @@ def fit_toxicity(
     labels for one id the highest holds. Scores are calibrated on the others' votes on each example.
     """
     examples = _distinct_examples(docs, labels, max_examples)
-    vocabulary = _telling_terms(examples, max_terms)
+    vocabulary = _telling_terms(examples)
     width = _width(vocabulary)
     idf = inverse_document_frequencies(docs, lambda: TermCounter(vocabulary), width)
     idf[-1] = _ANY_WORD_WEIGHT
@@ -215,8 +214,8 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFr
     return sample.drop("sketch").join(F.broadcast(kept), "doc_id", "left_semi")
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """The sorted hashes of the terms whose uses are far more often toxic than examples are.
+def _telling_terms(examples: DataFrame) -> np.ndarray:
+    """The sorted hashes of all terms whose uses are far more often toxic than examples are.
 
     The lower end of the Wilson interval of their toxic share must reach the square root of the
     share among all examples, which is halfway to certainty on a logarithmic scale.
@@ -244,8 +243,6 @@ def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
         .groupBy("term")
         .agg(F.when(F.sum("examples") >= _LEAST_EXAMPLES, lower_end).alias("share"))
         .where(F.col("share") > max(overall**0.5, 1e-9))
-        .orderBy(F.desc("share"), "term")
-        .limit(limit)
     )
     return np.sort(telling.toArrow()["term"].to_numpy().view(np.uint64))
 

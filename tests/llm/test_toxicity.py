@@ -47,6 +47,21 @@ def test_words_of_a_much_copied_toxic_text_do_not_become_toxic(spark, model):
     assert score_toxicity(corpus(spark, [f"{innocent} harmless"]), model).first().score < 0.1
 
 
+def test_rarer_insults_count_however_many_commoner_ones_there_are(spark):
+    # These insults are random letters, made up for the test.
+    common, rare = prose("common", 1500, "ijklmnopqr"), prose("rare", 5, "stuvwxyz")
+    insults = [common] * 12 + [rare] * 6 + [""] * 200
+    texts = [
+        " ".join([prose(n, 20, "abcdefgh"), *random.Random(n).sample(words, len(words))])
+        for n, words in enumerate(text.split() * 3 for text in insults)
+    ]
+    labels = labels_of(spark, [(n, int(bool(text))) for n, text in enumerate(insults)])
+    model = fit_toxicity(corpus(spark, texts), labels)
+    scored = score_toxicity(corpus(spark, texts), model)
+    assert values_of(scored.where("score > 0.7"), "doc_id") == list(range(18))
+    assert len(model.vocabulary) > 3000
+
+
 def test_odd_rows_and_insults_at_the_end_of_a_very_long_text(spark, model):
     texts = [*ODD_TEXTS, f"{prose(1, 200_000, 'abcdefgh')} ZORBLAT! Vempf, grulch", (0, None)]
     scored = score_toxicity(corpus(spark, texts).withColumn("score", F.lit("old")), model)
@@ -85,4 +100,13 @@ def test_the_index_finds_what_comparing_with_all_rows_finds(monkeypatch):
     best = np.argsort(-cosines, axis=1, kind="stable")[:, :5]
     assert np.allclose(scores, np.take_along_axis(cosines, best, axis=1))
     assert np.array_equal(rows, np.where(scores > 0, best, -1))
-    assert sum(visits) < 0.8 * 200 * index.maxima.shape[1]
+    assert sum(visits) < 0.8 * 200 * index.blocks
+
+
+def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
+    rows, width = 6400, 64_000
+    vectors = SparseRows(np.arange(width), np.ones(width), np.arange(rows + 1) * 10)
+    index = BlockMaxIndex.of(vectors, width)
+    assert sum(np.asarray(part).nbytes for part in index) < 100 * width
+    found, scores = index.search(vectors.take(np.array([0, rows - 1])), 2)
+    assert (found.tolist(), scores.tolist()) == ([[0, -1], [rows - 1, -1]], [[10, 0], [10, 0]])
