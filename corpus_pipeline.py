@@ -53,14 +53,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take as many words as are left, by source weight, and deal them to shuffled shards.
+    """Take about as many words as are left, in whole texts by source weight, to shuffled shards.
 
     Adds or replaces ``epoch``, ``words``, ``shard`` and ``position``. Texts without words are not
     taken, a null source is a source of its own, and repeated rows are taken equally often.
     """
     sized = mixing.measure(docs)
     targets = mixing.source_targets(sized, mixing.repeating_weights(sized, SOURCE_WEIGHTS))
-    return _recounted(mixing.mixed_documents(docs, mixing.draw_mix(sized, targets)))
+    return mixing.mixed_documents(docs, mixing.draw_mix(sized, targets))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:

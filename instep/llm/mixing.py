@@ -1,9 +1,10 @@
 """Mixing sources to target weights, and dealing the mix to shuffled shards.
 
-Each source's documents are put in a random order, which is repeated and cut off at the source's
-target. That stream is divided into blocks. A tree of multivariate hypergeometric draws halves the
-range of shards again and again, and with it each source's blocks. Shards thus get what one shuffle
-of all blocks would give them, every quota is met exactly, and no task sees more than a few shards.
+Each source's documents are put in a random order, which is repeated up to the end of a document
+that is nearest to the source's target. That stream is divided into blocks. A tree of multivariate
+hypergeometric draws halves the range of shards again and again, and with it each source's blocks.
+Shards thus get what one shuffle of all blocks would give them, no text is cut, and no task sees
+more than a few shards.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ _MAX_BLOCKS = 500_000_000
 # A prime above any number of blocks, so that multiplying by it permutes them.
 _STRIDE = 2_654_435_761
 _LEVELS_PER_PASS = 6
-_AFTER_WORD = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 _NODE = ("shard", "shards", "source_no", "start", "count")
 
 
@@ -92,8 +92,9 @@ def source_targets(
 def draw_mix(sized: DataFrame, targets: DataFrame, sharding: Sharding = Sharding()) -> DataFrame:
     """A row for each time that the mix takes a document: ``key``, ``epoch``, ``words``, ``shard``.
 
-    A source gives its target, rounded half up, so its last document may not be ``whole``. Repeated
-    rows can leave it short by fewer words than there are copies. Reruns agree.
+    Documents are taken whole, and repeated rows together. The one in which a source's target falls
+    is taken unless the source is nearer its target without it. A source thus misses its target by
+    half of those words at most, and gives nothing if that is nearest. Reruns agree.
     """
     total = targets.agg(F.sum("target")).first()[0] or 0
     block_words = max(sharding.block_words, math.ceil(total / _MAX_BLOCKS))
@@ -105,6 +106,7 @@ def draw_mix(sized: DataFrame, targets: DataFrame, sharding: Sharding = Sharding
         F.ceil(quota / block_words).alias("blocks"),
         F.ceil(F.sqrt("documents")).alias("slices"),
         "source_size",
+        "target",
     ).where(F.col("quota") > 0)
     shards = max(1, math.ceil(total / sharding.shard_words))
     leaves = _split_among_shards(sources, shards, sharding.seed)
@@ -120,16 +122,15 @@ def draw_mix(sized: DataFrame, targets: DataFrame, sharding: Sharding = Sharding
     documents = sized.where(F.col("size") > 0).join(sources, same_source)
     documents = _with_offsets(documents, sharding.seed).where(F.col("offset") < F.col("quota"))
     epochs = F.sequence(F.lit(0), F.expr("(quota - offset - 1) div source_size"))
-    taken = documents.withColumn("epoch", F.explode(epochs)).selectExpr(
+    turns = documents.withColumn("epoch", F.explode(epochs))
+    taken = turns.where("offset + epoch * source_size + size * copies / 2 <= target").selectExpr(
         "key",
         "source_no",
         "epoch",
-        "size",
-        "least(size, (quota - offset - epoch * source_size) div copies) as words",
+        "size as words",
         f"(offset + epoch * source_size) div {block_words} as block",
     )
-    placed = taken.where(F.col("words") > 0).join(blocks, ["source_no", "block"])
-    return placed.selectExpr("key", "epoch", "words", "words = size as whole", "shard")
+    return taken.join(blocks, ["source_no", "block"]).select("key", "epoch", "words", "shard")
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame, seed: int = 0) -> DataFrame:
@@ -137,11 +138,8 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, seed: int = 0) -> DataFrame
     random ``position`` there, from 0. Columns of these names are replaced."""
     own = docs.drop("epoch", "words", "shard", "position")
     taken = own.select(_key(), F.struct("*").alias("row")).join(mix, "key")
-    text, words = F.col("row.text"), F.col("words")
-    start = F.array_join(F.slice(F.split(text, _AFTER_WORD), 1, words.cast("int")), "")
-    row = F.col("row").withField("text", F.when(F.col("whole"), text).otherwise(start))
     order = Window.partitionBy("shard").orderBy(F.xxhash64("key", "epoch", F.lit(seed)))
-    taken = taken.withColumns({"row": row, "position": F.row_number().over(order) - 1})
+    taken = taken.withColumn("position", F.row_number().over(order) - 1)
     return taken.select("row.*", "epoch", "words", "shard", "position")
 
 

@@ -1,10 +1,12 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import math
 import random
 import re
+from itertools import accumulate
 
 from instep.llm.texts import WORD
-from tests.support import frame
+from tests.support import frame, rows_of
 
 ODD_TEXTS = [None, "", " \t\n", "x", "123 456", "\x00\x00", "naïve café 東京 🙂", "ab" * 3000]
 
@@ -30,6 +32,18 @@ def by_id(rows, key="doc_id"):
     return {row[key]: row for row in rows.toArrow().to_pylist()}
 
 
+def expected_totals(sized, targets):
+    """Per source, the words of the run of whole documents, as drawn, that is nearest its target."""
+    rows = rows_of(sized.selectExpr("source", "xxhash64(key, 0) AS draw", "size * copies AS words"))
+    totals = {}
+    for source, target in targets:
+        drawn = [row[1:] for row in rows if row[0] == source]
+        slices = math.ceil(math.sqrt(len(drawn)))
+        sizes = [size for *_, size in sorted((draw % slices, draw, size) for draw, size in drawn)]
+        totals[source] = min(accumulate(sizes * 3, initial=0), key=lambda n: (abs(n - target), -n))
+    return totals
+
+
 def expected_repeats(texts, size):
     """Per text: its number, the starts and ends of its repeats, and the bytes that remain."""
     seen = set()

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from instep.llm import mixing
-from tests.llm.support import ODD_TEXTS, prose, words_of
+from tests.llm.support import ODD_TEXTS, expected_totals, prose, words_of
 from tests.support import frame, rows_of
 
 SMALL_SHARDS = mixing.Sharding(shard_words=300, block_words=10)
@@ -41,10 +41,9 @@ def test_each_source_gives_its_target_and_reruns_agree(spark):
 
     taken = Counter()
     for _, _, doc_id, epoch, source, text, words in found:
-        assert rows[doc_id][2].startswith(text) and len(words_of(text)) == words and epoch < 3
+        assert rows[doc_id][2] == text and len(words_of(text)) == words and epoch < 3
         taken[source] += words
-    assert taken == {source: int(t + 0.5) for source, t in rows_of(targets, "source", "target")}
-    assert sum(row[5] != rows[row[2]][2] for row in found) <= len(taken)
+    assert taken == expected_totals(mixing.measure(docs), rows_of(targets, "source", "target"))
     assert len({row[2:4] for row in found}) == len(found)
     per_shard = Counter(row[0] for row in found)
     assert [row[:2] for row in found] == [(s, n) for s in range(88) for n in range(per_shard[s])]
@@ -52,6 +51,22 @@ def test_each_source_gives_its_target_and_reruns_agree(spark):
     assert rows_of(again, "shard", "position", "doc_id", "epoch") == [row[:4] for row in found]
 
 
+def test_the_last_document_is_taken_or_left_whole_whichever_is_nearer(spark):
+    nearest = {4.9: 0, 5.0: 10, 24.6: 20, 26.0: 30, 44.0: 40, 57.0: 60, 120.0: 120}
+    rows = [(n, str(target), prose(n, 10)) for target in nearest for n in range(4)]
+    docs = documents_of(spark, rows + [(9, name, prose(9, 10)) for name in ("14", "16")] * 3)
+    sized = mixing.measure(docs)
+    targets = mixing.source_targets(sized, mixing.repeating_weights(sized, (1,)))
+    targets = targets.withColumn("target", F.col("source").cast("double"))
+    mixed = mixing.mixed_documents(docs, mixing.draw_mix(sized, targets, SMALL_SHARDS))
+
+    taken = Counter()
+    for doc_id, source, text, words in rows_of(mixed, "doc_id", "source", "text", "words"):
+        assert text == prose(doc_id, 10)
+        taken[float(source)] += words
+    assert taken == Counter({**nearest, 14: 0, 16: 30})
+
+
 def test_shards_get_equal_numbers_of_disjoint_blocks_as_by_one_shuffle(spark):
     quotas = frame(spark, "source_no long, blocks long", [(1, 30_000), (2, 69_999), (3, 1)])
     leaves = mixing._split_among_shards(quotas, 1000, 0)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from instep.llm import queries, queries_sql
+from instep.llm import mixing, queries, queries_sql
 from instep.runtime import materialize
-from tests.llm.support import ODD_TEXTS, expected_repeats, prose
+from tests.llm.support import ODD_TEXTS, expected_repeats, expected_totals, prose
 from tests.support import frame, rows_of, values_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -46,7 +46,10 @@ def test_the_mix_meets_each_sources_target(spark, dataset, duck):
     mix = materialize(queries.source_mix(spark, dataset), "mix")
     assert rows_of(mix, "doc_id", "size", "source_size") == stated(duck, queries_sql.SOURCE_SIZES)
     sources = rows_of(mix.groupBy("source", "source_size", "target").sum("taken"))
-    assert all(abs(taken - target) <= 0.5 for *_, target, taken in sources)
+    sized = mixing.measure(queries.read_table(spark, dataset, "documents"))
+    nearest = expected_totals(sized, [(source, target) for source, _, target, _ in sources])
+    assert {source: taken for source, *_, taken in sources} == nearest
+    assert mix.where("taken % greatest(size, 1) > 0").isEmpty()
     assert sum(row[2] for row in sources) == pytest.approx(sum(row[1] for row in sources))
     assert mix.where("taken > 3 * size").isEmpty()
 
