@@ -69,14 +69,17 @@ class KeySet:
 
     They are written out once, so Spark knows their size. If they are few it broadcasts them and
     the other table is not shuffled at all; if not, it can still split a hot key among tasks.
-    Where a shuffle would be very costly, ``broadcast_up_to`` allows that many keys as few.
+    Given ``broadcast_up_to``, their number decides instead: keys compress so well that Spark would
+    take millions of them for few.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], broadcast_up_to: int = 0):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], broadcast_up_to: int | None = None):
         members = materialize(distinct_keys(rows, keys), "keys")
-        self.is_broadcast = broadcast_up_to > 0 and are_few(members, broadcast_up_to)
+        self.is_broadcast = bool(broadcast_up_to) and are_few(members, broadcast_up_to)
+        if broadcast_up_to is not None:
+            members = members.hint("broadcast" if self.is_broadcast else "shuffle_hash")
         self._keys = keys
-        self._members = F.broadcast(members) if self.is_broadcast else members
+        self._members = members
 
     def matching(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._members, same_key(rows, self._keys), "left_semi")

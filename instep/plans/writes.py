@@ -18,6 +18,10 @@ from instep.sources.table import Change, Table
 
 # The key values that a merge may broadcast: this many keys of one column, half as many of two.
 MAX_BROADCAST_KEY_VALUES = 5_000_000
+# Broadcasts pass through the submitting process, so beyond a few key values each of them has to
+# spare this many stored rows a shuffle.
+FEW_KEY_VALUES = 50_000
+ROWS_PER_BROADCAST_VALUE = 100
 # A source of this size fills enough files to be worth a further shuffle that puts them in order.
 BULK_LOAD_BYTES = 2 << 30
 
@@ -44,8 +48,8 @@ def merge_into(
     """Store ``combine`` of the table's rows, which must leave alone all keys the source lacks.
 
     In a large table a scan of the key columns finds the files that hold a source key, and only
-    those are rewritten. Their rows are shuffled once at most, and if the keys can be broadcast,
-    only the matching ones are.
+    those are rewritten. Their rows are shuffled once at most. Keys that are few beside the table's
+    rows are broadcast, and then only the matching rows are shuffled.
 
     The bulk load that makes a table large stores it in key order. Changes come in neighbouring
     keys, such as the lines of recent journals, so later merges then touch fewer files.
@@ -59,7 +63,7 @@ def merge_into(
         is_bulk = files.reads_more_than(source, BULK_LOAD_BYTES)
         table.rewrite(combine_in_order if is_bulk else combine, **properties)
         return
-    changed = KeySet(source, keys, broadcast_up_to=MAX_BROADCAST_KEY_VALUES // len(keys))
+    changed = KeySet(source, keys, broadcast_up_to=_values_worth_broadcasting(table) // len(keys))
 
     def combine_matching(rows: DataFrame) -> DataFrame:
         return changed.others(rows).unionByName(combine(changed.matching(rows)))
@@ -68,6 +72,11 @@ def merge_into(
     table.rewrite(merged, affected=changed.matching, **properties)
 
 
+def _values_worth_broadcasting(table: Table) -> int:
+    repaid = table.read().count() // ROWS_PER_BROADCAST_VALUE
+    return min(max(FEW_KEY_VALUES, repaid), MAX_BROADCAST_KEY_VALUES)
+
+
 def merge_current(
     current: Table, stage: DataFrame, spec: TableSpec, only_if_newer: bool = False, **properties
 ) -> None:

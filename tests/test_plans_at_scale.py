@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from instep import DeltaWindow, Layer
 from instep.model import UPDATE_DAY, UPDATE_TIME
 from instep.operators.lookups import broadcast_if_few, join_lookup
-from instep.operators.merge import KeySet, current_rows, upsert_current
+from instep.operators.merge import KeySet, current_rows, latest_per_key, upsert_current
 from instep.operators.records import check_records
 from instep.operators.routing import route_files
 from instep.operators.windows import filter_delta
 from instep.plans.chain import rows_loaded_by
-from instep.plans.writes import merge_current
+from instep.plans.writes import merge_current, merge_into
 from instep.sources.documents import flatten_status_json
 from tests.support import (
     ITEMS,
@@ -48,6 +48,28 @@ def test_a_large_change_to_a_large_table_shuffles_its_rows_once(
     assert plans[0].count("Exchange") == 1
 
 
+@pytest.mark.parametrize(("changed_keys", "broadcast"), [(10, True), (60_000, False)])
+def test_keys_are_broadcast_only_if_they_are_few_beside_the_table(
+    spark, store, large_tables, monkeypatch, changed_keys, broadcast
+):
+    table = stored(store, "numbers", spark.range(100_000).withColumn("n", F.lit(0)))
+    source = spark.range(changed_keys).withColumn("n", F.lit(1))
+    rewrite, plans = table.rewrite, []
+
+    def watched(change, affected):
+        for step in (change, affected):
+            plans.append(physical_plan(step(table.read()).agg(F.sum("n"))))
+        rewrite(change, affected)
+
+    def combine(rows):
+        return latest_per_key(rows.union(source), ["id"], ["n"])
+
+    monkeypatch.setattr(table, "rewrite", watched)
+    merge_into(table, source, ["id"], combine)
+    assert ["Broadcast" in plan for plan in plans] == [broadcast, broadcast]
+    assert rows_of(table.read().agg(F.count("*"), F.sum("n"))) == [(100_000, changed_keys)]
+
+
 def test_the_chain_opens_only_the_days_of_its_runs(spark, store):
     table, staged = store.layer(ITEMS, Layer.CURRENT), item_changes(spark, (9, 2, "b", 1))
     merge_current(table, staged.union(item_changes(spark, (1, 1, "a", 1))), ITEMS)
