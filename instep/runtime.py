@@ -7,11 +7,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from itertools import islice
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,6 +64,16 @@ def build_session(
     return spark
 
 
+def session_copy(spark: SparkSession) -> SparkSession:
+    """A session with another's present settings. Later changes to either leave the other alone."""
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        # Settings of the cluster itself cannot be set, and hold for all its sessions.
+        with suppress(AnalysisException):
+            copy.conf.set(name, value)
+    return copy
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from instep.runtime import local_frame, ship_with_tasks
+from instep.runtime import local_frame, session_copy, ship_with_tasks
 from instep.sources import files
 
 _COUNTS = "part long, block long, odd_lines long, starts_if_closed long, starts_if_open long"
@@ -42,6 +42,8 @@ def read_in_blocks(spark: SparkSession, parts_by_file: Sequence[Mapping[int, str
     of any length is read whole. Only a quote that never closes, which makes the rest of the file
     one record, is handed on in one piece per block so that no task has to hold it.
     """
+    # Both scans must cut the same blocks, whatever the split size is by the time of the second.
+    spark = session_copy(spark)
     uris = {part: uri for parts in parts_by_file for part, uri in parts.items()}
     with_header = {next(iter(parts)) for parts in parts_by_file}
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from instep.runtime import ship_with_tasks
 
 COPY_BUFFER_BYTES = 8 << 20
+MAX_FILES_WEIGHED = 32
 
 ship_with_tasks(__name__)
 
@@ -71,6 +72,14 @@ def reads_more_than(rows: DataFrame, limit_bytes: int) -> bool:
     return any(total > limit_bytes for total in accumulate(sizes))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """About how large the files behind a DataFrame are, from the sizes of some of them."""
+    uris = sorted(rows.inputFiles())
+    weighed = uris[:: len(uris) // MAX_FILES_WEIGHED + 1]
+    total = sum(bytes_and_files(rows.sparkSession, unquote(uri))[0] for uri in weighed)
+    return total * len(uris) // max(len(weighed), 1)
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     system, resolved = _resolve(spark, path)
     stream = system.open(resolved)

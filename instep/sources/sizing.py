@@ -15,15 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from instep.sources import files
 
 SPLIT_BYTES = 16 << 20
-# A row group is read by one task, so none may outgrow a split.
-ROW_GROUP_BYTES = SPLIT_BYTES // 2
 SHUFFLE_READ_BYTES = 32 << 20
 # Shuffled rows take about four times the size of their files.
 INPUT_BYTES_PER_SHUFFLE_PARTITION = 8 << 20
-# A task writes to this many partitions side by side before it resorts to sorting its rows.
-OPEN_FILES_PER_TASK = 16
 
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 _changing = threading.Lock()
@@ -35,9 +30,6 @@ _undo = ExitStack()
 def small_tasks(rows: DataFrame) -> Iterator[None]:
     """Compute ``rows`` in tasks of a bounded size. Settings that ask for smaller ones are kept.
 
-    A stream's portion is already cut into tasks when it arrives. So that these need not hold their
-    rows either, a partitioned write hands each row straight to its file.
-
     Settings belong to the session, so they are restored when the last thread has left.
     """
     spark = rows.sparkSession
@@ -57,8 +49,6 @@ def small_tasks(rows: DataFrame) -> Iterator[None]:
             shuffled = spark.conf.get("spark.sql.shuffle.partitions")
             if partitions > int(spark.conf.get(_INITIAL_PARTITIONS, None) or shuffled):
                 _change(spark, _INITIAL_PARTITIONS, partitions)
-            if int(spark.conf.get(_OPEN_FILES)) == 0:
-                _change(spark, _OPEN_FILES, OPEN_FILES_PER_TASK)
         yield
     finally:
         with _changing:

@@ -24,6 +24,7 @@ from instep.functions.names import quoted
 from instep.operators.layers import conform_columns, friendly_view
 from instep.runtime import collect_bounded, empty_frame
 from instep.sources import catalog, files
+from instep.sources.sizing import small_tasks
 
 # Within these limits, finding the files that a change touches costs more than rewriting them all.
 SMALL_TABLE_BYTES = 32 << 20
@@ -271,7 +272,8 @@ class Table:
     def _write(self, rows: DataFrame, schema: StructType, partition_by: Sequence[str]) -> str:
         folder = f"{WRITE_ID}=w{uuid.uuid4().hex[:16]}"
         conformed = conform_columns(rows, schema, strict=True)
-        conformed.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        with small_tasks(conformed):
+            conformed.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
     def _scan(self, version: Version, paths: Iterable[str], with_files: bool = False) -> DataFrame:
@@ -298,7 +300,8 @@ class Table:
         stored = self._scan(version, searched, with_files=True)
         live = _data_files(stored)
         holders = affected(stored).select("_file").distinct()
-        touched = {_relative(row[0]) for row in collect_bounded(holders, "files", len(live))}
+        with small_tasks(holders):
+            touched = {_relative(row[0]) for row in collect_bounded(holders, "files", len(live))}
         broken_up = {_write_of(path) for path in touched}
         whole = [path for path in version.paths if _write_of(path) not in broken_up]
         return touched, whole + sorted(p for p in live - touched if _write_of(p) in broken_up)
