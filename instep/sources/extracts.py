@@ -15,6 +15,7 @@ from instep.functions.types import plain_text
 from instep.model import AUDIT_FIELDS, FILE_NAME, INSERT_TIME, RECORD_ID, RUN_ID, TableSpec
 from instep.runtime import empty_frame
 from instep.sources import files
+from instep.sources.sizing import small_tasks
 
 # The extract format: a header, doubled quotes, significant spaces and times in UTC.
 CSV_FORMAT = {
@@ -70,7 +71,8 @@ def export_csv(
         for f in rows.schema
     ]
     writer = rows.select(*values).write.options(**{**WRITE_OPTIONS, **options})
-    writer.mode("append" if append else "errorifexists").partitionBy(*partition_by).csv(folder)
+    with small_tasks(rows):
+        writer.mode("append" if append else "errorifexists").partitionBy(*partition_by).csv(folder)
 
 
 @dataclass(frozen=True)
@@ -116,7 +118,8 @@ class Deliveries:
         if self.file_format == "csv":
             export_csv(rows, self.folder, [RUN_ID], append=True, **self.options)
         else:
-            rows.write.save(self.folder, self.file_format, "append", [RUN_ID], **self.options)
+            with small_tasks(rows):
+                rows.write.save(self.folder, self.file_format, "append", [RUN_ID], **self.options)
 
     def archive(self, run_ids: Sequence[int], archive_folder: str) -> None:
         """Copy the runs' files to the archive. The inbound folder is left as it is."""

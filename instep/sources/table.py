@@ -24,7 +24,7 @@ from instep.functions.names import quoted
 from instep.operators.layers import conform_columns, friendly_view
 from instep.runtime import collect_bounded, empty_frame
 from instep.sources import catalog, files
-from instep.sources.sizing import small_tasks
+from instep.sources.sizing import ROW_GROUP_BYTES, small_tasks
 
 # Within these limits, finding the files that a change touches costs more than rewriting them all.
 SMALL_TABLE_BYTES = 32 << 20
@@ -272,8 +272,9 @@ class Table:
     def _write(self, rows: DataFrame, schema: StructType, partition_by: Sequence[str]) -> str:
         folder = f"{WRITE_ID}=w{uuid.uuid4().hex[:16]}"
         conformed = conform_columns(rows, schema, strict=True)
+        writer = conformed.write.option("parquet.block.size", ROW_GROUP_BYTES)
         with small_tasks(conformed):
-            conformed.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+            writer.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
     def _scan(self, version: Version, paths: Iterable[str], with_files: bool = False) -> DataFrame:
