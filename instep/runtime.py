@@ -33,6 +33,10 @@ CONCURRENT_JOBS = ("spark.instep.concurrentJobs", "8")
 # Adaptive execution merges shuffle partitions that are too small, but never adds any.
 CLUSTER_SHUFFLE_PARTITIONS = 8192
 
+# Starting a task costs far more than listing one path.
+LISTING_TASKS_PER_CORE = 2
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -74,6 +78,23 @@ def session_copy(spark: SparkSession) -> SparkSession:
     return copy
 
 
+def listed_in_bulk(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """What ``read`` returns, with its paths listed by a few tasks per core instead of one each.
+
+    A stream lists by the settings of the session that opened it for as long as it runs, so the
+    files are opened in a copy of the session and handed over by a view.
+    """
+    lister = session_copy(spark)
+    tasks = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    lister.conf.set(_LISTING_TASKS, min(tasks, int(spark.conf.get(_LISTING_TASKS))))
+    view = f"listed_{uuid.uuid4().hex}"
+    read(lister).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

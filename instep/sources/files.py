@@ -17,7 +17,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instep.runtime import ship_with_tasks
+from instep.runtime import listed_in_bulk, ship_with_tasks
 
 COPY_BUFFER_BYTES = 8 << 20
 MAX_FILES_WEIGHED = 32
@@ -104,8 +104,13 @@ def create_small_file(spark: SparkSession, path: str, text: str) -> None:
 
 def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per file at or under the paths. Its ``content`` is read only if it is selected."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load([*map(literal_path, [paths] if isinstance(paths, str) else paths)])
+    located = [*map(literal_path, [paths] if isinstance(paths, str) else paths)]
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(located).select("*", "_metadata")
+
+    return listed_in_bulk(spark, read)
 
 
 def _in_task(path: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -11,9 +11,13 @@ that rule on the spot, and larger ones by :mod:`instep.sources.blocks`, with the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import groupby
+import re
+from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
+from tempfile import SpooledTemporaryFile
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,16 +29,19 @@ from instep.operators.routing import FILE, is_data_record
 from instep.runtime import materialize
 from instep.sources import files
 from instep.sources.blocks import read_in_blocks
+from instep.sources.files import save_in_task
 
 WHOLE_FILE_BYTES = 32 << 20
 # A file is written in parts only if it has more records than this.
 RECORDS_PER_PART = 20_000
+RECORDS_PER_TASK = 250_000
 
 # The end of a landed path: its run, then either a folder with a part or marker, or a plain file.
 LANDED_PATH = r"/run_id=(-?\d+)/(?:file_name=([^/]+)/(?:records=(\d+)(?:/[^/]+)?|[^/]+)|([^/]+))\z"
 
 # What Spark writes for an empty value in the name of a partition folder.
 _NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+_UNSAFE_IN_NAME = r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 
 _RECORD = r'(?!\z)(\A[^\n]*+|(?:[^"\n]++|"[^"]*+"?+)*+)\n?'
 _BARE_LINE_BREAK = r'\A(?:[^"\n]++|"[^"]*+")*+\n'
@@ -110,18 +117,45 @@ def write_records(
     would_split = text.contains("\n") & text.rlike(_BARE_LINE_BREAK) & has_valid_quoting(text)
     in_order = [*FILE, "record_no", "record_id"]
     part = F.floor(F.greatest("record_no", F.lit(0)) / records_per_part)
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = summary.agg(F.sum("records")).first()[0] or 0
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, total // RECORDS_PER_TASK)
     lines = (
         records.where(is_data_record())
         .select(*in_order, F.when(would_split, quoted).otherwise(text).alias("record_text"))
         .unionByName(summary.drop("records"), allowMissingColumns=True)
         .repartitionByRange(tasks, *FILE, part)
         .sortWithinPartitions(*in_order)
-        .select(*FILE, "record_text")
     )
-    lines.write.mode("append").partitionBy(*FILE).text(folder, lineSep="\r\n")
-    markers = summary.select(*FILE, "records", F.lit("")).repartition(tasks, *FILE)
-    markers.write.mode("append").partitionBy(*FILE, "records").text(folder)
+    line = F.concat_ws("", text, F.lit("\r\n"))
+    _save(lines, folder, F.format_string("part-%010d", part), line)
+    markers = summary.repartition(tasks, *FILE)
+    _save(markers, folder, F.format_string("records=%d", "records"), F.lit("\n"))
+
+
+def _save(rows: DataFrame, landing: str, name: Column, content: Column) -> None:
+    """Save a task's consecutive rows of each file in its folder, under the first one's ``name``.
+
+    Spark's writer would stage every folder and then move them into place one by one. The markers
+    already tell readers when a file is whole, so the tasks write to the folders directly.
+    """
+    landing = files.qualified(rows.sparkSession, landing)
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
+        for (run_id, file_name), of_file in groupby(pieces, key=itemgetter(0, 1)):
+            escaped = re.sub(_UNSAFE_IN_NAME, lambda hit: f"%{ord(hit[0]):02X}", file_name or "")
+            *_, saved_as, beginning = next(of_file)
+            path = f"{landing}/run_id={run_id}/file_name={escaped or _NO_NAME}/{saved_as}"
+            with SpooledTemporaryFile(WHOLE_FILE_BYTES) as held:
+                for text in chain([beginning], map(itemgetter(-1), of_file)):
+                    held.write(text)
+                held.seek(0)
+                if not save_in_task(held, path):
+                    raise FileExistsError(f"{path} has landed before with other content")
+            yield pa.record_batch({"path": [path]})
+
+    named = rows.select(*FILE, name.alias("name"), content.cast("binary").alias("content"))
+    named.mapInArrow(save, "path string").write.format("noop").mode("append").save()
 
 
 def _describe_files(landed: DataFrame) -> DataFrame:

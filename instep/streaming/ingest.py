@@ -14,7 +14,7 @@ from instep.operators.routing import route_files
 from instep.plans.deletes import reconcile_received
 from instep.plans.intake import Intake
 from instep.plans.module_load import ModuleLoad
-from instep.runtime import in_portions
+from instep.runtime import in_portions, listed_in_bulk
 from instep.sources.landing import landed_path, read_records
 from instep.sources.store import Store
 from instep.streaming.portions import follow, read_stream
@@ -50,13 +50,10 @@ def ingest_new_files(
     """
     load, specs = ModuleLoad(store, registry, "STREAM_INGEST", layers), table_specs(registry)
     keyed = [spec for spec in specs if spec.keys]
-    listing = read_stream(
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_portion}
+    listing = listed_in_bulk(
         store.spark,
-        landing,
-        _LISTING_SCHEMA,
-        "binaryFile",
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_portion,
+        lambda session: read_stream(session, landing, _LISTING_SCHEMA, "binaryFile", **options),
     )
 
     def load_received() -> None:

@@ -159,6 +159,16 @@ def test_written_files_read_back_also_in_parts(spark, tmp_path):
     assert rows_of(read, "run_id", "file_name", "record_no", "record_text") == sorted(expected)
 
 
+def test_a_written_file_is_one_part_and_one_marker_also_after_a_retry(spark, tmp_path):
+    for _ in range(2):
+        landing.write_records(landed(spark, {(1, "ü=1.csv"): ["H", "1"]}), str(tmp_path))
+    written = (tmp_path / "run_id=1" / "file_name=ü%3D1.csv").iterdir()
+    assert {path.name: path.read_bytes() for path in written} == {
+        "part-0000000000": b"H\r\n1\r\n",
+        "records=1": b"\n",
+    }
+
+
 def test_a_file_outside_any_run_is_an_error(spark, tmp_path):
     write(tmp_path / "stray.csv", "A\n1\n")
     with pytest.raises(PySparkException, match="run_id=<number>"):

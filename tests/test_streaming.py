@@ -144,3 +144,19 @@ def test_a_file_in_parts_waits_for_its_marker(spark, store, tmp_path):
         write_files(tmp_path / "in" / "run_id=1" / "file_name=T.csv", parts)
         ingest_new_files(store, registry, str(tmp_path / "in")).awaitTermination()
     assert values_of(store.layer(table_specs(registry)[0], Layer.HISTORY).read(), "ID") == [1, 2, 3]
+
+
+def test_landed_files_are_not_listed_by_one_task_each(spark, store, tmp_path):
+    count = 4 * spark.sparkContext.defaultParallelism + 40
+    write_files(tmp_path / "in" / "run_id=1", {f"T{n}.csv": f"ID\n{n}\n" for n in range(count)})
+    registry = registry_of(spark, registry_row("A_BIP_001", "T", "ID NUMERIC"))
+    query = ingest_new_files(store, registry, str(tmp_path / "in"))
+    assert query.id in [active.id for active in spark.streams.active]
+    query.awaitTermination()
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < count
+    history = store.layer(table_specs(registry)[0], Layer.HISTORY).read()
+    assert values_of(history, "ID") == list(range(count))
